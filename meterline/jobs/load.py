@@ -6,35 +6,27 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import datetime
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions import clock, derived
+from meterline.concurrency import together
+from meterline.errors import CountMismatch
+from meterline.functions import clock
 from meterline.functions.aggregates import sums
 from meterline.operators.records import (
     STANDARD,
     Enrichment,
     accepted_for_storage,
-    accepted_records,
     file_tallies,
     manifest_entries,
     rejected_for_storage,
-    rejected_records,
 )
-from meterline.sinks.datasets import Dataset, Outputs
-from meterline.sources.landing import Landing
-from meterline.storage import Folder
+from meterline.sinks.datasets import Outputs
+from meterline.storage import cached
 
 log = logging.getLogger(__name__)
 
-Shape = Callable[[DataFrame, datetime, Enrichment], DataFrame]
-
-
-class CountMismatch(RuntimeError):
-    """A job wrote other rows than it read, and stopped before making that final."""
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -52,140 +44,28 @@ def load_records(
     outputs: Outputs,
     load_time: datetime | None = None,
     enrichment: Enrichment = STANDARD,
+    on_loaded: Callable[[DataFrame], object] | None = None,
 ) -> LoadReport:
     """Append a batch of raw records to the three outputs, all stamped with one load time.
 
     The manifest comes last, and only once the rows written and the unclassified ones add up
-    to the input. A file that it names is therefore fully loaded.
+    to the input. A file that it names is therefore fully loaded. ``on_loaded`` is then given
+    the ``file_tallies`` of the batch. A batch without records writes nothing.
     """
     load_time = clock.resolve(load_time)
-    tallies = file_tallies(raw).persist()
-    try:
+    with cached(file_tallies(raw)) as tallies:
         counts = sums(*(field.name for field in fields(LoadReport)))
         report = LoadReport(*tallies.withColumn("files", F.lit(1)).agg(*counts).first())
-        accepted = outputs.accepted.append(accepted_for_storage(raw, load_time, enrichment))
-        rejected = outputs.rejected.append(rejected_for_storage(raw, load_time, enrichment))
-        if accepted + rejected + report.unclassified_rows != report.input_rows:
-            raise CountMismatch(f"wrote {accepted} accepted and {rejected} rejected for {report}")
-        outputs.manifest.append(manifest_entries(tallies, load_time).hint("rebalance"))
-    finally:
-        tallies.unpersist()
+        if report.input_rows:
+            written = together(
+                raw.sparkSession,
+                lambda: outputs.accepted.append(accepted_for_storage(raw, load_time, enrichment)),
+                lambda: outputs.rejected.append(rejected_for_storage(raw, load_time, enrichment)),
+            )
+            if sum(written) + report.unclassified_rows != report.input_rows:
+                raise CountMismatch(f"wrote {written} accepted and rejected rows for {report}")
+            outputs.manifest.append(manifest_entries(tallies, load_time).hint("rebalance"))
+            if on_loaded:
+                on_loaded(tallies)
     log.info("Loaded %d files: %s", report.files, report)
     return report
-
-
-@dataclass(frozen=True)
-class _Completing:
-    """A dataset that may hold part of a batch already, and takes only the rest of it.
-
-    ``written_by_batch`` picks the stored rows that look like the batch's. ``lookalikes`` are
-    those among them that earlier batches wrote.
-    """
-
-    dataset: Dataset
-    written_by_batch: str
-    lookalikes: DataFrame | None = None
-
-    def append(self, rows: DataFrame) -> int:
-        names = rows.select("filename").distinct()
-        stored = self.dataset.read(rows.sparkSession).where(self.written_by_batch)
-        stored = stored.join(names, "filename", "semi").selectExpr(*rows.columns)
-        wanted = rows
-        if self.lookalikes is not None:
-            wanted = rows.unionByName(self.lookalikes.join(names, "filename", "semi"))
-
-        due, absent = rows.count(), wanted.count() - stored.count()
-        if absent == 0:
-            return due
-        # A write commits all of its files or none, unless it is cut off in the commit itself.
-        rest = rows if absent == due else wanted.exceptAll(stored)
-        return due - absent + self.dataset.append(rest)
-
-
-@dataclass(frozen=True)
-class RepeatableLoad:
-    """Loads numbered batches of landed files, so that repeating a batch doubles nothing.
-
-    Before a batch writes anything, its load time is noted in the ``journal`` folder. A batch
-    that finds its note has been tried before: it takes the noted time, looks up which rows
-    with that stamp are stored, and appends the others. Nothing stored is ever taken back.
-    """
-
-    landing: Landing
-    outputs: Outputs
-    journal: str
-    load_time: datetime | None = None
-    enrichment: Enrichment = STANDARD
-
-    def load(self, raw: DataFrame, batch_id: int) -> LoadReport:
-        spark = raw.sparkSession
-        journal = Folder(spark, self.journal)
-        notes = journal.glob(f"{batch_id}/*")
-        if notes:
-            log.warning("Completing batch %d, which was begun before", batch_id)
-            load_time = clock.from_micros(int(notes[0].rpartition("/")[2]))
-            outputs = self._completing(raw, load_time)
-        else:
-            load_time, outputs = clock.resolve(self.load_time), self.outputs
-            journal.touch(f"{batch_id}/{clock.to_micros(load_time)}")
-        return load_records(raw, outputs, load_time, self.enrichment)
-
-    def _completing(self, raw: DataFrame, load_time: datetime) -> Outputs:
-        moment = clock.literal(load_time)
-        stamp = derived.stamp_of(moment)
-        earlier = self._namesakes(raw, moment)
-
-        def completing(dataset: Dataset, shape: Shape) -> _Completing:
-            lookalikes = shape(earlier, load_time, self.enrichment) if earlier else None
-            return _Completing(dataset, f"load_processing_timestamp = {stamp}", lookalikes)
-
-        return Outputs(
-            completing(self.outputs.accepted, accepted_records),
-            completing(self.outputs.rejected, rejected_records),
-            _Completing(self.outputs.manifest, f"load_date = {moment}"),
-        )
-
-    def _namesakes(self, raw: DataFrame, moment: str) -> DataFrame | None:
-        """Records of earlier batches that were stored with the same stamp and file name.
-
-        There are none unless the load time is fixed and a name recurs in another file.
-        """
-        spark = raw.sparkSession
-        own = manifest_entries(raw).select("filename")
-        others = self.outputs.manifest.read(spark).where(f"load_date = {moment}")
-        others = others.join(own, "filename", "anti")
-        if self.enrichment.filename_source == "path":
-            name = F.expr(derived.base_name("filename")).alias("name")
-            others = others.select("filename", name).join(own.select(name), "name", "semi")
-        files = [row.filename for row in others.toLocalIterator()]
-        return self.landing.read_files(spark, files) if files else None
-
-
-def load_new_files(
-    spark: SparkSession,
-    landing: Landing,
-    outputs: Outputs,
-    load_time: datetime | None = None,
-    enrichment: Enrichment = STANDARD,
-    files_per_batch: int = 10_000,
-) -> list[LoadReport]:
-    """Load the landed files that the manifest does not name. No checkpoint is needed.
-
-    A batch is numbered by the size of the manifest, which grows only when a batch ends. So a
-    run that follows a crash continues the broken batch instead of doubling its rows.
-    """
-    manifest = outputs.manifest.read(spark)
-    loaded = manifest.select(F.col("filename").alias("file_path"))
-    waiting = landing.listing(spark).join(loaded, "file_path", "anti")
-    paths = (row.file_path for row in waiting.sort("modified_at", "file_path").toLocalIterator())
-
-    journal = f"{outputs.manifest.path}/_load_times"
-    loader = RepeatableLoad(landing, outputs, journal, load_time, enrichment)
-    manifest_size = manifest.count()
-    reports = []
-    while files := list(islice(paths, files_per_batch)):
-        raw = landing.read_files(spark, files)
-        if not raw.isEmpty():
-            reports.append(loader.load(raw, manifest_size))
-            manifest_size += reports[-1].files
-    return reports

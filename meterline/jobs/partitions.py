@@ -2,36 +2,35 @@
 
 New content is written to a new folder and counted, and only then is each partition pointed at
 it. That switch is atomic, so readers never see half a partition, and a job that is interrupted
-leaves every partition either as it was or as it should be. No file is deleted here: the folders
+leaves every partition either as it was or as it should be. Nothing is deleted here: the files
 that the table no longer uses are reported, and whoever owns the storage purges them.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.jobs.load import CountMismatch
-from meterline.sinks.datasets import CatalogTable, ParquetFolder, sql_string
+from meterline.concurrency import together
+from meterline.errors import ConcurrentChange, CountMismatch
+from meterline.sinks.datasets import (
+    NULL_PARTITION,
+    CatalogTable,
+    ParquetFolder,
+    partitions_in,
+    sql_string,
+)
 from meterline.storage import Folder, path_of_uri
 
-Partition = tuple[int | None, ...]
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_CATALOG_THREADS = 8
-
-
-class ConcurrentChange(RuntimeError):
-    """Something else wrote to the partitions while a job was working on them."""
-
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a maintenance job did, and the folders that the table has stopped using."""
+    """What a maintenance job did, and the files that the table has stopped using."""
 
     report: DataFrame
     superseded: list[str]
@@ -40,79 +39,66 @@ class Outcome:
 class PartitionEdit:
     """One change to those partitions of a table whose values occur in ``touched``.
 
-    There is one partition per hour, so the calendar bounds the list of them.
+    ``rows`` is what they hold at the start.
     """
 
     def __init__(self, table: CatalogTable, touched: DataFrame):
         self._spark = touched.sparkSession
         self._table = table
-        self._columns = table.layout.partition_by
-        if self._spark.catalog.getTable(table.name).tableType != "EXTERNAL":
+        if self._described("Type") != "EXTERNAL":
             raise ValueError(f"{table.name} must be an external table, which keeps dropped files")
-        self._partitions = {tuple(row) for row in touched.select(*self._columns).distinct().collect()}
-        self.rows = self._current_rows()
+        self.partitions = partitions_in(touched, table.layout)
+        self.rows = table.read(self._spark, self.partitions)
         self._files = set(self.rows.inputFiles())
 
     def replace(self, rows: DataFrame, expected_rows: int) -> list[str]:
-        """Make ``rows`` the whole content of the partitions, and return the old folders."""
-        if not self._partitions:
+        """Make ``rows`` the whole content of the partitions, and return the old files."""
+        if not self.partitions:
             return []
-        version = Folder(self._spark, f"{self._location()}/_versions/{uuid.uuid4().hex}")
-        written = ParquetFolder(version.path, self._table.layout).append(rows)
+        layout, location = self._table.layout, path_of_uri(self._described("Location"))
+        version = Folder(self._spark, f"{location}/_versions/{uuid.uuid4().hex}")
+        written = ParquetFolder(version.path, layout).append(rows)
         if written != expected_rows:
             raise CountMismatch(f"wrote {written} rows to {version.path}, not {expected_rows}")
-        folders = set(version.glob("/".join(f"{name}=*" for name in self._columns)))
-        filled = {partition for partition in self._partitions if self._folder(partition) in folders}
-        if len(filled) != len(folders):
+        filled = set(version.glob("/".join(f"{name}=*" for name in layout.partition_by)))
+        if not filled <= self.partitions:
             raise CountMismatch(f"{version.path} holds rows of partitions that were not chosen")
         self._check_unchanged()
 
-        def place(partition: Partition) -> str:
-            return f"LOCATION {sql_string(f'{version.path}/{self._folder(partition)}')}"
+        def place(partition: str) -> str:
+            return f"LOCATION {sql_string(f'{version.path}/{partition}')}"
 
-        listed = {row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self._table.name}").collect()}
-        known = {partition for partition in filled if self._folder(partition) in listed}
+        listed = self._spark.sql(f"SHOW PARTITIONS {self._table.name}").collect()
+        known = filled & {partition for (partition,) in listed}
         if added := filled - known:
-            self._alter("ADD " + " ".join(f"{self._spec(each)} {place(each)}" for each in added))
-        with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
-            list(pool.map(self._alter, (f"{self._spec(each)} SET {place(each)}" for each in known)))
-        self._unlist(self._partitions - filled)
-        return self._old_folders()
+            self._alter("ADD " + " ".join(f"{_spec(each)} {place(each)}" for each in added))
+        switches = (partial(self._alter, f"{_spec(each)} SET {place(each)}") for each in known)
+        together(self._spark, *switches)
+        self._unlist(self.partitions - filled)
+        return sorted(map(path_of_uri, self._files))
 
     def drop(self) -> list[str]:
-        """Take the partitions out of the table, and return their folders."""
+        """Take the partitions out of the table, and return their files."""
         self._check_unchanged()
-        self._unlist(self._partitions)
-        return self._old_folders()
-
-    def _current_rows(self) -> DataFrame:
-        parts = (f"'{name}=' || ifnull(string({name}), '{_NULL_FOLDER}')" for name in self._columns)
-        chosen = ", ".join(sql_string(self._folder(partition)) for partition in self._partitions)
-        within = f"concat_ws('/', {', '.join(parts)}) IN ({chosen})" if chosen else "false"
-        return self._table.read(self._spark).where(within)
+        self._unlist(self.partitions)
+        return sorted(map(path_of_uri, self._files))
 
     def _check_unchanged(self) -> None:
-        if set(self._current_rows().inputFiles()) != self._files:
-            raise ConcurrentChange(f"{self._table.name} was written to meanwhile; run the job again")
-
-    def _old_folders(self) -> list[str]:
-        return sorted({path_of_uri(file).rpartition("/")[0] for file in self._files})
+        if set(self._table.read(self._spark, self.partitions).inputFiles()) != self._files:
+            raise ConcurrentChange(f"{self._table.name} was written to meanwhile; run again")
 
-    def _unlist(self, partitions: set[Partition]) -> None:
+    def _unlist(self, partitions: Collection[str]) -> None:
         if partitions:
-            self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, partitions)))
+            self._alter("DROP IF EXISTS " + ", ".join(map(_spec, partitions)))
 
     def _alter(self, action: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._table.name} {action}")
 
-    def _location(self) -> str:
+    def _described(self, detail: str) -> str:
         described = self._spark.sql(f"DESCRIBE EXTENDED {self._table.name}")
-        return path_of_uri(described.where(F.col("col_name") == "Location").first().data_type)
+        return described.where(F.col("col_name") == detail).first().data_type
 
-    def _spec(self, partition: Partition) -> str:
-        values = ("NULL" if value is None else value for value in partition)
-        return f"PARTITION ({', '.join(map('{}={}'.format, self._columns, values))})"
 
-    def _folder(self, partition: Partition) -> str:
-        values = (_NULL_FOLDER if value is None else value for value in partition)
-        return "/".join(map("{}={}".format, self._columns, values))
+def _spec(partition: str) -> str:
+    """A partition's name as SQL. All partition columns are numbers."""
+    return f"PARTITION ({partition.replace('/', ', ').replace(NULL_PARTITION, 'NULL')})"

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.errors import CountMismatch
 from meterline.functions.aggregates import AMOUNT, sums, totals
-from meterline.jobs.load import CountMismatch
 from meterline.jobs.partitions import Outcome, PartitionEdit
 from meterline.layout import INT, LONG, TEXT, Layout
 from meterline.operators.radio import LOCAL_DAY

@@ -206,6 +206,11 @@ MANDATORY_FIELDS = (
     "be_id",
 )
 
+SIM = "calling_party_imsi"
+NUMBER = "calling_party_number"
+# The customer's clock, by which accepted records are partitioned.
+LOCAL_START = "cust_local_start_date"
+
 RECORD_KEY = ("cdr_id", "cdr_sub_id")
 VERSION_KEY = (*RECORD_KEY, "re_rating_times")
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions import clock, derived, validation
 from meterline.functions.casts import typed
-from meterline.layout import ACCEPTED, FIELDS, REJECTED
+from meterline.layout import ACCEPTED, FIELDS, LOCAL_START, MANDATORY_FIELDS, REJECTED
+from meterline.operators.packing import exposing, pack, unpack
 
 # A moment, the name of a timestamp column that holds one per row, or None for now.
 LoadTime = datetime | str | None
@@ -116,22 +117,22 @@ def rejected_records(
 def accepted_for_storage(
     raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
 ) -> DataFrame:
-    """``accepted_records``, arranged for a write that is partitioned by the hour.
+    """``accepted_records`` of plain or packed records, arranged for a write by the hour.
 
     A quiet hour goes to one task and a busy one is split. The shuffle comes before typing
-    because raw rows are smaller, and so that few large files are still typed by many tasks.
+    because packed rows are half the size, and so that few large files are typed by many tasks.
     """
-    valid = raw.where(validation.IS_ACCEPTED)
-    by_hour = valid.withColumn("event_hour", F.expr(derived.PERIOD["event_hour"]))
-    return typed_records(by_hour.hint("rebalance", "event_hour"), load_time, enrichment)
+    valid = exposing(raw, [*MANDATORY_FIELDS, LOCAL_START]).where(validation.IS_ACCEPTED)
+    by_hour = pack(valid, *typed_columns("event_hour")).hint("rebalance", "event_hour")
+    return typed_records(unpack(by_hour), load_time, enrichment)
 
 
 def rejected_for_storage(
     raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
 ) -> DataFrame:
-    """``rejected_records``, gathered from all input files into tasks of even size."""
-    invalid = raw.where(validation.IS_REJECTED)
-    return labelled_records(invalid.hint("rebalance"), load_time, enrichment)
+    """``rejected_records`` of plain or packed records, gathered into tasks of even size."""
+    invalid = exposing(raw, MANDATORY_FIELDS).where(validation.IS_REJECTED)
+    return labelled_records(unpack(pack(invalid).hint("rebalance")), load_time, enrichment)
 
 
 def unclassified_records(raw: DataFrame) -> DataFrame:
@@ -142,12 +143,13 @@ def unclassified_records(raw: DataFrame) -> DataFrame:
 
 def file_tallies(raw: DataFrame) -> DataFrame:
     """Per file: its number of records, and how many of them get each verdict."""
-    judged = raw.selectExpr("raw_filename", f"{validation.VERDICT} AS verdict")
+    verdict = f"{validation.VERDICT} AS verdict"
+    judged = exposing(raw, MANDATORY_FIELDS).selectExpr("raw_filename", verdict)
     return judged.groupBy("raw_filename").agg(
         F.count("*").alias("input_rows"),
         *(
-            F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_rows")
-            for verdict in validation.VERDICTS
+            F.count_if(F.col("verdict") == kind).alias(f"{kind}_rows")
+            for kind in validation.VERDICTS
         ),
     )
 

@@ -15,11 +15,12 @@ from meterline import layout
 from meterline.functions import clock
 from meterline.functions.casts import as_feed_text
 from meterline.functions.derived import base_name
-from meterline.jobs.load import load_new_files, load_records
+from meterline.functions.validation import VERDICTS
+from meterline.jobs.load import load_records
+from meterline.jobs.replay import load_new_files
 from meterline.layout import ACCEPTED, FEED, LONG, REJECTED, TEXT, Layout
-from meterline.operators.records import file_tallies
 from meterline.plans.inputs import LOAD_TIME, Sandbox, archived_lines, history
-from meterline.sinks.datasets import Dataset, Outputs, ParquetFolder
+from meterline.sinks.datasets import Dataset, Outputs
 from meterline.sources.tables import read_table
 from meterline.streaming.ingest import start_load
 
@@ -159,26 +160,31 @@ def ingest_rate_limited_progress(spark: SparkSession, data_dir: str, batches: in
     """A backlog loaded in a few batches: each file's batch, and that batch's reported input."""
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
     columns = Layout({"file_path": TEXT, "record_count": LONG, "batch_id": LONG})
-    files = ParquetFolder(sandbox.workspace.new_path("batches"), columns)
+    files = sandbox.folder(columns)
 
-    def note_files(raw: DataFrame, batch_id: int) -> None:
-        counts = raw.groupBy("raw_filename").count()
-        files.append(counts.withColumn("batch", F.lit(batch_id).cast(LONG)).toDF(*columns.columns))
+    def note_files(tallies: DataFrame, batch_id: int) -> None:
+        counts = tallies.selectExpr("raw_filename", "input_rows", f"{batch_id}L")
+        files.append(counts.toDF(*columns.columns))
 
     progress = sandbox.run(sandbox.limit_for(batches), after_batch=note_files)
-    reported = progress.batches(spark).withColumnRenamed("input_rows", "batch_input_rows")
-    return files.read(spark).join(reported, "batch_id", "left").select(*columns.columns, "batch_input_rows")
+    reported = files.read(spark).join(progress.batches(spark), "batch_id", "left")
+    return reported.selectExpr(*columns.columns, "input_rows AS batch_input_rows")
 
 
 def ingest_unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a load without a checkpoint adds to an existing manifest, with their rows."""
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
-    manifest, earlier = sandbox.outputs.manifest, read_table(spark, data_dir, "processed_files")
-    manifest.append(earlier)
-    load_new_files(spark, sandbox.landing, sandbox.outputs, LOAD_TIME)
-    added = manifest.read(spark).join(earlier, "filename", "anti")
-    tallies = file_tallies(sandbox.landing.read(spark)).withColumnRenamed("raw_filename", "filename")
-    return tallies.drop("input_rows").join(added, "filename").withColumnRenamed("filename", "file_path")
+    manifest = sandbox.outputs.manifest
+    manifest.append(read_table(spark, data_dir, "processed_files"))
+    counts = {f"{verdict}_rows": LONG for verdict in VERDICTS}
+    files = sandbox.folder(Layout({"raw_filename": TEXT} | counts))
+
+    def note_files(tallies: DataFrame, _batch_id: int) -> None:
+        files.append(tallies)
+
+    load_new_files(spark, sandbox.landing, sandbox.outputs, LOAD_TIME, after_batch=note_files)
+    loaded = files.read(spark).join(manifest.read(spark), F.expr("raw_filename = filename"))
+    return loaded.selectExpr("filename AS file_path", *counts, "load_date")
 
 
 def stored_rows(spark: SparkSession, outputs: Outputs) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.layout import Layout
 from meterline.operators.records import accepted_records
-from meterline.sinks.datasets import CatalogTable, Outputs
+from meterline.sinks.datasets import CatalogTable, Outputs, ParquetFolder
 from meterline.sources.archive import restore_files
 from meterline.sources.landing import Landing
 from meterline.sources.tables import read_table
@@ -72,6 +72,10 @@ class Sandbox:
         }
         return run_stream(self.spark, self.landing.path, **arguments | options)
 
+    def folder(self, layout: Layout) -> ParquetFolder:
+        """A new, empty dataset in the workspace."""
+        return ParquetFolder(self.workspace.new_path("dataset"), layout)
+
     @contextmanager
     def table(self, layout: Layout, location: str | None = None) -> Iterator[CatalogTable]:
         """A catalog table in the workspace. Results read from it must be kept before leaving."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.layout import ACCEPTED, MANIFEST, REJECTED, Layout
-from meterline.storage import Folder, escape_glob
+from meterline.storage import Folder, escape_glob, no_rows
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Parquet allocates a buffer of this size for each page that it compresses, and even the smallest
+# file of 436 columns has hundreds of pages. This is Hadoop's default; Spark's is 64 KB.
+_WRITER_OPTIONS = {"io.file.buffer.size": "4096"}
 
 
 class Dataset(Protocol):
@@ -23,8 +30,11 @@ class Dataset(Protocol):
         Each task writes a file for every partition it holds rows of; see ``by_partition``.
         """
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, under the layout's column names."""
+    def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the partitions named (see ``partitions_in``).
+
+        The files of other partitions are not even listed.
+        """
 
 
 @dataclass(frozen=True)
@@ -36,13 +46,21 @@ class ParquetFolder:
 
     def append(self, rows: DataFrame) -> int:
         rows, written = _counted(rows, self.layout)
-        rows.write.mode("append").partitionBy(*self.layout.partition_by).parquet(self.path)
+        writer = rows.write.mode("append").options(**_WRITER_OPTIONS)
+        writer.partitionBy(*self.layout.partition_by).parquet(self.path)
         return written.get["rows"]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not Folder(spark, self.path).exists():
-            return spark.createDataFrame([], self.layout.ddl)
-        return spark.read.schema(self.layout.ddl).parquet(escape_glob(self.path))
+    def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
+        folder = Folder(spark, self.path)
+        reader = spark.read.schema(self.layout.ddl)
+        if partitions is None:
+            paths = [folder.path] if folder.exists() else []
+        else:
+            paths = [f"{folder.path}/{name}" for name in partitions if folder.exists(name)]
+            reader = reader.option("basePath", folder.path)
+        if not paths:
+            return no_rows(spark, self.layout.ddl)
+        return reader.parquet(*map(escape_glob, paths))
 
 
 @dataclass(frozen=True)
@@ -54,12 +72,15 @@ class CatalogTable:
 
     def create(self, spark: SparkSession, location: str) -> None:
         """Declare an external Parquet table, taking in the partitions already at the location."""
+        folder = Folder(spark, location)
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in _WRITER_OPTIONS.items())
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.ddl}) "
+            f"USING parquet OPTIONS ({options}) "
             f"PARTITIONED BY ({', '.join(self.layout.partition_by)}) "
-            f"LOCATION {sql_string(Folder(spark, location).path)}"
+            f"LOCATION {sql_string(folder.path)}"
         )
-        if Folder(spark, location).exists():
+        if folder.exists():
             spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> int:
@@ -67,10 +88,16 @@ class CatalogTable:
         rows.write.insertInto(self.name)
         return written.get["rows"]
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         # A stream writes through a session of its own, which leaves this one's listing stale.
         spark.catalog.refreshTable(self.name)
-        return spark.table(self.name).toDF(*self.layout.columns)
+        rows = spark.table(self.name)
+        if rows.columns != self.layout.columns:
+            rows = rows.toDF(*self.layout.columns)
+        if partitions is None:
+            return rows
+        chosen = ", ".join(map(sql_string, partitions))
+        return rows.where(f"{_partition_name(self.layout)} IN ({chosen})" if chosen else "false")
 
 
 SINKS = {"parquet": ParquetFolder, "table": CatalogTable}
@@ -109,6 +136,20 @@ def sql_string(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
+def partitions_in(rows: DataFrame, layout: Layout) -> set[str]:
+    """The partitions that rows belong to, like ``billing_month=202403/event_hour=2024030812``.
+
+    There is one partition per hour, so the calendar bounds their number, not the traffic.
+    """
+    values = rows.selectExpr(*layout.partition_by, "true").distinct()
+    return {name for (name,) in values.selectExpr(_partition_name(layout)).collect()}
+
+
+def _partition_name(layout: Layout) -> str:
+    parts = (f"'{key}=' || ifnull(string({key}), '{NULL_PARTITION}')" for key in layout.partition_by)
+    return " || '/' || ".join(parts) or "''"
+
+
 def by_partition(rows: DataFrame, layout: Layout) -> DataFrame:
     """Arrange rows for writing: a small partition in one task, a busy one split over many."""
     return rows.hint("rebalance", *layout.partition_by)

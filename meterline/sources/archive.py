@@ -31,13 +31,14 @@ def restore_files(lines: DataFrame, path: str) -> Landing:
     """
     spark = lines.sparkSession
     staging = Folder(spark, Workspace(spark).new_path("files"))
-    tagged = lines.withColumn("file", F.sha2("file_path", 256))
-    in_order = tagged.repartition("file").sortWithinPartitions("file", "line_no")
+    tag = F.sha2("file_path", 256).alias("file")
+    in_order = lines.select("*", tag).repartition("file").sortWithinPartitions("file", "line_no")
     writer = in_order.select("file", "line").write.options(maxRecordsPerFile=0, compression="none")
     writer.partitionBy("file").text(staging.path)
 
     landing = Folder(spark, path)
-    for file, file_path in tagged.select("file", "file_path").distinct().toLocalIterator():
+    files = lines.select("file_path").distinct().select(tag, "file_path")
+    for file, file_path in files.toLocalIterator():
         (written,) = staging.glob(f"file={file}/part-*")
         landing.take_in(f"{staging.path}/{written}", file_path)
     return Landing(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.text import SEPARATOR
 from meterline.layout import FEED, RAW
-from meterline.storage import Folder, escape_glob
+from meterline.storage import Folder, escape_glob, no_rows
 
 DEFAULT_PATTERN = "/*/*.add"
 
@@ -39,7 +39,7 @@ class Landing:
     def read_files(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
         """The records of the given files, named by their relative paths."""
         if not files:
-            return spark.createDataFrame([], RAW.ddl)
+            return no_rows(spark, RAW.ddl)
         reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS)
         return self._with_path(reader.csv([escape_glob(f"{self.path}/{file}") for file in files]))
 
@@ -54,7 +54,7 @@ class Landing:
         def listed() -> DataFrame:
             files = spark.read.format("binaryFile").load(self._glob)
             return files.select(
-                self._relative_path(spark).alias("file_path"),
+                self._relative(spark, F.col("_metadata.file_path")).alias("file_path"),
                 F.col("modificationTime").alias("modified_at"),
                 F.col("length").alias("size_bytes"),
             )
@@ -66,12 +66,14 @@ class Landing:
         return f"{escape_glob(self.path.rstrip('/'))}/{self.pattern.lstrip('/')}"
 
     def _with_path(self, records: DataFrame) -> DataFrame:
-        return records.withColumn("raw_filename", self._relative_path(records.sparkSession))
+        # Asking for the _metadata column instead would copy each wide row twice more.
+        path = self._relative(records.sparkSession, F.input_file_name())
+        return records.withColumn("raw_filename", path)
 
-    def _relative_path(self, spark: SparkSession) -> Column:
+    def _relative(self, spark: SparkSession, uri: Column) -> Column:
         # Spark reports a percent-encoded URI, in which "+" stands for itself.
         folder = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{Folder(spark, self.path).depth}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", folder, "")
+        encoded = F.regexp_replace(uri, folder, "")
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
@@ -82,4 +84,4 @@ def _or_empty(spark: SparkSession, ddl: str, read: Callable[[], DataFrame]) -> D
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], ddl)
+        return no_rows(spark, ddl)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,21 @@ def path_of_uri(uri: str) -> str:
     return unquote(uri)
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, so that joins with it cost nothing."""
+    return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{ddl}>) AS row) WHERE false")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached for the block. Their lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class Folder:
     """A folder on any Hadoop file system. Its methods take paths relative to it."""
 

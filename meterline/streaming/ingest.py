@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.jobs.load import RepeatableLoad
+from meterline.jobs.replay import BatchHook, RepeatableLoad
+from meterline.operators.packing import pack
 from meterline.operators.records import STANDARD, Enrichment
 from meterline.sinks.datasets import Outputs
 from meterline.sources.landing import DEFAULT_PATTERN, Landing
 from meterline.streaming.progress import ProgressLog, logging_progress
 
-BatchHook = Callable[[DataFrame, int], None]
-
 
 def start_load(
     spark: SparkSession,
@@ -35,22 +33,12 @@ def start_load(
 
     ``load_time`` defaults to the time at which each batch begins. With ``until_idle`` the
     stream ends once the files that are there now are loaded; otherwise it runs until stopped.
-    ``after_batch`` gets the raw records and the number of each loaded batch, and gets them
+    ``after_batch`` gets the per-file counts and the number of each loaded batch, and gets them
     again if the batch is replayed.
     """
-    loader = RepeatableLoad(landing, outputs, f"{checkpoint}/load_times", load_time, enrichment)
-
-    def fan_out(raw: DataFrame, batch_id: int) -> None:
-        # Without the cache every write would parse the files again and count as new input.
-        raw.persist()
-        try:
-            loader.load(raw, batch_id)
-            if after_batch:
-                after_batch(raw, batch_id)
-        finally:
-            raw.unpersist()
-
-    writer = landing.stream(spark, files_per_batch).writeStream.foreachBatch(fan_out)
+    journal = f"{checkpoint}/load_times"
+    loader = RepeatableLoad(landing, outputs, journal, load_time, enrichment, after_batch)
+    writer = pack(landing.stream(spark, files_per_batch)).writeStream.foreachBatch(loader.load)
     if until_idle:
         writer = writer.trigger(availableNow=True)
     return writer.start(queryName=name, checkpointLocation=checkpoint)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
 from meterline.jobs.partitions import Outcome, PartitionEdit
-from meterline.layout import TEXT
+from meterline.layout import NUMBER, TEXT
 from meterline.operators.hot_keys import join_with_nulls
+from meterline.operators.placement import by_partition
 from meterline.operators.records import typed_columns
-from meterline.operators.subscribers import NUMBER, moments_to_erase, requested_periods
-from meterline.sinks.datasets import CatalogTable, by_partition
+from meterline.operators.subscribers import moments_to_erase, requested_periods
+from meterline.sinks.datasets import CatalogTable
 from meterline.storage import Workspace
 
 
@@ -19,7 +20,7 @@ def erase_subscribers(table: CatalogTable, requests: DataFrame) -> Outcome:
     """Rewrite the partitions of an accepted or a rejected table without the requested records.
 
     The report counts ``rows_erased`` and ``rows_left`` per event hour. The erased rows remain
-    in the superseded folders, so an erasure is complete only once those have been purged.
+    in the superseded files, so an erasure is complete only once those have been purged.
     """
     spark = requests.sparkSession
     workspace = Workspace(spark)
@@ -28,7 +29,8 @@ def erase_subscribers(table: CatalogTable, requests: DataFrame) -> Outcome:
 
     # The search reads three columns; whole rows are read only from partitions with a hit.
     named = usage.join(requested_periods(requests, "erase"), NUMBER, "semi")
-    candidates = workspace.keep(named.groupBy(*usage.columns).agg(F.count("*").alias("rows_erased")))
+    candidates = named.groupBy(*usage.columns).agg(F.count("*").alias("rows_erased"))
+    candidates = workspace.keep(candidates)
     keys = [NUMBER, "moment"]
     hits = workspace.keep(
         join_with_nulls(candidates, moments_to_erase(candidates, requests), keys, "semi")
@@ -38,7 +40,8 @@ def erase_subscribers(table: CatalogTable, requests: DataFrame) -> Outcome:
     doomed = hits.select(F.struct(*keys, "event_hour").alias("usage"))
     kept = _with_usage(edit.rows, table).join(doomed, "usage", "anti")
     (erased,) = hits.agg(*sums("rows_erased")).first()
-    superseded = edit.replace(by_partition(kept, table.layout), edit.rows.count() - erased)
+    rows_after = edit.rows.count() - erased
+    superseded = edit.replace(by_partition(kept, table.layout.partition_by, rows_after), rows_after)
 
     left = _with_usage(table.read(spark), table).selectExpr("usage.event_hour", "1L AS rows_left")
     both = left.unionByName(hits.select("event_hour", "rows_erased"), allowMissingColumns=True)

@@ -57,15 +57,24 @@ def load_records(
         counts = sums(*(field.name for field in fields(LoadReport)))
         report = LoadReport(*tallies.withColumn("files", F.lit(1)).agg(*counts).first())
         if report.input_rows:
-            written = together(
-                raw.sparkSession,
-                lambda: outputs.accepted.append(accepted_for_storage(raw, load_time, enrichment)),
-                lambda: outputs.rejected.append(rejected_for_storage(raw, load_time, enrichment)),
-            )
-            if sum(written) + report.unclassified_rows != report.input_rows:
-                raise CountMismatch(f"wrote {written} accepted and rejected rows for {report}")
+            _write_records(raw, outputs, load_time, enrichment, report)
             outputs.manifest.append(manifest_entries(tallies, load_time).hint("rebalance"))
             if on_loaded:
                 on_loaded(tallies)
     log.info("Loaded %d files: %s", report.files, report)
     return report
+
+
+def _write_records(
+    raw: DataFrame, outputs: Outputs, load_time: datetime, enrichment: Enrichment, due: LoadReport
+) -> None:
+    def write_accepted() -> int:
+        rows = accepted_for_storage(raw, load_time, enrichment, due.accepted_rows)
+        return outputs.accepted.append(rows)
+
+    def write_rejected() -> int:
+        return outputs.rejected.append(rejected_for_storage(raw, load_time, enrichment))
+
+    accepted, rejected = together(raw.sparkSession, write_accepted, write_rejected)
+    if accepted + rejected + due.unclassified_rows != due.input_rows:
+        raise CountMismatch(f"wrote {accepted} accepted and {rejected} rejected rows for {due}")

@@ -7,12 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.functions import clock, derived
 from meterline.functions.aggregates import sums
 from meterline.functions.validation import IS_ACCEPTED, IS_REJECTED
 from meterline.jobs.partitions import Outcome, PartitionEdit
 from meterline.layout import ACCEPTED, VERSION_KEY
 from meterline.operators.deliveries import file_loads
+from meterline.operators.packing import exposing
+from meterline.operators.placement import by_partition
 from meterline.operators.records import (
     accepted_for_storage,
     accepted_records,
@@ -21,8 +24,8 @@ from meterline.operators.records import (
 )
 from meterline.operators.subscribers import REGISTER_FIELDS, filled_from_register
 from meterline.operators.versions import distinct_deliveries
-from meterline.sinks.datasets import CatalogTable, Dataset, by_partition
-from meterline.storage import Workspace
+from meterline.sinks.datasets import CatalogTable, Dataset
+from meterline.storage import Workspace, cached
 
 # All that a stored row says about where it came from: its file's base name and its load.
 _ORIGIN = ["filename", "load_processing_timestamp"]
@@ -35,18 +38,14 @@ def load_without_repeats(
 
     Returns one row per set, with its number of copies and files.
     """
-    sets = distinct_deliveries(raw.where(IS_ACCEPTED)).persist()
-    try:
-        accepted.append(accepted_for_storage(sets, load_time))
-        report = sets.selectExpr(
-            *typed_columns(*VERSION_KEY, "debit_amount", "total_flux"),
-            "copy_count",
-            "file_count",
-            "raw_filename AS first_file",
+    shown = [*VERSION_KEY, "debit_amount", "total_flux"]
+    with cached(distinct_deliveries(raw.where(IS_ACCEPTED))) as sets:
+        report = exposing(sets, shown).selectExpr(
+            *typed_columns(*shown), "copy_count", "file_count", "raw_filename AS first_file"
         )
-        return Workspace(raw.sparkSession).keep(report)
-    finally:
-        sets.unpersist()
+        report = Workspace(raw.sparkSession).keep(report)
+        accepted.append(accepted_for_storage(sets, load_time, row_count=report.count()))
+    return report
 
 
 def recover_rejects(
@@ -61,13 +60,16 @@ def recover_rejects(
     Those that now pass are appended to ``accepted``; the others go to ``quarantine`` as they
     came. Returns every rejected record as ``filled_from_register`` left it.
     """
-    repaired = filled_from_register(raw.where(IS_REJECTED), subscriptions)
-    repaired = Workspace(raw.sparkSession).keep(repaired)
-    load_time = clock.resolve(load_time)
-    accepted.append(accepted_for_storage(repaired, load_time))
+    spark, load_time = raw.sparkSession, clock.resolve(load_time)
+    repaired = Workspace(spark).keep(filled_from_register(raw.where(IS_REJECTED), subscriptions))
+    mended = accepted_for_storage(repaired, load_time, row_count=repaired.count())
     as_they_came = {field: F.col(f"original.{field}") for field in REGISTER_FIELDS}
     unmended = repaired.where("NOT now_accepted").withColumns(as_they_came)
-    quarantine.append(rejected_for_storage(unmended, load_time))
+    together(
+        spark,
+        lambda: accepted.append(mended),
+        lambda: quarantine.append(rejected_for_storage(unmended, load_time)),
+    )
     return repaired
 
 
@@ -107,10 +109,11 @@ def repair_double_loads(
     )
 
     edit = PartitionEdit(table, changes)
-    staying = edit.rows.join(dropped, _ORIGIN, "anti")
-    rows = by_partition(staying.unionByName(accepted_records(reloaded, "load_date")), ACCEPTED)
     removed, added = changes.agg(*sums("rows_removed", "rows_added")).first()
-    superseded = edit.replace(rows, edit.rows.count() - removed + added)
+    rows_after = edit.rows.count() - removed + added
+    staying = edit.rows.join(dropped, _ORIGIN, "anti")
+    rows = staying.unionByName(accepted_records(reloaded, "load_date"))
+    superseded = edit.replace(by_partition(rows, partition, rows_after), rows_after)
     entries = files.selectExpr("file_path AS filename", "load_date")
     corrected_manifest.append(entries.join(corrected_manifest.read(spark), "filename", "anti"))
 

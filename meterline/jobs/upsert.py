@@ -7,13 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.functions.casts import typed
 from meterline.functions.validation import IS_ACCEPTED
 from meterline.jobs.partitions import Outcome, PartitionEdit
 from meterline.layout import ACCEPTED, RECORD_KEY
-from meterline.operators.records import accepted_for_storage, accepted_records
+from meterline.operators.packing import unpack
+from meterline.operators.placement import by_partition
+from meterline.operators.records import accepted_for_storage, typed_columns, typed_records
 from meterline.operators.versions import HAS_KEY, VERSION_ORDER, latest_raw_records
-from meterline.sinks.datasets import CatalogTable, Dataset, by_partition
+from meterline.sinks.datasets import CatalogTable, Dataset
 from meterline.storage import Workspace
 
 _ORDER = (*VERSION_ORDER, "event_hour", "billing_month")
@@ -32,16 +35,26 @@ def merge_records(
     ``set_aside``, a dataset of raw records. The report has the ``merge_action`` of every
     record that was inserted or updated.
     """
-    spark = raw.sparkSession
-    workspace = Workspace(spark)
     valid = raw.where(IS_ACCEPTED)
+    outcome, _ = together(
+        raw.sparkSession,
+        lambda: _merge(valid, table, load_time),
+        lambda: _set_aside_keyless(valid, set_aside),
+    )
+    return outcome
+
+
+def _set_aside_keyless(valid: DataFrame, set_aside: Dataset) -> None:
     keyless = valid.where(" OR ".join(f"{typed(name)} IS NULL" for name in RECORD_KEY))
-    seen_files = set_aside.read(spark).select("raw_filename").distinct()
+    seen_files = set_aside.read(valid.sparkSession).select("raw_filename").distinct()
     set_aside.append(keyless.join(seen_files, "raw_filename", "anti").hint("rebalance"))
 
-    offers = accepted_records(raw).where(HAS_KEY).selectExpr(_KEY, f"{_VERSION} AS offered")
-    best_offers = offers.groupBy("record_key").agg(F.max("offered").alias("offered"))
-    stored = table.read(spark).selectExpr(_KEY, f"{_VERSION} AS stored")
+
+def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) -> Outcome:
+    workspace = Workspace(valid.sparkSession)
+    offers = valid.selectExpr(*typed_columns(*RECORD_KEY, *_ORDER)).where(HAS_KEY)
+    best_offers = offers.groupBy(F.expr(_KEY)).agg(F.expr(f"max({_VERSION}) AS offered"))
+    stored = table.read(valid.sparkSession).selectExpr(_KEY, f"{_VERSION} AS stored")
     compared = workspace.keep(best_offers.join(stored, "record_key", "left"))
     # An interrupted merge can leave a record in two partitions; each row is judged by itself.
     beaten = compared.where("stored < offered").select("record_key", "stored")
@@ -52,13 +65,17 @@ def merge_records(
     )
 
     edit = PartitionEdit(table, beaten.select("stored.*").union(winners.select("offered.*")))
-    arriving = latest_raw_records(valid, _ORDER).join(winners, "record_key", "semi")
-    rows = accepted_for_storage(arriving, load_time)
-    if rows_before := edit.rows.count():
+    rows_before = edit.rows.count()
+    rows_after = rows_before - beaten.count() + winners.count()
+    latest = latest_raw_records(valid, f"struct({', '.join(typed_columns(*_ORDER))})")
+    arriving = latest.join(winners, "record_key", "semi")
+    if rows_before:
         marked = edit.rows.selectExpr("*", _KEY, f"{_VERSION} AS stored")
         staying = marked.join(beaten, beaten.columns, "anti").drop(*beaten.columns)
-        rows = by_partition(staying.unionByName(accepted_records(arriving, load_time)), ACCEPTED)
-    superseded = edit.replace(rows, rows_before - beaten.count() + winners.count())
+        both = staying.union(typed_records(unpack(arriving), load_time))
+        rows = by_partition(both, ACCEPTED.partition_by, rows_after)
+    else:
+        rows = accepted_for_storage(arriving, load_time, row_count=rows_after)
 
     action = "if(stored IS NULL, 'inserted', 'updated') AS merge_action"
-    return Outcome(winners.selectExpr("record_key.*", action), superseded)
+    return Outcome(winners.selectExpr("record_key.*", action), edit.replace(rows, rows_after))

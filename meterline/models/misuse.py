@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import total
-from meterline.layout import RECORD_KEY
+from meterline.layout import RECORD_KEY, SIM
 from meterline.models.segments import IS_NIGHT
-from meterline.operators.mobility import SIM, device_changes
+from meterline.operators.mobility import device_changes
 from meterline.operators.radio import LOCAL_DAY, LOCAL_HOUR
 from meterline.storage import Workspace
 

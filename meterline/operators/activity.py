@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from meterline.functions import clock
 from meterline.functions.aggregates import AMOUNT, sums, totals
+from meterline.layout import SIM
 from meterline.operators.hot_keys import up_to_row
 
-SIM = "calling_party_imsi"
 PAUSE_SECONDS = 900
 
 

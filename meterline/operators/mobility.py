@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import clock, derived
 from meterline.functions.text import is_device
+from meterline.layout import SIM
 from meterline.operators.components import connected_components
 from meterline.operators.hot_keys import (
     time_block,
@@ -16,7 +17,6 @@ from meterline.operators.hot_keys import (
 )
 from meterline.storage import Workspace
 
-SIM = "calling_party_imsi"
 _DEVICE_ORDER = ("start_date", "imei_str")
 
 

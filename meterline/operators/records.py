@@ -16,6 +16,7 @@ from meterline.functions import clock, derived, validation
 from meterline.functions.casts import typed
 from meterline.layout import ACCEPTED, FIELDS, LOCAL_START, MANDATORY_FIELDS, REJECTED
 from meterline.operators.packing import exposing, pack, unpack
+from meterline.operators.placement import by_partition
 
 # A moment, the name of a timestamp column that holds one per row, or None for now.
 LoadTime = datetime | str | None
@@ -115,15 +116,18 @@ def rejected_records(
 
 
 def accepted_for_storage(
-    raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
+    raw: DataFrame,
+    load_time: LoadTime = None,
+    enrichment: Enrichment = STANDARD,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """``accepted_records`` of plain or packed records, arranged for a write by the hour.
+    """``accepted_records`` of plain or packed records, arranged ``by_partition``.
 
-    A quiet hour goes to one task and a busy one is split. The shuffle comes before typing
-    because packed rows are half the size, and so that few large files are typed by many tasks.
+    The shuffle comes before typing because packed rows are half the size, and so that few large
+    files are still typed by many tasks. ``row_count`` is the number of records, where known.
     """
     valid = exposing(raw, [*MANDATORY_FIELDS, LOCAL_START]).where(validation.IS_ACCEPTED)
-    by_hour = pack(valid, *typed_columns("event_hour")).hint("rebalance", "event_hour")
+    by_hour = by_partition(pack(valid, *typed_columns("event_hour")), ["event_hour"], row_count)
     return typed_records(unpack(by_hour), load_time, enrichment)
 
 

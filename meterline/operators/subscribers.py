@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from meterline.functions.casts import is_missing, typed
 from meterline.functions.validation import IS_ACCEPTED
-from meterline.layout import VERSION_KEY
+from meterline.layout import NUMBER, SIM, VERSION_KEY
 from meterline.operators.periods import covering_periods, covering_summary
 
-NUMBER = "calling_party_number"
-SIM = "calling_party_imsi"
 REGISTER_FIELDS = (SIM, NUMBER, "main_offering_id", "be_id")
 
 

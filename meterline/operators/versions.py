@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.layout import FEED, RECORD_KEY
+from meterline.layout import RECORD_KEY
+from meterline.operators.packing import PACKED, pack
 from meterline.operators.records import typed_columns
 
 # A later version wins; the amounts settle ties. Nulls are lowest.
@@ -30,38 +31,29 @@ def latest_values(accepted: DataFrame, *extra: str) -> DataFrame:
     return grouped.selectExpr("latest.*", "if(keyless IS NULL, 1L, copies) AS records")
 
 
-def latest_raw_records(raw: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """Of each record that has a full key, the raw row that is greatest by the typed ``order``.
+def latest_raw_records(raw: DataFrame, rank: str) -> DataFrame:
+    """Of each record that has a full key, the raw row that is greatest by the expression ``rank``.
 
-    The typed key is added as the struct ``record_key``. Spark keeps only each task's best row
-    of a record before it shuffles.
+    The rows come packed, with the typed key as the struct ``record_key``. Spark keeps only each
+    task's best row of a record before it shuffles.
     """
-    keyed = raw.selectExpr(
-        "*",
-        f"struct({', '.join(typed_columns(*RECORD_KEY))}) AS record_key",
-        f"struct({', '.join(typed_columns(*order))}) AS _rank",
-    ).dropna(subset=[f"record_key.{name}" for name in RECORD_KEY])
+    key = f"struct({', '.join(typed_columns(*RECORD_KEY))}) AS record_key"
+    keyed = pack(raw, key, f"{rank} AS _rank")
+    keyed = keyed.dropna(subset=[f"record_key.{name}" for name in RECORD_KEY])
     best_first = Window.partitionBy("record_key").orderBy(F.desc("_rank"))
     ranked = keyed.withColumn("_place", F.row_number().over(best_first))
     return ranked.where("_place = 1").drop("_rank", "_place")
 
 
 def distinct_deliveries(raw: DataFrame) -> DataFrame:
-    """One raw record per set of rows that are equal in all 417 fields.
+    """One packed record per set of rows that are equal in all 417 fields.
 
     ``raw_filename`` is the smallest of the set's files; ``copy_count`` and ``file_count`` are
     added. The fields themselves are compared, not a hash of them.
     """
-    packed = raw.selectExpr(f"array({', '.join(FEED.columns)}) AS fields", "raw_filename")
-    sets = (
-        packed.groupBy("fields", "raw_filename")
-        .count()
-        .groupBy("fields")
-        .agg(
-            F.min("raw_filename").alias("raw_filename"),
-            F.sum("count").alias("copy_count"),
-            F.count("*").alias("file_count"),
-        )
+    per_file = pack(raw).groupBy(PACKED, "raw_filename").count()
+    return per_file.groupBy(PACKED).agg(
+        F.min("raw_filename").alias("raw_filename"),
+        F.sum("count").alias("copy_count"),
+        F.count("*").alias("file_count"),
     )
-    fields = (f"fields[{position}] AS {name}" for position, name in enumerate(FEED.columns))
-    return sets.selectExpr(*fields, "raw_filename", "copy_count", "file_count")

@@ -15,6 +15,7 @@ from meterline.plans.inputs import (
     Sandbox,
     archived_lines,
     history,
+    history_for_storage,
 )
 from meterline.sinks.datasets import Dataset, Outputs, ParquetFolder
 from meterline.sources.archive import parse_records
@@ -44,7 +45,7 @@ def glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files read as a stream of raw records and stored unchanged."""
     sandbox = _landed(spark, data_dir)
-    copy = ParquetFolder(sandbox.workspace.new_path("raw"), RAW)
+    copy = sandbox.folder(RAW)
     writer = sandbox.landing.stream(spark, BACKLOG_FILES_PER_BATCH).writeStream
     writer = writer.trigger(availableNow=True).option("checkpointLocation", sandbox.checkpoint)
     writer.start(copy.path, format="parquet").awaitTermination()
@@ -55,7 +56,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, batches: int = 3) -> D
     """The files and records that each batch is given under a limit on files per batch."""
     sandbox = _landed(spark, data_dir)
     columns = Layout(dict.fromkeys(("batch_id", "file_limit", "file_count", "record_count"), LONG))
-    sizes = ParquetFolder(sandbox.workspace.new_path("batches"), columns)
+    sizes = sandbox.folder(columns)
     limit = sandbox.limit_for(batches)
 
     def note_size(paths: DataFrame, batch_id: int) -> None:
@@ -110,8 +111,7 @@ def processed_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_accepted_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted history, written to a folder by month and hour and read back."""
-    rows = records.accepted_for_storage(history(spark, data_dir), LOAD_TIME)
-    return _through(Sandbox(spark).outputs.accepted, rows)
+    return _through(Sandbox(spark).outputs.accepted, history_for_storage(spark, data_dir))
 
 
 def sink_rejected_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +127,13 @@ def sink_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_accepted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted history, inserted into a catalog table by position and read back."""
-    return _through_table(ACCEPTED, records.accepted_for_storage(history(spark, data_dir), LOAD_TIME))
+    return _through_table(ACCEPTED, history_for_storage(spark, data_dir))
 
 
 def sink_rejected_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected history, inserted into a catalog table by position and read back."""
-    return _through_table(REJECTED, records.rejected_for_storage(history(spark, data_dir), LOAD_TIME))
+    rows = records.rejected_for_storage(history(spark, data_dir), LOAD_TIME)
+    return _through_table(REJECTED, rows)
 
 
 def sink_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ def _through(dataset: Dataset, rows: DataFrame) -> DataFrame:
 
 def _through_table(layout: Layout, rows: DataFrame) -> DataFrame:
     sandbox = Sandbox(rows.sparkSession)
-    files = ParquetFolder(sandbox.workspace.new_path("table"), layout)
+    files = sandbox.folder(layout)
     with sandbox.table(layout, files.path) as table:
         table.append(rows)
     return files.read(rows.sparkSession)

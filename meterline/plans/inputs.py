@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.layout import Layout
-from meterline.operators.records import accepted_records
+from meterline.operators.records import accepted_for_storage, accepted_records
 from meterline.sinks.datasets import CatalogTable, Outputs, ParquetFolder
 from meterline.sources.archive import restore_files
 from meterline.sources.landing import Landing
@@ -35,6 +35,12 @@ def accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_records(history(spark, data_dir), LOAD_TIME)
 
 
+def history_for_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted history, ready to be appended to a dataset."""
+    raw = history(spark, data_dir)
+    return accepted_for_storage(raw, LOAD_TIME, row_count=raw.count())
+
+
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files that landed after the history."""
     return read_table(spark, data_dir, "cdr_lines")

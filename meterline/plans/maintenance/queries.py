@@ -1,6 +1,6 @@
 """Each maintenance job run on a store that is first loaded into a scratch workspace.
 
-The workspace made these stores, so it also purges the folders that a job supersedes.
+The workspace made these stores, so it also purges the files that a job supersedes.
 """
 
 from __future__ import annotations
@@ -8,16 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.functions.aggregates import totals
 from meterline.jobs import compaction, erasure, repair, retention, upsert
 from meterline.layout import ACCEPTED, RAW, RECORD_KEY, REJECTED, Layout
 from meterline.operators.hot_keys import join_with_nulls
-from meterline.operators.records import accepted_for_storage, rejected_for_storage
+from meterline.operators.packing import pack, unpack
+from meterline.operators.records import rejected_for_storage
 from meterline.operators.subscribers import REGISTER_FIELDS
 from meterline.operators.versions import VERSION_ORDER
-from meterline.plans.inputs import LOAD_TIME, Sandbox, archived_lines, history
-from meterline.sinks.datasets import ParquetFolder
+from meterline.plans.inputs import LOAD_TIME, Sandbox, archived_lines, history, history_for_storage
 from meterline.sources.tables import read_table
+from meterline.storage import cached
 
 
 def repeated_delivery_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +43,11 @@ def reject_repair_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerated_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current records after merging the landed files into the history, and what changed."""
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
-    set_aside = ParquetFolder(sandbox.workspace.new_path("keyless"), RAW)
+    set_aside = sandbox.folder(RAW)
     with sandbox.table(ACCEPTED) as table:
         upsert.merge_records(history(spark, data_dir), table, set_aside, LOAD_TIME)
-        merged = upsert.merge_records(sandbox.landing.read(spark), table, set_aside, LOAD_TIME)
+        with cached(pack(sandbox.landing.read(spark))) as landed:
+            merged = upsert.merge_records(unpack(landed), table, set_aside, LOAD_TIME)
         sandbox.workspace.discard(merged.superseded)
         current = table.read(spark).select(*RECORD_KEY, *VERSION_ORDER, "event_hour")
         marked = current.join(merged.report, list(RECORD_KEY), "left")
@@ -79,7 +82,7 @@ def retention_rollup(spark: SparkSession, data_dir: str, first_kept_month: int =
     sandbox = Sandbox(spark)
     summary = retention.UsageSummary(sandbox.workspace.new_path("summary"))
     with sandbox.table(ACCEPTED) as table:
-        table.append(accepted_for_storage(history(spark, data_dir), LOAD_TIME))
+        table.append(history_for_storage(spark, data_dir))
         outcome = retention.expire_months(spark, table, summary, first_kept_month)
         sandbox.workspace.discard(outcome.superseded)
         detail = retention.daily_usage(table.read(spark)).withColumn("held_as", F.lit("detail"))
@@ -102,5 +105,9 @@ def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         sandbox.workspace.discard(outcome.superseded)
         return outcome.report.select(F.lit(dataset).alias("dataset"), "*")
 
-    accepted = erased("accepted", ACCEPTED, accepted_for_storage(raw, LOAD_TIME))
-    return accepted.union(erased("rejected", REJECTED, rejected_for_storage(raw, LOAD_TIME)))
+    accepted, rejected = together(
+        spark,
+        lambda: erased("accepted", ACCEPTED, history_for_storage(spark, data_dir)),
+        lambda: erased("rejected", REJECTED, rejected_for_storage(raw, LOAD_TIME)),
+    )
+    return accepted.union(rejected)

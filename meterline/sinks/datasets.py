@@ -27,7 +27,7 @@ class Dataset(Protocol):
     def append(self, rows: DataFrame) -> int:
         """Add the rows and return how many were written.
 
-        Each task writes a file for every partition it holds rows of; see ``by_partition``.
+        Each task writes a file for every partition it holds rows of; see ``operators.placement``.
         """
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
@@ -146,15 +146,11 @@ def partitions_in(rows: DataFrame, layout: Layout) -> set[str]:
 
 
 def _partition_name(layout: Layout) -> str:
-    parts = (f"'{key}=' || ifnull(string({key}), '{NULL_PARTITION}')" for key in layout.partition_by)
+    keys = layout.partition_by
+    parts = (f"'{key}=' || ifnull(string({key}), '{NULL_PARTITION}')" for key in keys)
     return " || '/' || ".join(parts) or "''"
 
 
-def by_partition(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Arrange rows for writing: a small partition in one task, a busy one split over many."""
-    return rows.hint("rebalance", *layout.partition_by)
-
-
 def _counted(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Observation]:
     """Count the rows in the stage that writes them, where retried tasks do not count twice."""
     if rows.columns != layout.columns:

@@ -23,12 +23,13 @@ from meterline.layout import (
     INT,
     LONG,
     RECORD_KEY,
+    SIM,
     TEXT,
     TIME,
     VERSION_KEY,
     Layout,
 )
-from meterline.operators.activity import PAUSE_SECONDS, SIM, merge_periods, record_periods
+from meterline.operators.activity import PAUSE_SECONDS, merge_periods, record_periods
 from meterline.operators.records import accepted_records, typed_columns
 from meterline.sinks.changelog import ChangeLog
 from meterline.sinks.datasets import ParquetFolder

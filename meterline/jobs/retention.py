@@ -12,8 +12,9 @@ from meterline.errors import CountMismatch
 from meterline.functions.aggregates import AMOUNT, sums, totals
 from meterline.jobs.partitions import Outcome, PartitionEdit
 from meterline.layout import INT, LONG, TEXT, Layout
+from meterline.operators.placement import by_partition
 from meterline.operators.radio import LOCAL_DAY
-from meterline.sinks.datasets import CatalogTable, ParquetFolder, by_partition
+from meterline.sinks.datasets import CatalogTable, ParquetFolder
 
 _GROUP = ("local_day", "calling_party_number", "billing_month")
 _DAYS = Layout(
@@ -71,7 +72,8 @@ def expire_months(
     fresh = expired.join(summary.sources.read(spark), "source_file", "anti")
     run_id = F.lit(uuid.uuid4().hex)
 
-    if summary.days.append(by_partition(daily_usage(fresh).withColumn("run_id", run_id), _DAYS)):
+    days = daily_usage(fresh).withColumn("run_id", run_id)
+    if summary.days.append(by_partition(days, _DAYS.partition_by)):
         stored = summary.days.read(spark).where(F.col("run_id") == run_id).agg(*_figures()).first()
         detail = _usage(fresh).agg(*_figures()).first()
         if stored != detail:

@@ -38,14 +38,19 @@ def compact(
     before = Workspace(spark).keep(partition_files(spark, table))
     scattered = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
     scattered = scattered.where("files > wanted")
-    records, size, wanted = scattered.agg(*sums("records", "bytes", "wanted")).first()
-    if not records:
+    work = scattered.agg(*sums("records", "bytes", "wanted"), F.max("wanted").alias("most")).first()
+    if not work.records:
         return Outcome(before, [])
 
-    # A partition's rows are dealt out to as many neighbouring tasks as it is to have files.
     edit = PartitionEdit(table, scattered)
-    tasks = min(wanted, max(math.ceil(size / target_bytes), spark.sparkContext.defaultParallelism))
-    rows = edit.rows.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    task = F.pmod(F.hash(*keys) + F.pmod("lot", "wanted"), F.lit(tasks)).cast("int")
-    dealt = join_with_nulls(rows, scattered.select(*keys, "wanted"), keys).repartitionById(tasks, task)
-    return Outcome(before, edit.replace(dealt, records))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(work.wanted, max(math.ceil(work.bytes / target_bytes), cores))
+    if work.most == 1:
+        dealt = edit.rows.repartition(tasks, *keys)
+    else:
+        # A partition's rows are dealt out to as many neighbouring tasks as it is to have files.
+        rows = edit.rows.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        rows = join_with_nulls(rows, scattered.select(*keys, "wanted"), keys)
+        task = F.pmod(F.hash(*keys) + F.pmod("lot", "wanted"), F.lit(tasks))
+        dealt = rows.repartitionById(tasks, task.cast("int"))
+    return Outcome(before, edit.replace(dealt, work.records))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
-from meterline.jobs.partitions import Outcome, PartitionEdit
-from meterline.layout import NUMBER, TEXT
+from meterline.jobs.partitions import Outcome, delete_rows
+from meterline.layout import NUMBER, TEXT, Layout
 from meterline.operators.hot_keys import join_with_nulls
-from meterline.operators.placement import by_partition
 from meterline.operators.records import typed_columns
 from meterline.operators.subscribers import moments_to_erase, requested_periods
 from meterline.sinks.datasets import CatalogTable
@@ -23,35 +22,26 @@ def erase_subscribers(table: CatalogTable, requests: DataFrame) -> Outcome:
     in the superseded files, so an erasure is complete only once those have been purged.
     """
     spark = requests.sparkSession
-    workspace = Workspace(spark)
+    workspace, usage = Workspace(spark), _usage(table.layout)
     partition = F.struct(*table.layout.partition_by).alias("partition")
-    usage = _with_usage(table.read(spark), table).select("usage.*", partition)
+    stored = table.read(spark).select(usage.alias("row_key"), partition).select("*", "row_key.*")
 
     # The search reads three columns; whole rows are read only from partitions with a hit.
-    named = usage.join(requested_periods(requests, "erase"), NUMBER, "semi")
-    candidates = named.groupBy(*usage.columns).agg(F.count("*").alias("rows_erased"))
-    candidates = workspace.keep(candidates)
-    keys = [NUMBER, "moment"]
-    hits = workspace.keep(
-        join_with_nulls(candidates, moments_to_erase(candidates, requests), keys, "semi")
-    )
-
-    edit = PartitionEdit(table, hits.select("partition.*"))
-    doomed = hits.select(F.struct(*keys, "event_hour").alias("usage"))
-    kept = _with_usage(edit.rows, table).join(doomed, "usage", "anti")
-    (erased,) = hits.agg(*sums("rows_erased")).first()
-    rows_after = edit.rows.count() - erased
-    superseded = edit.replace(by_partition(kept, table.layout.partition_by, rows_after), rows_after)
-
-    left = _with_usage(table.read(spark), table).selectExpr("usage.event_hour", "1L AS rows_left")
-    both = left.unionByName(hits.select("event_hour", "rows_erased"), allowMissingColumns=True)
-    report = both.groupBy("event_hour").agg(*sums("rows_erased", "rows_left"))
+    named = stored.join(requested_periods(requests, "erase"), NUMBER, "semi")
+    candidates = workspace.keep(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")))
+    covered = moments_to_erase(candidates, requests)
+    hits = workspace.keep(join_with_nulls(candidates, covered, [NUMBER, "moment"], "semi"))
+    superseded = delete_rows(table, hits.select("partition.*", "row_key", "row_count"), usage)
+
+    erased = hits.selectExpr("event_hour", "row_count AS rows_erased", "0L AS rows_left")
+    left = table.read(spark).select(usage["event_hour"], F.lit(0), F.lit(1))
+    report = erased.union(left).groupBy("event_hour").agg(*sums("rows_erased", "rows_left"))
     return Outcome(workspace.keep(report), superseded)
 
 
-def _with_usage(rows: DataFrame, table: CatalogTable) -> DataFrame:
-    """Add the struct ``usage``: typed number, start and event hour, from either kind of table."""
+def _usage(layout: Layout) -> Column:
+    """The typed number, start and event hour of a row in either kind of table."""
     names = [NUMBER, "start_date", "event_hour"]
-    values = typed_columns(*names) if table.layout.types[NUMBER] == TEXT else names
+    values = typed_columns(*names) if layout.types[NUMBER] == TEXT else names
     shape = f"struct<{NUMBER}: bigint, moment: timestamp, event_hour: int>"
-    return rows.withColumn("usage", F.expr(f"struct({', '.join(values)})").cast(shape))
+    return F.expr(f"struct({', '.join(values)})").cast(shape)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from meterline.errors import CountMismatch
 from meterline.functions import clock
 from meterline.functions.aggregates import sums
 from meterline.operators.records import (
+    FOR_STORAGE,
     STANDARD,
     Enrichment,
     accepted_for_storage,
     file_tallies,
     manifest_entries,
-    rejected_for_storage,
 )
 from meterline.sinks.datasets import Outputs
 from meterline.storage import cached
@@ -46,9 +47,9 @@ def load_records(
     enrichment: Enrichment = STANDARD,
     on_loaded: Callable[[DataFrame], object] | None = None,
 ) -> LoadReport:
-    """Append a batch of raw records to the three outputs, all stamped with one load time.
+    """Append a batch of raw records to the outputs, all stamped with one load time.
 
-    The manifest comes last, and only once the rows written and the unclassified ones add up
+    The manifest comes last, and only once the accepted, rejected and unclassified rows add up
     to the input. A file that it names is therefore fully loaded. ``on_loaded`` is then given
     the ``file_tallies`` of the batch. A batch without records writes nothing.
     """
@@ -68,13 +69,12 @@ def load_records(
 def _write_records(
     raw: DataFrame, outputs: Outputs, load_time: datetime, enrichment: Enrichment, due: LoadReport
 ) -> None:
-    def write_accepted() -> int:
-        rows = accepted_for_storage(raw, load_time, enrichment, due.accepted_rows)
-        return outputs.accepted.append(rows)
+    forms = FOR_STORAGE | {"accepted": partial(accepted_for_storage, row_count=due.accepted_rows)}
 
-    def write_rejected() -> int:
-        return outputs.rejected.append(rejected_for_storage(raw, load_time, enrichment))
+    def write(verdict: str, dataset: Dataset) -> tuple[str, int]:
+        return verdict, dataset.append(forms[verdict](raw, load_time, enrichment))
 
-    accepted, rejected = together(raw.sparkSession, write_accepted, write_rejected)
-    if accepted + rejected + due.unclassified_rows != due.input_rows:
-        raise CountMismatch(f"wrote {accepted} accepted and {rejected} rejected rows for {due}")
+    writes = (partial(write, *output) for output in outputs.by_verdict.items())
+    rows = {"unclassified": due.unclassified_rows} | dict(together(raw.sparkSession, *writes))
+    if sum(rows.values()) != due.input_rows:
+        raise CountMismatch(f"the rows {rows} do not add up to the input of {due}")

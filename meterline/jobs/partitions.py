@@ -13,11 +13,13 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import together
 from meterline.errors import ConcurrentChange, CountMismatch
+from meterline.functions.aggregates import sums
+from meterline.operators.placement import by_partition
 from meterline.sinks.datasets import (
     NULL_PARTITION,
     CatalogTable,
@@ -27,6 +29,9 @@ from meterline.sinks.datasets import (
 )
 from meterline.storage import Folder, path_of_uri
 
+# A key is a few numbers or a file name, so this many take about 100 MB at most.
+BROADCAST_KEYS = 300_000
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -99,6 +104,28 @@ class PartitionEdit:
         return described.where(F.col("col_name") == detail).first().data_type
 
 
+def delete_rows(
+    table: CatalogTable, doomed: DataFrame, key: Column, broadcast_keys: int = BROADCAST_KEYS
+) -> list[str]:
+    """Rewrite the partitions that hold doomed rows without them, and return the old files.
+
+    ``doomed`` has the partition columns, ``row_key`` (the value of ``key`` in the rows to delete)
+    and ``row_count`` (how many such rows there are). Few keys are sent to the stored rows, which
+    are then copied file by file; only for many keys are the wide rows shuffled.
+    """
+    keys, deleted = doomed.agg(F.count("*"), *sums("row_count")).first()
+    if not keys:
+        return []
+    edit = PartitionEdit(table, doomed)
+    unwanted, is_unwanted = doomed.select("row_key"), key == F.col("row_key")
+    if keys <= broadcast_keys:
+        kept = edit.rows.join(F.broadcast(unwanted), is_unwanted, "anti")
+    else:
+        kept = edit.rows.join(unwanted.hint("merge"), is_unwanted, "anti")
+        kept = by_partition(kept, table.layout.partition_by)
+    return edit.replace(kept, edit.rows.count() - deleted)
+
+
 def _spec(partition: str) -> str:
     """A partition's name as SQL. All partition columns are numbers."""
     return f"PARTITION ({partition.replace('/', ', ').replace(NULL_PARTITION, 'NULL')})"

@@ -11,17 +11,11 @@ from meterline.concurrency import together
 from meterline.functions import clock, derived
 from meterline.functions.aggregates import sums
 from meterline.functions.validation import IS_ACCEPTED, IS_REJECTED
-from meterline.jobs.partitions import Outcome, PartitionEdit
+from meterline.jobs.partitions import Outcome, delete_rows
 from meterline.layout import ACCEPTED, VERSION_KEY
 from meterline.operators.deliveries import file_loads
 from meterline.operators.packing import exposing
-from meterline.operators.placement import by_partition
-from meterline.operators.records import (
-    accepted_for_storage,
-    accepted_records,
-    rejected_for_storage,
-    typed_columns,
-)
+from meterline.operators.records import accepted_for_storage, rejected_for_storage, typed_columns
 from meterline.operators.subscribers import REGISTER_FIELDS, filled_from_register
 from meterline.operators.versions import distinct_deliveries
 from meterline.sinks.datasets import CatalogTable, Dataset
@@ -83,8 +77,9 @@ def repair_double_loads(
     """Make an accepted table hold every file exactly once.
 
     The manifest shows which files were loaded again and which never; ``raw`` has the records
-    of all files. Rows of later loads are dropped and absent files are loaded, in the partitions
-    concerned only. The report counts rows before, removed, added and after per event hour.
+    of all files. The partitions with rows of later loads are rewritten without them, and absent
+    files are appended. The report counts rows before, removed, added and after per event hour.
+    The corrected manifest is written last, so an interrupted repair is simply run again.
     """
     spark = raw.sparkSession
     workspace = Workspace(spark)
@@ -98,25 +93,23 @@ def repair_double_loads(
     stored = workspace.keep(table.read(spark).groupBy(*partition, *_ORIGIN).count())
     suspect = stored.join(files.where("load_count != 1"), "filename", "semi")
     dropped = workspace.keep(suspect.join(files.where("NOT reload"), _ORIGIN, "anti"))
-    arriving = reloaded.where(IS_ACCEPTED).selectExpr(*typed_columns(*partition), "load_count")
-    arriving = arriving.groupBy(*partition, "load_count").count()
-    changes = workspace.keep(
-        dropped.selectExpr(*partition, "count AS rows_removed", "0L AS rows_added").union(
-            arriving.selectExpr(
-                *partition, "if(load_count = 0, 0, -count)", "if(load_count = 0, count, 0)"
-            )
-        )
-    )
-
-    edit = PartitionEdit(table, changes)
-    removed, added = changes.agg(*sums("rows_removed", "rows_added")).first()
-    rows_after = edit.rows.count() - removed + added
-    staying = edit.rows.join(dropped, _ORIGIN, "anti")
-    rows = staying.unionByName(accepted_records(reloaded, "load_date"))
-    superseded = edit.replace(by_partition(rows, partition, rows_after), rows_after)
+    arriving = reloaded.where(IS_ACCEPTED).selectExpr(*typed_columns("event_hour"), "load_count")
+    arriving = workspace.keep(arriving.groupBy("event_hour", "load_count").count())
+
+    origin = F.struct(*_ORIGIN)
+    doomed = dropped.withColumns({"row_key": origin, "row_count": F.col("count")})
+    superseded = delete_rows(table, doomed, origin)
+    if arrivals := arriving.agg(*sums("count")).first()[0]:
+        table.append(accepted_for_storage(reloaded, "load_date", row_count=arrivals))
     entries = files.selectExpr("file_path AS filename", "load_date")
     corrected_manifest.append(entries.join(corrected_manifest.read(spark), "filename", "anti"))
 
+    # Rows that were dropped only to be loaded anew count as neither removed nor added.
+    changes = dropped.selectExpr("event_hour", "count AS rows_removed", "0L AS rows_added").union(
+        arriving.selectExpr(
+            "event_hour", "if(load_count = 0, 0, -count)", "if(load_count = 0, count, 0)"
+        )
+    )
     figures = (
         table.read(spark)
         .selectExpr("event_hour", "1L AS rows_after")

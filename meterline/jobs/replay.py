@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from meterline.functions import clock, derived
 from meterline.jobs.load import LoadReport, load_records
 from meterline.operators.packing import pack
-from meterline.operators.records import (
-    STANDARD,
-    Enrichment,
-    accepted_records,
-    manifest_entries,
-    rejected_records,
-)
+from meterline.operators.records import FOR_STORAGE, STANDARD, Enrichment, manifest_entries
 from meterline.sinks.datasets import Dataset, Outputs, partitions_in
 from meterline.sources.landing import Landing
 from meterline.storage import Folder, cached
@@ -106,15 +100,18 @@ class RepeatableLoad:
             f"load_processing_hour = {clock.hour_key(moment)} "
             f"AND load_processing_timestamp = {derived.stamp_of(moment)}"
         )
-        accepted = rejected = None
-        if namesakes := self._namesakes(raw, moment):
+        namesakes = self._namesakes(raw, moment)
+
+        def completing(verdict: str, dataset: Dataset) -> _Completing:
+            if not namesakes:
+                return _Completing(dataset, has_stamp)
             earlier = self.landing.read_files(raw.sparkSession, namesakes)
-            accepted = accepted_records(earlier, load_time, self.enrichment)
-            rejected = rejected_records(earlier, load_time, self.enrichment)
+            lookalikes = FOR_STORAGE[verdict](earlier, load_time, self.enrichment)
+            return _Completing(dataset, has_stamp, lookalikes)
+
         return Outputs(
-            _Completing(self.outputs.accepted, has_stamp, accepted),
-            _Completing(self.outputs.rejected, has_stamp, rejected),
-            _Completing(self.outputs.manifest, f"load_date = {moment}"),
+            manifest=_Completing(self.outputs.manifest, f"load_date = {moment}"),
+            **{kind: completing(kind, output) for kind, output in self.outputs.by_verdict.items()},
         )
 
     def _namesakes(self, raw: DataFrame, moment: str) -> list[str]:

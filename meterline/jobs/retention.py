@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.errors import CountMismatch
 from meterline.functions.aggregates import AMOUNT, sums, totals
 from meterline.jobs.partitions import Outcome, PartitionEdit
@@ -30,29 +31,56 @@ _DAYS = Layout(
     ("billing_month",),
 )
 _SOURCES = Layout({"source_file": TEXT, "run_id": TEXT})
+_RUNS = Layout({"run_id": TEXT})
 
 
 @dataclass(frozen=True)
 class UsageSummary:
     """A folder with daily totals, and with the list of the detail files that they cover.
 
-    A run's totals count only once its files are listed, and no file is listed twice. So a run
-    can be repeated after a crash at any point, and late records add to a closed month.
+    What a run writes counts only once the run is listed as finished, and no file is covered
+    twice. So a run can be repeated after a crash at any point, and late records add to a
+    closed month.
     """
 
     path: str
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._finished(spark, self._days).groupBy(*_GROUP).agg(*_figures())
+
+    def add(self, detail: DataFrame) -> None:
+        """Take in stored accepted rows, except those of files that are covered already."""
+        spark, run_id = detail.sparkSession, F.lit(uuid.uuid4().hex)
+        traced = detail.withColumn("source_file", F.col("_metadata.file_path"))
+        fresh = traced.join(self._finished(spark, self._sources), "source_file", "anti")
+        days = daily_usage(fresh).withColumn("run_id", run_id)
+        if not self._days.append(by_partition(days, _DAYS.partition_by)):
+            return
+        files = fresh.select("source_file").distinct().withColumn("run_id", run_id)
+        stored, original, _ = together(
+            spark,
+            self._days.read(spark).where(F.col("run_id") == run_id).agg(*_figures()).first,
+            _usage(fresh).agg(*_figures()).first,
+            lambda: self._sources.append(files),
+        )
+        if stored != original:
+            raise CountMismatch(f"the summary has {stored}, but the detail has {original}")
+        self._runs.append(spark.range(0, 1, numPartitions=1).withColumn("run_id", run_id))
+
+    def _finished(self, spark: SparkSession, part: ParquetFolder) -> DataFrame:
+        return part.read(spark).join(self._runs.read(spark), "run_id", "semi")
+
     @property
-    def days(self) -> ParquetFolder:
+    def _days(self) -> ParquetFolder:
         return ParquetFolder(f"{self.path}/days", _DAYS)
 
     @property
-    def sources(self) -> ParquetFolder:
+    def _sources(self) -> ParquetFolder:
         return ParquetFolder(f"{self.path}/sources", _SOURCES)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        finished = self.sources.read(spark).select("run_id").distinct()
-        return self.days.read(spark).join(finished, "run_id").groupBy(*_GROUP).agg(*_figures())
+    @property
+    def _runs(self) -> ParquetFolder:
+        return ParquetFolder(f"{self.path}/runs", _RUNS)
 
 
 def daily_usage(accepted: DataFrame) -> DataFrame:
@@ -68,19 +96,7 @@ def expire_months(
     Records without a billing month never expire. The report is the whole summary.
     """
     edit = PartitionEdit(table, table.read(spark).where(F.col("billing_month") < first_kept_month))
-    expired = edit.rows.withColumn("source_file", F.col("_metadata.file_path"))
-    fresh = expired.join(summary.sources.read(spark), "source_file", "anti")
-    run_id = F.lit(uuid.uuid4().hex)
-
-    days = daily_usage(fresh).withColumn("run_id", run_id)
-    if summary.days.append(by_partition(days, _DAYS.partition_by)):
-        stored = summary.days.read(spark).where(F.col("run_id") == run_id).agg(*_figures()).first()
-        detail = _usage(fresh).agg(*_figures()).first()
-        if stored != detail:
-            raise CountMismatch(f"the summary has {stored}, but the detail has {detail}")
-        # The list is what makes the run count, so it has to appear at once, as a single file.
-        files = fresh.select("source_file").distinct().withColumn("run_id", run_id)
-        summary.sources.append(files.repartition(1))
+    summary.add(edit.rows)
     return Outcome(summary.read(spark), edit.drop())
 
 

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from meterline.concurrency import together
 from meterline.functions.casts import typed
 from meterline.functions.validation import IS_ACCEPTED
-from meterline.jobs.partitions import Outcome, PartitionEdit
+from meterline.jobs.partitions import Outcome, delete_rows
 from meterline.layout import ACCEPTED, RECORD_KEY
-from meterline.operators.packing import unpack
-from meterline.operators.placement import by_partition
-from meterline.operators.records import accepted_for_storage, typed_columns, typed_records
+from meterline.operators.records import accepted_for_storage, typed_columns
 from meterline.operators.versions import HAS_KEY, VERSION_ORDER, latest_raw_records
 from meterline.sinks.datasets import CatalogTable, Dataset
 from meterline.storage import Workspace
 
 _ORDER = (*VERSION_ORDER, "event_hour", "billing_month")
-_KEY = f"struct({', '.join(RECORD_KEY)}) AS record_key"
+_KEY = f"struct({', '.join(RECORD_KEY)})"
 _VERSION = f"struct({', '.join(_ORDER)})"
 
 
@@ -30,10 +28,12 @@ def merge_records(
     """Merge the accepted among the raw records into a table with one row per record.
 
     A stored row is replaced only by a version that ranks strictly above it, so merging the
-    same files again changes nothing. Which rows change is decided on a few columns, and only
-    the partitions that gain or lose a row are rewritten. Records without a full key go to
-    ``set_aside``, a dataset of raw records. The report has the ``merge_action`` of every
-    record that was inserted or updated.
+    same files again changes nothing. Which rows change is decided on a few columns. The new
+    rows are appended, and then the partitions that hold a beaten row are rewritten without it;
+    a merge that is cut off between the two is completed by running it again.
+
+    Records without a full key go to ``set_aside``, a dataset of raw records. The report has the
+    ``merge_action`` of every record that was inserted or updated.
     """
     valid = raw.where(IS_ACCEPTED)
     outcome, _ = together(
@@ -53,29 +53,29 @@ def _set_aside_keyless(valid: DataFrame, set_aside: Dataset) -> None:
 def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) -> Outcome:
     workspace = Workspace(valid.sparkSession)
     offers = valid.selectExpr(*typed_columns(*RECORD_KEY, *_ORDER)).where(HAS_KEY)
-    best_offers = offers.groupBy(F.expr(_KEY)).agg(F.expr(f"max({_VERSION}) AS offered"))
-    stored = table.read(valid.sparkSession).selectExpr(_KEY, f"{_VERSION} AS stored")
-    compared = workspace.keep(best_offers.join(stored, "record_key", "left"))
-    # An interrupted merge can leave a record in two partitions; each row is judged by itself.
-    beaten = compared.where("stored < offered").select("record_key", "stored")
+    best_offers = offers.groupBy(F.expr(_KEY).alias("record_key")).agg(
+        F.expr(f"max({_VERSION}) AS offered")
+    )
+    stored = table.read(valid.sparkSession)
+    versions = stored.selectExpr(f"{_KEY} AS record_key", f"{_VERSION} AS stored")
+    # An interrupted merge leaves a record in two versions, so each stored row is judged by itself.
+    compared = workspace.keep(best_offers.join(versions, "record_key", "left"))
     winners = workspace.keep(
-        compared.groupBy("record_key", "offered")
-        .agg(F.max("stored").alias("stored"))
-        .where("stored IS NULL OR stored < offered")
+        compared.groupBy("record_key")
+        .agg(F.count("stored").alias("rows"), F.expr("count_if(stored >= offered) AS unbeaten"))
+        .where("unbeaten = 0")
     )
 
-    edit = PartitionEdit(table, beaten.select("stored.*").union(winners.select("offered.*")))
-    rows_before = edit.rows.count()
-    rows_after = rows_before - beaten.count() + winners.count()
-    latest = latest_raw_records(valid, f"struct({', '.join(typed_columns(*_ORDER))})")
-    arriving = latest.join(winners, "record_key", "semi")
-    if rows_before:
-        marked = edit.rows.selectExpr("*", _KEY, f"{_VERSION} AS stored")
-        staying = marked.join(beaten, beaten.columns, "anti").drop(*beaten.columns)
-        both = staying.union(typed_records(unpack(arriving), load_time))
-        rows = by_partition(both, ACCEPTED.partition_by, rows_after)
-    else:
-        rows = accepted_for_storage(arriving, load_time, row_count=rows_after)
+    if arrivals := winners.count():
+        latest = latest_raw_records(valid, f"struct({', '.join(typed_columns(*_ORDER))})")
+        arriving = latest.join(winners, "record_key", "semi")
+        table.append(accepted_for_storage(arriving, load_time, row_count=arrivals))
 
-    action = "if(stored IS NULL, 'inserted', 'updated') AS merge_action"
-    return Outcome(winners.selectExpr("record_key.*", action), edit.replace(rows, rows_after))
+    beaten = compared.where("stored < offered").selectExpr(
+        *(f"stored.{name}" for name in ACCEPTED.partition_by),
+        "struct(record_key, stored) AS row_key",
+        "1L AS row_count",
+    )
+    row_key = F.expr(f"struct({_KEY} AS record_key, {_VERSION} AS stored)")
+    action = "if(rows = 0, 'inserted', 'updated') AS merge_action"
+    return Outcome(winners.selectExpr("record_key.*", action), delete_rows(table, beaten, row_key))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 from itertools import product
+from statistics import median_high
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def _full_days(loads: DataFrame) -> list[int]:
     """The ages of the days in the history on which the network carried a normal load."""
     days = loads.where(F.col("age").between(1, HISTORY_DAYS)).groupBy("age").sum("count")
     sizes = dict(days.collect())
-    ordered = sorted(sizes.values())
-    return [age for age, size in sizes.items() if size >= _FULL_DAY_SHARE * ordered[len(sizes) // 2]]
+    usual = median_high(sizes.values()) if sizes else 0
+    return sorted(age for age, size in sizes.items() if size >= _FULL_DAY_SHARE * usual)
 
 
 def _estimates(loads: DataFrame, day: date) -> DataFrame:
@@ -89,7 +90,8 @@ def _estimates(loads: DataFrame, day: date) -> DataFrame:
         )
 
     targets = [0, *(age for age in full_days if age <= TRIAL_DAYS)]
-    all_hours = loads.select("tai").distinct().selectExpr("*", "explode(sequence(0, 23)) AS local_hour")
+    areas = loads.select("tai").distinct()
+    all_hours = areas.selectExpr("tai", "explode(sequence(0, 23)) AS local_hour")
     hours = (
         loads.unionByName(all_hours, allowMissingColumns=True)
         .groupBy("tai", F.col("local_hour").alias("hour_of_day"))

@@ -44,14 +44,16 @@ def behaviour(accepted: DataFrame) -> DataFrame:
         "ifnull(debit_amount > 0, false) AS is_charged",
     )
     records = usage.groupBy(*usage.columns[:-1]).agg(F.bool_or("is_charged").alias("is_charged"))
+    free_share = "double(sum(if(is_charged, 0, bytes))) / greatest(sum(bytes), 1)"
     sims = records.groupBy(SIM).agg(
         F.count("*").alias("record_count"),
         F.greatest(F.count_distinct("local_day"), F.lit(1)).alias("active_days"),
         total("bytes").alias("total_flux"),
         F.expr(f"count_if({IS_NIGHT}) / count(*)").alias("night_share"),
-        F.expr("double(sum(if(is_charged, 0, bytes))) / greatest(sum(bytes), 1)").alias("free_share"),
+        F.expr(free_share).alias("free_share"),
     )
-    changes = device_changes(accepted).groupBy(SIM).agg((F.sum("is_change") - 1).alias("device_changes"))
+    sightings = device_changes(accepted).groupBy(SIM)
+    changes = sightings.agg((F.sum("is_change") - 1).alias("device_changes"))
     return sims.join(changes, SIM, "left").fillna(0, ["device_changes"])
 
 
@@ -75,7 +77,7 @@ def misuse_scores(accepted: DataFrame) -> DataFrame:
 
     scored = sims.withColumns({f"{name}_score": score(name) for name in _SIGNALS})
     squares = " + ".join(f"pow({name}_score, 2)" for name in _SIGNALS)
-    strongest = ", ".join(f"named_struct('score', {name}_score, 'name', '{name}')" for name in _SIGNALS)
+    strongest = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in _SIGNALS)
     return scored.selectExpr(
         "*",
         f"sqrt({squares}) AS misuse_score",

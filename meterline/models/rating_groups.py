@@ -55,7 +55,8 @@ def _with_features(records: DataFrame) -> DataFrame:
 def _contexts() -> Column:
     def context(names: tuple[str, ...]) -> Column:
         values = (F.col(f"features.{name}") for name in names)
-        return F.to_json(F.struct(F.lit(len(names)).alias("size"), *values), {"ignoreNullFields": "false"})
+        parts = F.struct(F.lit(len(names)).alias("size"), *values)
+        return F.to_json(parts, {"ignoreNullFields": "false"})
 
     return F.explode(F.array(*map(context, _CONTEXTS))).alias("context")
 
@@ -74,7 +75,8 @@ def learn_rules(labelled: DataFrame) -> DataFrame:
 def apply_rules(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Typed records with ``predicted_group``, which is null only if there are no rules."""
     described = _with_features(records)
-    matches = described.select("features").distinct().select("features", _contexts()).join(rules, "context")
+    asked = described.select("features").distinct()
+    matches = asked.select("features", _contexts()).join(rules, "context")
     best = F.expr("max_by(predicted_group, struct(reliability, -predicted_group))")
     answers = matches.groupBy("features").agg(best.alias("predicted_group"))
     # As a stored table the answers are broadcast if small, and else joined with skew handling.

@@ -37,7 +37,7 @@ def usage_segments(
     """
     sims = Workspace(accepted.sparkSession).keep(usage_features(accepted))
     varying = (F.when(F.min(name) < F.max(name), F.stddev(name)).alias(name) for name in FEATURES)
-    spreads = {name: spread for name, spread in sims.agg(*varying).first().asDict().items() if spread}
+    spreads = {name: spread for name, spread in zip(FEATURES, sims.agg(*varying).first()) if spread}
     if not spreads:
         return sims.withColumn("segment", F.lit(0))
 

@@ -60,7 +60,9 @@ def _stations(accepted: DataFrame) -> DataFrame:
         "re_rating_times = 0 AS is_usage",
     )
     named = seen.where("enodeb IS NOT NULL").groupBy("enodeb", "tai")
-    named = named.agg(F.count("tai").alias("mentions"), F.count_if("is_usage").alias("record_count"))
+    named = named.agg(
+        F.count("tai").alias("mentions"), F.count_if("is_usage").alias("record_count")
+    )
     return named.groupBy("enodeb").agg(
         F.max(F.struct("mentions", "tai"))["tai"].alias("current_tai"), *sums("record_count")
     )
@@ -114,9 +116,12 @@ def _improve(plan: DataFrame, ties: DataFrame, cost: float, step: int) -> DataFr
     def moved_before(area: str) -> Column:
         return F.sum("load").over(up_to_row([area], ["turn", "enodeb"])) - F.col("load")
 
-    final = gain(F.col("area_load") - moved_before("area"), F.col("target_load") + moved_before("target"))
+    final = gain(
+        F.col("area_load") - moved_before("area"), F.col("target_load") + moved_before("target")
+    )
     granted = wishes.withColumn("final", final).where("final > 0").select("enodeb", "target")
-    return plan.join(granted, "enodeb", "left").selectExpr("enodeb", "load", "ifnull(target, area) AS area")
+    decided = plan.join(granted, "enodeb", "left")
+    return decided.selectExpr("enodeb", "load", "ifnull(target, area) AS area")
 
 
 def _with_crossings(planned: DataFrame, moves: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def offering_revenue(accepted: DataFrame) -> DataFrame:
         *totals("total_flux", "debit_amount"),
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
     )
-    return report.select("depth", *levels, "record_count", "sim_count", "total_flux", "debit_amount")
+    return report.select("depth", *report.columns[:-1])
 
 
 def rerating_adjustments(accepted: DataFrame) -> DataFrame:

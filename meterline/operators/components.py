@@ -29,8 +29,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node it knows."""
     both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     seen = with_group_figures(both_ways, ["node"], "other", smallest=(F.min, "other"))
-    handed = seen.where("other > node").selectExpr("other AS node", "least(node, smallest) AS other")
-    return handed.distinct()
+    larger = seen.where("other > node")
+    return larger.selectExpr("other AS node", "least(node, smallest) AS other").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ from meterline.storage import Workspace
 _DEVICE_ORDER = ("start_date", "imei_str")
 
 
-def station_transitions(accepted: DataFrame, max_gap_seconds: int = clock.HOUR_SECONDS) -> DataFrame:
+def station_transitions(
+    accepted: DataFrame, max_gap_seconds: int = clock.HOUR_SECONDS
+) -> DataFrame:
     """How often, and by how many SIMs, one base station was left directly for another."""
     seen = accepted.where("roam_state = 0").selectExpr(
         SIM, "start_date", f"{derived.STATION} AS station"

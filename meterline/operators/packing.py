@@ -1,8 +1,11 @@
 """Raw records with their 417 fields packed into one array column.
 
 Spark copies a row of 417 columns value by value, and caches it column by column. It moves an
-array as one block of bytes, so records are packed wherever they are cached or shuffled.
+array as one block of bytes, so records are packed wherever they are cached or grouped.
 Every function here takes either form, and keeps any further columns.
+
+Catalyst takes an array for a few bytes. Packed records must therefore only be joined as a side
+that cannot be broadcast, such as the left one of a semi-join.
 """
 
 from __future__ import annotations

@@ -99,7 +99,9 @@ def _tiled(periods: DataFrame, keys: Sequence[str], few: int) -> tuple[DataFrame
     return tiles, crowded
 
 
-def _meet(moments: DataFrame, tiles: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _meet(
+    moments: DataFrame, tiles: DataFrame, crowded: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     # A key has at most one distinct moment per second, however many records it has.
     distinct = moments.select(*keys, "moment").distinct()
     leaves = distinct.withColumn("_leaf", F.unix_seconds("moment") + _LEAF_OF_1970)

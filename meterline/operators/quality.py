@@ -11,7 +11,7 @@ from meterline.functions import clock, derived, validation
 from meterline.functions.aggregates import totals
 from meterline.functions.casts import is_missing, is_unreadable, read_as, typed
 from meterline.layout import D20, FIELDS, MANDATORY_FIELDS, TEXT, TIME
-from meterline.operators.records import typed_columns
+from meterline.operators.records import RADIO_SOURCES, typed_columns
 
 _TYPED_FIELDS = {name: declared for name, declared in FIELDS.items() if declared != TEXT}
 _NUMBER_TYPES = [declared for declared in dict.fromkeys(_TYPED_FIELDS.values()) if declared != TIME]
@@ -50,9 +50,9 @@ def cast_losses(raw: DataFrame) -> DataFrame:
         for position, field in enumerate(_TYPED_FIELDS)
     )
     losses = raw.where(validation.IS_ACCEPTED).withColumn(
-        "position", F.expr(f"explode(split(concat_ws(',', {flags}), ','))")
+        "position", F.expr(f"explode(array_remove(split(concat_ws(',', {flags}), ','), ''))")
     )
-    return losses.where("position != ''").selectExpr(
+    return losses.selectExpr(
         "raw_filename",
         "cdr_id",
         f"{_text_array(_TYPED_FIELDS)}[int(position)] AS field_name",
@@ -114,7 +114,9 @@ def field_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def field_drift(old: DataFrame, new: DataFrame, tolerance: Fraction = Fraction(3, 100)) -> DataFrame:
+def field_drift(
+    old: DataFrame, new: DataFrame, tolerance: Fraction = Fraction(3, 100)
+) -> DataFrame:
     """Per field, the shares of missing and of unreadable values in two sets of raw records.
 
     A field has ``drifted`` if either share moved by more than the tolerance, judged exactly.
@@ -169,5 +171,5 @@ def decoded_locations(accepted: DataFrame) -> DataFrame:
     """Each location seen, with its parts; station and cell come from its cell identity."""
     located = accepted.where(f"NOT {is_missing('calling_cell_id')}")
     seen = located.groupBy("calling_cell_id").agg(F.count("*").alias("record_count"))
-    parts = derived.LOCATION | derived.radio_node(derived.valid_cell_number(derived.LOCATION["eci"]))
+    parts = derived.LOCATION | derived.radio_node(RADIO_SOURCES["eci"])
     return seen.selectExpr("*", *(f"{rule} AS {name}" for name, rule in parts.items()))

@@ -16,7 +16,7 @@ from meterline.functions import clock, derived, validation
 from meterline.functions.casts import typed
 from meterline.layout import ACCEPTED, FIELDS, LOCAL_START, MANDATORY_FIELDS, REJECTED
 from meterline.operators.packing import exposing, pack, unpack
-from meterline.operators.placement import by_partition
+from meterline.operators.placement import by_partition, is_small_write, over_cores
 
 # A moment, the name of a timestamp column that holds one per row, or None for now.
 LoadTime = datetime | str | None
@@ -91,10 +91,13 @@ def typed_records(
 
 
 def labelled_records(
-    raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
+    raw: DataFrame,
+    load_time: LoadTime = None,
+    enrichment: Enrichment = STANDARD,
+    error_type: str = validation.FIRST_MISSING,
 ) -> DataFrame:
-    """Every record in the 421 rejected columns: raw text and the first missing mandatory field."""
-    rules = {"error_type": validation.FIRST_MISSING, **_provenance_rules(load_time, enrichment)}
+    """Every record in the 421 rejected columns: raw text and the mandatory field to blame."""
+    rules = {"error_type": error_type, **_provenance_rules(load_time, enrichment)}
     return raw.selectExpr(*(f"{rules.get(name, name)} AS {name}" for name in REJECTED.columns))
 
 
@@ -115,6 +118,12 @@ def rejected_records(
     return labelled_records(raw.where(validation.IS_REJECTED), load_time, enrichment)
 
 
+def unclassified_records(raw: DataFrame) -> DataFrame:
+    """The records that are neither accepted nor rejected, with the first unreadable field."""
+    lost = raw.where(validation.IS_UNCLASSIFIED)
+    return lost.withColumn("first_unreadable", F.expr(validation.FIRST_UNREADABLE))
+
+
 def accepted_for_storage(
     raw: DataFrame,
     load_time: LoadTime = None,
@@ -123,11 +132,16 @@ def accepted_for_storage(
 ) -> DataFrame:
     """``accepted_records`` of plain or packed records, arranged ``by_partition``.
 
-    The shuffle comes before typing because packed rows are half the size, and so that few large
+    The shuffle comes before typing because raw rows are half the size, and so that few large
     files are still typed by many tasks. ``row_count`` is the number of records, where known.
     """
     valid = exposing(raw, [*MANDATORY_FIELDS, LOCAL_START]).where(validation.IS_ACCEPTED)
-    by_hour = by_partition(pack(valid, *typed_columns("event_hour")), ["event_hour"], row_count)
+    hour = derived.PERIOD["event_hour"]
+    if is_small_write(row_count):
+        by_hour = over_cores(valid, F.expr(hour))
+    else:
+        # Spark splits busy hours only by a named column, and adding one costs a copy of the row.
+        by_hour = by_partition(pack(valid, f"{hour} AS event_hour"), ["event_hour"])
     return typed_records(unpack(by_hour), load_time, enrichment)
 
 
@@ -135,14 +149,27 @@ def rejected_for_storage(
     raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
 ) -> DataFrame:
     """``rejected_records`` of plain or packed records, gathered into tasks of even size."""
-    invalid = exposing(raw, MANDATORY_FIELDS).where(validation.IS_REJECTED)
-    return labelled_records(unpack(pack(invalid).hint("rebalance")), load_time, enrichment)
+    return labelled_records(_gathered(raw, validation.IS_REJECTED), load_time, enrichment)
 
 
-def unclassified_records(raw: DataFrame) -> DataFrame:
-    """The records that are neither accepted nor rejected, with the first unreadable field."""
-    lost = raw.where(validation.IS_UNCLASSIFIED)
-    return lost.withColumn("first_unreadable", F.expr(validation.FIRST_UNREADABLE))
+def unclassified_for_storage(
+    raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
+) -> DataFrame:
+    """The unclassified records in the rejected columns, blamed on their first unreadable field."""
+    lost = _gathered(raw, validation.IS_UNCLASSIFIED)
+    return labelled_records(lost, load_time, enrichment, validation.FIRST_UNREADABLE)
+
+
+# What is stored of the records with each verdict.
+FOR_STORAGE = {
+    "accepted": accepted_for_storage,
+    "rejected": rejected_for_storage,
+    "unclassified": unclassified_for_storage,
+}
+
+
+def _gathered(raw: DataFrame, condition: str) -> DataFrame:
+    return unpack(exposing(raw, MANDATORY_FIELDS).where(condition).hint("rebalance"))
 
 
 def file_tallies(raw: DataFrame) -> DataFrame:

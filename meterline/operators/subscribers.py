@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.aggregates import sums, totals
 from meterline.functions.casts import is_missing, typed
 from meterline.functions.validation import IS_ACCEPTED
 from meterline.layout import NUMBER, SIM, VERSION_KEY
 from meterline.operators.periods import covering_periods, covering_summary
+from meterline.operators.records import typed_columns
 
 REGISTER_FIELDS = (SIM, NUMBER, "main_offering_id", "be_id")
 
@@ -82,3 +84,38 @@ def filled_from_register(raw: DataFrame, subscriptions: DataFrame) -> DataFrame:
         f"struct({', '.join(REGISTER_FIELDS)}) AS original",
     )
     return repaired.withColumn("now_accepted", F.expr(IS_ACCEPTED))
+
+
+def register_mismatches(accepted: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per SIM and ``finding``: the usage that the register does not back, and what it was charged.
+
+    Each first version of a record is set against the most recently begun subscription that its
+    SIM had when it started. The finding is ``unregistered`` if there was none, and else names
+    the first of number, plan and brand that the register states differently.
+    """
+    dated = accepted.where("re_rating_times = 0 AND start_date IS NOT NULL")
+    usage = dated.groupBy(*REGISTER_FIELDS, F.col("start_date").alias("moment")).agg(
+        F.count("*").alias("record_count"), *totals("total_flux", "debit_amount")
+    )
+    stated = ", ".join(typed_columns(*REGISTER_FIELDS))
+    periods = subscriptions.selectExpr(
+        *typed_columns(SIM),
+        "valid_from AS since",
+        "valid_to AS until",
+        f"struct(valid_from, subscription_id, {stated}) AS entry",
+    )
+    entries = covering_summary(usage, periods, [SIM], entry=(F.max, "entry"))
+    finding = F.when(F.col("entry").isNull(), "unregistered")
+    for field in REGISTER_FIELDS[1:]:
+        finding = finding.when(F.col(field) != F.col(f"entry.{field}"), field)
+    judged = usage.join(entries, [SIM, "moment"], "left").withColumn("finding", finding)
+    return (
+        judged.where("finding IS NOT NULL")
+        .groupBy(SIM, "finding")
+        .agg(
+            *sums("record_count"),
+            *totals("total_flux", "debit_amount"),
+            F.min("moment").alias("first_start"),
+            F.max("moment").alias("last_start"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.layout import MANDATORY_FIELDS, RECORD_KEY
 from meterline.operators import deliveries, quality, records
-from meterline.plans.inputs import accepted_history, archived_lines, history
+from meterline.plans.inputs import accepted_history, archived_lines, history, spread_table
 from meterline.sources.archive import parse_records
 from meterline.sources.tables import read_table
 
@@ -29,18 +29,18 @@ def radio_node_from_eci(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of an accepted record that typing silently turns into null."""
-    return quality.cast_losses(history(spark, data_dir))
+    return quality.cast_losses(spread_table(spark, data_dir))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 417 fields profiled against their declared types."""
-    return quality.field_profile(history(spark, data_dir))
+    return quality.field_profile(spread_table(spark, data_dir))
 
 
 def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields whose form in newly landed files differs from that in the history."""
-    landed = parse_records(archived_lines(spark, data_dir))
-    return quality.field_drift(history(spark, data_dir), landed)
+    landed = parse_records(spread_table(spark, data_dir, "cdr_lines"))
+    return quality.field_drift(spread_table(spark, data_dir), landed)
 
 
 def reject_causes_by_gateway(spark: SparkSession, data_dir: str) -> DataFrame:

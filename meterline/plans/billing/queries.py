@@ -58,3 +58,9 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def bundle_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each data bundle was used, and when it ran out."""
     return balances.bundle_exhaustion(accepted_history(spark, data_dir))
+
+
+def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage by SIMs without a subscription, or charged under another number, plan or brand."""
+    register = read_table(spark, data_dir, "subscriptions")
+    return subscribers.register_mismatches(accepted_history(spark, data_dir), register)

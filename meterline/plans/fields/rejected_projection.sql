@@ -1 +1 @@
-SELECT * EXCLUDE (verdict) FROM labelled
+SELECT * EXCLUDE (verdict, first_unreadable) FROM labelled

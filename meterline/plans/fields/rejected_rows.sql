@@ -1 +1 @@
-SELECT * EXCLUDE (verdict) FROM labelled WHERE verdict = 'rejected'
+SELECT * EXCLUDE (verdict, first_unreadable) FROM labelled WHERE verdict = 'rejected'

@@ -44,11 +44,15 @@ def ingest_stream_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected folder after streaming all landed files, its raw fields folded to an array."""
-    rejected = _streamed(spark, data_dir).rejected.read(spark)
-    fields = f"array({', '.join(_STORED_FIELDS)}) AS raw_fields"
-    return rejected.selectExpr(
-        "cdr_id", fields, "filename", *layout.LOAD_STAMP, "error_type", "load_error_date"
-    )
+    return _folded_raw(_streamed(spark, data_dir).rejected.read(spark))
+
+
+def ingest_stream_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The optional fourth output: records that are neither accepted nor rejected, kept raw."""
+    sandbox = Sandbox(spark, archived_lines(spark, data_dir))
+    kept = sandbox.folder(REJECTED)
+    sandbox.run(unclassified=kept.path)
+    return _folded_raw(kept.read(spark))
 
 
 def ingest_stream_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +215,13 @@ def _stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def _folded_raw(rejected: DataFrame) -> DataFrame:
+    fields = f"array({', '.join(_STORED_FIELDS)}) AS raw_fields"
+    return rejected.selectExpr(
+        "cdr_id", fields, "filename", *layout.LOAD_STAMP, "error_type", "load_error_date"
+    )
+
+
 def _folded(accepted: DataFrame) -> DataFrame:
     def array(names: Iterable[str]) -> str:
         return f"array({', '.join(as_feed_text(name, ACCEPTED.types[name]) for name in names)})"

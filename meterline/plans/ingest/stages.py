@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.aggregates import sums
 from meterline.jobs.load import load_records
 from meterline.layout import ACCEPTED, FEED, LONG, RAW, REJECTED, Layout
 from meterline.operators import records
@@ -60,8 +61,8 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, batches: int = 3) -> D
     limit = sandbox.limit_for(batches)
 
     def note_size(paths: DataFrame, batch_id: int) -> None:
-        size = paths.selectExpr(f"{batch_id}L", f"{limit}L", "count(DISTINCT raw_filename)", "count(*)")
-        sizes.append(size.toDF(*columns.columns))
+        figures = (f"{batch_id}L", f"{limit}L", "count(DISTINCT raw_filename)", "count(*)")
+        sizes.append(paths.selectExpr(*figures).toDF(*columns.columns))
 
     writer = sandbox.landing.stream(spark, limit).select("raw_filename").writeStream
     writer = writer.foreachBatch(note_size).trigger(availableNow=True)
@@ -86,11 +87,12 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read by two runs that share a checkpoint: the second reads none."""
     sandbox = _landed(spark, data_dir)
-    first, second = (
-        sandbox.run().batches(spark).selectExpr(f"{run} AS run", "ifnull(sum(input_rows), 0) AS input_rows")
-        for run in (1, 2)
-    )
-    return first.union(second)
+
+    def run(number: int) -> DataFrame:
+        batches = sandbox.run().batches(spark)
+        return batches.select(F.lit(number).alias("run"), *sums("input_rows"))
+
+    return run(1).union(run(2))
 
 
 def stream_progress(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -11,12 +11,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.layout import Layout
+from meterline.operators.placement import over_cores
 from meterline.operators.records import accepted_for_storage, accepted_records
 from meterline.sinks.datasets import CatalogTable, Outputs, ParquetFolder
 from meterline.sources.archive import restore_files
 from meterline.sources.landing import Landing
 from meterline.sources.tables import read_table
-from meterline.storage import Workspace
+from meterline.storage import Folder, Workspace
 from meterline.streaming.ingest import run_stream
 from meterline.streaming.progress import ProgressLog
 
@@ -25,12 +26,25 @@ LOAD_TIME = datetime(2024, 3, 11, 3, 15, tzinfo=timezone.utc)
 # A backlog is worked off in large batches; one file at a time suits files that trickle in.
 BACKLOG_FILES_PER_BATCH = 10_000
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the past."""
     return read_table(spark, data_dir, "cdr_records")
 
 
+def spread_table(spark: SparkSession, data_dir: str, name: str = "cdr_records") -> DataFrame:
+    """A table for work on hundreds of fields per row.
+
+    A Parquet row group is read by one task, so a table no larger than one is dealt out to the
+    cores first. Larger tables are not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    is_small = Folder(spark, data_dir).size(f"{name}.parquet") <= _ROW_GROUP_BYTES
+    return over_cores(rows) if is_small else rows
+
+
 def accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_records(history(spark, data_dir), LOAD_TIME)
 

@@ -17,7 +17,14 @@ from meterline.operators.packing import pack, unpack
 from meterline.operators.records import rejected_for_storage
 from meterline.operators.subscribers import REGISTER_FIELDS
 from meterline.operators.versions import VERSION_ORDER
-from meterline.plans.inputs import LOAD_TIME, Sandbox, archived_lines, history, history_for_storage
+from meterline.plans.inputs import (
+    LOAD_TIME,
+    Sandbox,
+    archived_lines,
+    history,
+    history_for_storage,
+    spread_table,
+)
 from meterline.sources.tables import read_table
 from meterline.storage import cached
 
@@ -25,7 +32,7 @@ from meterline.storage import cached
 def repeated_delivery_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored without repeated records: one row per record kept, with its copies."""
     accepted = Sandbox(spark).outputs.accepted
-    return repair.load_without_repeats(history(spark, data_dir), accepted, LOAD_TIME)
+    return repair.load_without_repeats(spread_table(spark, data_dir), accepted, LOAD_TIME)
 
 
 def reject_repair_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def rerated_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
     set_aside = sandbox.folder(RAW)
     with sandbox.table(ACCEPTED) as table:
-        upsert.merge_records(history(spark, data_dir), table, set_aside, LOAD_TIME)
+        upsert.merge_records(spread_table(spark, data_dir), table, set_aside, LOAD_TIME)
         with cached(pack(sandbox.landing.read(spark))) as landed:
             merged = upsert.merge_records(unpack(landed), table, set_aside, LOAD_TIME)
         sandbox.workspace.discard(merged.superseded)
@@ -73,11 +80,14 @@ def accepted_compaction(
             *totals("total_flux", "debit_amount"),
             F.count_distinct("_metadata.file_path").alias("files_after"),
         )
-        both = join_with_nulls(after, outcome.report.selectExpr(*keys, "files AS files_before"), keys)
-        return sandbox.workspace.keep(both.select(*after.columns[:-1], "files_before", "files_after"))
+        before = outcome.report.selectExpr(*keys, "files AS files_before")
+        columns = [*after.columns[:-1], "files_before", "files_after"]
+        return sandbox.workspace.keep(join_with_nulls(after, before, keys).select(*columns))
 
 
-def retention_rollup(spark: SparkSession, data_dir: str, first_kept_month: int = 202403) -> DataFrame:
+def retention_rollup(
+    spark: SparkSession, data_dir: str, first_kept_month: int = 202403
+) -> DataFrame:
     """Usage per day and number once the closed months are held only as a summary."""
     sandbox = Sandbox(spark)
     summary = retention.UsageSummary(sandbox.workspace.new_path("summary"))

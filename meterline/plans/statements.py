@@ -11,6 +11,7 @@ clarity rather than for scale, and may use the data folder's tables and these vi
 - ``history_values``, ``landed_values``: one row per record and field, raw and typed
 - ``input_lines``, ``record_lines``, ``landed_raw``: the steps from lines to raw records
 - ``listing``, ``manifest``, ``register``, ``requests``: the other tables, with UTC wall clocks
+- ``typed_register``: the register with its subscriber fields typed
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def _read_as(text: str, declared: str) -> str:
         shape = f"regexp_full_match({text}, '{_COMPACT_TIME}') AND {text} NOT LIKE '0000%'"
         return f"CASE WHEN {shape} THEN try_strptime({text}, '%Y%m%d%H%M%S') END"
     pattern = _DECIMAL if declared.startswith("decimal") else _WHOLE
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {declared}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {declared}), NULL)"
 
 
 def _first_mandatory(fails: Callable[[str], str]) -> str:
@@ -52,7 +53,8 @@ LOAD_STAMP = """
 JUDGED_RECORDS = f"""
     SELECT *,
         {_first_mandatory(lambda name: f"coalesce({name}, '') = ''")} AS error_type,
-        {_first_mandatory(lambda name: f"{_read_as(name, FIELDS[name])} IS NULL")} AS first_unreadable,
+        {_first_mandatory(lambda name: f"{_read_as(name, FIELDS[name])} IS NULL")}
+            AS first_unreadable,
         {_read_as("left(start_time_of_billcycle, 6)", INT)} IS NOT NULL AS prefix_ok,
         CASE WHEN error_type IS NOT NULL OR NOT prefix_ok THEN 'rejected'
              WHEN first_unreadable IS NULL THEN 'accepted'
@@ -93,7 +95,7 @@ TYPED_RECORDS = f"""
     FROM $records AS r"""
 
 LABELLED_RECORDS = f"""
-    SELECT * EXCLUDE (first_unreadable, prefix_ok, raw_filename)
+    SELECT * EXCLUDE (prefix_ok, raw_filename)
             REPLACE (string_split(raw_filename, '/')[-1] AS filename),
         {LOAD_STAMP},
         2024031103 AS load_error_date
@@ -122,7 +124,8 @@ FIELD_VALUES = f"""
             unnest([{", ".join(FIELDS)}]) AS raw_value
         FROM $records)"""
 
-INPUT_LINES = r"SELECT * FROM cdr_lines WHERE regexp_full_match(file_path, '[^/]+/[^/._][^/]*\.add')"
+INPUT_LINES = r"""
+    SELECT * FROM cdr_lines WHERE regexp_full_match(file_path, '[^/]+/[^/._][^/]*\.add')"""
 RECORD_LINES = r"SELECT * FROM input_lines WHERE NOT regexp_full_match(line, '[\s\v]*')"
 
 _FIELDS_BY_POSITION = ", ".join(
@@ -136,6 +139,11 @@ SPLIT_LINES = rf"""
         SELECT file_path, regexp_extract_all(line || '|', '("[^"]*"|[^|]*)\|', 1) AS pieces
         FROM record_lines)"""
 
+_TYPED_SUBSCRIBER = ", ".join(
+    f"{_read_as(name, FIELDS[name])} AS {name}"
+    for name in ("calling_party_imsi", "calling_party_number", "main_offering_id", "be_id")
+)
+
 # A view may use those above it.
 VIEWS = {
     "input_lines": INPUT_LINES,
@@ -154,6 +162,7 @@ VIEWS = {
     "listing": f"SELECT * REPLACE ({_utc('modified_at')}) FROM landing_files",
     "manifest": f"SELECT * REPLACE ({_utc('load_date')}) FROM processed_files",
     "register": f"SELECT * REPLACE ({_utc('valid_from', 'valid_to')}) FROM subscriptions",
+    "typed_register": f"SELECT * REPLACE ({_TYPED_SUBSCRIBER}) FROM register",
     "requests": f"""
         SELECT * REPLACE ({_utc("period_start", "period_end")},
             {_read_as("calling_party_number", LONG)} AS calling_party_number)
@@ -176,18 +185,21 @@ _SHORTHANDS = {
 }
 
 
-def with_views(select: str) -> str:
-    """One self-contained statement: the select, preceded by the views that it needs."""
+def select_of(query: Callable) -> str | None:
+    """The statement of a query function over the views, or None if SQL cannot state its result."""
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    if not file.exists():
+        return None
+    select = file.read_text(encoding="utf-8")
     for shorthand, text in _SHORTHANDS.items():
         select = select.replace(shorthand, text)
+    return select
+
+
+def with_views(select: str) -> str:
+    """One self-contained statement: the select, preceded by the views that it needs."""
     needed: list[str] = []
     for name, view in reversed(VIEWS.items()):
         if re.search(rf"\b(FROM|JOIN) {name}\b", " ".join([select, *needed])):
             needed.insert(0, f"{name} AS NOT MATERIALIZED ({view})")
     return f"WITH {', '.join(needed)}\nSELECT * FROM (\n{select})" if needed else select
-
-
-def statement_of(query: Callable) -> str | None:
-    """The statement of a query function, or None if SQL cannot state its result."""
-    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return with_views(file.read_text(encoding="utf-8")) if file.exists() else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,16 @@ class ChangeLog:
             self._append(batch_id, self.read(spark).withColumn("is_live", F.lit(True)))
             folder.touch(marker)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
+    def read(
+        self,
+        spark: SparkSession,
+        before: int | None = None,
+        choose: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The table as it is now, or as it was before the given batch.
+
+        ``choose`` filters rows by their keys before anything is shuffled.
+        """
         markers = Folder(spark, self.path).glob("_snapshots/*")
         snapshots = [int(marker.rpartition("/")[2]) for marker in markers]
         changes = self._folder.read(spark)
@@ -49,6 +58,8 @@ class ChangeLog:
             snapshots = [batch_id for batch_id in snapshots if batch_id < before]
             changes = changes.where(F.col("batch_id") < before)
         recent = changes.where(F.col("batch_id") >= max(snapshots, default=0))
+        if choose:
+            recent = choose(recent)
         last = F.max(F.struct("batch_id", "is_live", *self.values)).alias("last")
         live = recent.groupBy(*self.keys).agg(last).where("last.is_live")
         return live.select(*self.keys, *(f"last.{name}" for name in self.values))

@@ -9,14 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.validation import VERDICTS
 from meterline.layout import ACCEPTED, MANIFEST, REJECTED, Layout
 from meterline.storage import Folder, escape_glob, no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Parquet allocates a buffer of this size for each page that it compresses, and even the smallest
-# file of 436 columns has hundreds of pages. This is Hadoop's default; Spark's is 64 KB.
-_WRITER_OPTIONS = {"io.file.buffer.size": "4096"}
+# Even the smallest file of 436 columns has hundreds of pages, so what Parquet does per page counts:
+# it allocates a buffer (64 KB under Spark), and it keeps size statistics that Spark never reads.
+_WRITER_OPTIONS = {"io.file.buffer.size": "4096", "parquet.size.statistics.enabled": "false"}
 
 
 class Dataset(Protocol):
@@ -105,14 +106,31 @@ SINKS = {"parquet": ParquetFolder, "table": CatalogTable}
 
 @dataclass(frozen=True)
 class Outputs:
-    """The three datasets that a load appends to."""
+    """The datasets that a load appends to.
+
+    Records that are neither accepted nor rejected are always counted, and are stored too if
+    there is an ``unclassified`` dataset. It has the layout of the rejected one.
+    """
 
     accepted: Dataset
     rejected: Dataset
     manifest: Dataset
+    unclassified: Dataset | None = None
+
+    @property
+    def by_verdict(self) -> dict[str, Dataset]:
+        """The datasets that take records."""
+        return {verdict: dataset for verdict in VERDICTS if (dataset := getattr(self, verdict))}
 
     @classmethod
-    def route(cls, accepted: str, rejected: str, manifest: str, sink: str = "parquet") -> Outputs:
+    def route(
+        cls,
+        accepted: str,
+        rejected: str,
+        manifest: str,
+        sink: str = "parquet",
+        unclassified: str | None = None,
+    ) -> Outputs:
         """Send records to folders (``parquet``) or to existing catalog tables (``table``).
 
         The manifest is a folder in both cases.
@@ -123,6 +141,7 @@ class Outputs:
             SINKS[sink](accepted, ACCEPTED),
             SINKS[sink](rejected, REJECTED),
             ParquetFolder(manifest, MANIFEST),
+            SINKS[sink](unclassified, REJECTED) if unclassified else None,
         )
 
     @classmethod

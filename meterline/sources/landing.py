@@ -19,6 +19,10 @@ DEFAULT_PATTERN = "/*/*.add"
 # than maxColumns, so that limit is far above what a run of lost line breaks produces.
 CSV_OPTIONS = {"sep": SEPARATOR, "mode": "PERMISSIVE", "maxColumns": "262144"}
 
+# This lookup takes no columns from folder names like ``day=9``, and it lists each file once.
+# Without it, one name with a bracket or brace makes a stream read the rest of its batch twice.
+_LOOKUP = {"recursiveFileLookup": "true"}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -33,26 +37,26 @@ class Landing:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all files that are there now."""
-        reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS)
+        reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
         return _or_empty(spark, RAW.ddl, lambda: self._with_path(reader.csv(self._glob)))
 
     def read_files(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
         """The records of the given files, named by their relative paths."""
         if not files:
             return no_rows(spark, RAW.ddl)
-        reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS)
+        reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
         return self._with_path(reader.csv([escape_glob(f"{self.path}/{file}") for file in files]))
 
     def stream(self, spark: SparkSession, files_per_batch: int = 1) -> DataFrame:
         """The records as a stream that admits at most ``files_per_batch`` new files at a time."""
-        reader = spark.readStream.schema(FEED.ddl).options(**CSV_OPTIONS)
+        reader = spark.readStream.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
         return self._with_path(reader.option("maxFilesPerTrigger", files_per_batch).csv(self._glob))
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Path, arrival time and size of each file that is not empty. No content is read."""
 
         def listed() -> DataFrame:
-            files = spark.read.format("binaryFile").load(self._glob)
+            files = spark.read.format("binaryFile").options(**_LOOKUP).load(self._glob)
             return files.select(
                 self._relative(spark, F.col("_metadata.file_path")).alias("file_path"),
                 F.col("modificationTime").alias("modified_at"),

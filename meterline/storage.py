@@ -60,6 +60,10 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._at(relative))
 
+    def size(self, relative: str = "") -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return [status.getPath().toString()[len(self.path) + 1 :] for status in found or ()]
@@ -84,7 +88,7 @@ class Workspace(Folder):
     """A new scratch folder that all executors can reach. It lasts until the application ends."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_root(spark)}/meterline-{uuid.uuid4().hex}")
+        super().__init__(spark, f"{shared_root(spark)}/meterline-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
@@ -106,7 +110,8 @@ class Workspace(Folder):
             self._fs.delete(target, True)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for scratch data. Only a local session may fall back on a temporary one."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root

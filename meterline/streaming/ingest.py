@@ -55,6 +55,7 @@ def run_stream(
     files_per_batch: int = 1,
     *,
     sink: str = "parquet",
+    unclassified: str | None = None,
     load_time: datetime | None = None,
     enrichment: Enrichment = STANDARD,
     until_idle: bool = False,
@@ -62,14 +63,14 @@ def run_stream(
 ) -> ProgressLog:
     """Run the load with progress logging, and block until it ends or is stopped.
 
-    ``accepted`` and ``rejected`` are folders, or with ``sink="table"`` the names of existing
-    catalog tables. See ``start_load`` for the other options.
+    ``accepted``, ``rejected`` and the optional ``unclassified`` are folders, or with
+    ``sink="table"`` the names of existing catalog tables. See ``start_load`` for the rest.
     """
     with logging_progress(spark, f"load-{uuid.uuid4().hex}") as progress:
         query = start_load(
             spark,
             Landing(input_path, pattern),
-            Outputs.route(accepted, rejected, manifest, sink),
+            Outputs.route(accepted, rejected, manifest, sink, unclassified),
             checkpoint,
             files_per_batch,
             load_time=load_time,

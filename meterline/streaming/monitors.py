@@ -1,7 +1,8 @@
 """Tables that are kept current while records arrive.
 
-Records come days late and must still count, so nothing here sets a watermark. The final content
-of each table is the same however the records were ordered and cut into batches.
+Records come days late and must still count, so nothing here sets a watermark, and state is kept
+in RocksDB. The final content of each table is the same however the records were ordered and cut
+into batches.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from meterline.layout import (
 )
 from meterline.operators.activity import PAUSE_SECONDS, merge_periods, record_periods
 from meterline.operators.records import accepted_records, typed_columns
+from meterline.session import STATE_SETTINGS, configured
 from meterline.sinks.changelog import ChangeLog
 from meterline.sinks.datasets import ParquetFolder
+from meterline.storage import cached
 
 _REPEAT_LANES = 32
 
@@ -64,7 +67,8 @@ class Monitor(ABC):
     def start(self, raw: DataFrame, until_idle: bool = False) -> StreamingQuery:
         """Feed the table from a stream of raw records, going on where the last run stopped."""
         writer = self._writer(raw).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(availableNow=True) if until_idle else writer).start()
+        with configured(raw.sparkSession, STATE_SETTINGS):
+            return (writer.trigger(availableNow=True) if until_idle else writer).start()
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
         """Take in everything that the stream has now, and return the table."""
@@ -195,16 +199,13 @@ class SpendAlerts(_Aggregation):
         return self._alerts.read(spark).join(spend, list(_ACCOUNT_CYCLE))
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             super()._store(changed, batch_id)
             thresholds = F.explode(F.lit(list(self.thresholds)).cast(f"array<{LONG}>"))
             reached = changed.withColumn("threshold", thresholds).where("spend >= threshold")
             raised = self._alerts.read(changed.sparkSession)
             new = reached.join(raised, [*_ACCOUNT_CYCLE, "threshold"], "anti")
             self._alerts.append(new.withColumnRenamed("spend", "spend_at_alert"))
-        finally:
-            changed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -252,7 +253,8 @@ class ActivityPeriods(Monitor):
     @property
     def _log(self) -> ChangeLog:
         keys = {SIM: LONG, "period_start": TIME, "period_end": TIME}
-        return ChangeLog(f"{self.folder}/periods", keys, {"record_count": LONG, "total_flux": AMOUNT})
+        figures = {"record_count": LONG, "total_flux": AMOUNT}
+        return ChangeLog(f"{self.folder}/periods", keys, figures)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._log.read(spark)
@@ -261,23 +263,23 @@ class ActivityPeriods(Monitor):
         return record_periods(accepted_records(raw)).writeStream.foreachBatch(self._merge)
 
     def _merge(self, records: DataFrame, batch_id: int) -> None:
-        arrived = merge_periods(records, self.pause_seconds).persist()
-        reach = arrived.groupBy(SIM).agg(
+        with (
+            cached(merge_periods(records, self.pause_seconds)) as arrived,
+            cached(self._stored_near(arrived, batch_id)) as near,
+        ):
+            merged = merge_periods(arrived.unionByName(near), self.pause_seconds)
+            self._log.write(batch_id, merged, deleted=near)
+
+    def _stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        reach = arrived.groupBy(F.col(SIM).alias("active_sim")).agg(
             (F.min(F.unix_seconds("period_start")) - self.pause_seconds).alias("since"),
             (F.max(F.unix_seconds("period_end")) + self.pause_seconds).alias("until"),
         )
+        is_near = F.expr(
+            f"{SIM} = active_sim "
+            "AND unix_seconds(period_end) >= since AND unix_seconds(period_start) <= until"
+        )
         # Reading the table as it was before this batch makes a replay repeat the same changes.
-        stored = self._log.read(records.sparkSession, before=batch_id)
-        near = (
-            stored.join(reach, SIM, "semi")
-            .join(reach, SIM)
-            .where("unix_seconds(period_end) >= since AND unix_seconds(period_start) <= until")
-            .select(*stored.columns)
-            .persist()
+        return self._log.read(
+            arrived.sparkSession, batch_id, lambda stored: stored.join(reach, is_near, "semi")
         )
-        try:
-            merged = merge_periods(arrived.unionByName(near), self.pause_seconds)
-            self._log.write(batch_id, merged, deleted=near)
-        finally:
-            near.unpersist()
-            arrived.unpersist()

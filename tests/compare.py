@@ -3,22 +3,48 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from meterline.plans.statements import VIEWS
 from meterline.sources.tables import SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.sql(statement).to_arrow_table()
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB, in this process, with the tables of a data folder."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(data_dir) / f"{name}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+@cache
+def _with_views(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = connect(data_dir)
+    for name, view in VIEWS.items():
+        connection.execute(f"CREATE TABLE {name} AS {view}")
+    return connection
+
+
+def run_sql(select: str, data_dir: str) -> pa.Table:
+    return _with_views(data_dir).sql(select).to_arrow_table()
+
+
+def sql_rows(select: str, data_dir: str) -> list[tuple]:
+    return _with_views(data_dir).sql(select).fetchall()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The values of the given SQL expressions, or of all columns, sorted with nulls first."""
+    chosen = rows.selectExpr(*columns) if columns else rows
+    found = map(tuple, chosen.collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from meterline.jobs import compaction, erasure, retention, upsert
 from meterline.jobs.load import load_records
-from meterline.jobs.partitions import Outcome
+from meterline.jobs.partitions import superseded_folders
 from meterline.jobs.replay import load_new_files
 from meterline.layout import ACCEPTED, RAW, REJECTED
 from meterline.operators.records import FILENAME_SOURCES, RADIO_SOURCES, STANDARD, Enrichment
@@ -135,30 +135,38 @@ def create_table(args: Namespace) -> None:
 
 @_command("table", "--layout")
 def compact(args: Namespace) -> None:
-    """Rewrite small files as large ones, and print the superseded files."""
-    _finish(compaction.compact(_session(args), CatalogTable(args.table, LAYOUTS[args.layout])))
+    """Rewrite small files as large ones."""
+    compaction.compact(_session(args), CatalogTable(args.table, LAYOUTS[args.layout]))
 
 
 @_command("table", "summary", "first_kept_month")
 def expire(args: Namespace) -> None:
-    """Replace closed months by daily totals, and print the superseded files."""
+    """Replace closed months by daily totals."""
     table, summary = CatalogTable(args.table, ACCEPTED), retention.UsageSummary(args.summary)
-    _finish(retention.expire_months(_session(args), table, summary, args.first_kept_month))
+    retention.expire_months(_session(args), table, summary, args.first_kept_month)
 
 
 @_command("table", "requests", "--layout")
 def erase(args: Namespace) -> None:
-    """Erase the records that subscribers asked for, and print the superseded files."""
+    """Erase the records that subscribers asked for."""
     requests = _session(args).read.schema(SCHEMAS["subscriber_requests"]).parquet(args.requests)
-    _finish(erasure.erase_subscribers(CatalogTable(args.table, LAYOUTS[args.layout]), requests))
+    erasure.erase_subscribers(CatalogTable(args.table, LAYOUTS[args.layout]), requests)
 
 
 @_command("table", "set_aside", *_LANDING, "--load-time")
 def merge(args: Namespace) -> None:
-    """Merge landed files into a table of current records, and print the superseded files."""
+    """Merge landed files into a table of current records."""
     raw = Landing(args.input, args.pattern).read(_session(args))
     table, set_aside = CatalogTable(args.table, ACCEPTED), ParquetFolder(args.set_aside, RAW)
-    _finish(upsert.merge_records(raw, table, set_aside, args.load_time))
+    upsert.merge_records(raw, table, set_aside, args.load_time)
+
+
+@_command("table", "--layout")
+def superseded(args: Namespace) -> None:
+    """Print the folders that maintenance has left behind, so that they can be purged."""
+    table = CatalogTable(args.table, LAYOUTS[args.layout])
+    for folder in superseded_folders(_session(args), table):
+        print(folder)
 
 
 @_command()
@@ -180,6 +188,7 @@ def query(args: Namespace) -> None:
 
 def _session(args: Namespace) -> SparkSession:
     builder = SparkSession.builder.appName(f"meterline {args.command}")
+    builder = builder.config("spark.sql.session.timeZone", "UTC")
     spark = (builder.enableHiveSupport() if args.hive else builder).getOrCreate()
     configure(spark)
     return spark
@@ -193,11 +202,6 @@ def _enrichment(args: Namespace) -> Enrichment:
     return Enrichment(args.filename_source, args.radio_source)
 
 
-def _finish(outcome: Outcome) -> None:
-    for path in outcome.superseded:
-        print(path)
-
-
 def parser() -> ArgumentParser:
     top = ArgumentParser("meterline", description=__doc__)
     top.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
-from meterline.jobs.partitions import Outcome, PartitionEdit
+from meterline.jobs.partitions import PartitionEdit
 from meterline.operators.hot_keys import join_with_nulls
 from meterline.sinks.datasets import CatalogTable
 from meterline.storage import Workspace
@@ -29,10 +29,10 @@ def partition_files(spark: SparkSession, table: CatalogTable) -> DataFrame:
 
 def compact(
     spark: SparkSession, table: CatalogTable, target_bytes: int = TARGET_FILE_BYTES
-) -> Outcome:
+) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for; no row changes.
 
-    The report is ``partition_files`` as it was before.
+    Returns ``partition_files`` as it was before.
     """
     keys = table.layout.partition_by
     before = Workspace(spark).keep(partition_files(spark, table))
@@ -40,7 +40,7 @@ def compact(
     scattered = scattered.where("files > wanted")
     work = scattered.agg(*sums("records", "bytes", "wanted"), F.max("wanted").alias("most")).first()
     if not work.records:
-        return Outcome(before, [])
+        return before
 
     edit = PartitionEdit(table, scattered)
     cores = spark.sparkContext.defaultParallelism
@@ -53,4 +53,5 @@ def compact(
         rows = join_with_nulls(rows, scattered.select(*keys, "wanted"), keys)
         task = F.pmod(F.hash(*keys) + F.pmod("lot", "wanted"), F.lit(tasks))
         dealt = rows.repartitionById(tasks, task.cast("int"))
-    return Outcome(before, edit.replace(dealt, work.records))
+    edit.replace(dealt, work.records)
+    return before

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
-from meterline.jobs.partitions import Outcome, delete_rows
+from meterline.jobs.partitions import delete_rows
 from meterline.layout import NUMBER, TEXT, Layout
 from meterline.operators.hot_keys import join_with_nulls
 from meterline.operators.records import typed_columns
@@ -15,11 +15,11 @@ from meterline.sinks.datasets import CatalogTable
 from meterline.storage import Workspace
 
 
-def erase_subscribers(table: CatalogTable, requests: DataFrame) -> Outcome:
+def erase_subscribers(table: CatalogTable, requests: DataFrame) -> DataFrame:
     """Rewrite the partitions of an accepted or a rejected table without the requested records.
 
-    The report counts ``rows_erased`` and ``rows_left`` per event hour. The erased rows remain
-    in the superseded files, so an erasure is complete only once those have been purged.
+    Returns ``rows_erased`` and ``rows_left`` per event hour. The erased rows remain in the
+    ``superseded_folders``, so an erasure is complete only once those have been purged.
     """
     spark = requests.sparkSession
     workspace, usage = Workspace(spark), _usage(table.layout)
@@ -31,12 +31,12 @@ def erase_subscribers(table: CatalogTable, requests: DataFrame) -> Outcome:
     candidates = workspace.keep(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")))
     covered = moments_to_erase(candidates, requests)
     hits = workspace.keep(join_with_nulls(candidates, covered, [NUMBER, "moment"], "semi"))
-    superseded = delete_rows(table, hits.select("partition.*", "row_key", "row_count"), usage)
+    delete_rows(table, hits.select("partition.*", "row_key", "row_count"), usage)
 
     erased = hits.selectExpr("event_hour", "row_count AS rows_erased", "0L AS rows_left")
     left = table.read(spark).select(usage["event_hour"], F.lit(0), F.lit(1))
     report = erased.union(left).groupBy("event_hour").agg(*sums("rows_erased", "rows_left"))
-    return Outcome(workspace.keep(report), superseded)
+    return workspace.keep(report)
 
 
 def _usage(layout: Layout) -> Column:

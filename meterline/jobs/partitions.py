@@ -2,18 +2,17 @@
 
 New content is written to a new folder and counted, and only then is each partition pointed at
 it. That switch is atomic, so readers never see half a partition, and a job that is interrupted
-leaves every partition either as it was or as it should be. Nothing is deleted here: the files
-that the table no longer uses are reported, and whoever owns the storage purges them.
+leaves every partition either as it was or as it should be. Nothing is deleted here:
+``superseded_folders`` tells whoever owns the storage what to purge.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import together
@@ -27,18 +26,14 @@ from meterline.sinks.datasets import (
     partitions_in,
     sql_string,
 )
-from meterline.storage import Folder, path_of_uri
+from meterline.storage import Folder, escape_glob, path_of_uri
 
 # A key is a few numbers or a file name, so this many take about 100 MB at most.
 BROADCAST_KEYS = 300_000
 
-
-@dataclass(frozen=True)
-class Outcome:
-    """What a maintenance job did, and the files that the table has stopped using."""
-
-    report: DataFrame
-    superseded: list[str]
+# Both lie in the table's folder: rewritten partitions, and lists of the folders that edits touch.
+_VERSIONS = "_versions"
+_EDITS = "_edits"
 
 
 class PartitionEdit:
@@ -50,18 +45,16 @@ class PartitionEdit:
     def __init__(self, table: CatalogTable, touched: DataFrame):
         self._spark = touched.sparkSession
         self._table = table
-        if self._described("Type") != "EXTERNAL":
-            raise ValueError(f"{table.name} must be an external table, which keeps dropped files")
+        self._home = _home_of(self._spark, table)
         self.partitions = partitions_in(touched, table.layout)
         self.rows = table.read(self._spark, self.partitions)
         self._files = set(self.rows.inputFiles())
 
-    def replace(self, rows: DataFrame, expected_rows: int) -> list[str]:
-        """Make ``rows`` the whole content of the partitions, and return the old files."""
-        if not self.partitions:
-            return []
-        layout, location = self._table.layout, path_of_uri(self._described("Location"))
-        version = Folder(self._spark, f"{location}/_versions/{uuid.uuid4().hex}")
+    def replace(self, rows: DataFrame, expected_rows: int) -> None:
+        """Make ``rows`` the whole content of the partitions."""
+        layout = self._table.layout
+        version = Folder(self._spark, f"{self._home.path}/{_VERSIONS}/{uuid.uuid4().hex}")
+        self._note(f"{version.path}/{partition}" for partition in self.partitions)
         written = ParquetFolder(version.path, layout).append(rows)
         if written != expected_rows:
             raise CountMismatch(f"wrote {written} rows to {version.path}, not {expected_rows}")
@@ -70,44 +63,38 @@ class PartitionEdit:
             raise CountMismatch(f"{version.path} holds rows of partitions that were not chosen")
         self._check_unchanged()
 
-        def place(partition: str) -> str:
-            return f"LOCATION {sql_string(f'{version.path}/{partition}')}"
+        # An emptied partition is switched too. If it were dropped, the next append would declare
+        # it anew at its first location, and so bring back whatever was not purged there.
+        def switch(partition: str) -> None:
+            location = sql_string(f"{version.path}/{partition}")
+            self._alter(f"{_spec(partition)} SET LOCATION {location}")
 
-        listed = self._spark.sql(f"SHOW PARTITIONS {self._table.name}").collect()
-        known = filled & {partition for (partition,) in listed}
-        if added := filled - known:
-            self._alter("ADD " + " ".join(f"{_spec(each)} {place(each)}" for each in added))
-        switches = (partial(self._alter, f"{_spec(each)} SET {place(each)}") for each in known)
-        together(self._spark, *switches)
-        self._unlist(self.partitions - filled)
-        return sorted(map(path_of_uri, self._files))
+        together(self._spark, *(partial(switch, partition) for partition in self.partitions))
 
-    def drop(self) -> list[str]:
-        """Take the partitions out of the table, and return their files."""
-        self._check_unchanged()
-        self._unlist(self.partitions)
-        return sorted(map(path_of_uri, self._files))
+    def drop(self) -> None:
+        """Take the partitions out of the table. Purge them before anything is appended to them."""
+        if self.partitions:
+            self._note([])
+            self._check_unchanged()
+            self._alter("DROP IF EXISTS " + ", ".join(map(_spec, self.partitions)))
+
+    def _note(self, new_folders: Iterable[str]) -> None:
+        """List the old and new folders first, so that none is forgotten wherever the edit stops."""
+        folders = sorted({*_folders_of(self._files), *new_folders})
+        self._home.create(f"{_EDITS}/{uuid.uuid4().hex}.txt", "\n".join(folders))
 
     def _check_unchanged(self) -> None:
         if set(self._table.read(self._spark, self.partitions).inputFiles()) != self._files:
             raise ConcurrentChange(f"{self._table.name} was written to meanwhile; run again")
 
-    def _unlist(self, partitions: Collection[str]) -> None:
-        if partitions:
-            self._alter("DROP IF EXISTS " + ", ".join(map(_spec, partitions)))
-
     def _alter(self, action: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._table.name} {action}")
 
-    def _described(self, detail: str) -> str:
-        described = self._spark.sql(f"DESCRIBE EXTENDED {self._table.name}")
-        return described.where(F.col("col_name") == detail).first().data_type
-
 
 def delete_rows(
     table: CatalogTable, doomed: DataFrame, key: Column, broadcast_keys: int = BROADCAST_KEYS
-) -> list[str]:
-    """Rewrite the partitions that hold doomed rows without them, and return the old files.
+) -> None:
+    """Rewrite the partitions that hold doomed rows without them.
 
     ``doomed`` has the partition columns, ``row_key`` (the value of ``key`` in the rows to delete)
     and ``row_count`` (how many such rows there are). Few keys are sent to the stored rows, which
@@ -115,7 +102,7 @@ def delete_rows(
     """
     keys, deleted = doomed.agg(F.count("*"), *sums("row_count")).first()
     if not keys:
-        return []
+        return
     edit = PartitionEdit(table, doomed)
     unwanted, is_unwanted = doomed.select("row_key"), key == F.col("row_key")
     if keys <= broadcast_keys:
@@ -123,7 +110,32 @@ def delete_rows(
     else:
         kept = edit.rows.join(unwanted.hint("merge"), is_unwanted, "anti")
         kept = by_partition(kept, table.layout.partition_by)
-    return edit.replace(kept, edit.rows.count() - deleted)
+    edit.replace(kept, edit.rows.count() - deleted)
+
+
+def superseded_folders(spark: SparkSession, table: CatalogTable) -> list[str]:
+    """The folders that edits of the table have left behind, interrupted edits included.
+
+    Ask while no job is at work on the table: a folder that is being written counts as unused.
+    """
+    home = _home_of(spark, table)
+    if not home.exists(_EDITS):
+        return []
+    noted = spark.read.text(f"{escape_glob(home.path)}/{_EDITS}/*.txt").collect()
+    unused = {folder for (folder,) in noted} - _folders_of(table.read(spark).inputFiles())
+    return sorted(folder for folder in unused if Folder(spark, folder).exists())
+
+
+def _home_of(spark: SparkSession, table: CatalogTable) -> Folder:
+    described = spark.sql(f"DESCRIBE EXTENDED {table.name}").collect()
+    details = {row.col_name: row.data_type for row in described}
+    if details["Type"] != "EXTERNAL":
+        raise ValueError(f"{table.name} must be an external table, which keeps dropped files")
+    return Folder(spark, path_of_uri(details["Location"]))
+
+
+def _folders_of(file_uris: Iterable[str]) -> set[str]:
+    return {path_of_uri(uri).rpartition("/")[0] for uri in file_uris}
 
 
 def _spec(partition: str) -> str:

@@ -11,7 +11,7 @@ from meterline.concurrency import together
 from meterline.functions import clock, derived
 from meterline.functions.aggregates import sums
 from meterline.functions.validation import IS_ACCEPTED, IS_REJECTED
-from meterline.jobs.partitions import Outcome, delete_rows
+from meterline.jobs.partitions import delete_rows
 from meterline.layout import ACCEPTED, VERSION_KEY
 from meterline.operators.deliveries import file_loads
 from meterline.operators.packing import exposing
@@ -73,12 +73,12 @@ def repair_double_loads(
     raw: DataFrame,
     corrected_manifest: Dataset,
     load_time: datetime | None = None,
-) -> Outcome:
+) -> DataFrame:
     """Make an accepted table hold every file exactly once.
 
     The manifest shows which files were loaded again and which never; ``raw`` has the records
     of all files. The partitions with rows of later loads are rewritten without them, and absent
-    files are appended. The report counts rows before, removed, added and after per event hour.
+    files are appended. Returns the rows before, removed, added and after per event hour.
     The corrected manifest is written last, so an interrupted repair is simply run again.
     """
     spark = raw.sparkSession
@@ -98,7 +98,7 @@ def repair_double_loads(
 
     origin = F.struct(*_ORIGIN)
     doomed = dropped.withColumns({"row_key": origin, "row_count": F.col("count")})
-    superseded = delete_rows(table, doomed, origin)
+    delete_rows(table, doomed, origin)
     if arrivals := arriving.agg(*sums("count")).first()[0]:
         table.append(accepted_for_storage(reloaded, "load_date", row_count=arrivals))
     entries = files.selectExpr("file_path AS filename", "load_date")
@@ -117,7 +117,7 @@ def repair_double_loads(
         .unionByName(changes, allowMissingColumns=True)
     )
     counts = sums("rows_before", "rows_removed", "rows_added", "rows_after")
-    return Outcome(workspace.keep(figures.groupBy("event_hour").agg(*counts)), superseded)
+    return workspace.keep(figures.groupBy("event_hour").agg(*counts))
 
 
 def _file_states(manifest: DataFrame, raw: DataFrame, load_time: datetime | None) -> DataFrame:

@@ -90,7 +90,7 @@ class RepeatableLoad:
                 outputs = self._completing(records, load_time)
             else:
                 load_time, outputs = clock.resolve(self.load_time), self.outputs
-                journal.touch(f"{batch_id}/{clock.to_micros(load_time)}")
+                journal.create(f"{batch_id}/{clock.to_micros(load_time)}")
             return load_records(records, outputs, load_time, self.enrichment, on_loaded)
 
     def _completing(self, raw: DataFrame, load_time: datetime) -> Outputs:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.concurrency import together
 from meterline.errors import CountMismatch
 from meterline.functions.aggregates import AMOUNT, sums, totals
-from meterline.jobs.partitions import Outcome, PartitionEdit
+from meterline.jobs.partitions import PartitionEdit
 from meterline.layout import INT, LONG, TEXT, Layout
 from meterline.operators.placement import by_partition
 from meterline.operators.radio import LOCAL_DAY
@@ -90,14 +90,15 @@ def daily_usage(accepted: DataFrame) -> DataFrame:
 
 def expire_months(
     spark: SparkSession, table: CatalogTable, summary: UsageSummary, first_kept_month: int
-) -> Outcome:
+) -> DataFrame:
     """Summarise the months before ``first_kept_month`` (yyyyMM), check the totals, drop them.
 
-    Records without a billing month never expire. The report is the whole summary.
+    Records without a billing month never expire. Returns the whole summary.
     """
     edit = PartitionEdit(table, table.read(spark).where(F.col("billing_month") < first_kept_month))
     summary.add(edit.rows)
-    return Outcome(summary.read(spark), edit.drop())
+    edit.drop()
+    return summary.read(spark)
 
 
 def _usage(accepted: DataFrame) -> DataFrame:

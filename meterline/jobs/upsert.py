@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline.concurrency import together
 from meterline.functions.casts import typed
 from meterline.functions.validation import IS_ACCEPTED
-from meterline.jobs.partitions import Outcome, delete_rows
+from meterline.jobs.partitions import delete_rows
 from meterline.layout import ACCEPTED, RECORD_KEY
 from meterline.operators.records import accepted_for_storage, typed_columns
 from meterline.operators.versions import HAS_KEY, VERSION_ORDER, latest_raw_records
@@ -24,7 +24,7 @@ _VERSION = f"struct({', '.join(_ORDER)})"
 
 def merge_records(
     raw: DataFrame, table: CatalogTable, set_aside: Dataset, load_time: datetime | None = None
-) -> Outcome:
+) -> DataFrame:
     """Merge the accepted among the raw records into a table with one row per record.
 
     A stored row is replaced only by a version that ranks strictly above it, so merging the
@@ -32,16 +32,16 @@ def merge_records(
     rows are appended, and then the partitions that hold a beaten row are rewritten without it;
     a merge that is cut off between the two is completed by running it again.
 
-    Records without a full key go to ``set_aside``, a dataset of raw records. The report has the
+    Records without a full key go to ``set_aside``, a dataset of raw records. Returns the
     ``merge_action`` of every record that was inserted or updated.
     """
     valid = raw.where(IS_ACCEPTED)
-    outcome, _ = together(
+    actions, _ = together(
         raw.sparkSession,
         lambda: _merge(valid, table, load_time),
         lambda: _set_aside_keyless(valid, set_aside),
     )
-    return outcome
+    return actions
 
 
 def _set_aside_keyless(valid: DataFrame, set_aside: Dataset) -> None:
@@ -50,7 +50,7 @@ def _set_aside_keyless(valid: DataFrame, set_aside: Dataset) -> None:
     set_aside.append(keyless.join(seen_files, "raw_filename", "anti").hint("rebalance"))
 
 
-def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) -> Outcome:
+def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) -> DataFrame:
     workspace = Workspace(valid.sparkSession)
     offers = valid.selectExpr(*typed_columns(*RECORD_KEY, *_ORDER)).where(HAS_KEY)
     best_offers = offers.groupBy(F.expr(_KEY).alias("record_key")).agg(
@@ -76,6 +76,6 @@ def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) ->
         "struct(record_key, stored) AS row_key",
         "1L AS row_count",
     )
-    row_key = F.expr(f"struct({_KEY} AS record_key, {_VERSION} AS stored)")
+    delete_rows(table, beaten, F.expr(f"struct({_KEY} AS record_key, {_VERSION} AS stored)"))
     action = "if(rows = 0, 'inserted', 'updated') AS merge_action"
-    return Outcome(winners.selectExpr("record_key.*", action), delete_rows(table, beaten, row_key))
+    return winners.selectExpr("record_key.*", action)

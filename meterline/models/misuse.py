@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import total
 from meterline.layout import RECORD_KEY, SIM
 from meterline.models.segments import IS_NIGHT
+from meterline.operators.hot_keys import with_group_figures
 from meterline.operators.mobility import device_changes
 from meterline.operators.radio import LOCAL_DAY, LOCAL_HOUR
 from meterline.storage import Workspace
 
+LEAD_SCORE = 3.5
+
 # A share is judged as if the SIM also had this many unremarkable records, so that a single
 # record at night is not as strange as a hundred.
 _PRIOR_RECORDS = 5
@@ -20,45 +25,58 @@ _TRUST = f"record_count / (record_count + {_PRIOR_RECORDS})"
 # Each signal, and the least spread that is assumed for it where nearly all SIMs are alike.
 _SIGNALS = {
     "volume": ("log1p(total_flux / active_days)", 0.5),
-    "frequency": ("log1p(record_count / active_days)", 0.25),
     "night_use": (f"night_share * {_TRUST}", 0.1),
     "free_traffic": (f"free_share * {_TRUST}", 0.1),
+    "bundle_use": (f"bundle_share * {_TRUST}", 0.1),
     "device_changes": ("log1p(device_changes)", 0.5),
+    "device_sharing": ("log1p(device_mates)", 0.5),
 }
-# One standard deviation above the middle of a normal distribution.
-_UPPER_QUANTILE = 0.84
+# The spread is measured out to this many standard deviations of a normal distribution, so that
+# a signal with a long tail does not drown the others.
+_REACH = 2
 
 
 def behaviour(accepted: DataFrame) -> DataFrame:
-    """Per SIM: its volume, its night and free shares, and how often it changed device.
+    """Per SIM: its volume, its night, free and bundle shares, and its use of devices.
 
-    Repeats and re-rated versions of a record count once. Traffic is free if no version of it
-    was charged, whether because a bundle covered it or because it was not rated at all.
+    Repeats and re-rated versions of a record count once. Traffic is free if it was neither
+    charged nor drawn from a bundle, as when it is tunnelled through a zero-rated host.
+    ``device_mates`` is the greatest number of other SIMs seen in any of the SIM's devices.
     """
-    usage = accepted.selectExpr(
-        SIM,
-        *RECORD_KEY,
-        LOCAL_DAY,
-        LOCAL_HOUR,
-        "greatest(total_flux, 0) AS bytes",
-        "ifnull(debit_amount > 0, false) AS is_charged",
+    sims = _traffic(accepted).join(_devices(accepted), SIM, "left")
+    return sims.fillna(0, ["device_changes", "device_mates"])
+
+
+def _traffic(accepted: DataFrame) -> DataFrame:
+    def share_of_bytes(value: str) -> Column:
+        return F.expr(f"double(sum({value})) / greatest(sum(bytes), 1)")
+
+    usage = [SIM, *RECORD_KEY, LOCAL_DAY, LOCAL_HOUR, "greatest(total_flux, 0) AS bytes"]
+    records = accepted.groupBy(*map(F.expr, usage)).agg(
+        F.expr("greatest(max(debit_amount), 0) AS charge"),
+        F.expr("greatest(max(free_unit_amount_of_flux), 0) AS drawn"),
     )
-    records = usage.groupBy(*usage.columns[:-1]).agg(F.bool_or("is_charged").alias("is_charged"))
-    free_share = "double(sum(if(is_charged, 0, bytes))) / greatest(sum(bytes), 1)"
-    sims = records.groupBy(SIM).agg(
+    return records.groupBy(SIM).agg(
         F.count("*").alias("record_count"),
         F.greatest(F.count_distinct("local_day"), F.lit(1)).alias("active_days"),
         total("bytes").alias("total_flux"),
         F.expr(f"count_if({IS_NIGHT}) / count(*)").alias("night_share"),
-        F.expr(free_share).alias("free_share"),
+        share_of_bytes("if(charge = 0 AND drawn = 0, bytes, 0)").alias("free_share"),
+        share_of_bytes("least(drawn, bytes)").alias("bundle_share"),
     )
-    sightings = device_changes(accepted).groupBy(SIM)
-    changes = sightings.agg((F.sum("is_change") - 1).alias("device_changes"))
-    return sims.join(changes, SIM, "left").fillna(0, ["device_changes"])
 
 
-def misuse_scores(accepted: DataFrame) -> DataFrame:
-    """``behaviour`` with a score per signal, a ``misuse_score`` and the ``main_signal``.
+def _devices(accepted: DataFrame) -> DataFrame:
+    uses = device_changes(accepted).groupBy(SIM, "imei_str").agg(F.sum("is_change").alias("stays"))
+    uses = Workspace(accepted.sparkSession).keep(uses)
+    shared = with_group_figures(uses, ["imei_str"], SIM, sims=(F.sum, F.lit(1)))
+    return shared.groupBy(SIM).agg(
+        (F.sum("stays") - 1).alias("device_changes"), (F.max("sims") - 1).alias("device_mates")
+    )
+
+
+def misuse_scores(accepted: DataFrame, lead_score: float = LEAD_SCORE) -> DataFrame:
+    """``behaviour`` with a score per signal, a ``misuse_score``, ``main_signal`` and ``is_lead``.
 
     A signal's score is its distance above the median of all SIMs, in units of the spread among
     them; quantiles are used so that the outliers do not hide each other. The overall score is
@@ -66,13 +84,13 @@ def misuse_scores(accepted: DataFrame) -> DataFrame:
     """
     sims = Workspace(accepted.sparkSession).keep(behaviour(accepted))
     values = {name: F.expr(rule) for name, (rule, _) in _SIGNALS.items()}
-    usual = sims.agg(
-        *(F.percentile_approx(values[name], [0.5, _UPPER_QUANTILE]).alias(name) for name in values)
-    ).first()
+    ranks = [0.5, NormalDist().cdf(_REACH)]
+    quantiles = (F.percentile_approx(value, ranks).alias(name) for name, value in values.items())
+    usual = sims.agg(*quantiles).first()
 
     def score(name: str) -> Column:
         median, upper = usual[name] or (0.0, 0.0)
-        spread = max(upper - median, _SIGNALS[name][1])
+        spread = max((upper - median) / _REACH, _SIGNALS[name][1])
         return F.greatest((values[name] - median) / spread, F.lit(0.0))
 
     scored = sims.withColumns({f"{name}_score": score(name) for name in _SIGNALS})
@@ -82,4 +100,4 @@ def misuse_scores(accepted: DataFrame) -> DataFrame:
         "*",
         f"sqrt({squares}) AS misuse_score",
         f"if({squares} > 0, greatest({strongest}).name, NULL) AS main_signal",
-    )
+    ).withColumn("is_lead", F.col("misuse_score") >= lead_score)

@@ -4,13 +4,16 @@ The stations are lined up by their present area and the line is cut into pieces
 Then, pass by pass, stations go over to a neighbouring area if the border crossings that this
 saves outweigh the imbalance that it causes: balanced label propagation (Ugander and Backstrom,
 2013). Imbalance is cheap at first, so that areas can take shape, and dear at the end.
+
+The passes work on stations and their neighbours, not on records, and a station is a 20-bit number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.functions import derived
 from meterline.functions.aggregates import sums
 from meterline.operators.hot_keys import up_to_row, with_running_total
@@ -33,18 +36,22 @@ def replan_tracking_areas(
     border today and ``planned_crossings`` would under the plan.
     """
     workspace = Workspace(accepted.sparkSession)
-    stations = workspace.keep(_stations(accepted))
-    moves = workspace.keep(station_transitions(accepted))
+    stations, moves = together(
+        accepted.sparkSession,
+        lambda: workspace.keep(_stations(accepted)),
+        lambda: workspace.keep(station_transitions(accepted)),
+    )
     all_load, present = stations.agg(*sums("record_count"), F.count_distinct("current_tai")).first()
     (all_moves,) = moves.agg(*sums("move_count")).first()
     areas = areas or max(present, 1)
     mean_load = max(all_load, 1) / areas
 
     plan = workspace.keep(_equal_pieces(stations, mean_load, areas))
+    # Every station is also tied to itself, so that one without moves stays in the plan.
     ties = moves.selectExpr(
         "stack(2, from_enodeb, to_enodeb, to_enodeb, from_enodeb) AS (enodeb, neighbour)",
         "move_count",
-    )
+    ).union(stations.selectExpr("enodeb", "enodeb", "0L"))
     rise = (_LAST_IMBALANCE_COST / _FIRST_IMBALANCE_COST) ** (1 / max(passes - 1, 1))
     for step in range(passes if all_moves else 0):
         cost = _FIRST_IMBALANCE_COST * rise**step * all_moves / areas / mean_load**2
@@ -73,7 +80,12 @@ def _equal_pieces(stations: DataFrame, mean_load: float, areas: int) -> DataFram
     lined_up = with_running_total(stations, [], order, block, "record_count", "load_so_far")
     piece = F.floor((F.col("load_so_far") - F.col("record_count") / 2) / mean_load)
     area = F.least(piece, F.lit(areas - 1)).cast("int")
-    return lined_up.select("enodeb", F.col("record_count").alias("load"), area.alias("area"))
+    return _plan(lined_up.withColumn("load", F.col("record_count")), area)
+
+
+def _plan(stations: DataFrame, area: Column) -> DataFrame:
+    placed = stations.select("enodeb", "load", area.alias("area"))
+    return placed.withColumn("area_load", F.sum("load").over(Window.partitionBy("area")))
 
 
 def _improve(plan: DataFrame, ties: DataFrame, cost: float, step: int) -> DataFrame:
@@ -83,45 +95,36 @@ def _improve(plan: DataFrame, ties: DataFrame, cost: float, step: int) -> DataFr
         load = F.col("load")
         return F.col("saved") - 2 * cost * load * (target_load - source_load + load)
 
-    placed = plan.join(plan.groupBy("area").agg(F.sum("load").alias("area_load")), "area")
-    across = placed.selectExpr("enodeb AS neighbour", "area AS target", "area_load AS target_load")
-    station = ["enodeb", "load", "area", "area_load"]
-    # A third of the stations sit out each pass, or neighbours would swap places for ever.
-    movable = placed.where(F.pmod(F.hash("enodeb") % 3 + step, F.lit(3)) > 0)
-    options = (
-        movable.join(ties, "enodeb")
-        .join(across, "neighbour")
-        .groupBy(*station, "target", "target_load")
-        .agg(F.sum("move_count").alias("saved"))
+    across = plan.selectExpr("enodeb AS neighbour", "area AS target", "area_load AS target_load")
+    links = ties.join(across, "neighbour").join(plan, "enodeb").repartition("enodeb")
+    options = links.groupBy(*plan.columns, "target", "target_load").agg(
+        F.sum("move_count").alias("saved")
     )
     merit = gain(F.col("area_load"), F.col("target_load"))
     option = F.struct(merit.alias("merit"), "target", "target_load", "saved")
-    wishes = (
-        options.groupBy(*station)
-        .agg(
-            F.max(F.when(F.expr("target != area"), option)).alias("best"),
-            F.expr("sum(if(target = area, saved, 0))").alias("lost"),
-        )
-        .where("best.merit > lost")
-        .selectExpr(
-            *station,
-            "best.target",
-            "best.target_load",
-            "best.saved - lost AS saved",
-            "lost - best.merit AS turn",
-        )
+    weighed = options.groupBy(*plan.columns).agg(
+        F.max(F.when(F.expr("target != area"), option)).alias("best"),
+        F.expr("sum(if(target = area, saved, 0))").alias("lost"),
+    )
+    # A third of the stations sit out each pass, or neighbours would swap places for ever.
+    wants = f"best.merit > lost AND pmod(hash(enodeb) % 3 + {step}, 3) > 0"
+    wishes = weighed.selectExpr(
+        *plan.columns,
+        f"if({wants}, best.target, area) AS target",
+        f"if({wants}, load, 0) AS moving",
+        "best.target_load",
+        "best.saved - lost AS saved",
+        "lost - best.merit AS turn",
     )
 
     # A wish is granted if it still pays after all better wishes on its two areas are granted.
     def moved_before(area: str) -> Column:
-        return F.sum("load").over(up_to_row([area], ["turn", "enodeb"])) - F.col("load")
+        return F.sum("moving").over(up_to_row([area], ["turn", "enodeb"])) - F.col("moving")
 
     final = gain(
         F.col("area_load") - moved_before("area"), F.col("target_load") + moved_before("target")
     )
-    granted = wishes.withColumn("final", final).where("final > 0").select("enodeb", "target")
-    decided = plan.join(granted, "enodeb", "left")
-    return decided.selectExpr("enodeb", "load", "ifnull(target, area) AS area")
+    return _plan(wishes, F.when(final > 0, F.col("target")).otherwise(F.col("area")))
 
 
 def _with_crossings(planned: DataFrame, moves: DataFrame) -> DataFrame:

@@ -40,24 +40,21 @@ def mandatory_field_counts(raw: DataFrame) -> DataFrame:
 
 
 def cast_losses(raw: DataFrame) -> DataFrame:
-    """One row per value of an accepted record that typing turns into null, with its text.
-
-    Each record first lists the positions of its unreadable fields, so that rows are made for
-    the losses alone and not for all 363 typed fields.
-    """
-    flags = ", ".join(
-        f"if({is_unreadable(field)}, '{position}', NULL)"
-        for position, field in enumerate(_TYPED_FIELDS)
-    )
-    losses = raw.where(validation.IS_ACCEPTED).withColumn(
-        "position", F.expr(f"explode(array_remove(split(concat_ws(',', {flags}), ','), ''))")
-    )
-    return losses.selectExpr(
-        "raw_filename",
-        "cdr_id",
-        f"{_text_array(_TYPED_FIELDS)}[int(position)] AS field_name",
-        f"{_text_array(_TYPED_FIELDS.values())}[int(position)] AS declared_type",
-        f"elt(int(position) + 1, {', '.join(_TYPED_FIELDS)}) AS raw_value",
+    """One row per value of an accepted record that typing turns into null, with its text."""
+    # Inside the explode itself these casts would be interpreted; as a projection they are compiled.
+    lost = ", ".join(f"if({typed(field)} IS NULL, {field}, NULL)" for field in _TYPED_FIELDS)
+    origin = ("raw_filename", "cdr_id")
+    return (
+        raw.where(validation.IS_ACCEPTED)
+        .selectExpr(*origin, f"array({lost}) AS lost")
+        .selectExpr(*origin, "posexplode_outer(lost) AS (position, raw_value)")
+        .where("raw_value != ''")
+        .selectExpr(
+            *origin,
+            f"{_text_array(_TYPED_FIELDS)}[position] AS field_name",
+            f"{_text_array(_TYPED_FIELDS.values())}[position] AS declared_type",
+            "raw_value",
+        )
     )
 
 

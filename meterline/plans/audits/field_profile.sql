@@ -5,5 +5,5 @@ SELECT field_name, field_position,
     max(length(raw_value))::INT AS max_length,
     min(as_number) AS min_number, max(as_number) AS max_number,
     min(as_time) AS min_time, max(as_time) AS max_time
-FROM history_values
+FROM feed_fields LEFT JOIN history_values USING (field_name, field_position)
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """Each maintenance job run on a store that is first loaded into a scratch workspace.
 
-The workspace made these stores, so it also purges the files that a job supersedes.
+The workspace made these stores, so it also purges the folders that a job supersedes.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.concurrency import together
 from meterline.functions.aggregates import totals
 from meterline.jobs import compaction, erasure, repair, retention, upsert
-from meterline.layout import ACCEPTED, RAW, RECORD_KEY, REJECTED, Layout
+from meterline.layout import ACCEPTED, RAW, RECORD_KEY, REJECTED
 from meterline.operators.hot_keys import join_with_nulls
 from meterline.operators.packing import pack, unpack
 from meterline.operators.records import rejected_for_storage
@@ -25,6 +25,7 @@ from meterline.plans.inputs import (
     history_for_storage,
     spread_table,
 )
+from meterline.sinks.datasets import CatalogTable
 from meterline.sources.tables import read_table
 from meterline.storage import cached
 
@@ -54,10 +55,10 @@ def rerated_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox.table(ACCEPTED) as table:
         upsert.merge_records(spread_table(spark, data_dir), table, set_aside, LOAD_TIME)
         with cached(pack(sandbox.landing.read(spark))) as landed:
-            merged = upsert.merge_records(unpack(landed), table, set_aside, LOAD_TIME)
-        sandbox.workspace.discard(merged.superseded)
+            actions = upsert.merge_records(unpack(landed), table, set_aside, LOAD_TIME)
+        sandbox.purge(table)
         current = table.read(spark).select(*RECORD_KEY, *VERSION_ORDER, "event_hour")
-        marked = current.join(merged.report, list(RECORD_KEY), "left")
+        marked = current.join(actions, list(RECORD_KEY), "left")
         return sandbox.workspace.keep(marked.fillna("kept", ["merge_action"]))
 
 
@@ -72,15 +73,15 @@ def accepted_compaction(
     sandbox.run(sandbox.limit_for(batches))
     keys = ACCEPTED.partition_by
     with sandbox.table(ACCEPTED, sandbox.outputs.accepted.path) as table:
-        outcome = compaction.compact(spark, table, target_bytes)
-        sandbox.workspace.discard(outcome.superseded)
+        scattered = compaction.compact(spark, table, target_bytes)
+        sandbox.purge(table)
         partitions = table.read(spark).groupBy(*keys)
         after = partitions.agg(
             F.count("*").alias("record_count"),
             *totals("total_flux", "debit_amount"),
             F.count_distinct("_metadata.file_path").alias("files_after"),
         )
-        before = outcome.report.selectExpr(*keys, "files AS files_before")
+        before = scattered.selectExpr(*keys, "files AS files_before")
         columns = [*after.columns[:-1], "files_before", "files_after"]
         return sandbox.workspace.keep(join_with_nulls(after, before, keys).select(*columns))
 
@@ -93,10 +94,10 @@ def retention_rollup(
     summary = retention.UsageSummary(sandbox.workspace.new_path("summary"))
     with sandbox.table(ACCEPTED) as table:
         table.append(history_for_storage(spark, data_dir))
-        outcome = retention.expire_months(spark, table, summary, first_kept_month)
-        sandbox.workspace.discard(outcome.superseded)
+        expired = retention.expire_months(spark, table, summary, first_kept_month)
+        sandbox.purge(table)
         detail = retention.daily_usage(table.read(spark)).withColumn("held_as", F.lit("detail"))
-        days = detail.unionByName(outcome.report.withColumn("held_as", F.lit("summary")))
+        days = detail.unionByName(expired.withColumn("held_as", F.lit("summary")))
         figures = ("record_count", "total_flux", "debit_amount")
         return sandbox.workspace.keep(
             days.select("local_day", "calling_party_number", "held_as", *figures)
@@ -108,16 +109,16 @@ def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     raw, requests = history(spark, data_dir), read_table(spark, data_dir, "subscriber_requests")
 
-    def erased(dataset: str, layout: Layout, rows: DataFrame) -> DataFrame:
-        with sandbox.table(layout) as table:
-            table.append(rows)
-            outcome = erasure.erase_subscribers(table, requests)
-        sandbox.workspace.discard(outcome.superseded)
-        return outcome.report.select(F.lit(dataset).alias("dataset"), "*")
-
-    accepted, rejected = together(
-        spark,
-        lambda: erased("accepted", ACCEPTED, history_for_storage(spark, data_dir)),
-        lambda: erased("rejected", REJECTED, rejected_for_storage(raw, LOAD_TIME)),
-    )
-    return accepted.union(rejected)
+    def erased(dataset: str, table: CatalogTable, rows: DataFrame) -> DataFrame:
+        table.append(rows)
+        report = erasure.erase_subscribers(table, requests)
+        sandbox.purge(table)
+        return report.select(F.lit(dataset).alias("dataset"), "*")
+
+    with sandbox.table(ACCEPTED) as accepted, sandbox.table(REJECTED) as rejected:
+        from_accepted, from_rejected = together(
+            spark,
+            lambda: erased("accepted", accepted, history_for_storage(spark, data_dir)),
+            lambda: erased("rejected", rejected, rejected_for_storage(raw, LOAD_TIME)),
+        )
+    return from_accepted.union(from_rejected)

@@ -8,6 +8,7 @@ clarity rather than for scale, and may use the data folder's tables and these vi
 - ``typed``, ``landed_typed``: all of those records typed and enriched
 - ``accepted``, ``landed_accepted``: the accepted ones, still with ``raw_filename``
 - ``labelled``, ``landed_labelled``: all records with the columns of the rejected dataset
+- ``feed_fields``: the name and position of each field
 - ``history_values``, ``landed_values``: one row per record and field, raw and typed
 - ``input_lines``, ``record_lines``, ``landed_raw``: the steps from lines to raw records
 - ``listing``, ``manifest``, ``register``, ``requests``: the other tables, with UTC wall clocks
@@ -124,6 +125,10 @@ FIELD_VALUES = f"""
             unnest([{", ".join(FIELDS)}]) AS raw_value
         FROM $records)"""
 
+FEED_FIELDS = f"""
+    SELECT unnest({list(FIELDS)}) AS field_name,
+        unnest(range(1, {len(FIELDS) + 1}))::INT AS field_position"""
+
 INPUT_LINES = r"""
     SELECT * FROM cdr_lines WHERE regexp_full_match(file_path, '[^/]+/[^/._][^/]*\.add')"""
 RECORD_LINES = r"SELECT * FROM input_lines WHERE NOT regexp_full_match(line, '[\s\v]*')"
@@ -157,6 +162,7 @@ VIEWS = {
     "landed_accepted": ACCEPTED_RECORDS.replace("$records", "landed_typed"),
     "labelled": LABELLED_RECORDS.replace("$records", "history"),
     "landed_labelled": LABELLED_RECORDS.replace("$records", "landed"),
+    "feed_fields": FEED_FIELDS,
     "history_values": FIELD_VALUES.replace("$records", "history"),
     "landed_values": FIELD_VALUES.replace("$records", "landed"),
     "listing": f"SELECT * REPLACE ({_utc('modified_at')}) FROM landing_files",

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# State that grows with the records belongs on the executors' disks, not in their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # With the default of 4096 rows, a batch of 418 columns does not fit the processor's cache.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Parquet keeps no statistics on Spark's default timestamp type, so filters skip no files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Listing takes a task for every hourly folder unless their number is limited.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Tables in Hive's format otherwise refuse an insert that names no partition.
-    "hive.exec.dynamic.partition.mode": "nonstrict",
-}
-
-
-def configure(spark: SparkSession, settings: Mapping[str, str] = SETTINGS) -> list[str]:
-    """Apply the settings that the session does not have yet, and return their names."""
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+
+def recommended_settings(cores: int) -> dict[str, str]:
+    return {
+        # With the default of 4096 rows, a batch of 418 columns does not fit the processor's cache.
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+        # Parquet keeps no statistics on Spark's default timestamp type, so filters skip no files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Listing otherwise takes a task for every landed file and every hourly folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # State that grows with the records belongs on the executors' disks, not in their heaps.
+        STATE_STORE_SETTING: (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Tables in Hive's format otherwise refuse an insert that names no partition.
+        "hive.exec.dynamic.partition.mode": "nonstrict",
+    }
+
+
+def configure(spark: SparkSession) -> list[str]:
+    """Apply the recommended settings that the session does not have yet; return their names."""
+    settings = recommended_settings(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -37,9 +38,9 @@ def configure(spark: SparkSession, settings: Mapping[str, str] = SETTINGS) -> li
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def configured(spark: SparkSession) -> Iterator[None]:
     """``configure`` for one block. A stream started in it keeps the settings for its life."""
-    applied = configure(spark, settings)
+    applied = configure(spark)
     try:
         yield
     finally:

@@ -12,6 +12,9 @@ from meterline.layout import LONG, Layout
 from meterline.sinks.datasets import ParquetFolder
 from meterline.storage import Folder
 
+_BATCH = "batch_id="
+_SNAPSHOT = "_snapshots/"
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -20,11 +23,13 @@ class ChangeLog:
     A batch writes as much as it changes, not as much as the table holds. A batch that is
     replayed writes the same rows under the same number, which alters nothing. After every
     ``snapshot_every`` batches the whole table is written out, and readers skip what came before.
+    A batch's folder is divided further by the keys named in ``partition_by``.
     """
 
     path: str
     keys: dict[str, str]
     values: dict[str, str]
+    partition_by: tuple[str, ...] = ()
     snapshot_every: int = 100
 
     def write(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
@@ -36,10 +41,10 @@ class ChangeLog:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._append(batch_id, changes)
 
-        folder, marker = Folder(spark, self.path), f"_snapshots/{batch_id}"
+        folder, marker = Folder(spark, self.path), f"{_SNAPSHOT}{batch_id}"
         if (batch_id + 1) % self.snapshot_every == 0 and not folder.exists(marker):
             self._append(batch_id, self.read(spark).withColumn("is_live", F.lit(True)))
-            folder.touch(marker)
+            folder.create(marker)
 
     def read(
         self,
@@ -51,23 +56,25 @@ class ChangeLog:
 
         ``choose`` filters rows by their keys before anything is shuffled.
         """
-        markers = Folder(spark, self.path).glob("_snapshots/*")
-        snapshots = [int(marker.rpartition("/")[2]) for marker in markers]
-        changes = self._folder.read(spark)
-        if before is not None:
-            snapshots = [batch_id for batch_id in snapshots if batch_id < before]
-            changes = changes.where(F.col("batch_id") < before)
-        recent = changes.where(F.col("batch_id") >= max(snapshots, default=0))
+        folder = Folder(spark, self.path)
+
+        def numbered(prefix: str) -> list[int]:
+            numbers = (int(name.removeprefix(prefix)) for name in folder.glob(f"{prefix}*"))
+            return [number for number in numbers if before is None or number < before]
+
+        snapshot = max(numbered(_SNAPSHOT), default=0)
+        recent = [f"{_BATCH}{number}" for number in numbered(_BATCH) if number >= snapshot]
+        changes = self._folder.read(spark, recent)
         if choose:
-            recent = choose(recent)
+            changes = choose(changes)
         last = F.max(F.struct("batch_id", "is_live", *self.values)).alias("last")
-        live = recent.groupBy(*self.keys).agg(last).where("last.is_live")
+        live = changes.groupBy(*self.keys).agg(last).where("last.is_live")
         return live.select(*self.keys, *(f"last.{name}" for name in self.values))
 
     @property
     def _folder(self) -> ParquetFolder:
         types = self.keys | self.values | {"is_live": "boolean", "batch_id": LONG}
-        return ParquetFolder(self.path, Layout(types, ("batch_id",)))
+        return ParquetFolder(self.path, Layout(types, ("batch_id", *self.partition_by)))
 
     def _append(self, batch_id: int, changes: DataFrame) -> None:
         self._folder.append(changes.withColumn("batch_id", F.lit(batch_id).cast(LONG)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.validation import VERDICTS
 from meterline.layout import ACCEPTED, MANIFEST, REJECTED, Layout
+from meterline.session import configured
 from meterline.storage import Folder, escape_glob, no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -61,7 +62,8 @@ class ParquetFolder:
             reader = reader.option("basePath", folder.path)
         if not paths:
             return no_rows(spark, self.layout.ddl)
-        return reader.parquet(*map(escape_glob, paths))
+        with configured(spark):
+            return reader.parquet(*map(escape_glob, paths))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ def escape_glob(path: str) -> str:
 
 
 def path_of_uri(uri: str) -> str:
-    """The path that a percent-encoded file URI, as Spark reports them, stands for."""
-    return unquote(uri)
+    """A percent-encoded file URI, as Spark reports them, spelt the way ``Folder.path`` is."""
+    return unquote(uri.replace(":///", ":/", 1))
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
@@ -68,9 +68,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return [status.getPath().toString()[len(self.path) + 1 :] for status in found or ()]
 
-    def touch(self, relative: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._fs.create(self._at(relative), False).close()
+    def create(self, relative: str, text: str = "") -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._fs.create(self._at(relative), False)) as stream:
+            stream.write(text.encode())
 
     def take_in(self, source: str, relative: str) -> None:
         """Give a finished file its place in this folder. Nothing is ever replaced."""

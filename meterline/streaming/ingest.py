@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.jobs.replay import BatchHook, RepeatableLoad
 from meterline.operators.packing import pack
 from meterline.operators.records import STANDARD, Enrichment
+from meterline.session import configured
 from meterline.sinks.datasets import Outputs
 from meterline.sources.landing import DEFAULT_PATTERN, Landing
 from meterline.streaming.progress import ProgressLog, logging_progress
@@ -41,7 +42,8 @@ def start_load(
     writer = pack(landing.stream(spark, files_per_batch)).writeStream.foreachBatch(loader.load)
     if until_idle:
         writer = writer.trigger(availableNow=True)
-    return writer.start(queryName=name, checkpointLocation=checkpoint)
+    with configured(spark):
+        return writer.start(queryName=name, checkpointLocation=checkpoint)
 
 
 def run_stream(
@@ -66,7 +68,7 @@ def run_stream(
     ``accepted``, ``rejected`` and the optional ``unclassified`` are folders, or with
     ``sink="table"`` the names of existing catalog tables. See ``start_load`` for the rest.
     """
-    with logging_progress(spark, f"load-{uuid.uuid4().hex}") as progress:
+    with configured(spark), logging_progress(spark, f"load-{uuid.uuid4().hex}") as progress:
         query = start_load(
             spark,
             Landing(input_path, pattern),

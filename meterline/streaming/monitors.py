@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.functions import validation
+from meterline.functions import clock, validation
 from meterline.functions.aggregates import AMOUNT, total, totals
 from meterline.layout import (
     ACCEPTED,
@@ -32,7 +32,7 @@ from meterline.layout import (
 )
 from meterline.operators.activity import PAUSE_SECONDS, merge_periods, record_periods
 from meterline.operators.records import accepted_records, typed_columns
-from meterline.session import STATE_SETTINGS, configured
+from meterline.session import configured
 from meterline.sinks.changelog import ChangeLog
 from meterline.sinks.datasets import ParquetFolder
 from meterline.storage import cached
@@ -67,7 +67,7 @@ class Monitor(ABC):
     def start(self, raw: DataFrame, until_idle: bool = False) -> StreamingQuery:
         """Feed the table from a stream of raw records, going on where the last run stopped."""
         writer = self._writer(raw).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with configured(raw.sparkSession, STATE_SETTINGS):
+        with configured(raw.sparkSession):
             return (writer.trigger(availableNow=True) if until_idle else writer).start()
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
@@ -240,24 +240,35 @@ class FirstDeliveries(Monitor):
         return writer.option("path", self._records.path)
 
 
+def _weeks(margin_seconds: int = 0) -> list[str]:
+    """The weeks in which a period begins and ends once it is widened by the margin."""
+    week = 7 * clock.DAY_SECONDS
+    return [
+        f"floor((unix_seconds(period_start) - {margin_seconds}) / {week}) AS first_week",
+        f"floor((unix_seconds(period_end) + {margin_seconds}) / {week}) AS last_week",
+    ]
+
+
 @dataclass(frozen=True)
 class ActivityPeriods(Monitor):
     """Each SIM's periods of continuous activity. A late record can join two of them into one.
 
     Spark's session windows emit a period only when a watermark has closed it, so the periods
-    are kept in the table itself: a batch merges its own with the stored ones near them.
+    are kept in the table itself: a batch merges its own with the stored ones near them. The
+    table is partitioned by week, so that a batch reads only the weeks which it touches.
     """
 
     pause_seconds: int = PAUSE_SECONDS
 
     @property
     def _log(self) -> ChangeLog:
-        keys = {SIM: LONG, "period_start": TIME, "period_end": TIME}
+        weeks = {"first_week": LONG, "last_week": LONG}
+        keys = {SIM: LONG, "period_start": TIME, "period_end": TIME, **weeks}
         figures = {"record_count": LONG, "total_flux": AMOUNT}
-        return ChangeLog(f"{self.folder}/periods", keys, figures)
+        return ChangeLog(f"{self.folder}/periods", keys, figures, tuple(weeks))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._log.read(spark)
+        return self._log.read(spark).drop(*self._log.partition_by)
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         return record_periods(accepted_records(raw)).writeStream.foreachBatch(self._merge)
@@ -267,8 +278,8 @@ class ActivityPeriods(Monitor):
             cached(merge_periods(records, self.pause_seconds)) as arrived,
             cached(self._stored_near(arrived, batch_id)) as near,
         ):
-            merged = merge_periods(arrived.unionByName(near), self.pause_seconds)
-            self._log.write(batch_id, merged, deleted=near)
+            merged = merge_periods(arrived.union(near.select(arrived.columns)), self.pause_seconds)
+            self._log.write(batch_id, merged.selectExpr("*", *_weeks()), deleted=near)
 
     def _stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         reach = arrived.groupBy(F.col(SIM).alias("active_sim")).agg(
@@ -279,7 +290,16 @@ class ActivityPeriods(Monitor):
             f"{SIM} = active_sim "
             "AND unix_seconds(period_end) >= since AND unix_seconds(period_start) <= until"
         )
+        # There is one span per week at most, so the calendar bounds them, not the traffic.
+        spans = arrived.selectExpr(*_weeks(self.pause_seconds)).groupBy("first_week")
+        touched = ", ".join(f"array{tuple(span)}" for span in spans.max("last_week").collect())
+        in_touched_week = (
+            f"exists(cast(array({touched}) AS array<array<int>>), "
+            "span -> last_week >= span[0] AND first_week <= span[1])"
+        )
         # Reading the table as it was before this batch makes a replay repeat the same changes.
         return self._log.read(
-            arrived.sparkSession, batch_id, lambda stored: stored.join(reach, is_near, "semi")
+            arrived.sparkSession,
+            before=batch_id,
+            choose=lambda stored: stored.where(in_touched_week).join(reach, is_near, "semi"),
         )

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterline.layout import ACCEPTED, Layout
-from meterline.session import configure
 from meterline.sinks.datasets import CatalogTable
 from tests import awkward
 
@@ -18,6 +17,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    configure(session)
     yield session
     session.stop()
 
@@ -73,7 +72,7 @@ def new_table(spark, tmp_path):
 
     def create(layout: Layout = ACCEPTED) -> CatalogTable:
         made.append(CatalogTable(f"test_{uuid.uuid4().hex}", layout))
-        made[-1].create(spark, str(tmp_path / made[-1].name))
+        made[-1].create(spark, str(tmp_path / "odd 100%41" / made[-1].name))
         return made[-1]
 
     yield create

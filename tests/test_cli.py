@@ -31,7 +31,7 @@ def test_the_three_loads_share_their_outputs(spark, tmp_path):
     assert tuples(HourlyUsage(f"{tmp_path}/usage").read(spark), "record_count") == [(2,)]
 
 
-def test_maintenance_prints_the_files_to_purge(spark, tmp_path, capsys):
+def test_maintenance_leaves_a_list_of_folders_to_purge(spark, tmp_path, capsys):
     old = record(2, cust_local_start_date="20240201000000")
     land(tmp_path / "in", "a/1.add", record(1), old, record(3, calling_party_number=5))
     request = (1, "erase", "5", None, None)
@@ -43,6 +43,7 @@ def test_maintenance_prints_the_files_to_purge(spark, tmp_path, capsys):
         main(["compact", "current_records"])
         main(["expire", "current_records", f"{tmp_path}/summary", "202403"])
         main(["erase", "current_records", f"{tmp_path}/requests"])
+        main(["superseded", "current_records"])
         assert tuples(spark.table("current_records"), "cdr_id") == [(1,)]
     finally:
         spark.sql("DROP TABLE current_records")

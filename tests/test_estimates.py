@@ -138,19 +138,24 @@ def test_planted_misuse_scores_highest_and_for_the_right_reason(spark):
         usual |= {"calling_party_imsi": sim, "start_date": f"2024030118{number:02}00"}
         return record(sim * 100 + number, **usual | unusual)
 
-    rows = [usage(sim, number) for sim in range(10, 40) for number in range(8)]
+    rows = [usage(sim, number) for sim in range(100, 400) for number in range(2)]
+    rows += [usage(sim, 0, imei="9" * 15) for sim in range(10, 15)]
     for number in range(8):
         rows.append(usage(1, number, total_flux=10**10))
         rows.append(usage(2, number, cust_local_start_date="20240301030000"))
         rows.append(usage(3, number, debit_amount=0))
         rows.append(usage(4, number, imei=f"{900 + number:015}"))
-    scores = misuse.misuse_scores(accepted_records(raw_frame(spark, *rows, *[rows[0]] * 50)))
-    assert scores.count() == 34
-    assert tuples(scores.where("misuse_score > 2"), "calling_party_imsi", "main_signal") == [
+        rows.append(usage(5, number, debit_amount=0, free_unit_amount_of_flux=1005))
+    accepted = accepted_records(raw_frame(spark, *rows, *[rows[0]] * 50))
+    scores = misuse.misuse_scores(accepted, lead_score=2)
+    assert scores.count() == 310
+    assert tuples(scores.where("is_lead"), "calling_party_imsi", "main_signal") == [
         (1, "volume"),
         (2, "night_use"),
         (3, "free_traffic"),
         (4, "device_changes"),
+        (5, "bundle_use"),
+        *((sim, "device_sharing") for sim in range(10, 15)),
     ]
 
 

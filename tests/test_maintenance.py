@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from meterline.errors import ConcurrentChange, CountMismatch
 from meterline.jobs import compaction, erasure, repair, retention, upsert
-from meterline.jobs.partitions import PartitionEdit, delete_rows
+from meterline.jobs.partitions import PartitionEdit, delete_rows, superseded_folders
 from meterline.layout import MANIFEST, RAW, REJECTED
 from meterline.operators.records import accepted_records, rejected_records
 from meterline.plans.maintenance import queries
 from meterline.sinks.datasets import Outputs, ParquetFolder
 from meterline.sources.tables import SCHEMAS
-from meterline.storage import path_of_uri
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.feed import raw_frame, record, utc
 
@@ -50,10 +49,12 @@ def test_compaction_merges_scattered_partitions_and_survives_a_crash(spark, tabl
         compaction.compact(spark, table)
     assert len(files(spark, table)) == 5
 
-    assert len(compaction.compact(spark, table).superseded) == 4
-    assert_same_rows(table.read(spark), rows)
-    assert len(files(spark, table)) == 3 and compact_already < files(spark, table)
-    assert compaction.compact(spark, table).superseded == []
+    for _ in range(2):
+        compaction.compact(spark, table)
+        assert_same_rows(table.read(spark), rows)
+        assert len(files(spark, table)) == 3 and compact_already < files(spark, table)
+        # The two scattered partitions, and the copies of them that the crash left behind.
+        assert len(superseded_folders(spark, table)) == 4
 
 
 def test_a_large_partition_is_compacted_to_several_files_and_takes_new_rows(spark, table):
@@ -88,16 +89,19 @@ def test_an_edit_is_refused_if_rows_are_missing_or_someone_else_wrote(spark, tab
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 10])
-def test_deleting_rewrites_or_drops_only_the_partitions_concerned(spark, table, broadcast_keys):
+def test_deleted_rows_stay_away_and_other_partitions_are_left_alone(spark, table, broadcast_keys):
     store(spark, table, record(1), record(1), record(2), record(3, **UNDATED), record(4, **LATER))
     stored, untouched = table.read(spark), files(spark, table, "cdr_id = 4")
-    old_files = set(map(path_of_uri, stored.inputFiles()))
     doomed = stored.where("cdr_id IN (1, 3)").selectExpr(
         "billing_month", "event_hour", "cdr_id AS row_key", "1L AS row_count"
     )
-    superseded = delete_rows(table, doomed, F.col("cdr_id"), broadcast_keys)
+    delete_rows(table, doomed, F.col("cdr_id"), broadcast_keys)
     assert tuples(table.read(spark), "cdr_id") == [(2,), (4,)]
-    assert len(superseded) == 2 and set(superseded) < old_files and untouched < files(spark, table)
+    store(spark, table, record(5, **UNDATED))
+    assert tuples(table.read(spark), "cdr_id") == [(2,), (4,), (5,)]
+    assert untouched < files(spark, table)
+    left_behind = spark.read.parquet(*superseded_folders(spark, table))
+    assert tuples(left_behind, "cdr_id") == [(1,), (1,), (2,), (3,)]
 
 
 def test_retention_counts_each_record_once_across_crashes_and_late_rows(
@@ -113,7 +117,7 @@ def test_retention_counts_each_record_once_across_crashes_and_late_rows(
             retention.expire_months(spark, table, summary, 202403)
     store(spark, table, old)
     for _ in range(2):
-        report = retention.expire_months(spark, table, summary, 202403).report
+        report = retention.expire_months(spark, table, summary, 202403)
         figures = tuples(report, "string(local_day)", "record_count", "total_flux", "debit_amount")
         assert figures == [("2024-02-28", 3, 15, 6)]
         assert files(spark, table) == kept
@@ -130,10 +134,10 @@ def test_erasure_keeps_all_other_rows_whole_and_finds_nothing_the_second_time(sp
     table.append(rejects(*erased, *spared))
     request = (1, "erase", " 5", None, utc(2024, 3, 2))
     requests = spark.createDataFrame([request], SCHEMAS["subscriber_requests"])
-    assert tuples(erasure.erase_subscribers(table, requests).report) == [(2024030112, 2, 2)]
+    assert tuples(erasure.erase_subscribers(table, requests)) == [(2024030112, 2, 2)]
     assert_same_rows(table.read(spark), rejects(*spared).toArrow())
-    again = erasure.erase_subscribers(table, requests)
-    assert tuples(again.report) == [(2024030112, 0, 2)] and not again.superseded
+    assert tuples(erasure.erase_subscribers(table, requests)) == [(2024030112, 0, 2)]
+    assert len(superseded_folders(spark, table)) == 1
 
 
 def test_a_merge_replaces_whole_rows_and_can_be_repeated(spark, table, tmp_path, monkeypatch):
@@ -153,7 +157,7 @@ def test_a_merge_replaces_whole_rows_and_can_be_repeated(spark, table, tmp_path,
         (3, "new", 12),
     ]
     merged = files(spark, table)
-    assert upsert.merge_records(raw, table, set_aside).report.isEmpty()
+    assert upsert.merge_records(raw, table, set_aside).isEmpty()
     assert files(spark, table) == merged and set_aside.read(spark).count() == 1
 
 

@@ -23,7 +23,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_a_workspace_deletes_only_what_lies_in_it(spark, tmp_path):
     workspace = Workspace(spark)
-    workspace.touch("own")
+    workspace.create("own")
     workspace.discard([f"{workspace.path}/own"])
     assert not workspace.exists("own")
     for foreign in (str(tmp_path), f"{workspace.path}/../other", f"{workspace.path}-other"):
@@ -32,8 +32,11 @@ def test_a_workspace_deletes_only_what_lies_in_it(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def test_temporary_settings_yield_to_the_users_own(spark):
-    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with session.configured(spark, {own: "99", unset: "5"}):
-        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
-    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
+def test_recommended_settings_yield_to_the_users_own_and_do_not_linger(spark, setting):
+    own = "spark.sql.parquet.columnarReaderBatchSize"
+    setting(own, "99")
+    with session.configured(spark):
+        assert spark.conf.get(own) == "99"
+        assert "RocksDB" in spark.conf.get(session.STATE_STORE_SETTING)
+    assert spark.conf.get(own) == "99"
+    assert spark.conf.get(session.STATE_STORE_SETTING, None) is None

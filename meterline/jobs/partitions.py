@@ -23,6 +23,7 @@ from meterline.sinks.datasets import (
     NULL_PARTITION,
     CatalogTable,
     ParquetFolder,
+    partition_spec,
     partitions_in,
     sql_string,
 )
@@ -67,7 +68,7 @@ class PartitionEdit:
         # it anew at its first location, and so bring back whatever was not purged there.
         def switch(partition: str) -> None:
             location = sql_string(f"{version.path}/{partition}")
-            self._alter(f"{_spec(partition)} SET LOCATION {location}")
+            self._alter(f"{self._spec(partition)} SET LOCATION {location}")
 
         together(self._spark, *(partial(switch, partition) for partition in self.partitions))
 
@@ -76,7 +77,7 @@ class PartitionEdit:
         if self.partitions:
             self._note([])
             self._check_unchanged()
-            self._alter("DROP IF EXISTS " + ", ".join(map(_spec, self.partitions)))
+            self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, self.partitions)))
 
     def _note(self, new_folders: Iterable[str]) -> None:
         """List the old and new folders first, so that none is forgotten wherever the edit stops."""
@@ -87,6 +88,9 @@ class PartitionEdit:
         if set(self._table.read(self._spark, self.partitions).inputFiles()) != self._files:
             raise ConcurrentChange(f"{self._table.name} was written to meanwhile; run again")
 
+    def _spec(self, partition: str) -> str:
+        return partition_spec(partition, self._table.layout.partition_by)
+
     def _alter(self, action: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._table.name} {action}")
 
@@ -136,8 +140,3 @@ def _home_of(spark: SparkSession, table: CatalogTable) -> Folder:
 
 def _folders_of(file_uris: Iterable[str]) -> set[str]:
     return {path_of_uri(uri).rpartition("/")[0] for uri in file_uris}
-
-
-def _spec(partition: str) -> str:
-    """A partition's name as SQL. All partition columns are numbers."""
-    return f"PARTITION ({partition.replace('/', ', ').replace(NULL_PARTITION, 'NULL')})"

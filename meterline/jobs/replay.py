@@ -46,6 +46,7 @@ class _Completing:
                 return others.select("*", places).join(targets, "place", "semi").drop("place")
 
             partitions = partitions_in(targets.select("place.*"), layout)
+            self.dataset.recover(rows.sparkSession, partitions)
             stored = self.dataset.read(rows.sparkSession, partitions).where(self.has_stamp)
             written = in_targets(stored)
             if self.lookalikes is None:

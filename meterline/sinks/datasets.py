@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import secrets
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -20,9 +21,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # it allocates a buffer (64 KB under Spark), and it keeps size statistics that Spark never reads.
 _WRITER_OPTIONS = {"io.file.buffer.size": "4096", "parquet.size.statistics.enabled": "false"}
 
+# Hadoop gathers finished tasks in ``_temporary/N`` and then commits all that it finds there. N is
+# 0 unless this sets it, so a write would also commit what a killed application has left behind.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 class Dataset(Protocol):
-    """Stored rows of one layout."""
+    """Stored rows of one layout. Only one job at a time may append to them."""
 
     layout: Layout
 
@@ -38,6 +43,9 @@ class Dataset(Protocol):
         The files of other partitions are not even listed.
         """
 
+    def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
+        """Make ``read`` see all that an interrupted ``append`` has put into the partitions."""
+
 
 @dataclass(frozen=True)
 class ParquetFolder:
@@ -49,6 +57,7 @@ class ParquetFolder:
     def append(self, rows: DataFrame) -> int:
         rows, written = _counted(rows, self.layout)
         writer = rows.write.mode("append").options(**_WRITER_OPTIONS)
+        writer = writer.option(_ATTEMPT_SETTING, _new_attempt())
         writer.partitionBy(*self.layout.partition_by).parquet(self.path)
         return written.get["rows"]
 
@@ -65,6 +74,9 @@ class ParquetFolder:
         with configured(spark):
             return reader.parquet(*map(escape_glob, paths))
 
+    def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
+        """A folder's files are seen as soon as they are there."""
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -88,6 +100,8 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> int:
         rows, written = _counted(rows, self.layout)
+        # An insert ignores the writer's options, but it takes the session's settings.
+        rows.sparkSession.conf.set(_ATTEMPT_SETTING, _new_attempt())
         rows.write.insertInto(self.name)
         return written.get["rows"]
 
@@ -102,6 +116,12 @@ class CatalogTable:
         chosen = ", ".join(map(sql_string, partitions))
         return rows.where(f"{_partition_name(self.layout)} IN ({chosen})" if chosen else "false")
 
+    def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
+        """An insert declares its new partitions only after it has committed their files."""
+        keys = spark.table(self.name).columns[-len(self.layout.partition_by) :]
+        if specs := [partition_spec(partition, keys) for partition in partitions]:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
+
 
 SINKS = {"parquet": ParquetFolder, "table": CatalogTable}
 
@@ -166,6 +186,17 @@ def partitions_in(rows: DataFrame, layout: Layout) -> set[str]:
     return {name for (name,) in values.selectExpr(_partition_name(layout)).collect()}
 
 
+def partition_spec(partition: str, keys: Sequence[str]) -> str:
+    """A partition's name as SQL, given the table's partition columns. All of them are numbers."""
+    values = (part.partition("=")[2] for part in partition.split("/"))
+    spec = ", ".join(f"`{key}` = {value}" for key, value in zip(keys, values, strict=True))
+    return f"PARTITION ({spec.replace(NULL_PARTITION, 'NULL')})"
+
+
+def _new_attempt() -> str:
+    return str(1 + secrets.randbits(30))
+
+
 def _partition_name(layout: Layout) -> str:
     keys = layout.partition_by
     parts = (f"'{key}=' || ifnull(string({key}), '{NULL_PARTITION}')" for key in keys)

@@ -70,9 +70,9 @@ def new_table(spark, tmp_path):
     """Declares empty catalog tables that last until the test ends."""
     made = []
 
-    def create(layout: Layout = ACCEPTED) -> CatalogTable:
+    def create(layout: Layout = ACCEPTED, location: str | None = None) -> CatalogTable:
         made.append(CatalogTable(f"test_{uuid.uuid4().hex}", layout))
-        made[-1].create(spark, str(tmp_path / "odd 100%41" / made[-1].name))
+        made[-1].create(spark, location or str(tmp_path / "odd 100%41" / made[-1].name))
         return made[-1]
 
     yield create

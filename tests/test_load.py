@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from meterline.errors import CountMismatch
 from meterline.jobs.load import LoadReport, load_records
-from meterline.jobs.replay import load_new_files
+from meterline.jobs.replay import RepeatableLoad, load_new_files
 from meterline.layout import ACCEPTED, REJECTED, Layout
 from meterline.operators.records import accepted_for_storage, accepted_records
 from meterline.plans.ingest import queries, stages
@@ -23,6 +23,7 @@ from tests.compare import assert_same_rows, sql_rows, tuples
 from tests.feed import land, raw_frame, record, utc
 
 LOAD_TIME = utc(2024, 3, 11, 3, 15)
+KILLED_TASK = "_temporary/0/task_202403110315_0001_m_000000"
 # Two equal accepted records, one without a partition, a rejected and an unclassified one.
 MIXED = [
     record(1),
@@ -151,6 +152,25 @@ def test_a_crash_in_any_write_loses_and_doubles_nothing(
     assert_holds_mixed(spark, outputs, "a/1.add", "b/1.add")
 
 
+@pytest.mark.parametrize(
+    ("sink", "place"),
+    [("parquet", KILLED_TASK), ("table", KILLED_TASK), ("table", "")],
+    ids=["folder before commit", "table before commit", "table before its partition is declared"],
+)
+def test_files_of_a_killed_application_are_not_doubled(spark, new_table, tmp_path, sink, place):
+    folders = Outputs.under(str(tmp_path))
+    outputs = folders
+    if sink == "table":
+        outputs = replace(folders, accepted=new_table(location=folders.accepted.path))
+    raw = raw_frame(spark, *MIXED)
+    left_behind = ParquetFolder(f"{folders.accepted.path}/{place}", ACCEPTED)
+    killed = replace(outputs, accepted=Crashing(left_behind, 1, "true"))
+    with pytest.raises(OSError, match="made-up outage"):
+        RepeatableLoad(Landing(""), killed, f"{tmp_path}/journal").load(raw, 0)
+    RepeatableLoad(Landing(""), outputs, f"{tmp_path}/journal").load(raw, 0)
+    assert ids(spark, outputs.accepted) == [1, 1, 2]
+
+
 def test_loading_by_the_manifest_completes_a_crash_and_then_adds_nothing(spark, outputs, tmp_path):
     landing = Landing(f"{tmp_path}/in")
     land(tmp_path / "in", "a/1.add", *MIXED)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from meterline.jobs import compaction, erasure, retention, upsert
 from meterline.jobs.load import load_records
 from meterline.jobs.partitions import superseded_folders
-from meterline.jobs.replay import load_new_files
+from meterline.jobs.replay import RepeatableLoad, load_new_files
 from meterline.layout import ACCEPTED, RAW, REJECTED
 from meterline.operators.records import FILENAME_SOURCES, RADIO_SOURCES, STANDARD, Enrichment
 from meterline.plans.catalogue import QUERIES
@@ -54,6 +54,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that `queries` lists"},
     "data_dir": {"help": "the folder with the input tables"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
+    "--journal": {"help": "a new folder; a failed run is completed by naming it again"},
     "--layout": {"choices": LAYOUTS, "default": "accepted", "help": "what the table holds"},
     "--sink": {"choices": SINKS, "default": "parquet", "help": "folders or catalog tables"},
     "--unclassified": {"help": "where records go that are neither accepted nor rejected"},
@@ -113,11 +114,15 @@ def load_new(args: Namespace) -> None:
     load_new_files(_session(args), landing, _outputs(args), args.load_time, _enrichment(args))
 
 
-@_command("records", *_OUTPUTS, *_STAMPING)
+@_command("records", *_OUTPUTS, *_STAMPING, "--journal")
 def backfill(args: Namespace) -> None:
     """Load a history of raw records in one batch."""
     raw = _session(args).read.schema(RAW.ddl).parquet(args.records)
-    load_records(raw, _outputs(args), args.load_time, _enrichment(args))
+    options = {"load_time": args.load_time, "enrichment": _enrichment(args)}
+    if args.journal:
+        RepeatableLoad(_outputs(args), args.journal, **options).load(raw)
+    else:
+        load_records(raw, _outputs(args), **options)
 
 
 @_command("monitor", "folder", *_LANDING, "files_per_batch", "--until-idle")

@@ -20,7 +20,6 @@ from meterline.errors import ConcurrentChange, CountMismatch
 from meterline.functions.aggregates import sums
 from meterline.operators.placement import by_partition
 from meterline.sinks.datasets import (
-    NULL_PARTITION,
     CatalogTable,
     ParquetFolder,
     partition_spec,

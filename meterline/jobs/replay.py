@@ -1,9 +1,9 @@
-"""Loading landed files in batches that can be repeated after a crash."""
+"""Loading records in batches that can be repeated after a crash."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import islice
@@ -17,7 +17,7 @@ from meterline.operators.packing import pack
 from meterline.operators.records import FOR_STORAGE, STANDARD, Enrichment, manifest_entries
 from meterline.sinks.datasets import Dataset, Outputs, partitions_in
 from meterline.sources.landing import Landing
-from meterline.storage import Folder, cached
+from meterline.storage import Folder, cached, escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -63,36 +63,42 @@ class _Completing:
 
 @dataclass(frozen=True)
 class RepeatableLoad:
-    """Loads numbered batches of landed files, so that repeating a batch doubles nothing.
+    """Loads numbered batches of raw records, so that repeating a batch doubles nothing.
 
     Before a batch writes anything, its load time is noted in the ``journal`` folder. A batch
     that finds its note has been tried before: it takes the noted time, looks up which rows
     with that stamp its partitions hold, and appends the others. Nothing stored is taken back.
+
+    Under a fixed ``load_time``, an earlier file of the same name leaves rows that look like the
+    batch's own. To tell them apart, that file is read again from ``landing``.
     """
 
-    landing: Landing
     outputs: Outputs
     journal: str
+    landing: Landing | None = None
     load_time: datetime | None = None
     enrichment: Enrichment = STANDARD
     after_batch: BatchHook | None = None
 
-    def load(self, raw: DataFrame, batch_id: int) -> LoadReport:
+    def load(self, raw: DataFrame, batch_id: int = 0) -> LoadReport:
         def on_loaded(tallies: DataFrame) -> None:
             if self.after_batch:
                 self.after_batch(tallies, batch_id)
 
         journal = Folder(raw.sparkSession, self.journal)
-        # Without the cache every write would parse the files again and count as new input.
+        if notes := journal.glob(f"{batch_id}/*"):
+            log.warning("Completing batch %d, which was begun before", batch_id)
+            load_time = clock.from_micros(int(notes[0].rpartition("/")[2]))
+            outputs = self._completing(raw, load_time)
+        else:
+            load_time, outputs = clock.resolve(self.load_time), self.outputs
+            journal.create(f"{batch_id}/{clock.to_micros(load_time)}")
+        return load_records(raw, outputs, load_time, self.enrichment, on_loaded)
+
+    def load_files(self, raw: DataFrame, batch_id: int) -> LoadReport:
+        """``load`` for the records of text files, which are parsed once for all outputs."""
         with cached(pack(raw)) as records:
-            if notes := journal.glob(f"{batch_id}/*"):
-                log.warning("Completing batch %d, which was begun before", batch_id)
-                load_time = clock.from_micros(int(notes[0].rpartition("/")[2]))
-                outputs = self._completing(records, load_time)
-            else:
-                load_time, outputs = clock.resolve(self.load_time), self.outputs
-                journal.create(f"{batch_id}/{clock.to_micros(load_time)}")
-            return load_records(records, outputs, load_time, self.enrichment, on_loaded)
+            return self.load(records, batch_id)
 
     def _completing(self, raw: DataFrame, load_time: datetime) -> Outputs:
         moment = clock.literal(load_time)
@@ -102,6 +108,8 @@ class RepeatableLoad:
             f"AND load_processing_timestamp = {derived.stamp_of(moment)}"
         )
         namesakes = self._namesakes(raw, moment)
+        if namesakes and not self.landing:
+            raise ValueError(f"the batch's rows cannot be told from those of {namesakes[0]}")
 
         def completing(verdict: str, dataset: Dataset) -> _Completing:
             if not namesakes:
@@ -140,21 +148,33 @@ def load_new_files(
 ) -> list[LoadReport]:
     """Load the landed files that the manifest does not name. No checkpoint is needed.
 
-    A batch is numbered by the size of the manifest, which grows only when a batch ends. So a
-    run that follows a crash continues the broken batch instead of doubling its rows.
+    The files of each batch are listed beside the manifest before they are loaded. So a run that
+    follows a crash first completes the broken batch, instead of doubling its rows.
     """
-    manifest = outputs.manifest.read(spark)
-    loaded = manifest.select(F.col("filename").alias("file_path"))
-    waiting = landing.listing(spark).join(loaded, "file_path", "anti")
-    paths = (row.file_path for row in waiting.sort("modified_at", "file_path").toLocalIterator())
-
-    journal = f"{outputs.manifest.path}/_load_times"
-    loader = RepeatableLoad(landing, outputs, journal, load_time, enrichment, after_batch)
-    manifest_size = manifest.count()
+    journal = Folder(spark, f"{outputs.manifest.path}/_journal")
+    loader = RepeatableLoad(outputs, journal.path, landing, load_time, enrichment, after_batch)
+
+    def unloaded(files: DataFrame) -> Iterator[str]:
+        loaded = outputs.manifest.read(spark).selectExpr("filename AS file_path")
+        waiting = files.join(loaded, "file_path", "anti").sort("file_path")
+        return (row.file_path for row in waiting.toLocalIterator())
+
+    def load(files: list[str], batch_id: int) -> list[LoadReport]:
+        # Files without a record never enter the manifest, so they are found again by every run.
+        raw = landing.read_files(spark, files)
+        if raw.isEmpty():
+            return []
+        if not journal.exists(f"files/{batch_id}"):
+            journal.create(f"files/{batch_id}", "\n".join(files))
+        return [loader.load_files(raw, batch_id)]
+
     reports = []
+    batch_id = max(journal.numbers("files/"), default=-1)
+    if batch_id >= 0:
+        begun = spark.read.text(f"{escape_glob(journal.path)}/files/{batch_id}")
+        reports += load(list(unloaded(begun.toDF("file_path"))), batch_id)
+    paths = unloaded(landing.listing(spark))
     while files := list(islice(paths, files_per_batch)):
-        raw = landing.read_files(spark, files)
-        if not raw.isEmpty():
-            reports.append(loader.load(raw, manifest_size))
-            manifest_size += reports[-1].files
+        batch_id += 1
+        reports += load(files, batch_id)
     return reports

@@ -17,7 +17,7 @@ def recommended_settings(cores: int) -> dict[str, str]:
         # Parquet keeps no statistics on Spark's default timestamp type, so filters skip no files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Listing otherwise takes a task for every landed file and every hourly folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
         # State that grows with the records belongs on the executors' disks, not in their heaps.
         STATE_STORE_SETTING: (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

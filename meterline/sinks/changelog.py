@@ -59,8 +59,7 @@ class ChangeLog:
         folder = Folder(spark, self.path)
 
         def numbered(prefix: str) -> list[int]:
-            numbers = (int(name.removeprefix(prefix)) for name in folder.glob(f"{prefix}*"))
-            return [number for number in numbers if before is None or number < before]
+            return [each for each in folder.numbers(prefix) if before is None or each < before]
 
         snapshot = max(numbered(_SNAPSHOT), default=0)
         recent = [f"{_BATCH}{number}" for number in numbered(_BATCH) if number >= snapshot]

@@ -68,6 +68,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return [status.getPath().toString()[len(self.path) + 1 :] for status in found or ()]
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the files or folders whose paths are the prefix and a number."""
+        return [int(path.removeprefix(prefix)) for path in self.glob(f"{prefix}[0-9]*")]
+
     def create(self, relative: str, text: str = "") -> None:
         """Write a small file, which must not exist yet."""
         with closing(self._fs.create(self._at(relative), False)) as stream:

@@ -38,8 +38,9 @@ def start_load(
     again if the batch is replayed.
     """
     journal = f"{checkpoint}/load_times"
-    loader = RepeatableLoad(landing, outputs, journal, load_time, enrichment, after_batch)
-    writer = pack(landing.stream(spark, files_per_batch)).writeStream.foreachBatch(loader.load)
+    loader = RepeatableLoad(outputs, journal, landing, load_time, enrichment, after_batch)
+    records = pack(landing.stream(spark, files_per_batch))
+    writer = records.writeStream.foreachBatch(loader.load_files)
     if until_idle:
         writer = writer.trigger(availableNow=True)
     with configured(spark):

@@ -23,7 +23,9 @@ def test_the_three_loads_share_their_outputs(spark, tmp_path):
     land(tmp_path / "in", "a/2.add", record(2))
     main(["load-new", folder, "/*/*.add", *outputs])
     raw_frame(spark, record(3)).write.parquet(f"{tmp_path}/history")
-    main(["backfill", f"{tmp_path}/history", *outputs, "--load-time", "2024-03-11T03:15"])
+    for _ in range(2):
+        options = ["--load-time", "2024-03-11T03:15", "--journal", f"{tmp_path}/journal"]
+        main(["backfill", f"{tmp_path}/history", *outputs, *options])
     stored = tuples(spark.read.parquet(outputs[0]), "cdr_id", "load_processing_hour = 2024031103")
     assert stored == [(1, False), (2, False), (3, True)]
 

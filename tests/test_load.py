@@ -166,8 +166,8 @@ def test_files_of_a_killed_application_are_not_doubled(spark, new_table, tmp_pat
     left_behind = ParquetFolder(f"{folders.accepted.path}/{place}", ACCEPTED)
     killed = replace(outputs, accepted=Crashing(left_behind, 1, "true"))
     with pytest.raises(OSError, match="made-up outage"):
-        RepeatableLoad(Landing(""), killed, f"{tmp_path}/journal").load(raw, 0)
-    RepeatableLoad(Landing(""), outputs, f"{tmp_path}/journal").load(raw, 0)
+        RepeatableLoad(killed, f"{tmp_path}/journal").load(raw)
+    RepeatableLoad(outputs, f"{tmp_path}/journal").load(raw)
     assert ids(spark, outputs.accepted) == [1, 1, 2]
 
 
@@ -179,9 +179,10 @@ def test_loading_by_the_manifest_completes_a_crash_and_then_adds_nothing(spark,
     with pytest.raises(OSError, match="made-up outage"):
         load_new_files(spark, landing, failing)
     land(tmp_path / "in", "b/1.add", *MIXED)
-    assert load_new_files(spark, landing, outputs) == [LoadReport(2, 10, 6, 2, 2)]
+    load_records(raw_frame(spark, *MIXED), outputs)
+    assert load_new_files(spark, landing, outputs) == [LoadReport(1, 5, 3, 1, 1)] * 2
     assert load_new_files(spark, landing, outputs) == []
-    assert_holds_mixed(spark, outputs, "a/1.add", "b/1.add")
+    assert_holds_mixed(spark, outputs, "20240301/a.add", "a/1.add", "b/1.add")
 
 
 def test_a_stream_takes_one_file_at_a_time_and_logs_its_life(spark, tmp_path, caplog):

@@ -161,9 +161,9 @@ def erase(args: Namespace) -> None:
 @_command("table", "set_aside", *_LANDING, "--load-time")
 def merge(args: Namespace) -> None:
     """Merge landed files into a table of current records."""
-    raw = Landing(args.input, args.pattern).read(_session(args))
+    landing = Landing(args.input, args.pattern)
     table, set_aside = CatalogTable(args.table, ACCEPTED), ParquetFolder(args.set_aside, RAW)
-    upsert.merge_records(raw, table, set_aside, args.load_time)
+    upsert.merge_files(_session(args), landing, table, set_aside, args.load_time)
 
 
 @_command("table", "--layout")

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import together
 from meterline.functions.casts import typed
 from meterline.functions.validation import IS_ACCEPTED
 from meterline.jobs.partitions import delete_rows
-from meterline.layout import ACCEPTED, RECORD_KEY
+from meterline.layout import ACCEPTED, LOCAL_START, MANDATORY_FIELDS, RECORD_KEY
+from meterline.operators.packing import exposing, pack, unpack
 from meterline.operators.records import accepted_for_storage, typed_columns
 from meterline.operators.versions import HAS_KEY, VERSION_ORDER, latest_raw_records
 from meterline.sinks.datasets import CatalogTable, Dataset
-from meterline.storage import Workspace
+from meterline.sources.landing import Landing
+from meterline.storage import Workspace, cached
 
 _ORDER = (*VERSION_ORDER, "event_hour", "billing_month")
 _KEY = f"struct({', '.join(RECORD_KEY)})"
@@ -35,7 +37,8 @@ def merge_records(
     Records without a full key go to ``set_aside``, a dataset of raw records. Returns the
     ``merge_action`` of every record that was inserted or updated.
     """
-    valid = raw.where(IS_ACCEPTED)
+    deciding = [*MANDATORY_FIELDS, *RECORD_KEY, *VERSION_ORDER, LOCAL_START]
+    valid = exposing(raw, deciding).where(IS_ACCEPTED)
     actions, _ = together(
         raw.sparkSession,
         lambda: _merge(valid, table, load_time),
@@ -44,10 +47,22 @@ def merge_records(
     return actions
 
 
+def merge_files(
+    spark: SparkSession,
+    landing: Landing,
+    table: CatalogTable,
+    set_aside: Dataset,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """``merge_records`` for landed files, which are parsed once for all of its steps."""
+    with cached(pack(landing.read(spark))) as raw:
+        return merge_records(raw, table, set_aside, load_time)
+
+
 def _set_aside_keyless(valid: DataFrame, set_aside: Dataset) -> None:
     keyless = valid.where(" OR ".join(f"{typed(name)} IS NULL" for name in RECORD_KEY))
     seen_files = set_aside.read(valid.sparkSession).select("raw_filename").distinct()
-    set_aside.append(keyless.join(seen_files, "raw_filename", "anti").hint("rebalance"))
+    set_aside.append(unpack(keyless.join(seen_files, "raw_filename", "anti").hint("rebalance")))
 
 
 def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) -> DataFrame:

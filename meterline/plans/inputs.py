@@ -28,7 +28,7 @@ LOAD_TIME = datetime(2024, 3, 11, 3, 15, tzinfo=timezone.utc)
 # A backlog is worked off in large batches; one file at a time suits files that trickle in.
 BACKLOG_FILES_PER_BATCH = 10_000
 
-_ROW_GROUP_BYTES = 128 * 2**20
+_SMALL_TABLE_BYTES = 512 * 2**20
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +39,14 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_table(spark: SparkSession, data_dir: str, name: str = "cdr_records") -> DataFrame:
     """A table for work on hundreds of fields per row.
 
-    A Parquet row group is read by one task, so a table no larger than one is dealt out to the
-    cores first. Larger tables are not shuffled.
+    A Parquet row group is read by one task, so a table with too few of them to occupy half of
+    the cores is dealt out first. Larger tables are not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    is_small = Folder(spark, data_dir).size(f"{name}.parquet") <= _ROW_GROUP_BYTES
-    return over_cores(rows) if is_small else rows
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if Folder(spark, data_dir).size(f"{name}.parquet") > _SMALL_TABLE_BYTES:
+        return rows
+    readers = rows.selectExpr("spark_partition_id()").distinct().count()
+    return over_cores(rows) if 2 * readers < cores else rows
 
 
 def accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:

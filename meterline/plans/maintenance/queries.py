@@ -13,7 +13,6 @@ from meterline.functions.aggregates import totals
 from meterline.jobs import compaction, erasure, repair, retention, upsert
 from meterline.layout import ACCEPTED, RAW, RECORD_KEY, REJECTED
 from meterline.operators.hot_keys import join_with_nulls
-from meterline.operators.packing import pack, unpack
 from meterline.operators.records import rejected_for_storage
 from meterline.operators.subscribers import REGISTER_FIELDS
 from meterline.operators.versions import VERSION_ORDER
@@ -27,7 +26,6 @@ from meterline.plans.inputs import (
 )
 from meterline.sinks.datasets import CatalogTable
 from meterline.sources.tables import read_table
-from meterline.storage import cached
 
 
 def repeated_delivery_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +52,7 @@ def rerated_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     set_aside = sandbox.folder(RAW)
     with sandbox.table(ACCEPTED) as table:
         upsert.merge_records(spread_table(spark, data_dir), table, set_aside, LOAD_TIME)
-        with cached(pack(sandbox.landing.read(spark))) as landed:
-            actions = upsert.merge_records(unpack(landed), table, set_aside, LOAD_TIME)
+        actions = upsert.merge_files(spark, sandbox.landing, table, set_aside, LOAD_TIME)
         sandbox.purge(table)
         current = table.read(spark).select(*RECORD_KEY, *VERSION_ORDER, "event_hour")
         marked = current.join(actions, list(RECORD_KEY), "left")

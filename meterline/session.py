@@ -16,6 +16,10 @@ def recommended_settings(cores: int) -> dict[str, str]:
         "spark.sql.parquet.columnarReaderBatchSize": "256",
         # Parquet keeps no statistics on Spark's default timestamp type, so filters skip no files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Stored records compress so well that a few megabytes are a task's worth. By default the
+        # files of the busiest hours would all be packed into the same task.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.minPartitionNum": str(3 * cores),
         # Listing otherwise takes a task for every landed file and every hourly folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
         # State that grows with the records belongs on the executors' disks, not in their heaps.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.operators.radio import LOCAL_HOUR
 from meterline.storage import Workspace
 
@@ -43,7 +46,8 @@ def usage_segments(
 
     scaled = [F.col(name) / spread for name, spread in spreads.items()]
     points = sims.withColumn("features", array_to_vector(F.array(*scaled)))
-    runs = (KMeans(k=segments, tol=0.01, seed=seed + start).fit(points) for start in range(starts))
+    trials = (KMeans(k=segments, tol=0.01, seed=seed + start) for start in range(starts))
+    runs = together(accepted.sparkSession, *(partial(trial.fit, points) for trial in trials))
     model = min(runs, key=lambda run: run.summary.trainingCost)
 
     axis = list(spreads).index("log_bytes") if "log_bytes" in spreads else 0

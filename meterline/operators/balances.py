@@ -16,6 +16,9 @@ from meterline.operators.records import typed_columns
 
 FAMILIES = ("acct", "fu", "ba", "bfu")
 
+# A fleet's SIMs share one balance, which can therefore move thousands of times in a second.
+_BLOCK_SECONDS = 300
+
 # Each column of the ledger, and the slot field that fills it in each of the four families.
 _LEDGER_SOURCES = {
     "owner_id": ("acct_id", "fu_own_id", "acct_id_ba", "fu_own_id_bfu"),
@@ -85,7 +88,7 @@ def continuity_breaks(accepted: DataFrame) -> DataFrame:
     )
     order = [*keep, "remaining", "amount"]
     movements = ledger.select("item_id", *order).dropna().distinct()
-    steps = with_previous(movements, ["item_id"], order, time_block("end_date"))
+    steps = with_previous(movements, ["item_id"], order, time_block("end_date", _BLOCK_SECONDS))
     return steps.where("remaining + amount != previous.remaining").selectExpr(
         "item_id AS acct_balance_id",
         *keep,

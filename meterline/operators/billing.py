@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions import clock
 from meterline.functions.aggregates import AMOUNT, sums, total, totals
 from meterline.layout import RECORD_KEY, VERSION_KEY
-from meterline.operators.hot_keys import time_block, with_running_total
+from meterline.operators.hot_keys import join_with_nulls, time_block, up_to_row
 from meterline.operators.versions import latest_values
 
 FAIR_USE_BYTES = 2**30
 
+_CYCLE = ("calling_party_number", "start_time_of_billcycle")
+# The usage of a bill cycle that lies before and after the stretch of time being searched.
+_OUTSIDE = ("bytes_before", "records_after", "bytes_after")
+
 
 def _record_totals(*names: str) -> list[Column]:
     """Totals over ``latest_values``, where a row may stand for several records."""
@@ -93,27 +98,43 @@ def roaming_settlement(accepted: DataFrame) -> DataFrame:
 
 
 def fair_use_crossings(accepted: DataFrame, limit_bytes: int = FAIR_USE_BYTES) -> DataFrame:
-    """When each number reached the fair-use volume of a bill cycle, and what it used later."""
-    cycle = ["calling_party_number", "start_time_of_billcycle"]
-    usage = accepted.select(*RECORD_KEY, *cycle, "end_date", "total_flux").where(
-        "end_date IS NOT NULL AND total_flux > 0"
-    )
-    instants = (
-        usage.distinct()
-        .groupBy(*cycle, "end_date")
-        .agg(F.count("*").alias("records"), total("total_flux").alias("bytes"))
-    )
-    running = with_running_total(
-        instants, cycle, ["end_date"], time_block("end_date"), "bytes", "volume"
+    """When each number reached the fair-use volume of a bill cycle, and what it used later.
+
+    The day of the crossing is found from daily totals, and then the second within that day. No
+    window holds more than a day's seconds, however many records a number has.
+    """
+    usage = accepted.select(*RECORD_KEY, *_CYCLE, "end_date", "total_flux")
+    usage = usage.where("end_date IS NOT NULL AND total_flux > 0").distinct()
+    dated = usage.withColumn("day", time_block("end_date", clock.DAY_SECONDS))
+    days = _crossing(dated.withColumns(dict.fromkeys(_OUTSIDE, F.lit(0))), "day", limit_bytes)
+    # A plain join would add a null filter to one side, and the two could not share their scan.
+    on_the_day = join_with_nulls(dated, days.drop("bytes"), [*_CYCLE, "day"])
+    return _crossing(on_the_day, "end_date", limit_bytes).selectExpr(
+        *_CYCLE,
+        "end_date AS crossed_at",
+        "bytes_before + bytes AS bytes_at_crossing",
+        "records_after",
+        "bytes_after",
     )
-    was_over = F.col("volume") - F.col("bytes") >= limit_bytes
-    return (
-        running.where(F.col("volume") >= limit_bytes)
-        .groupBy(*cycle)
-        .agg(
-            F.min("end_date").alias("crossed_at"),
-            F.min("volume").alias("bytes_at_crossing"),
-            F.sum(F.when(was_over, F.col("records")).otherwise(0)).alias("records_after"),
-            total(F.when(was_over, F.col("bytes"))).alias("bytes_after"),
-        )
+
+
+def _crossing(usage: DataFrame, step: str, limit_bytes: int) -> DataFrame:
+    """Per bill cycle: the step in which the limit is reached, its bytes, and what is outside it."""
+    steps = usage.groupBy(*_CYCLE, *_OUTSIDE, step).agg(
+        F.count("*").alias("records"), total("total_flux").alias("bytes")
     )
+
+    def so_far(figure: str) -> Column:
+        return F.sum(figure).over(up_to_row(_CYCLE, [step]))
+
+    def later(figure: str) -> Column:
+        whole_cycle = up_to_row(_CYCLE, [step], Window.unboundedFollowing)
+        return F.sum(figure).over(whole_cycle) - so_far(figure)
+
+    outside = {
+        "bytes_before": F.col("bytes_before") + so_far("bytes") - F.col("bytes"),
+        "records_after": F.col("records_after") + later("records"),
+        "bytes_after": F.col("bytes_after") + later("bytes"),
+    }
+    reaches = f"bytes_before < {limit_bytes} AND bytes_before + bytes >= {limit_bytes}"
+    return steps.withColumns(outside).where(reaches).drop("records")

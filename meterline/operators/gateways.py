@@ -49,8 +49,9 @@ def peak_concurrency(accepted: DataFrame) -> DataFrame:
     instants = events.groupBy("main_node", "instant").agg(
         F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened")
     )
+    day = time_block("instant", clock.DAY_SECONDS)
     levels = with_running_total(
-        instants, ["main_node"], ["instant"], time_block("instant"), "change", "open_sessions"
+        instants, ["main_node"], ["instant"], day, "change", "open_sessions"
     )
     highest_then_earliest = F.struct("open_sessions", -F.unix_seconds("instant"))
     return (
@@ -97,7 +98,8 @@ def traffic_anomalies(accepted: DataFrame) -> DataFrame:
         "event_hour",
         f"{clock.period_index('cust_local_start_date', clock.HOUR_SECONDS)} AS hour",
     )
-    counts = records.groupBy("main_node", "event_hour", "hour").count()
+    # With the filter that the join below implies, both uses of the counts share one scan.
+    counts = records.where("hour IS NOT NULL").groupBy("main_node", "event_hour", "hour").count()
     sent = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(DAYS_COMPARED))))
     today, *before = (F.expr(f"sum(if(age = {age}, count, 0))") for age in range(DAYS_COMPARED + 1))
     compared = sent.groupBy("main_node", F.expr("hour + 24 * age").alias("hour")).agg(

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from meterline.functions import clock
 
-BLOCK_SECONDS = 300
 LANES = 1024
 
 
-def time_block(timestamp: str) -> Column:
-    """Five-minute blocks: a year has about 100,000, however many records it has."""
-    return F.expr(clock.period_index(timestamp, BLOCK_SECONDS))
+def time_block(timestamp: str, seconds: int = clock.HOUR_SECONDS) -> Column:
+    """Blocks of time. Longer ones mean larger tasks for a busy key, and less work for the rest."""
+    return F.expr(clock.period_index(timestamp, seconds))
 
 
 def join_with_nulls(

@@ -9,14 +9,20 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from meterline.jobs import compaction, erasure, retention, upsert
+from meterline.jobs import compaction, erasure, repair, retention, upsert
 from meterline.jobs.load import load_records
 from meterline.jobs.partitions import superseded_folders
 from meterline.jobs.replay import RepeatableLoad, load_new_files
 from meterline.layout import ACCEPTED, RAW, REJECTED
-from meterline.operators.records import FILENAME_SOURCES, RADIO_SOURCES, STANDARD, Enrichment
+from meterline.operators.records import (
+    FILENAME_SOURCES,
+    RADIO_SOURCES,
+    STANDARD,
+    Enrichment,
+    rejected_as_raw,
+)
 from meterline.plans.catalogue import QUERIES
-from meterline.session import configure
+from meterline.session import configured
 from meterline.sinks.datasets import SINKS, CatalogTable, Outputs, ParquetFolder
 from meterline.sources.landing import DEFAULT_PATTERN, Landing
 from meterline.sources.tables import SCHEMAS
@@ -48,6 +54,8 @@ _ARGUMENTS = {
     "summary": {"help": "the folder of daily totals"},
     "first_kept_month": {"type": int, "help": "yyyyMM; earlier months expire"},
     "requests": {"help": "Parquet with subscribers' requests"},
+    "register": {"help": "Parquet with the subscriber register"},
+    "quarantine": {"help": "the new home of the records that stay rejected"},
     "set_aside": {"help": "the folder for records without ids"},
     "monitor": {"choices": MONITORS, "help": "the table to keep current"},
     "folder": {"help": "the folder for the monitor's table and checkpoint"},
@@ -75,7 +83,7 @@ _LANDING = ("input", "pattern")
 _OUTPUTS = ("accepted", "rejected", "manifest", "--sink", "--unclassified")
 _STAMPING = ("--load-time", "--filename-source", "--radio-source")
 
-Command = Callable[[Namespace], None]
+Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
 
 
@@ -88,10 +96,10 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
 
 
 @_command(*_LANDING, "checkpoint", *_OUTPUTS, "files_per_batch", *_STAMPING, "--until-idle")
-def stream(args: Namespace) -> None:
+def stream(spark: SparkSession, args: Namespace) -> None:
     """Load files as they land, each exactly once, until stopped."""
     run_stream(
-        _session(args),
+        spark,
         args.input,
         args.pattern,
         args.checkpoint,
@@ -108,16 +116,16 @@ def stream(args: Namespace) -> None:
 
 
 @_command(*_LANDING, *_OUTPUTS, *_STAMPING)
-def load_new(args: Namespace) -> None:
+def load_new(spark: SparkSession, args: Namespace) -> None:
     """Load the landed files that the manifest does not name."""
     landing = Landing(args.input, args.pattern)
-    load_new_files(_session(args), landing, _outputs(args), args.load_time, _enrichment(args))
+    load_new_files(spark, landing, _outputs(args), args.load_time, _enrichment(args))
 
 
 @_command("records", *_OUTPUTS, *_STAMPING, "--journal")
-def backfill(args: Namespace) -> None:
+def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a history of raw records in one batch."""
-    raw = _session(args).read.schema(RAW.ddl).parquet(args.records)
+    raw = spark.read.schema(RAW.ddl).parquet(args.records)
     options = {"load_time": args.load_time, "enrichment": _enrichment(args)}
     if args.journal:
         RepeatableLoad(_outputs(args), args.journal, **options).load(raw)
@@ -126,79 +134,77 @@ def backfill(args: Namespace) -> None:
 
 
 @_command("monitor", "folder", *_LANDING, "files_per_batch", "--until-idle")
-def watch(args: Namespace) -> None:
+def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a monitor's table current from the landing folder."""
-    raw = Landing(args.input, args.pattern).stream(_session(args), args.files_per_batch)
+    raw = Landing(args.input, args.pattern).stream(spark, args.files_per_batch)
     MONITORS[args.monitor](args.folder).start(raw, args.until_idle).awaitTermination()
 
 
 @_command("table", "location", "--layout")
-def create_table(args: Namespace) -> None:
+def create_table(spark: SparkSession, args: Namespace) -> None:
     """Declare a catalog table for accepted or rejected records."""
-    CatalogTable(args.table, LAYOUTS[args.layout]).create(_session(args), args.location)
+    CatalogTable(args.table, LAYOUTS[args.layout]).create(spark, args.location)
 
 
 @_command("table", "--layout")
-def compact(args: Namespace) -> None:
+def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files as large ones."""
-    compaction.compact(_session(args), CatalogTable(args.table, LAYOUTS[args.layout]))
+    compaction.compact(spark, CatalogTable(args.table, LAYOUTS[args.layout]))
 
 
 @_command("table", "summary", "first_kept_month")
-def expire(args: Namespace) -> None:
+def expire(spark: SparkSession, args: Namespace) -> None:
     """Replace closed months by daily totals."""
     table, summary = CatalogTable(args.table, ACCEPTED), retention.UsageSummary(args.summary)
-    retention.expire_months(_session(args), table, summary, args.first_kept_month)
+    retention.expire_months(spark, table, summary, args.first_kept_month)
 
 
 @_command("table", "requests", "--layout")
-def erase(args: Namespace) -> None:
+def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the records that subscribers asked for."""
-    requests = _session(args).read.schema(SCHEMAS["subscriber_requests"]).parquet(args.requests)
+    requests = spark.read.schema(SCHEMAS["subscriber_requests"]).parquet(args.requests)
     erasure.erase_subscribers(CatalogTable(args.table, LAYOUTS[args.layout]), requests)
 
 
 @_command("table", "set_aside", *_LANDING, "--load-time")
-def merge(args: Namespace) -> None:
+def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge landed files into a table of current records."""
     landing = Landing(args.input, args.pattern)
     table, set_aside = CatalogTable(args.table, ACCEPTED), ParquetFolder(args.set_aside, RAW)
-    upsert.merge_files(_session(args), landing, table, set_aside, args.load_time)
+    upsert.merge_files(spark, landing, table, set_aside, args.load_time)
+
+
+@_command("register", "quarantine", "accepted", "rejected", "--sink", "--load-time")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Mend rejected records from the register, and load those that then pass."""
+    dataset = SINKS[args.sink]
+    repair.recover_rejects(
+        rejected_as_raw(dataset(args.rejected, REJECTED).read(spark)),
+        spark.read.schema(SCHEMAS["subscriptions"]).parquet(args.register),
+        dataset(args.accepted, ACCEPTED),
+        dataset(args.quarantine, REJECTED),
+        args.load_time,
+    )
 
 
 @_command("table", "--layout")
-def superseded(args: Namespace) -> None:
+def superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that maintenance has left behind, so that they can be purged."""
     table = CatalogTable(args.table, LAYOUTS[args.layout])
-    for folder in superseded_folders(_session(args), table):
+    for folder in superseded_folders(spark, table):
         print(folder)
 
 
-@_command()
-def queries(_args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in QUERIES.items():
-        print(f"{name}: {function.__doc__.splitlines()[0]}")
-
-
 @_command("query", "data_dir", "--output")
-def query(args: Namespace) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = QUERIES[args.query](_session(args), args.data_dir)
+    result = QUERIES[args.query](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
-def _session(args: Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName(f"meterline {args.command}")
-    builder = builder.config("spark.sql.session.timeZone", "UTC")
-    spark = (builder.enableHiveSupport() if args.hive else builder).getOrCreate()
-    configure(spark)
-    return spark
-
-
 def _outputs(args: Namespace) -> Outputs:
     return Outputs.route(args.accepted, args.rejected, args.manifest, args.sink, args.unclassified)
 
@@ -221,11 +227,21 @@ def parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for name in arguments:
             command.add_argument(name, **_ARGUMENTS[name])
+    commands.add_parser("queries", help="List the ready-made queries.")
     return top
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
+    if args.command == "queries":
+        for name, function in QUERIES.items():
+            print(f"{name}: {function.__doc__.splitlines()[0]}")
+        return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterline").setLevel(logging.INFO)
-    args.run(args)
+    builder = SparkSession.builder.appName(f"meterline {args.command}")
+    builder = builder.config("spark.sql.session.timeZone", "UTC")
+    spark = (builder.enableHiveSupport() if args.hive else builder).getOrCreate()
+    with configured(spark):
+        args.run(spark, args)

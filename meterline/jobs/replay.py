@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,7 +159,7 @@ def load_new_files(
         waiting = files.join(loaded, "file_path", "anti").sort("file_path")
         return (row.file_path for row in waiting.toLocalIterator())
 
-    def load(files: list[str], batch_id: int) -> list[LoadReport]:
+    def load(files: Sequence[str], batch_id: int) -> list[LoadReport]:
         # Files without a record never enter the manifest, so they are found again by every run.
         raw = landing.read_files(spark, files)
         if raw.isEmpty():
@@ -173,8 +173,7 @@ def load_new_files(
     if batch_id >= 0:
         begun = spark.read.text(f"{escape_glob(journal.path)}/files/{batch_id}")
         reports += load(list(unloaded(begun.toDF("file_path"))), batch_id)
-    paths = unloaded(landing.listing(spark))
-    while files := list(islice(paths, files_per_batch)):
+    for files in batched(unloaded(landing.listing(spark)), files_per_batch):
         batch_id += 1
         reports += load(files, batch_id)
     return reports

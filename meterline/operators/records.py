@@ -118,6 +118,11 @@ def rejected_records(
     return labelled_records(raw.where(validation.IS_REJECTED), load_time, enrichment)
 
 
+def rejected_as_raw(rejected: DataFrame) -> DataFrame:
+    """Stored rejected records as raw ones again. Of their path, only the base name is known."""
+    return rejected.selectExpr(*FIELDS, "filename AS raw_filename")
+
+
 def unclassified_records(raw: DataFrame) -> DataFrame:
     """The records that are neither accepted nor rejected, with the first unreadable field."""
     lost = raw.where(validation.IS_UNCLASSIFIED)

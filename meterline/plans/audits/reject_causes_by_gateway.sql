@@ -1,9 +1,8 @@
 WITH records AS (
     SELECT string_split(session_id, '.')[1] AS main_node,
-        CASE WHEN regexp_full_match(cust_local_start_date, '[0-9]{14}')
-            THEN try_strptime(cust_local_start_date, '%Y%m%d%H%M%S')::DATE END AS local_day,
+        $typed(cust_local_start_date)::DATE AS local_day,
         CASE verdict WHEN 'rejected' THEN coalesce(error_type, 'billcycle_prefix') ELSE verdict END AS cause,
-        try_cast(debit_amount AS DECIMAL(20, 0)) AS debit,
+        $typed(debit_amount) AS debit,
         count(*) OVER (PARTITION BY main_node, local_day) AS all_rows
     FROM history)
 SELECT main_node, local_day, cause, count(*) AS bad_rows, coalesce(sum(debit), 0) AS debit_amount,

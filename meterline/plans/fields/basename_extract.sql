@@ -1,4 +1,4 @@
-SELECT try_cast(cdr_id AS DECIMAL(20, 0)) AS cdr_id,
+SELECT $typed(cdr_id) AS cdr_id,
     string_split(raw_filename, '/')[-1] AS filename,
     regexp_extract(cdr_records.filename, '/([^/]*)$', 1) AS upstream_name
 FROM cdr_records

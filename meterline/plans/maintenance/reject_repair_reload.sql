@@ -1,8 +1,7 @@
 WITH rejects AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, raw_filename, cdr_id, start_time_of_billcycle, rating_group,
         calling_party_imsi, calling_party_number, main_offering_id, be_id,
-        CASE WHEN regexp_full_match(start_date, '[0-9]{14}')
-            THEN try_strptime(start_date, '%Y%m%d%H%M%S') END AS moment
+        $typed(start_date) AS moment
     FROM history
     WHERE verdict = 'rejected'),
 chosen AS (

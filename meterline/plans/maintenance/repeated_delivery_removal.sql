@@ -1,8 +1,8 @@
-SELECT try_cast(cdr_id AS DECIMAL(20, 0)) AS cdr_id,
-    try_cast(cdr_sub_id AS DECIMAL(20, 0)) AS cdr_sub_id,
-    try_cast(re_rating_times AS DECIMAL(3, 0)) AS re_rating_times,
-    try_cast(debit_amount AS DECIMAL(20, 0)) AS debit_amount,
-    try_cast(total_flux AS DECIMAL(20, 0)) AS total_flux,
+SELECT $typed(cdr_id) AS cdr_id,
+    $typed(cdr_sub_id) AS cdr_sub_id,
+    $typed(re_rating_times) AS re_rating_times,
+    $typed(debit_amount) AS debit_amount,
+    $typed(total_flux) AS total_flux,
     copy_count, file_count, first_file
 FROM (
     SELECT * EXCLUDE (raw_filename), count(*) AS copy_count,

@@ -1,7 +1,7 @@
 WITH counts AS (
     SELECT main_node, date_trunc('hour', cust_local_start_date) AS at_hour, count(*) AS n
     FROM accepted
-    WHERE cust_local_start_date IS NOT NULL AND session_id != ''
+    WHERE event_hour IS NOT NULL AND session_id != ''
     GROUP BY ALL),
 pairs AS (
     SELECT main_node, unnest((SELECT list(DISTINCT at_hour) FROM counts)) AS at_hour

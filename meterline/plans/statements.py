@@ -13,6 +13,8 @@ clarity rather than for scale, and may use the data folder's tables and these vi
 - ``input_lines``, ``record_lines``, ``landed_raw``: the steps from lines to raw records
 - ``listing``, ``manifest``, ``register``, ``requests``: the other tables, with UTC wall clocks
 - ``typed_register``: the register with its subscriber fields typed
+
+``$typed(field)`` reads a raw field by the feed's rules, which are stricter than DuckDB's casts.
 """
 
 from __future__ import annotations
@@ -199,7 +201,7 @@ def select_of(query: Callable) -> str | None:
     select = file.read_text(encoding="utf-8")
     for shorthand, text in _SHORTHANDS.items():
         select = select.replace(shorthand, text)
-    return select
+    return re.sub(r"\$typed\((\w+)\)", lambda field: _read_as(field[1], FIELDS[field[1]]), select)
 
 
 def with_views(select: str) -> str:

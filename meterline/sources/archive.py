@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.concurrency import together
 from meterline.functions.text import is_input_file, is_record
 from meterline.layout import FEED
 from meterline.sources.landing import CSV_OPTIONS, Landing
 from meterline.storage import Folder, Workspace
 
+_NAMES_AT_ONCE = 1000
+
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """The lines that a load reads as records."""
@@ -37,8 +43,12 @@ def restore_files(lines: DataFrame, path: str) -> Landing:
     writer.partitionBy("file").text(staging.path)
 
     landing = Folder(spark, path)
-    files = lines.select("file_path").distinct().select(tag, "file_path")
-    for file, file_path in files.toLocalIterator():
+
+    def give_name(file: str, file_path: str) -> None:
         (written,) = staging.glob(f"file={file}/part-*")
         landing.take_in(f"{staging.path}/{written}", file_path)
+
+    files = lines.select("file_path").distinct().select(tag, "file_path")
+    for names in batched(files.toLocalIterator(), _NAMES_AT_ONCE):
+        together(spark, *(partial(give_name, *name) for name in names))
     return Landing(path)

@@ -50,7 +50,9 @@ class Landing:
     def stream(self, spark: SparkSession, files_per_batch: int = 1) -> DataFrame:
         """The records as a stream that admits at most ``files_per_batch`` new files at a time."""
         reader = spark.readStream.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
-        return self._with_path(reader.option("maxFilesPerTrigger", files_per_batch).csv(self._glob))
+        # By default Spark skips, without a word, a file that is dated a week before the newest.
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return self._with_path(reader.csv(self._glob))
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Path, arrival time and size of each file that is not empty. No content is read."""

@@ -25,6 +25,7 @@ _SHORT_LOCATIONS = ["27447297", "256", "0", "-1", "268435456", "2147483648"]
 _URLS = ["HTTP://Video.Example/a|b", "video.example:80", "https://ünï.example?q", "http:///", "#"]
 _DIRT = [None, "", " ", "\\N", "n/a", " 12 ", "+7", "-3", "12.5", "1e3", "9" * 20, "9" * 21, "é😀"]
 _DIRT += ["20240230120000", "20240301240000", "19700101000000", "2024-03-01", "202403"]
+_DIRT += ["1_000", "0x10", ".5", "-" + "9" * 20, "20240301120060", "21480101000000"]
 _HISTORY_FILES = [
     *(f"202403{day:02}/data_gw{day % 2}_{day:04}.add" for day in (1, 2, 3, 4, 7, 8)),
     "resent/data_gw1_0001.add",

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 from meterline.cli import main, parser
+from meterline.jobs.load import load_records
 from meterline.plans.catalogue import QUERIES
+from meterline.sinks.datasets import Outputs
 from meterline.sources.tables import SCHEMAS
 from meterline.streaming.monitors import HourlyUsage
 from tests.compare import tuples
-from tests.feed import land, raw_frame, record
+from tests.feed import land, raw_frame, record, utc
 
 
 def test_the_stream_takes_seven_arguments_in_order_and_has_a_default_for_each():
@@ -53,6 +55,17 @@ def test_maintenance_leaves_a_list_of_folders_to_purge(spark, tmp_path, capsys):
     assert "event_hour=2024020100" in expired and "event_hour=2024030112" in erased
 
 
+def test_stored_rejects_are_recovered_from_the_register(spark, tmp_path):
+    outputs = Outputs.under(str(tmp_path))
+    load_records(raw_frame(spark, record(1, be_id=None), record(2, rating_group=None)), outputs)
+    entry = (1, None, record()["calling_party_imsi"], None, "102", utc(2024, 1, 1), None)
+    spark.createDataFrame([entry], SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/register")
+    folders = (outputs.accepted.path, outputs.rejected.path)
+    main(["recover", f"{tmp_path}/register", f"{tmp_path}/left", *folders])
+    assert tuples(outputs.accepted.read(spark), "be_id", "filename") == [(102, "a.add")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/left"), "error_type") == [("rating_group",)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["queries"])
     assert [text.split(":")[0] for text in capsys.readouterr().out.splitlines()] == list(QUERIES)

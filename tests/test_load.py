@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -113,13 +114,15 @@ def test_tables_are_filled_by_position_and_keep_their_rows(spark, new_table, tmp
     assert ids(spark, outputs.rejected) == [3]
 
 
-def test_a_running_stream_picks_up_new_files(spark, outputs, tmp_path):
+def test_a_running_stream_picks_up_new_files_however_old_they_look(spark, outputs, tmp_path):
     land(tmp_path / "in", "a/1.add", *MIXED)
     query = start_load(spark, Landing(f"{tmp_path}/in"), outputs, f"{tmp_path}/checkpoint")
     try:
         query.processAllAvailable()
         land(tmp_path / "in", "a/blank.add", "")
-        land(tmp_path / "in", "b/1.add", *MIXED)
+        land(tmp_path, "b/1.add", *MIXED)
+        os.utime(tmp_path / "b/1.add", (1, 1))
+        (tmp_path / "b").rename(tmp_path / "in/b")
         query.processAllAvailable()
     finally:
         query.stop()

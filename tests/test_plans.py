@@ -6,12 +6,17 @@ import re
 
 import pytest
 
+from meterline.layout import ACCEPTED
 from meterline.operators import billing, gateways, mobility
 from meterline.plans.audits import queries as audits
 from meterline.plans.billing import queries as billing_queries
 from meterline.plans.catalogue import queries_in
-from meterline.plans.inputs import accepted_history
+from meterline.plans.inputs import accepted_history, history_for_storage
 from meterline.plans.network import queries as network
+from meterline.sinks.datasets import ParquetFolder
+from tests.compare import assert_same_rows
+
+OPERATORS = [billing.monthly_number_charges, gateways.peak_concurrency, mobility.device_history]
 
 
 @pytest.fixture
@@ -35,10 +40,19 @@ def test_typing_and_validation_need_no_shuffle(spark, sample_dir, plan_of):
     assert "Exchange" not in plan_of(accepted_history(spark, sample_dir))
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [billing.monthly_number_charges, gateways.peak_concurrency, mobility.station_transitions],
-)
+@pytest.mark.parametrize("operator", OPERATORS)
 def test_operators_read_only_the_fields_that_they_use(spark, sample_dir, plan_of, operator):
     scans = re.findall("ReadSchema: (.*)", plan_of(operator(accepted_history(spark, sample_dir))))
     assert scans and all(scan.count(":string") <= 14 for scan in scans)
+
+
+def test_operators_give_the_same_on_stored_records_and_skip_other_months(
+    spark, awkward_dir, tmp_path, plan_of
+):
+    fresh, folder = accepted_history(spark, awkward_dir), ParquetFolder(str(tmp_path), ACCEPTED)
+    folder.append(history_for_storage(spark, awkward_dir))
+    stored = folder.read(spark)
+    for operator in OPERATORS:
+        assert_same_rows(operator(stored), operator(fresh).toArrow())
+    march = billing.monthly_number_charges(stored.where("billing_month = 202403"))
+    assert re.search(r"PartitionFilters: .*billing_month#\d+ = 202403", plan_of(march))

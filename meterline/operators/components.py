@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     links = workspace.keep(downhill.where("node != other").distinct())
     while not _are_stars(links):
-        links = workspace.keep(_small_star(_large_star(links)))
+        links = workspace.keep(_small_star(_large_star(links)), replacing=links)
     return links.withColumnRenamed("other", "root")
 
 

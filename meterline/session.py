@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Spark hides settings with "secret" in their names from its logs.
+SECRET_SETTING = "spark.meterline.secret"
+
+_log = logging.getLogger(__name__)
 
 
 def recommended_settings(cores: int) -> dict[str, str]:
@@ -50,3 +55,14 @@ def configured(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+def secret_key(spark: SparkSession) -> str:
+    """The key with which ready-made queries disguise people.
+
+    Without the setting they warn and use a trial key, which anyone can read here.
+    """
+    key = spark.conf.get(SECRET_SETTING, None)
+    if not key:
+        _log.warning("%s is unset: do not release the result", SECRET_SETTING)
+    return key or "trial key"

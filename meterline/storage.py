@@ -96,15 +96,23 @@ class Workspace(Folder):
         super().__init__(spark, f"{shared_root(spark)}/meterline-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
+        self._kept: dict[DataFrame, str] = {}
 
     def new_path(self, label: str) -> str:
         return f"{self.path}/{label}-{uuid.uuid4().hex[:12]}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back: a cut in the lineage that outlives any executor."""
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write the rows and read them back: a cut in the lineage that outlives any executor.
+
+        If ``replacing`` is an earlier result of this method, its files are then given up.
+        """
         path = self.new_path("rows")
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+        if replacing in self._kept:
+            self.discard([self._kept.pop(replacing)])
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+        self._kept[stored] = path
+        return stored
 
     def discard(self, paths: Iterable[str]) -> None:
         """Delete what this run wrote into the workspace. Any other path is refused."""

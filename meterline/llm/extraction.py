@@ -191,8 +191,9 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> dict[Element
         parent, tag, is_box = path_of[element.parent], element.tag, held[element] > 1
         is_prose = tag in _PROSE and not (tag == "td" and is_box)
         is_prose = is_prose or tag in ("section", "header") and parent.in_article
-        # Boxes are told apart by their names or, if they have none, one by one.
-        step = parent, tag, element.names or (element if is_box and not is_prose else "")
+        # Boxes and lists are told apart by their names or, if they have none, one by one.
+        is_own_step = is_box and (not is_prose or tag in ("ul", "ol"))
+        step = parent, tag, element.names or (element if is_own_step else "")
         if step not in known:
             in_article = parent.in_article or tag in ("article", "main") or element.role == "main"
             known[step] = _Path(tag, parent, is_prose, in_article)

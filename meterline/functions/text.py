@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SEPARATOR = "|"
 
 _QUOTED_FIELD = r'(?<![^|])"[^"]*"(?![^|])'
+_TERMINATED_FIELD = r'("[^"]*"|[^|]*)\|'
 
 
 def is_input_file(path: str) -> Column:
@@ -23,6 +24,20 @@ def is_record(line: str) -> Column:
     return F.col(line).rlike(r"\S")
 
 
+def split_fields(line: str, wanted: int) -> Column:
+    """The first ``wanted`` fields of a line, as an array that may be shorter or longer.
+
+    A field enclosed in double quotes loses them and may hold the separator. Empty fields are null.
+    """
+    text = F.col(line)
+    with_quotes = F.transform(
+        F.regexp_extract_all(F.concat(text, F.lit(SEPARATOR)), F.lit(_TERMINATED_FIELD)),
+        lambda field: F.regexp_replace(field, r'\A"([^"]*)"\z', "$1"),
+    )
+    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, r"\|", wanted + 1))
+    return F.transform(fields, lambda field: F.when(F.octet_length(field) > 0, field))
+
+
 def field_count(line: str) -> Column:
     """The number of fields in a line; a separator inside a quoted field does not count."""
     text = F.col(line)

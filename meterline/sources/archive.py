@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.concurrency import together
 from meterline.functions.text import is_input_file, is_record
-from meterline.layout import FEED
-from meterline.sources.landing import CSV_OPTIONS, Landing
+from meterline.sources.landing import Landing, parse_lines
 from meterline.storage import Folder, Workspace
 
 _NAMES_AT_ONCE = 1000
@@ -24,9 +23,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """The raw records that reading the archived files would give, without restoring them."""
-    fields = F.from_csv("line", FEED.ddl, CSV_OPTIONS).alias("fields")
-    parsed = record_lines(lines).select(fields, F.col("file_path").alias("raw_filename"))
-    return parsed.select("fields.*", "raw_filename")
+    return parse_lines(lines.where(is_input_file("file_path")))
 
 
 def restore_files(lines: DataFrame, path: str) -> Landing:

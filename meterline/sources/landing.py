@@ -9,15 +9,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.text import SEPARATOR
+from meterline.functions.text import is_record, split_fields
 from meterline.layout import FEED, RAW
+from meterline.operators.packing import PACKED, unpack
 from meterline.storage import Folder, escape_glob, no_rows
 
 DEFAULT_PATTERN = "/*/*.add"
 
-# Short lines are padded and long ones trimmed. The parser gives up on a line with more fields
-# than maxColumns, so that limit is far above what a run of lost line breaks produces.
-CSV_OPTIONS = {"sep": SEPARATOR, "mode": "PERMISSIVE", "maxColumns": "262144"}
+# By default a stream skips, without a word, a file that is dated a week before the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # This lookup takes no columns from folder names like ``day=9``, and it lists each file once.
 # Without it, one name with a bracket or brace makes a stream read the rest of its batch twice.
@@ -37,22 +37,20 @@ class Landing:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all files that are there now."""
-        reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
-        return _or_empty(spark, RAW.ddl, lambda: self._with_path(reader.csv(self._glob)))
+        reader = spark.read.options(**_LOOKUP)
+        return _or_empty(spark, RAW.ddl, lambda: self._records(reader.text(self._glob)))
 
     def read_files(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
         """The records of the given files, named by their relative paths."""
         if not files:
             return no_rows(spark, RAW.ddl)
-        reader = spark.read.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
-        return self._with_path(reader.csv([escape_glob(f"{self.path}/{file}") for file in files]))
+        paths = [escape_glob(f"{self.path}/{file}") for file in files]
+        return self._records(spark.read.options(**_LOOKUP).text(paths))
 
     def stream(self, spark: SparkSession, files_per_batch: int = 1) -> DataFrame:
         """The records as a stream that admits at most ``files_per_batch`` new files at a time."""
-        reader = spark.readStream.schema(FEED.ddl).options(**CSV_OPTIONS, **_LOOKUP)
-        # By default Spark skips, without a word, a file that is dated a week before the newest.
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return self._with_path(reader.csv(self._glob))
+        reader = spark.readStream.options(**_LOOKUP, **ANY_FILE_AGE)
+        return self._records(reader.option("maxFilesPerTrigger", files_per_batch).text(self._glob))
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Path, arrival time and size of each file that is not empty. No content is read."""
@@ -71,10 +69,9 @@ class Landing:
     def _glob(self) -> str:
         return f"{escape_glob(self.path.rstrip('/'))}/{self.pattern.lstrip('/')}"
 
-    def _with_path(self, records: DataFrame) -> DataFrame:
-        # Asking for the _metadata column instead would copy each wide row twice more.
-        path = self._relative(records.sparkSession, F.input_file_name())
-        return records.withColumn("raw_filename", path)
+    def _records(self, text: DataFrame) -> DataFrame:
+        path = self._relative(text.sparkSession, F.col("_metadata.file_path"))
+        return parse_lines(text.select(F.col("value").alias("line"), path.alias("file_path")))
 
     def _relative(self, spark: SparkSession, uri: Column) -> Column:
         # Spark reports a percent-encoded URI, in which "+" stands for itself.
@@ -83,6 +80,17 @@ class Landing:
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """A raw record for each ``line`` of a ``file_path`` that is more than white space.
+
+    Short lines are padded and long ones trimmed; no line is refused.
+    """
+    # As a plain projection, the split would be repeated in each filter that is pushed below it.
+    fields = F.explode(F.array(split_fields("line", len(FEED.columns)))).alias(PACKED)
+    records = lines.where(is_record("line"))
+    return unpack(records.select(fields, F.col("file_path").alias("raw_filename")))
+
+
 def _or_empty(spark: SparkSession, ddl: str, read: Callable[[], DataFrame]) -> DataFrame:
     """A folder in which nothing has landed yet is an empty input, not an error."""
     try:

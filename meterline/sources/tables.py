@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.layout import MANIFEST, RAW
+from meterline.sources.landing import ANY_FILE_AGE
 from meterline.storage import escape_glob
 
 SCHEMAS = {
@@ -39,8 +40,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table as a stream of its files; by default a batch takes one file per core."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch or spark.sparkContext.defaultParallelism, **ANY_FILE_AGE
     )
     # The file source takes a single file only when it is named by a pattern, hence the braces.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

@@ -23,6 +23,25 @@ def test_ragged_lines_are_padded_or_trimmed_and_nothing_is_converted(spark, tmp_
     ]
 
 
+def test_control_only_and_endless_lines_are_records_for_every_reader(spark, tmp_path):
+    lines = ["\x1a", "\x00", "\x01 \x02", "1" + "|" * 300_000, '"2"' + "|z" * 300_000, '3|"open']
+    land(tmp_path / "in", "a/x.add", *lines)
+    landing, shown = Landing(f"{tmp_path}/in"), ("cdr_id", "cdr_sub_id", "filename")
+    expected = [(text, None, None) for text in sorted(lines[:3])]
+    expected += [("1", None, None), ("2", "z", "z"), ("3", '"open', None)]
+    assert tuples(landing.read(spark), *shown) == expected
+
+    archived = [("a/x.add", number, text) for number, text in enumerate(lines, 1)]
+    parsed = parse_records(spark.createDataFrame(archived, SCHEMAS["cdr_lines"]))
+    assert tuples(parsed, *shown) == expected
+
+    seen = []
+    writer = landing.stream(spark).select(*shown).writeStream
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(tuples(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert seen == expected
+
+
 def test_the_pattern_chooses_the_files(spark, tmp_path):
     for path in ("a/1.add", "top.add", "a/b/2.add", "a/3.ADD", "a/_4.add", "a/5.unl"):
         land(tmp_path, path, "1")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterline.layout import RAW
 from meterline.plans.monitoring import queries
 from meterline.plans.statements import select_of
 from meterline.sinks.changelog import ChangeLog
-from meterline.sources.tables import read_table
+from meterline.sources.tables import read_table, stream_table
 from meterline.streaming import monitors
 from tests.compare import assert_same_rows, run_sql, sql_rows, tuples
 
@@ -34,18 +35,22 @@ DUE_ALERTS = """
 
 @pytest.fixture
 def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
-    """Feeds a monitor half of the history, then the rest. ``crash_after`` names a method that
-    fails once in the second run, after doing its work, so that its batch is replayed."""
+    """Feeds a monitor half of the history, then the rest in files that look 30 days old.
+
+    ``crash_after`` names a method that fails once in the second run, after doing its work, so that
+    its batch is replayed.
+    """
 
     def run(monitor: monitors.Monitor, crash_after: str | None = None):
-        source = tmp_path / "source"
+        source = tmp_path / "cdr_records.parquet"
         source.mkdir()
         parts = sorted(Path(awkward_dir, "cdr_records.parquet").iterdir())
 
         def catch_up(new_parts: list[Path]):
             for part in new_parts:
-                shutil.copy(part, source)
-            return monitor.catch_up(spark.readStream.schema(RAW.ddl).parquet(str(source)))
+                arrival = time.time() - (30 * 86400 if part in parts[1::2] else 0)
+                os.utime(shutil.copy(part, source), (arrival, arrival))
+            return monitor.catch_up(stream_table(spark, str(tmp_path), "cdr_records", len(parts)))
 
         assert not catch_up(parts[::2]).isEmpty()
         if not crash_after:

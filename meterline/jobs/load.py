@@ -19,7 +19,6 @@ from meterline.operators.records import (
     FOR_STORAGE,
     STANDARD,
     Enrichment,
-    accepted_for_storage,
     file_tallies,
     manifest_entries,
 )
@@ -69,10 +68,8 @@ def load_records(
 def _write_records(
     raw: DataFrame, outputs: Outputs, load_time: datetime, enrichment: Enrichment, due: LoadReport
 ) -> None:
-    forms = FOR_STORAGE | {"accepted": partial(accepted_for_storage, row_count=due.accepted_rows)}
-
     def write(verdict: str, dataset: Dataset) -> tuple[str, int]:
-        return verdict, dataset.append(forms[verdict](raw, load_time, enrichment))
+        return verdict, dataset.append(FOR_STORAGE[verdict](raw, load_time, enrichment))
 
     writes = (partial(write, *output) for output in outputs.by_verdict.items())
     rows = {"unclassified": due.unclassified_rows} | dict(together(raw.sparkSession, *writes))

@@ -38,7 +38,7 @@ def load_without_repeats(
             *typed_columns(*shown), "copy_count", "file_count", "raw_filename AS first_file"
         )
         report = Workspace(raw.sparkSession).keep(report)
-        accepted.append(accepted_for_storage(sets, load_time, row_count=report.count()))
+        accepted.append(accepted_for_storage(sets, load_time))
     return report
 
 
@@ -56,7 +56,7 @@ def recover_rejects(
     """
     spark, load_time = raw.sparkSession, clock.resolve(load_time)
     repaired = Workspace(spark).keep(filled_from_register(raw.where(IS_REJECTED), subscriptions))
-    mended = accepted_for_storage(repaired, load_time, row_count=repaired.count())
+    mended = accepted_for_storage(repaired, load_time)
     as_they_came = {field: F.col(f"original.{field}") for field in REGISTER_FIELDS}
     unmended = repaired.where("NOT now_accepted").withColumns(as_they_came)
     together(
@@ -100,7 +100,7 @@ def repair_double_loads(
     doomed = dropped.withColumns({"row_key": origin, "row_count": F.col("count")})
     delete_rows(table, doomed, origin)
     if arrivals := arriving.agg(*sums("count")).first()[0]:
-        table.append(accepted_for_storage(reloaded, "load_date", row_count=arrivals))
+        table.append(accepted_for_storage(reloaded, "load_date"))
     entries = files.selectExpr("file_path AS filename", "load_date")
     corrected_manifest.append(entries.join(corrected_manifest.read(spark), "filename", "anti"))
 

@@ -84,7 +84,7 @@ def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) ->
     if arrivals := winners.count():
         latest = latest_raw_records(valid, f"struct({', '.join(typed_columns(*_ORDER))})")
         arriving = latest.join(winners, "record_key", "semi")
-        table.append(accepted_for_storage(arriving, load_time, row_count=arrivals))
+        table.append(accepted_for_storage(arriving, load_time))
 
     beaten = compared.where("stored < offered").selectExpr(
         *(f"stored.{name}" for name in ACCEPTED.partition_by),

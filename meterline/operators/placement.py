@@ -4,27 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-_SMALL_WRITE_ROWS = 100_000
-_SMALL_JOB_TASKS = 32
 
-
-def is_small_write(row_count: int | None) -> bool:
-    """True if the rows are known to be so few that one task could take any partition of them."""
-    return row_count is not None and row_count <= _SMALL_WRITE_ROWS
-
-
-def over_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread a small input over the cores, where Spark would give all of it to a single task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _SMALL_JOB_TASKS), *keys)
-
-
-def by_partition(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
-    """Put a quiet partition into one task, and split a busy one over many.
-
-    The cost of a small write lies in its files, each as dear as hundreds of wide rows, so such
-    a write is spread over the cores however few bytes it has.
-    """
-    return over_cores(rows, *keys) if is_small_write(row_count) else rows.hint("rebalance", *keys)
+def by_partition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put a quiet partition into one task, and split a busy one over many."""
+    return rows.hint("rebalance", *keys)

@@ -16,7 +16,7 @@ from meterline.functions import clock, derived, validation
 from meterline.functions.casts import typed
 from meterline.layout import ACCEPTED, FIELDS, LOCAL_START, MANDATORY_FIELDS, REJECTED
 from meterline.operators.packing import exposing, pack, unpack
-from meterline.operators.placement import by_partition, is_small_write, over_cores
+from meterline.operators.placement import by_partition
 
 # A moment, the name of a timestamp column that holds one per row, or None for now.
 LoadTime = datetime | str | None
@@ -130,23 +130,15 @@ def unclassified_records(raw: DataFrame) -> DataFrame:
 
 
 def accepted_for_storage(
-    raw: DataFrame,
-    load_time: LoadTime = None,
-    enrichment: Enrichment = STANDARD,
-    row_count: int | None = None,
+    raw: DataFrame, load_time: LoadTime = None, enrichment: Enrichment = STANDARD
 ) -> DataFrame:
     """``accepted_records`` of plain or packed records, arranged ``by_partition``.
 
     The shuffle comes before typing because raw rows are half the size, and so that few large
-    files are still typed by many tasks. ``row_count`` is the number of records, where known.
+    files are still typed by many tasks.
     """
     valid = exposing(raw, [*MANDATORY_FIELDS, LOCAL_START]).where(validation.IS_ACCEPTED)
-    hour = derived.PERIOD["event_hour"]
-    if is_small_write(row_count):
-        by_hour = over_cores(valid, F.expr(hour))
-    else:
-        # Spark splits busy hours only by a named column, and adding one costs a copy of the row.
-        by_hour = by_partition(pack(valid, f"{hour} AS event_hour"), ["event_hour"])
+    by_hour = by_partition(pack(valid, *typed_columns("event_hour")), ["event_hour"])
     return typed_records(unpack(by_hour), load_time, enrichment)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import balances, billing, records, subscribers
-from meterline.plans.inputs import accepted_history, history, spread_table
+from meterline.plans.inputs import accepted_history, history
 from meterline.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def itemised_usage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 300 slot columns unfolded into one row per movement."""
-    return balances.slot_ledger(records.accepted_records(spread_table(spark, data_dir)))
+    return balances.slot_ledger(records.accepted_records(history(spark, data_dir)))
 
 
 def debit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

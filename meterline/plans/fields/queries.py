@@ -8,15 +8,12 @@ from meterline import layout
 from meterline.functions import derived, validation
 from meterline.functions.casts import is_missing
 from meterline.operators import records
-from meterline.plans.inputs import LOAD_TIME, history, spread_table
-
-_MANY_FIELDS = 100
+from meterline.plans.inputs import LOAD_TIME, history
 
 
 def _typed(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     columns = records.typed_columns(*dict.fromkeys(("cdr_id", *names)), load_time=LOAD_TIME)
-    read = spread_table if len(columns) > _MANY_FIELDS else history
-    return read(spark, data_dir).selectExpr(*columns)
+    return history(spark, data_dir).selectExpr(*columns)
 
 
 def cast_decimal20(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +123,7 @@ def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the 436 columns of the accepted dataset, before validation."""
-    return records.typed_records(spread_table(spark, data_dir), LOAD_TIME)
+    return records.typed_records(history(spark, data_dir), LOAD_TIME)
 
 
 def rejected_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +151,7 @@ def mandatory_blank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the load accepts, as it stores them."""
-    return records.accepted_records(spread_table(spark, data_dir), LOAD_TIME)
+    return records.accepted_records(history(spark, data_dir), LOAD_TIME)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

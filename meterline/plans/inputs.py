@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.jobs.partitions import superseded_folders
 from meterline.layout import Layout
-from meterline.operators.placement import over_cores
 from meterline.operators.records import accepted_for_storage, accepted_records
 from meterline.session import configured
 from meterline.sinks.datasets import CatalogTable, Outputs, ParquetFolder
 from meterline.sources.archive import restore_files
 from meterline.sources.landing import Landing
 from meterline.sources.tables import read_table
-from meterline.storage import Folder, Workspace
+from meterline.storage import Workspace
 from meterline.streaming.ingest import run_stream
 from meterline.streaming.progress import ProgressLog
 
@@ -28,35 +27,19 @@ LOAD_TIME = datetime(2024, 3, 11, 3, 15, tzinfo=timezone.utc)
 # A backlog is worked off in large batches; one file at a time suits files that trickle in.
 BACKLOG_FILES_PER_BATCH = 10_000
 
-_SMALL_TABLE_BYTES = 512 * 2**20
-
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the past."""
     return read_table(spark, data_dir, "cdr_records")
 
 
-def spread_table(spark: SparkSession, data_dir: str, name: str = "cdr_records") -> DataFrame:
-    """A table for work on hundreds of fields per row.
-
-    A Parquet row group is read by one task, so a table with too few of them to occupy half of
-    the cores is dealt out first. Larger tables are not shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).size(f"{name}.parquet") > _SMALL_TABLE_BYTES:
-        return rows
-    readers = rows.selectExpr("spark_partition_id()").distinct().count()
-    return over_cores(rows) if 2 * readers < cores else rows
-
-
 def accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_records(history(spark, data_dir), LOAD_TIME)
 
 
 def history_for_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted history, ready to be appended to a dataset."""
-    raw = history(spark, data_dir)
-    return accepted_for_storage(raw, LOAD_TIME, row_count=raw.count())
+    return accepted_for_storage(history(spark, data_dir), LOAD_TIME)
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

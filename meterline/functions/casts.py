@@ -5,6 +5,9 @@ from __future__ import annotations
 from meterline.functions import clock
 from meterline.layout import FIELDS, TEXT, TIME
 
+# Spark's casts ignore these at the ends of a number, as if they were white space.
+_CONTROL = r"[\x00-\x08\x0E-\x1F\x7F]"
+
 
 def read_as(text: str, declared: str) -> str:
     """The text expression as a value of the declared type, or null.
@@ -16,7 +19,7 @@ def read_as(text: str, declared: str) -> str:
         return text
     if declared == TIME:
         return clock.parse_compact(text)
-    return f"try_cast({text} AS {declared})"
+    return f"if({text} RLIKE r'{_CONTROL}', NULL, try_cast({text} AS {declared}))"
 
 
 def typed(field: str) -> str:

@@ -26,7 +26,7 @@ def made_from(spark, field: str, texts, *columns: str, **options) -> dict:
     [
         ("be_id", {" 12 ": 12, "+7": 7, "-0": 0, f"{2**63 - 1}": 2**63 - 1}, ["12.0", f"{2**63}"]),
         ("bill_cycle_id", {"2147483647": 2**31 - 1}, ["2147483648", "1e3"]),
-        ("pay_type", {"-128": -128}, ["128"]),
+        ("pay_type", {"-128": -128, "\t\x0b5\x0c\r\n": 5}, ["128"]),
         ("total_flux", {"12.5": 13, "-12.5": -13, "1e3": 1000, "9" * 20: 10**20 - 1}, ["1e20"]),
         ("rating_group", {"9" * 10: 10**10 - 1}, ["9999999999.5"]),
         ("re_rating_times", {"999": 999}, ["1000", "NaN"]),
@@ -39,6 +39,7 @@ def made_from(spark, field: str, texts, *columns: str, **options) -> dict:
 )
 def test_typing_gives_a_value_or_null_and_never_fails(spark, field, readable, unreadable):
     expected = readable | dict.fromkeys([*unreadable, None, "", " ", "n/a", "\\N"])
+    expected |= dict.fromkeys(["12\x1a", "\x0112", "12\x7f", "\x00 12"])
     assert made_from(spark, field, expected, field) == expected
 
 

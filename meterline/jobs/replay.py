@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import clock, derived
+from meterline.functions.aggregates import sums
 from meterline.jobs.load import LoadReport, load_records
 from meterline.operators.packing import pack
 from meterline.operators.records import FOR_STORAGE, STANDARD, Enrichment, manifest_entries
 from meterline.sinks.datasets import Dataset, Outputs, partitions_in
 from meterline.sources.landing import Landing
-from meterline.storage import Folder, cached, escape_glob
+from meterline.storage import Folder, Workspace, cached, escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -40,25 +41,34 @@ class _Completing:
     def append(self, rows: DataFrame) -> int:
         layout = self.dataset.layout
         places = F.struct("filename", *layout.partition_by).alias("place")
-        with cached(rows.groupBy(places).count()) as targets:
 
-            def in_targets(others: DataFrame) -> DataFrame:
-                return others.select("*", places).join(targets, "place", "semi").drop("place")
+        def within(others: DataFrame, chosen: DataFrame) -> DataFrame:
+            return others.select("*", places).join(chosen, "place", "semi").drop("place")
 
+        with cached(rows.groupBy(places).agg(F.count("*").alias("due"))) as targets:
             partitions = partitions_in(targets.select("place.*"), layout)
             self.dataset.recover(rows.sparkSession, partitions)
             stored = self.dataset.read(rows.sparkSession, partitions).where(self.has_stamp)
-            written = in_targets(stored)
-            if self.lookalikes is None:
-                done = written.count()
-            else:
-                done = written.count() - in_targets(self.lookalikes).count()
-                written = written.exceptAll(self.lookalikes)
-            (due,) = targets.selectExpr("ifnull(sum(count), 0)").first()
-            if done == due:
-                return due
-            # A write commits all of its files or none, unless it is cut off in the commit itself.
-            return done + self.dataset.append(rows.exceptAll(written) if done else rows)
+            counted = stored.select(places, F.lit(1).alias("done"))
+            if self.lookalikes is not None:
+                counted = counted.union(self.lookalikes.select(places, F.lit(-1)))
+            progress = targets.join(counted.groupBy("place").agg(*sums("done")), "place", "left")
+            progress = Workspace(rows.sparkSession).keep(progress.fillna(0, ["done"]))
+        is_partial = F.expr("0 < done AND done < due")
+        due, done, partial = progress.agg(*sums("due", "done"), F.count_if(is_partial)).first()
+        if done == due:
+            return due
+
+        rest = within(rows, progress.where("done = 0")) if done else rows
+        # A write commits all of its files or none, unless it is cut off in the commit itself.
+        # Even then, whole rows are compared only where a file's hour is partly stored.
+        if partial:
+            begun = progress.where(is_partial)
+            written = within(stored, begun)
+            if self.lookalikes is not None:
+                written = written.exceptAll(within(self.lookalikes, begun))
+            rest = rest.union(within(rows, begun).exceptAll(written))
+        return done + self.dataset.append(rest)
 
 
 @dataclass(frozen=True)

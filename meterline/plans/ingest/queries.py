@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -139,7 +140,8 @@ def ingest_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     run without the failure.
     """
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
-    files, limit = sandbox.landing.listing(spark).count(), sandbox.limit_for(batches=2)
+    files = sandbox.landing.listing(spark).count()
+    limit = max(1, math.ceil(files / 2))
     outage = _Outage(sandbox.outputs.rejected, writes_left=1 if files > limit else 0)
     failing = replace(sandbox.outputs, rejected=outage)
     try:

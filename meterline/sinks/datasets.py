@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Sequence
+import threading
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from types import SimpleNamespace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +27,8 @@ _WRITER_OPTIONS = {"io.file.buffer.size": "4096", "parquet.size.statistics.enabl
 # Hadoop gathers finished tasks in ``_temporary/N`` and then commits all that it finds there. N is
 # 0 unless this sets it, so a write would also commit what a killed application has left behind.
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+_INSERTS: dict[SparkSession, SimpleNamespace] = {}
+_INSERTS_LOCK = threading.Lock()
 
 
 class Dataset(Protocol):
@@ -100,9 +105,8 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> int:
         rows, written = _counted(rows, self.layout)
-        # An insert ignores the writer's options, but it takes the session's settings.
-        rows.sparkSession.conf.set(_ATTEMPT_SETTING, _new_attempt())
-        rows.write.insertInto(self.name)
+        with _own_attempt(rows.sparkSession):
+            rows.write.insertInto(self.name)
         return written.get["rows"]
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
@@ -111,10 +115,7 @@ class CatalogTable:
         rows = spark.table(self.name)
         if rows.columns != self.layout.columns:
             rows = rows.toDF(*self.layout.columns)
-        if partitions is None:
-            return rows
-        chosen = ", ".join(map(sql_string, partitions))
-        return rows.where(f"{_partition_name(self.layout)} IN ({chosen})" if chosen else "false")
+        return rows if partitions is None else rows.where(_is_in(partitions, self.layout))
 
     def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
         """An insert declares its new partitions only after it has committed their files."""
@@ -188,15 +189,55 @@ def partitions_in(rows: DataFrame, layout: Layout) -> set[str]:
 
 def partition_spec(partition: str, keys: Sequence[str]) -> str:
     """A partition's name as SQL, given the table's partition columns. All of them are numbers."""
-    values = (part.partition("=")[2] for part in partition.split("/"))
-    spec = ", ".join(f"`{key}` = {value}" for key, value in zip(keys, values, strict=True))
-    return f"PARTITION ({spec.replace(NULL_PARTITION, 'NULL')})"
+    pairs = zip(keys, _partition_values(partition), strict=True)
+    return f"PARTITION ({', '.join(f'`{key}` = {value}' for key, value in pairs)})"
 
 
 def _new_attempt() -> str:
     return str(1 + secrets.randbits(30))
 
 
+@contextmanager
+def _own_attempt(spark: SparkSession) -> Iterator[None]:
+    """An insert ignores the writer's options, but it takes the session's settings.
+
+    Inserts that run at the same time share one number, and the last to end takes it away again.
+    """
+    with _INSERTS_LOCK:
+        if spark not in _INSERTS:
+            before = spark.conf.get(_ATTEMPT_SETTING, None)
+            _INSERTS[spark] = SimpleNamespace(running=0, before=before)
+            spark.conf.set(_ATTEMPT_SETTING, _new_attempt())
+        inserts = _INSERTS[spark]
+        inserts.running += 1
+    try:
+        yield
+    finally:
+        with _INSERTS_LOCK:
+            inserts.running -= 1
+            if not inserts.running:
+                del _INSERTS[spark]
+                spark.conf.unset(_ATTEMPT_SETTING)
+                if inserts.before is not None:
+                    spark.conf.set(_ATTEMPT_SETTING, inserts.before)
+
+
+def _is_in(partitions: Collection[str], layout: Layout) -> str:
+    """A filter for the partitions. Its tests of single columns are what a metastore prunes by."""
+    if not partitions:
+        return "false"
+    tests = [f"{_partition_name(layout)} IN ({', '.join(map(sql_string, partitions))})"]
+    for key, values in zip(layout.partition_by, zip(*map(_partition_values, partitions))):
+        numbers = ", ".join(sorted(set(values) - {"NULL"}))
+        listed = f"{key} IN ({numbers})" if numbers else "false"
+        tests.append(f"({listed} OR {key} IS NULL)" if "NULL" in values else listed)
+    return " AND ".join(tests)
+
+
+def _partition_values(partition: str) -> list[str]:
+    return [part.partition("=")[2].replace(NULL_PARTITION, "NULL") for part in partition.split("/")]
+
+
 def _partition_name(layout: Layout) -> str:
     keys = layout.partition_by
     parts = (f"'{key}=' || ifnull(string({key}), '{NULL_PARTITION}')" for key in keys)

@@ -18,10 +18,12 @@ from pyspark.sql.streaming.listener import (
 log = logging.getLogger(__name__)
 
 _LAST_EVENT_WAIT_SECONDS = 30
+# A stream may run for years, so only the log has all of its batches.
+_REMEMBERED_BATCHES = 10_000
 
 
 class ProgressLog(StreamingQueryListener):
-    """Logs the events of the stream with the given name, and notes each batch's input rows."""
+    """Logs the events of the stream with the given name, and notes recent batches' input rows."""
 
     def __init__(self, name: str):
         self.name = name
@@ -30,7 +32,7 @@ class ProgressLog(StreamingQueryListener):
         self.ended = threading.Event()
 
     def batches(self, spark: SparkSession) -> DataFrame:
-        """``batch_id`` and ``input_rows`` of each batch reported so far."""
+        """``batch_id`` and ``input_rows`` of the batches reported last."""
         pairs = ", ".join(f"{batch}, {rows}" for batch, rows in self.input_rows.items())
         reported = f"cast(map({pairs}) AS map<bigint, bigint>)"
         return spark.sql(f"SELECT explode({reported}) AS (batch_id, input_rows)")
@@ -44,6 +46,7 @@ class ProgressLog(StreamingQueryListener):
         progress = event.progress
         if str(progress.id) == self.stream_id and "addBatch" in progress.durationMs:
             self.input_rows[progress.batchId] = progress.numInputRows
+            self.input_rows.pop(progress.batchId - _REMEMBERED_BATCHES, None)
             log.info(
                 "Stream %s finished batch %d: %d rows in %d ms",
                 progress.id,

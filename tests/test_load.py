@@ -112,6 +112,7 @@ def test_tables_are_filled_by_position_and_keep_their_rows(spark, new_table, tmp
     load_records(raw_frame(spark, record(2, be_id=5), record(3, be_id="")), outputs)
     assert tuples(accepted.read(spark), "own_cdr_id", "own_be_id") == [(1, 101), (2, 5)]
     assert ids(spark, outputs.rejected) == [3]
+    assert not [name for name in spark.conf.getAll if "attempt.id" in name]
 
 
 def test_a_running_stream_picks_up_new_files_however_old_they_look(spark, outputs, tmp_path):
@@ -174,6 +175,15 @@ def test_files_of_a_killed_application_are_not_doubled(spark, new_table, tmp_pat
     assert ids(spark, outputs.accepted) == [1, 1, 2]
 
 
+def test_an_hour_that_is_partly_stored_gets_exactly_its_other_rows(spark, outputs, tmp_path):
+    raw = raw_frame(spark, *MIXED, record(5), record(5))
+    failing = replace(outputs, accepted=Crashing(outputs.accepted, 1, "cdr_id = 5"))
+    with pytest.raises(OSError, match="made-up outage"):
+        RepeatableLoad(failing, f"{tmp_path}/journal").load(raw)
+    RepeatableLoad(outputs, f"{tmp_path}/journal").load(raw)
+    assert ids(spark, outputs.accepted) == [1, 1, 2, 5, 5]
+
+
 def test_loading_by_the_manifest_completes_a_crash_and_then_adds_nothing(spark, outputs, tmp_path):
     landing = Landing(f"{tmp_path}/in")
     land(tmp_path / "in", "a/1.add", *MIXED)

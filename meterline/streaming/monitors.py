@@ -11,6 +11,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,17 +39,24 @@ from meterline.sinks.changelog import ChangeLog
 from meterline.sinks.datasets import ParquetFolder
 from meterline.storage import cached
 
-_REPEAT_LANES = 32
-
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key.
+    """The first row of each key. The state has one entry per key.
 
-    A streaming ``dropDuplicates`` shuffles every copy, so a key that is sent over and over
-    would flood one task. Copies are therefore thinned out in several lanes first.
+    A streaming ``dropDuplicates`` shuffles every copy, so a key that is sent over and over would
+    flood one task. Spark has no operator that thins out a stream without state, so a function
+    does: it is shown the keys of a few thousand rows at a time, and passes one row for each.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _REPEAT_LANES)
-    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+
+    @F.arrow_udf("boolean")
+    def is_first(texts: pa.Array) -> pa.Array:
+        codes = texts.dictionary_encode().indices.to_numpy()
+        first = np.zeros(len(codes), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(first)
+
+    thinned = stream.where(is_first.asNondeterministic()(F.to_json(F.struct(*keys))))
+    return thinned.dropDuplicates(list(keys))
 
 
 @dataclass(frozen=True)

@@ -113,6 +113,18 @@ def test_repeats_are_dropped_across_restarts(spark, interrupted, awkward_dir, tm
     assert monitor.set_aside(spark).count() == len(keyless) > 0
 
 
+def test_a_flood_of_copies_is_thinned_out_and_leaves_one_state_row_per_key(spark, tmp_path):
+    keys = spark.range(0, 4000, numPartitions=4).selectExpr("if(id % 400 = 1, id, NULL) AS key")
+    keys.write.parquet(f"{tmp_path}/keys")
+    stream = spark.readStream.schema("key long").parquet(f"{tmp_path}/keys")
+    once = monitors.drop_repeats(stream, ["key"])
+    writer = once.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 11 and state.customMetrics["numDroppedDuplicateRows"] <= 3
+
+
 def test_alerts_and_first_deliveries_on_the_sample(spark, sample_dir):
     assert_alerts_are_due(queries.stream_spend_alerts(spark, sample_dir), sample_dir)
     assert_each_version_once(queries.stream_drop_repeats(spark, sample_dir), sample_dir)

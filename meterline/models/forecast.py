@@ -1,30 +1,30 @@
 """Tomorrow's hourly load in each tracking area.
 
-Three estimates of an hour are blended: its mean over the last week, its mean over earlier days
+Three estimates of an hour are blended: its mean over the last week, its mean over all earlier days
 of the same kind (workday or weekend), and the area's daily load on such days spread by the whole
-network's daily curve, which is the steadier one for quiet areas. The weights are those that
-would have done best on the days just before the one to forecast.
+network's daily curve, which is the steadier one for quiet areas. The blend is the one that would
+have done best on all earlier days, each forecast from the days before it.
+
+No day is left out. A day weighs by its age and by the records that the network had on it, so one
+that only a few stray dates name counts for little.
 """
 
 from __future__ import annotations
 
 from datetime import date
 from itertools import product
-from statistics import median_high
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.hot_keys import with_group_figures
+from meterline.functions.aggregates import sums
+from meterline.operators.hot_keys import up_to_row
 from meterline.operators.radio import HAS_TRACKING_AREA, IS_HOME_USAGE, LOCAL_DAY, LOCAL_HOUR
 from meterline.storage import Workspace
 
-HISTORY_DAYS = 28
-TRIAL_DAYS = 3
+HALF_LIFE_DAYS = 14.0
 _WEEK = 7
 _WEIGHT_STEPS = 5
-# A day with less than this share of the median day's records holds strays, not a day's load.
-_FULL_DAY_SHARE = 0.25
 
 _ESTIMATES = ("baseline_load", "like_days", "network_curve")
 _BLENDS = [
@@ -34,25 +34,30 @@ _BLENDS = [
 ]
 
 
-def forecast_hourly_load(accepted: DataFrame, day: date) -> DataFrame:
+def forecast_hourly_load(
+    accepted: DataFrame, day: date, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The records per hour on ``day`` in each tracking area seen before it.
 
-    ``forecast_load`` is learned from earlier days only. ``actual_load`` and the mean of the
-    last seven days, ``baseline_load``, are there to judge it by.
+    ``forecast_load`` is learned from earlier days only, whose weight halves every
+    ``half_life_days``. ``actual_load`` and the mean of the last seven days, ``baseline_load``, are
+    there to judge it by.
     """
     usage = accepted.where(f"{IS_HOME_USAGE} AND {HAS_TRACKING_AREA}")
     usage = usage.selectExpr("tai", LOCAL_DAY, LOCAL_HOUR)
-    aged = usage.withColumn("age", F.date_diff(F.lit(day), "local_day")).where("age >= 0")
-    # Days beyond the history matter only for the areas they name.
-    age = F.least("age", F.lit(HISTORY_DAYS + 1)).alias("age")
+    # Days are numbered from the one to forecast, so earlier ones are negative.
+    dated = usage.withColumn("day", F.date_diff("local_day", F.lit(day))).where("day <= 0")
+    hours = dated.groupBy("tai", "day", F.col("local_hour").alias("hour_of_day"))
     workspace = Workspace(accepted.sparkSession)
-    loads = workspace.keep(aged.groupBy("tai", age, "local_hour").count())
+    loads = workspace.keep(hours.agg(F.count("*").alias("actual_load")))
 
-    estimates = workspace.keep(_estimates(loads, day))
-    errors = (F.sum(F.abs(_blend(weights) - F.col("actual_load"))) for weights in _BLENDS)
-    trials = estimates.where("age > 0").agg(*errors).first()
+    estimates = workspace.keep(_estimates(loads, day.weekday(), half_life_days))
+    errors = (F.abs(_blend(weights) - F.col("actual_load")) for weights in _BLENDS)
+    # A day's forecast tells the more about a blend, the more history it had to go on.
+    trust = F.col("weight") * F.col("earlier_weight")
+    trials = estimates.where("day < 0").agg(*(F.sum(trust * error) for error in errors)).first()
     _, best = min(zip(trials, _BLENDS), key=lambda trial: trial[0] or 0)
-    return estimates.where("age = 0").select(
+    return estimates.where("day = 0").select(
         "tai", "hour_of_day", "actual_load", "baseline_load", _blend(best).alias("forecast_load")
     )
 
@@ -61,45 +66,29 @@ def _blend(weights: tuple[float, ...]) -> Column:
     return F.expr(" + ".join(f"{weight}D * {name}" for weight, name in zip(weights, _ESTIMATES)))
 
 
-def _full_days(loads: DataFrame) -> list[int]:
-    """The ages of the days in the history on which the network carried a normal load."""
-    days = loads.where(F.col("age").between(1, HISTORY_DAYS)).groupBy("age").sum("count")
-    sizes = dict(days.collect())
-    usual = median_high(sizes.values()) if sizes else 0
-    return sorted(age for age, size in sizes.items() if size >= _FULL_DAY_SHARE * usual)
-
-
-def _estimates(loads: DataFrame, day: date) -> DataFrame:
-    """The three estimates per area and hour, for the day itself (age 0) and each trial day."""
-    full_days = _full_days(loads)
-
-    def is_weekend(age: int) -> bool:
-        return (day.weekday() - age) % _WEEK >= 5
-
-    def load_on(ages: list[int]) -> str:
-        return f"sum(if(age IN ({', '.join(map(str, ages))}), count, 0))"
-
-    def figures(target: int) -> str:
-        week = list(range(target + 1, target + 1 + _WEEK))
-        earlier = [age for age in full_days if age > target]
-        alike = [age for age in earlier if is_weekend(age) == is_weekend(target)] or week
-        return (
-            f"named_struct('age', {target}, 'actual_load', {load_on([target])}, "
-            f"'baseline_load', {load_on(week)} / {_WEEK}, "
-            f"'like_days', {load_on(alike)} / {len(alike)})"
-        )
-
-    targets = [0, *(age for age in full_days if age <= TRIAL_DAYS)]
-    areas = loads.select("tai").distinct()
-    all_hours = areas.selectExpr("tai", "explode(sequence(0, 23)) AS local_hour")
-    hours = (
-        loads.unionByName(all_hours, allowMissingColumns=True)
-        .groupBy("tai", F.col("local_hour").alias("hour_of_day"))
-        .agg(F.expr(f"array({', '.join(map(figures, targets))})").alias("targets"))
-        .select("tai", "hour_of_day", F.inline("targets"))
+def _estimates(loads: DataFrame, weekday: int, half_life_days: float) -> DataFrame:
+    """The three estimates for each hour of day 0, and of each earlier day that an area had."""
+    area_days = loads.where("day < 0").selectExpr("tai", "explode(array(day, 0)) AS day").distinct()
+    all_hours = area_days.selectExpr("*", "explode(sequence(0, 23)) AS hour_of_day")
+    hours = all_hours.join(loads, all_hours.columns, "left").fillna(0, ["actual_load"])
+
+    totals = hours.groupBy("day").agg(*sums("actual_load"))
+    days = totals.select(
+        "day",
+        (F.pmod(F.col("day") + weekday, _WEEK) >= 5).alias("is_weekend"),
+        (F.col("actual_load") * F.pow(2.0, F.col("day") / half_life_days)).alias("weight"),
+    ).withColumn("earlier_weight", F.sum("weight").over(up_to_row(["is_weekend"], ["day"], -1)))
+
+    week = Window.partitionBy("tai", "hour_of_day").orderBy("day").rangeBetween(-_WEEK, -1)
+    alike = up_to_row(["tai", "hour_of_day", "is_weekend"], ["day"], -1)
+    baseline = F.coalesce(F.sum("actual_load").over(week), F.lit(0)) / _WEEK
+    like_days = F.try_divide(F.sum(F.expr("weight * actual_load")).over(alike), "earlier_weight")
+    own = hours.join(days, "day").withColumns(
+        {"baseline_load": baseline, "like_days": F.coalesce(like_days, baseline)}
     )
-    pooled = with_group_figures(hours, ["age", "hour_of_day"], "tai", network=(F.sum, "like_days"))
-    area_day = Window.partitionBy("tai", "age")
+
+    network = own.groupBy("day", "hour_of_day").agg(F.sum("like_days").alias("network"))
+    area_day = Window.partitionBy("tai", "day")
     share = F.try_divide("network", F.sum("network").over(area_day))
     curve = F.coalesce(share * F.sum("like_days").over(area_day), F.lit(0.0))
-    return pooled.withColumn("network_curve", curve)
+    return own.join(network, ["day", "hour_of_day"]).withColumn("network_curve", curve)

@@ -1,39 +1,52 @@
 """Regrouping base stations into tracking areas of similar load that SIMs seldom leave.
 
 The stations are lined up by their present area and the line is cut into pieces of equal load.
-Then, pass by pass, stations go over to a neighbouring area if the border crossings that this
-saves outweigh the imbalance that it causes: balanced label propagation (Ugander and Backstrom,
-2013). Imbalance is cheap at first, so that areas can take shape, and dear at the end.
+Then, pass by pass, the areas are gathered into districts of a few neighbours, and each district's
+stations are dealt out anew among its areas by simulated annealing. A move that leaves the district
+crosses a border whatever happens within it, so districts are worked on in parallel, and since each
+returns the best plan that it has met, no pass makes the whole plan worse.
 
 The passes work on stations and their neighbours, not on records, and a station is a 20-bit number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import Counter, defaultdict
+from random import Random
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import together
 from meterline.functions import derived
 from meterline.functions.aggregates import sums
-from meterline.operators.hot_keys import up_to_row, with_running_total
+from meterline.operators.hot_keys import with_running_total
 from meterline.operators.mobility import station_transitions
 from meterline.operators.radio import HAS_TRACKING_AREA
 from meterline.storage import Workspace
 
-# The cost of an area of twice the mean load, in multiples of the mean number of moves per area.
-_FIRST_IMBALANCE_COST = 0.4
-_LAST_IMBALANCE_COST = 8.0
+LOAD_TOLERANCE = 0.1
+
+_DISTRICT_AREAS = 6
+# How often annealing tries to move each station in a pass.
+_SWEEPS = 600
 
 
 def replan_tracking_areas(
-    accepted: DataFrame, areas: int | None = None, passes: int = 10
+    accepted: DataFrame,
+    areas: int | None = None,
+    tolerance: float = LOAD_TOLERANCE,
+    passes: int = 6,
 ) -> DataFrame:
     """One row per station of the home network, with the ``planned_area`` that it should join.
 
-    ``areas`` defaults to the present number of tracking areas. ``record_count`` is the
-    station's load. Of the ``move_count`` moves that leave it, ``current_crossings`` cross a
-    border today and ``planned_crossings`` would under the plan.
+    Each area's load is to lie within ``tolerance`` of the mean. That comes first; where single
+    stations are too busy for it, the plan gets as close as it can. ``areas`` defaults to the
+    present number of tracking areas. ``record_count`` is the station's load. Of the ``move_count``
+    moves that leave it, ``current_crossings`` cross a border today and ``planned_crossings`` would
+    under the plan.
     """
     workspace = Workspace(accepted.sparkSession)
     stations, moves = together(
@@ -42,20 +55,16 @@ def replan_tracking_areas(
         lambda: workspace.keep(station_transitions(accepted)),
     )
     all_load, present = stations.agg(*sums("record_count"), F.count_distinct("current_tai")).first()
-    (all_moves,) = moves.agg(*sums("move_count")).first()
     areas = areas or max(present, 1)
     mean_load = max(all_load, 1) / areas
 
     plan = workspace.keep(_equal_pieces(stations, mean_load, areas))
-    # Every station is also tied to itself, so that one without moves stays in the plan.
     ties = moves.selectExpr(
         "stack(2, from_enodeb, to_enodeb, to_enodeb, from_enodeb) AS (enodeb, neighbour)",
         "move_count",
-    ).union(stations.selectExpr("enodeb", "enodeb", "0L"))
-    rise = (_LAST_IMBALANCE_COST / _FIRST_IMBALANCE_COST) ** (1 / max(passes - 1, 1))
-    for step in range(passes if all_moves else 0):
-        cost = _FIRST_IMBALANCE_COST * rise**step * all_moves / areas / mean_load**2
-        plan = workspace.keep(_improve(plan, ties, cost, step))
+    )
+    for step in range(passes):
+        plan = workspace.keep(_improve(plan, ties, tolerance, step), replacing=plan)
     return _with_crossings(stations.join(plan.select("enodeb", "area"), "enodeb"), moves)
 
 
@@ -80,51 +89,83 @@ def _equal_pieces(stations: DataFrame, mean_load: float, areas: int) -> DataFram
     lined_up = with_running_total(stations, [], order, block, "record_count", "load_so_far")
     piece = F.floor((F.col("load_so_far") - F.col("record_count") / 2) / mean_load)
     area = F.least(piece, F.lit(areas - 1)).cast("int")
-    return _plan(lined_up.withColumn("load", F.col("record_count")), area)
-
-
-def _plan(stations: DataFrame, area: Column) -> DataFrame:
-    placed = stations.select("enodeb", "load", area.alias("area"))
-    return placed.withColumn("area_load", F.sum("load").over(Window.partitionBy("area")))
-
-
-def _improve(plan: DataFrame, ties: DataFrame, cost: float, step: int) -> DataFrame:
-    """One pass. The imbalance of a plan is ``cost`` times the sum of its squared area loads."""
-
-    def gain(source_load: Column, target_load: Column) -> Column:
-        load = F.col("load")
-        return F.col("saved") - 2 * cost * load * (target_load - source_load + load)
-
-    across = plan.selectExpr("enodeb AS neighbour", "area AS target", "area_load AS target_load")
-    links = ties.join(across, "neighbour").join(plan, "enodeb").repartition("enodeb")
-    options = links.groupBy(*plan.columns, "target", "target_load").agg(
-        F.sum("move_count").alias("saved")
-    )
-    merit = gain(F.col("area_load"), F.col("target_load"))
-    option = F.struct(merit.alias("merit"), "target", "target_load", "saved")
-    weighed = options.groupBy(*plan.columns).agg(
-        F.max(F.when(F.expr("target != area"), option)).alias("best"),
-        F.expr("sum(if(target = area, saved, 0))").alias("lost"),
-    )
-    # A third of the stations sit out each pass, or neighbours would swap places for ever.
-    wants = f"best.merit > lost AND pmod(hash(enodeb) % 3 + {step}, 3) > 0"
-    wishes = weighed.selectExpr(
-        *plan.columns,
-        f"if({wants}, best.target, area) AS target",
-        f"if({wants}, load, 0) AS moving",
-        "best.target_load",
-        "best.saved - lost AS saved",
-        "lost - best.merit AS turn",
-    )
-
-    # A wish is granted if it still pays after all better wishes on its two areas are granted.
-    def moved_before(area: str) -> Column:
-        return F.sum("moving").over(up_to_row([area], ["turn", "enodeb"])) - F.col("moving")
-
-    final = gain(
-        F.col("area_load") - moved_before("area"), F.col("target_load") + moved_before("target")
-    )
-    return _plan(wishes, F.when(final > 0, F.col("target")).otherwise(F.col("area")))
+    load = F.col("record_count") / mean_load
+    return lined_up.select("enodeb", load.alias("load"), area.alias("area"))
+
+
+def _districts(plan: DataFrame, ties: DataFrame, rng: Random) -> DataFrame:
+    """Each area's ``district``. A district grows from a random area, mostly along busy borders."""
+    across = plan.selectExpr("enodeb AS neighbour", "area AS other")
+    linked = plan.join(ties.join(across, "neighbour"), "enodeb", "left")
+    borders = defaultdict(Counter)
+    # There is a row for each pair of adjoining areas, however many records there are.
+    for area, other, moves in linked.groupBy("area", "other").agg(*sums("move_count")).collect():
+        borders[area][other] = moves
+
+    districts = {}
+    free = (area for area in rng.sample(sorted(borders), len(borders)) if area not in districts)
+    for count in range(len(borders)):
+        if count % _DISTRICT_AREAS == 0:
+            pull = Counter()
+        near = sorted(area for area in pull if area not in districts)
+        area = rng.choices(near, [pull[each] for each in near])[0] if near else next(free)
+        districts[area] = count // _DISTRICT_AREAS
+        pull += borders[area]
+    columns = [pa.array(values, pa.int32()) for values in (districts, districts.values())]
+    return plan.sparkSession.createDataFrame(pa.table(columns, ["area", "district"]))
+
+
+def _improve(plan: DataFrame, ties: DataFrame, tolerance: float, step: int) -> DataFrame:
+    """One pass. Loads are in units of the mean area load."""
+
+    def excess(load: float) -> float:
+        return max(abs(load - 1) - tolerance, 0)
+
+    def anneal(stations: pa.Table, links: pa.Table) -> pa.Table:
+        stations, rng = stations.sort_by("enodeb"), Random(step)
+        names, loads, homes = (stations[name].to_pylist() for name in ("enodeb", "load", "area"))
+        place = {name: at for at, name in enumerate(names)}
+        neighbours, area_loads = [Counter() for _ in names], Counter()
+        for link in links.to_pylist():
+            if link["neighbour"] in place:
+                neighbours[place[link["enodeb"]]][place[link["neighbour"]]] += link["move_count"]
+        for home, load in zip(homes, loads):
+            area_loads[home] += load
+        choices = [[*sorted(own), None] for own in neighbours]
+        areas, tries = sorted(area_loads), _SWEEPS * len(names)
+        all_ties = sum(own.total() for own in neighbours) + 1
+
+        # Both are counted from the plan that the pass was given.
+        imbalance = crossings = 0
+        best, best_homes = (0, 0), list(homes)
+        for attempt in range(tries):
+            station = rng.randrange(len(names))
+            guide, load, source = rng.choice(choices[station]), loads[station], homes[station]
+            target = rng.choice(areas) if guide is None else homes[guide]
+            if target == source:
+                continue
+            cut = sum(
+                moves * ((homes[other] == source) - (homes[other] == target))
+                for other, moves in neighbours[station].items()
+            )
+            strain = excess(area_loads[source] - load) + excess(area_loads[target] + load)
+            strain -= excess(area_loads[source]) + excess(area_loads[target])
+            # The heat falls and imbalance grows dear, so that areas take shape and then settle.
+            cooled = 30 ** (attempt / tries)
+            heat, price = 0.3 * all_ties / len(names) / cooled, 0.2 * all_ties / len(areas) * cooled
+            if cut + price * strain < -heat * math.log(1 - rng.random()):
+                homes[station] = target
+                area_loads.update({source: -load, target: load})
+                imbalance, crossings = imbalance + strain, crossings + cut
+                if (round(imbalance, 9), crossings) < best:
+                    best, best_homes = (round(imbalance, 9), crossings), list(homes)
+        planned = pa.array(best_homes, pa.int32())
+        return stations.select(["enodeb", "load"]).append_column("area", planned)
+
+    placed = plan.join(_districts(plan, ties, Random(step)), "area")
+    links = ties.join(placed.selectExpr("enodeb", "district AS own_district"), "enodeb")
+    districts = placed.groupBy("district").cogroup(links.groupBy("own_district"))
+    return districts.applyInArrow(anneal, "enodeb int, load double, area int")
 
 
 def _with_crossings(planned: DataFrame, moves: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from itertools import permutations
+
 import math
 
 import numpy as np
 
-from meterline.models import forecast, misuse, rating_groups, segments
+from meterline.models import forecast, misuse, rating_groups, segments, tracking_areas
 from meterline.operators.records import accepted_records
 from meterline.plans.inputs import accepted_history
 from meterline.plans.learning import queries as learning
@@ -132,6 +135,20 @@ def test_the_forecast_keeps_up_with_the_weekly_mean_without_seeing_its_day(spark
     assert_same_rows(blind.drop("actual_load"), result.drop("actual_load").toArrow())
 
 
+def test_load_from_two_months_back_affects_the_forecast(spark):
+    def load(age: int, hour: int, count: int) -> list:
+        start = f"{learning.FORECAST_DAY - timedelta(age):%Y%m%d}{hour}0000"
+        return [record(calling_cell_id="1" * 32, cust_local_start_date=start)] * count
+
+    def at_night(*rows) -> float:
+        accepted = accepted_records(raw_frame(spark, *rows))
+        result = forecast.forecast_hourly_load(accepted, learning.FORECAST_DAY)
+        return result.where("hour_of_day = 23").first().forecast_load
+
+    weekly = [row for age in (7, 14, 21) for row in load(age, 12, 10)]
+    assert at_night(*weekly) == 0 < at_night(*weekly, *load(63, 23, 10)) < 1
+
+
 def test_planted_misuse_scores_highest_and_for_the_right_reason(spark):
     def usage(sim: int, number: int, **unusual):
         usual = {"total_flux": 1000 + sim, "debit_amount": 1, "imei": f"{sim:015}"}
@@ -166,3 +183,24 @@ def test_replanned_areas_are_more_even_and_less_often_left(spark, sample_dir):
     current = plan.groupby("current_tai").record_count.sum()
     assert planned.std() < current.std() / 2
     assert plan.planned_crossings.sum() < plan.current_crossings.sum()
+    assert planned.between(0.9 * planned.mean(), 1.1 * planned.mean()).all()
+
+
+def test_planted_towns_become_areas_within_the_load_tolerance(spark):
+    """Eight towns of five stations, whose present areas each take a station from several towns."""
+    towns = [range(first, first + 5) for first in range(0, 40, 5)]
+    trips = [pair for town in towns for pair in permutations(town, 2)]
+    trips += [(town[0], (town[0] + 6) % 40) for town in towns]
+    rows = [
+        record(
+            calling_party_imsi=sim,
+            start_date=f"2024030118000{second}",
+            calling_cell_id=f"{station % 8:016}{station * 256:016}",
+        )
+        for sim, trip in enumerate(trips)
+        for second, station in enumerate(trip)
+    ]
+    accepted = accepted_records(raw_frame(spark, *rows))
+    plan = tracking_areas.replan_tracking_areas(accepted, tolerance=0.05).toPandas()
+    assert plan.groupby("planned_area").record_count.sum().tolist() == [42] * 8
+    assert (plan.current_crossings.sum(), plan.planned_crossings.sum()) == (168, 8)

@@ -4,26 +4,21 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from meterline.jobs import compaction, erasure, repair, retention, upsert
+from meterline.jobs.edits import retired_folder
 from meterline.jobs.load import load_records
-from meterline.jobs.partitions import superseded_folders
 from meterline.jobs.replay import RepeatableLoad, load_new_files
 from meterline.layout import ACCEPTED, RAW, REJECTED
-from meterline.operators.records import (
-    FILENAME_SOURCES,
-    RADIO_SOURCES,
-    STANDARD,
-    Enrichment,
-    rejected_as_raw,
-)
+from meterline.operators.records import FILENAME_SOURCES, RADIO_SOURCES, STANDARD, Enrichment
 from meterline.plans.catalogue import QUERIES
 from meterline.session import configured
-from meterline.sinks.datasets import SINKS, CatalogTable, Outputs, ParquetFolder
+from meterline.sinks.datasets import SINKS, CatalogTable, Dataset, Outputs, ParquetFolder
 from meterline.sources.landing import DEFAULT_PATTERN, Landing
 from meterline.sources.tables import SCHEMAS
 from meterline.streaming import monitors
@@ -50,12 +45,12 @@ _ARGUMENTS = {
     "files_per_batch": {"nargs": "?", "default": 1, "type": int, "help": "most files in a batch"},
     "records": {"help": "Parquet with the 417 raw fields and raw_filename"},
     "table": {"help": "an external catalog table"},
+    "dataset": {"help": "a folder of loaded records or, with --sink table, a catalog table"},
     "location": {"help": "the table's folder, which may hold loaded records already"},
     "summary": {"help": "the folder of daily totals"},
     "first_kept_month": {"type": int, "help": "yyyyMM; earlier months expire"},
     "requests": {"help": "Parquet with subscribers' requests"},
     "register": {"help": "Parquet with the subscriber register"},
-    "quarantine": {"help": "the new home of the records that stay rejected"},
     "set_aside": {"help": "the folder for records without ids"},
     "monitor": {"choices": MONITORS, "help": "the table to keep current"},
     "folder": {"help": "the folder for the monitor's table and checkpoint"},
@@ -71,7 +66,7 @@ _ARGUMENTS = {
     "--filename-source": {
         "choices": FILENAME_SOURCES,
         "default": STANDARD.filename_source,
-        "help": "store the delivered file's name, or the one in the record's last field",
+        "help": "store the delivered file's name or path, or the name in the last field",
     },
     "--radio-source": {
         "choices": RADIO_SOURCES,
@@ -146,53 +141,44 @@ def create_table(spark: SparkSession, args: Namespace) -> None:
     CatalogTable(args.table, LAYOUTS[args.layout]).create(spark, args.location)
 
 
-@_command("table", "--layout")
+@_command("dataset", "--sink", "--layout")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files as large ones."""
-    compaction.compact(spark, CatalogTable(args.table, LAYOUTS[args.layout]))
+    with _maintaining(spark, args.sink, args.dataset, args.layout) as dataset:
+        compaction.compact(spark, dataset)
 
 
-@_command("table", "summary", "first_kept_month")
+@_command("dataset", "summary", "first_kept_month", "--sink")
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Replace closed months by daily totals."""
-    table, summary = CatalogTable(args.table, ACCEPTED), retention.UsageSummary(args.summary)
-    retention.expire_months(spark, table, summary, args.first_kept_month)
+    summary = retention.UsageSummary(args.summary)
+    with _maintaining(spark, args.sink, args.dataset) as dataset:
+        retention.expire_months(spark, dataset, summary, args.first_kept_month)
 
 
-@_command("table", "requests", "--layout")
+@_command("dataset", "requests", "--sink", "--layout")
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the records that subscribers asked for."""
     requests = spark.read.schema(SCHEMAS["subscriber_requests"]).parquet(args.requests)
-    erasure.erase_subscribers(CatalogTable(args.table, LAYOUTS[args.layout]), requests)
+    with _maintaining(spark, args.sink, args.dataset, args.layout) as dataset:
+        erasure.erase_subscribers(dataset, requests)
 
 
-@_command("table", "set_aside", *_LANDING, "--load-time")
+@_command("dataset", "set_aside", *_LANDING, "--sink", "--load-time")
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge landed files into a table of current records."""
-    landing = Landing(args.input, args.pattern)
-    table, set_aside = CatalogTable(args.table, ACCEPTED), ParquetFolder(args.set_aside, RAW)
-    upsert.merge_files(spark, landing, table, set_aside, args.load_time)
+    """Merge newly landed files into a dataset of current records."""
+    landing, set_aside = Landing(args.input, args.pattern), ParquetFolder(args.set_aside, RAW)
+    with _maintaining(spark, args.sink, args.dataset) as dataset:
+        upsert.merge_files(spark, landing, dataset, set_aside, args.load_time)
 
 
-@_command("register", "quarantine", "accepted", "rejected", "--sink", "--load-time")
+@_command("register", "accepted", "rejected", "--sink", "--load-time")
 def recover(spark: SparkSession, args: Namespace) -> None:
-    """Mend rejected records from the register, and load those that then pass."""
-    dataset = SINKS[args.sink]
-    repair.recover_rejects(
-        rejected_as_raw(dataset(args.rejected, REJECTED).read(spark)),
-        spark.read.schema(SCHEMAS["subscriptions"]).parquet(args.register),
-        dataset(args.accepted, ACCEPTED),
-        dataset(args.quarantine, REJECTED),
-        args.load_time,
-    )
-
-
-@_command("table", "--layout")
-def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that maintenance has left behind, so that they can be purged."""
-    table = CatalogTable(args.table, LAYOUTS[args.layout])
-    for folder in superseded_folders(spark, table):
-        print(folder)
+    """Mend rejected records from the register, and move those that then pass."""
+    register = spark.read.schema(SCHEMAS["subscriptions"]).parquet(args.register)
+    accepted = SINKS[args.sink](args.accepted, ACCEPTED)
+    with _maintaining(spark, args.sink, args.rejected, "rejected") as rejected:
+        repair.recover_rejects(rejected, register, accepted, args.load_time)
 
 
 @_command("query", "data_dir", "--output")
@@ -205,6 +191,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+@contextmanager
+def _maintaining(
+    spark: SparkSession, sink: str, name: str, layout: str = "accepted"
+) -> Iterator[Dataset]:
+    dataset = SINKS[sink](name, LAYOUTS[layout])
+    yield dataset
+    if (retired := retired_folder(spark, dataset)).exists():
+        print(f"Replaced files are kept until you delete them: {retired.path}")
+
+
 def _outputs(args: Namespace) -> Outputs:
     return Outputs.route(args.accepted, args.rejected, args.manifest, args.sink, args.unclassified)
 
@@ -216,6 +212,12 @@ def _enrichment(args: Namespace) -> Enrichment:
 def parser() -> ArgumentParser:
     top = ArgumentParser("meterline", description=__doc__)
     top.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+    top.add_argument(
+        "--log-level",
+        choices=("DEBUG", "INFO", "WARNING"),
+        default="INFO",
+        help="DEBUG adds Spark's full progress report for each batch",
+    )
     commands = top.add_subparsers(dest="command", metavar="command", required=True)
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(
@@ -239,7 +241,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("meterline").setLevel(logging.INFO)
+    logging.getLogger("meterline").setLevel(args.log_level)
     builder = SparkSession.builder.appName(f"meterline {args.command}")
     builder = builder.config("spark.sql.session.timeZone", "UTC")
     spark = (builder.enableHiveSupport() if args.hive else builder).getOrCreate()

@@ -1,8 +1,8 @@
-"""Running independent Spark actions at the same time."""
+"""Running independent Spark actions and file system calls at the same time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -22,3 +22,9 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+def for_each(call: Callable[[T], object], items: Iterable[T]) -> None:
+    """Make a file system call for each item, several at a time."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        list(pool.map(call, items))

@@ -38,6 +38,16 @@ def split_fields(line: str, wanted: int) -> Column:
     return F.transform(fields, lambda field: F.when(F.octet_length(field) > 0, field))
 
 
+def join_fields(fields: str) -> Column:
+    """An array of fields without quotes or line breaks as a line: the inverse of the split."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), field, F.lit('"'))
+        return F.when(field.contains(SEPARATOR), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), SEPARATOR, null_replacement="")
+
+
 def field_count(line: str) -> Column:
     """The number of fields in a line; a separator inside a quoted field does not count."""
     text = F.col(line)

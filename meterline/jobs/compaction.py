@@ -4,54 +4,57 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
-from meterline.jobs.partitions import PartitionEdit
+from meterline.jobs.edits import Edit, FileGroup, file_groups, stored_rows
 from meterline.operators.hot_keys import join_with_nulls
-from meterline.sinks.datasets import CatalogTable
+from meterline.sinks.datasets import Dataset
 from meterline.storage import Workspace
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def partition_files(spark: SparkSession, table: CatalogTable) -> DataFrame:
-    """Per partition: its ``files``, ``bytes`` and ``records``. Only file footers are read."""
-    keys = table.layout.partition_by
-    files = table.read(spark).groupBy(*keys, "_metadata.file_path", "_metadata.file_size").count()
-    return files.groupBy(*keys).agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.sum("count").alias("records"),
-    )
-
-
 def compact(
-    spark: SparkSession, table: CatalogTable, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, dataset: Dataset, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for; no row changes.
+    """Merge small files wherever that makes them fewer; no row changes.
 
-    Returns ``partition_files`` as it was before.
+    A file of three quarters of the target or more stays, unless its partition fits into one file.
+    Returns each partition's ``files``, ``bytes`` and ``records`` as they were before.
     """
-    keys = table.layout.partition_by
-    before = Workspace(spark).keep(partition_files(spark, table))
-    scattered = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-    scattered = scattered.where("files > wanted")
-    work = scattered.agg(*sums("records", "bytes", "wanted"), F.max("wanted").alias("most")).first()
-    if not work.records:
-        return before
-
-    edit = PartitionEdit(table, scattered)
-    cores = spark.sparkContext.defaultParallelism
+    keys = dataset.layout.partition_by
+    size = F.col("_metadata.file_size").alias("bytes")
+    by_file = stored_rows(spark, dataset).groupBy(*keys, "stored_file", size)
+    files = Workspace(spark).keep(by_file.agg(F.count("*").alias("records")))
+
+    partition = Window.partitionBy(*keys)
+    wanted = F.ceil(F.sum("bytes").over(partition) / target_bytes)
+    is_small = F.expr("wanted = 1") | (F.col("bytes") < 0.75 * target_bytes)
+    small = files.withColumn("wanted", wanted).where(is_small)
+    counted = small.withColumns({"wanted": wanted, "files": F.count("*").over(partition)})
+    scattered = counted.where("files > wanted")
+    for group in file_groups(dataset, scattered):
+        _merge(group, group.among(scattered), target_bytes)
+    return files.groupBy(*keys).agg(F.count("*").alias("files"), *sums("bytes", "records"))
+
+
+def _merge(group: FileGroup, files: DataFrame, target_bytes: int) -> None:
+    keys, rows = group.dataset.layout.partition_by, group.rows()
+    partitions = files.groupBy(*keys, "wanted").agg(*sums("records", "bytes"))
+    most = F.max("wanted").alias("most")
+    work = partitions.agg(*sums("records", "bytes", "wanted"), most).first()
+    cores = group.spark.sparkContext.defaultParallelism
     tasks = min(work.wanted, max(math.ceil(work.bytes / target_bytes), cores))
     if work.most == 1:
-        dealt = edit.rows.repartition(tasks, *keys)
+        dealt = rows.repartition(tasks, *keys)
     else:
         # A partition's rows are dealt out to as many neighbouring tasks as it is to have files.
-        rows = edit.rows.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        rows = join_with_nulls(rows, scattered.select(*keys, "wanted"), keys)
+        rows = rows.withColumn("lot", F.xxhash64("stored_file", "_metadata.row_index"))
+        rows = join_with_nulls(rows, F.broadcast(partitions.select(*keys, "wanted")), keys)
         task = F.pmod(F.hash(*keys) + F.pmod("lot", "wanted"), F.lit(tasks))
         dealt = rows.repartitionById(tasks, task.cast("int"))
-    edit.replace(dealt, work.records)
-    return before
+    edit = Edit(group.spark)
+    edit.add(group.dataset, dealt, work.records)
+    edit.commit(replacing=group)

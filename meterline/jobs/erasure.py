@@ -6,41 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
-from meterline.jobs.partitions import delete_rows
+from meterline.jobs.edits import delete_rows, stored_rows
 from meterline.layout import NUMBER, TEXT, Layout
-from meterline.operators.hot_keys import join_with_nulls
+from meterline.operators.hot_keys import having_key, join_with_nulls
 from meterline.operators.records import typed_columns
 from meterline.operators.subscribers import moments_to_erase, requested_periods
-from meterline.sinks.datasets import CatalogTable
+from meterline.sinks.datasets import Dataset
 from meterline.storage import Workspace
 
 
-def erase_subscribers(table: CatalogTable, requests: DataFrame) -> DataFrame:
-    """Rewrite the partitions of an accepted or a rejected table without the requested records.
+def erase_subscribers(dataset: Dataset, requests: DataFrame) -> DataFrame:
+    """Rewrite the files of an accepted or a rejected dataset without the requested records.
 
-    Returns ``rows_erased`` and ``rows_left`` per event hour. The erased rows remain in the
-    ``superseded_folders``, so an erasure is complete only once those have been purged.
+    Afterwards no file of the dataset holds them. The files that did are in its ``retired_folder``,
+    which the owner must delete to make the erasure final. Returns ``rows_erased`` and
+    ``rows_left`` per event hour.
     """
     spark = requests.sparkSession
-    workspace, usage = Workspace(spark), _usage(table.layout)
-    partition = F.struct(*table.layout.partition_by).alias("partition")
-    stored = table.read(spark).select(usage.alias("row_key"), partition).select("*", "row_key.*")
+    workspace, usage = Workspace(spark), _usage(dataset.layout)
+    stored = stored_rows(spark, dataset).select(usage.alias("row_key"), "stored_file")
 
-    # The search reads three columns; whole rows are read only from partitions with a hit.
-    named = stored.join(requested_periods(requests, "erase"), NUMBER, "semi")
+    # The search reads three columns; whole rows are read only from files with a hit.
+    periods = requested_periods(requests, "erase")
+    named = having_key(stored.select("*", "row_key.*"), periods, NUMBER)
     candidates = workspace.keep(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")))
     covered = moments_to_erase(candidates, requests)
     hits = workspace.keep(join_with_nulls(candidates, covered, [NUMBER, "moment"], "semi"))
-    delete_rows(table, hits.select("partition.*", "row_key", "row_count"), usage)
+    delete_rows(dataset, hits, usage)
 
     erased = hits.selectExpr("event_hour", "row_count AS rows_erased", "0L AS rows_left")
-    left = table.read(spark).select(usage["event_hour"], F.lit(0), F.lit(1))
+    left = dataset.read(spark).select(usage["event_hour"], F.lit(0), F.lit(1))
     report = erased.union(left).groupBy("event_hour").agg(*sums("rows_erased", "rows_left"))
     return workspace.keep(report)
 
 
 def _usage(layout: Layout) -> Column:
-    """The typed number, start and event hour of a row in either kind of table."""
+    """The typed number, start and event hour of a row in either kind of dataset."""
     names = [NUMBER, "start_date", "event_hour"]
     values = typed_columns(*names) if layout.types[NUMBER] == TEXT else names
     shape = f"struct<{NUMBER}: bigint, moment: timestamp, event_hour: int>"

@@ -7,22 +7,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.concurrency import together
 from meterline.functions import clock, derived
 from meterline.functions.aggregates import sums
-from meterline.functions.validation import IS_ACCEPTED, IS_REJECTED
-from meterline.jobs.partitions import delete_rows
-from meterline.layout import ACCEPTED, VERSION_KEY
+from meterline.functions.validation import IS_ACCEPTED
+from meterline.jobs.edits import Edit, delete_rows, file_groups, finish_edits, stored_rows
+from meterline.layout import MANDATORY_FIELDS, VERSION_KEY
 from meterline.operators.deliveries import file_loads
-from meterline.operators.packing import exposing
-from meterline.operators.records import accepted_for_storage, rejected_for_storage, typed_columns
+from meterline.operators.packing import exposing, unpack
+from meterline.operators.placement import by_partition
+from meterline.operators.records import (
+    accepted_for_storage,
+    rejected_as_raw,
+    typed_columns,
+    typed_records,
+)
 from meterline.operators.subscribers import REGISTER_FIELDS, filled_from_register
 from meterline.operators.versions import distinct_deliveries
-from meterline.sinks.datasets import CatalogTable, Dataset
+from meterline.sinks.datasets import Dataset
 from meterline.storage import Workspace, cached
 
 # All that a stored row says about where it came from: its file's base name and its load.
 _ORIGIN = ["filename", "load_processing_timestamp"]
+_ADDRESS = ["stored_file", "stored_row"]
 
 
 def load_without_repeats(
@@ -38,59 +44,68 @@ def load_without_repeats(
             *typed_columns(*shown), "copy_count", "file_count", "raw_filename AS first_file"
         )
         report = Workspace(raw.sparkSession).keep(report)
-        accepted.append(accepted_for_storage(sets, load_time))
+        accepted.append(typed_records(unpack(sets), load_time))
     return report
 
 
 def recover_rejects(
-    raw: DataFrame,
+    rejected: Dataset,
     subscriptions: DataFrame,
     accepted: Dataset,
-    quarantine: Dataset,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Fill the rejected among the raw records from the register, and validate them again.
+    """Fill stored rejected records from the register, and validate them again.
 
-    Those that now pass are appended to ``accepted``; the others go to ``quarantine`` as they
-    came. Returns every rejected record as ``filled_from_register`` left it.
+    Those that now pass move to ``accepted``: they leave ``rejected`` in the same edit, so a record
+    is stored once however often the job is run or interrupted. The others stay as they came.
+    Returns the deciding fields of every rejected record as ``filled_from_register`` left them.
     """
-    spark, load_time = raw.sparkSession, clock.resolve(load_time)
-    repaired = Workspace(spark).keep(filled_from_register(raw.where(IS_REJECTED), subscriptions))
-    mended = accepted_for_storage(repaired, load_time)
-    as_they_came = {field: F.col(f"original.{field}") for field in REGISTER_FIELDS}
-    unmended = repaired.where("NOT now_accepted").withColumns(as_they_came)
-    together(
-        spark,
-        lambda: accepted.append(mended),
-        lambda: quarantine.append(rejected_for_storage(unmended, load_time)),
-    )
-    return repaired
+    spark, load_time = subscriptions.sparkSession, clock.resolve(load_time)
+    finish_edits(spark, accepted)
+    place = F.col("_metadata.row_index").alias("stored_row")
+    deciding = ["filename", "cdr_id", "start_date", *MANDATORY_FIELDS]
+    stored = stored_rows(spark, rejected).select("stored_file", place, *deciding)
+    findings = Workspace(spark).keep(filled_from_register(stored, subscriptions))
+
+    fill = F.struct(*REGISTER_FIELDS).alias("fill")
+    fills = findings.where("now_accepted").select(*_ADDRESS, fill)
+    for group in file_groups(rejected, fills):
+        rows, moving = group.rows(), group.among(fills).count()
+        marked = rows.select("*", place).join(group.among(fills), _ADDRESS, "left")
+        filled = {field: F.col("fill")[field] for field in REGISTER_FIELDS}
+        mended = rejected_as_raw(marked.where("fill IS NOT NULL").withColumns(filled))
+        unmended = by_partition(marked.where("fill IS NULL"), rejected.layout.partition_by)
+        edit = Edit(spark)
+        edit.add(accepted, accepted_for_storage(mended, load_time), moving)
+        edit.add(rejected, unmended, rows.count() - moving)
+        edit.commit(replacing=group)
+    return findings.drop(*_ADDRESS)
 
 
 def repair_double_loads(
-    table: CatalogTable,
+    table: Dataset,
     manifest: DataFrame,
     raw: DataFrame,
     corrected_manifest: Dataset,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Make an accepted table hold every file exactly once.
+    """Make an accepted dataset hold every file exactly once.
 
     The manifest shows which files were loaded again and which never; ``raw`` has the records
-    of all files. The partitions with rows of later loads are rewritten without them, and absent
+    of all files. The stored files with rows of later loads are rewritten without them, and absent
     files are appended. Returns the rows before, removed, added and after per event hour.
     The corrected manifest is written last, so an interrupted repair is simply run again.
     """
     spark = raw.sparkSession
     workspace = Workspace(spark)
-    partition = ACCEPTED.partition_by
     files = workspace.keep(_file_states(manifest, raw, load_time))
     reloaded = raw.join(
         files.where("reload").selectExpr("file_path AS raw_filename", "load_date", "load_count"),
         "raw_filename",
     )
 
-    stored = workspace.keep(table.read(spark).groupBy(*partition, *_ORIGIN).count())
+    origins = stored_rows(spark, table).groupBy("stored_file", "event_hour", *_ORIGIN)
+    stored = workspace.keep(origins.count())
     suspect = stored.join(files.where("load_count != 1"), "filename", "semi")
     dropped = workspace.keep(suspect.join(files.where("NOT reload"), _ORIGIN, "anti"))
     arriving = reloaded.where(IS_ACCEPTED).selectExpr(*typed_columns("event_hour"), "load_count")
@@ -99,7 +114,7 @@ def repair_double_loads(
     origin = F.struct(*_ORIGIN)
     doomed = dropped.withColumns({"row_key": origin, "row_count": F.col("count")})
     delete_rows(table, doomed, origin)
-    if arrivals := arriving.agg(*sums("count")).first()[0]:
+    if not arriving.isEmpty():
         table.append(accepted_for_storage(reloaded, "load_date"))
     entries = files.selectExpr("file_path AS filename", "load_date")
     corrected_manifest.append(entries.join(corrected_manifest.read(spark), "filename", "anti"))

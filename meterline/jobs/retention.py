@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 from meterline.concurrency import together
 from meterline.errors import CountMismatch
 from meterline.functions.aggregates import AMOUNT, sums, totals
-from meterline.jobs.partitions import PartitionEdit
-from meterline.layout import INT, LONG, TEXT, Layout
+from meterline.jobs.edits import Edit, file_groups, finish_edits, stored_rows
+from meterline.layout import INT, LONG, Layout
 from meterline.operators.placement import by_partition
 from meterline.operators.radio import LOCAL_DAY
-from meterline.sinks.datasets import CatalogTable, ParquetFolder
+from meterline.sinks.datasets import Dataset, ParquetFolder
+from meterline.storage import Workspace
 
 _GROUP = ("local_day", "calling_party_number", "billing_month")
 _DAYS = Layout(
@@ -25,62 +25,24 @@ _DAYS = Layout(
         "record_count": LONG,
         "total_flux": AMOUNT,
         "debit_amount": AMOUNT,
-        "run_id": TEXT,
         "billing_month": INT,
     },
     ("billing_month",),
 )
-_SOURCES = Layout({"source_file": TEXT, "run_id": TEXT})
-_RUNS = Layout({"run_id": TEXT})
 
 
 @dataclass(frozen=True)
 class UsageSummary:
-    """A folder with daily totals, and with the list of the detail files that they cover.
-
-    What a run writes counts only once the run is listed as finished, and no file is covered
-    twice. So a run can be repeated after a crash at any point, and late records add to a
-    closed month.
-    """
+    """A folder of daily totals. Records that come after their month has expired add to them."""
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._finished(spark, self._days).groupBy(*_GROUP).agg(*_figures())
-
-    def add(self, detail: DataFrame) -> None:
-        """Take in stored accepted rows, except those of files that are covered already."""
-        spark, run_id = detail.sparkSession, F.lit(uuid.uuid4().hex)
-        traced = detail.withColumn("source_file", F.col("_metadata.file_path"))
-        fresh = traced.join(self._finished(spark, self._sources), "source_file", "anti")
-        days = daily_usage(fresh).withColumn("run_id", run_id)
-        if not self._days.append(by_partition(days, _DAYS.partition_by)):
-            return
-        files = fresh.select("source_file").distinct().withColumn("run_id", run_id)
-        stored, original, _ = together(
-            spark,
-            self._days.read(spark).where(F.col("run_id") == run_id).agg(*_figures()).first,
-            _usage(fresh).agg(*_figures()).first,
-            lambda: self._sources.append(files),
-        )
-        if stored != original:
-            raise CountMismatch(f"the summary has {stored}, but the detail has {original}")
-        self._runs.append(spark.range(0, 1, numPartitions=1).withColumn("run_id", run_id))
-
-    def _finished(self, spark: SparkSession, part: ParquetFolder) -> DataFrame:
-        return part.read(spark).join(self._runs.read(spark), "run_id", "semi")
-
     @property
-    def _days(self) -> ParquetFolder:
-        return ParquetFolder(f"{self.path}/days", _DAYS)
+    def days(self) -> ParquetFolder:
+        return ParquetFolder(self.path, _DAYS)
 
-    @property
-    def _sources(self) -> ParquetFolder:
-        return ParquetFolder(f"{self.path}/sources", _SOURCES)
-
-    @property
-    def _runs(self) -> ParquetFolder:
-        return ParquetFolder(f"{self.path}/runs", _RUNS)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.days.read(spark).groupBy(*_GROUP).agg(*_figures())
 
 
 def daily_usage(accepted: DataFrame) -> DataFrame:
@@ -89,15 +51,26 @@ def daily_usage(accepted: DataFrame) -> DataFrame:
 
 
 def expire_months(
-    spark: SparkSession, table: CatalogTable, summary: UsageSummary, first_kept_month: int
+    spark: SparkSession, accepted: Dataset, summary: UsageSummary, first_kept_month: int
 ) -> DataFrame:
     """Summarise the months before ``first_kept_month`` (yyyyMM), check the totals, drop them.
 
-    Records without a billing month never expire. Returns the whole summary.
+    A file leaves the dataset in the same edit that adds it to the summary, so each record counts
+    once however often the job is run or interrupted. Records without a billing month never expire.
+    Returns the whole summary.
     """
-    edit = PartitionEdit(table, table.read(spark).where(F.col("billing_month") < first_kept_month))
-    summary.add(edit.rows)
-    edit.drop()
+    finish_edits(spark, summary.days)
+    expired = stored_rows(spark, accepted).where(F.col("billing_month") < first_kept_month)
+    files = Workspace(spark).keep(expired.select("stored_file").distinct())
+    for group in file_groups(accepted, files):
+        detail, edit = group.rows(), Edit(spark)
+        staged = edit.add(summary.days, by_partition(daily_usage(detail), _DAYS.partition_by))
+        summed, original = together(
+            spark, staged.read(spark).agg(*_figures()).first, _usage(detail).agg(*_figures()).first
+        )
+        if summed != original:
+            raise CountMismatch(f"the summary has {summed}, but the detail has {original}")
+        edit.commit(replacing=group)
     return summary.read(spark)
 
 

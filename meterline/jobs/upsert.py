@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +11,30 @@ from pyspark.sql import functions as F
 from meterline.concurrency import together
 from meterline.functions.casts import typed
 from meterline.functions.validation import IS_ACCEPTED
-from meterline.jobs.partitions import delete_rows
-from meterline.layout import ACCEPTED, LOCAL_START, MANDATORY_FIELDS, RECORD_KEY
-from meterline.operators.packing import exposing, pack, unpack
+from meterline.jobs.edits import delete_rows, stored_rows
+from meterline.jobs.side_output import set_aside_once
+from meterline.layout import D20, LOCAL_START, MANDATORY_FIELDS, RECORD_KEY, TEXT, Layout
+from meterline.operators.packing import exposing, pack
 from meterline.operators.records import accepted_for_storage, typed_columns
 from meterline.operators.versions import HAS_KEY, VERSION_ORDER, latest_raw_records
-from meterline.sinks.datasets import CatalogTable, Dataset
-from meterline.sources.landing import Landing
+from meterline.sinks.datasets import Dataset, ParquetFolder
+from meterline.sources.landing import LISTING, Landing
 from meterline.storage import Workspace, cached
 
 _ORDER = (*VERSION_ORDER, "event_hour", "billing_month")
 _KEY = f"struct({', '.join(RECORD_KEY)})"
 _VERSION = f"struct({', '.join(_ORDER)})"
+_ACTIONS = Layout(dict.fromkeys(RECORD_KEY, D20) | {"merge_action": TEXT})
 
 
 def merge_records(
-    raw: DataFrame, table: CatalogTable, set_aside: Dataset, load_time: datetime | None = None
+    raw: DataFrame, table: Dataset, set_aside: Dataset, load_time: datetime | None = None
 ) -> DataFrame:
     """Merge the accepted among the raw records into a table with one row per record.
 
     A stored row is replaced only by a version that ranks strictly above it, so merging the
     same files again changes nothing. Which rows change is decided on a few columns. The new
-    rows are appended, and then the partitions that hold a beaten row are rewritten without it;
+    rows are appended, and then the files that hold a beaten row are rewritten without it;
     a merge that is cut off between the two is completed by running it again.
 
     Records without a full key go to ``set_aside``, a dataset of raw records. Returns the
@@ -39,10 +42,11 @@ def merge_records(
     """
     deciding = [*MANDATORY_FIELDS, *RECORD_KEY, *VERSION_ORDER, LOCAL_START]
     valid = exposing(raw, deciding).where(IS_ACCEPTED)
+    keyless = valid.where(" OR ".join(f"{typed(name)} IS NULL" for name in RECORD_KEY))
     actions, _ = together(
         raw.sparkSession,
         lambda: _merge(valid, table, load_time),
-        lambda: _set_aside_keyless(valid, set_aside),
+        lambda: set_aside_once(keyless, set_aside),
     )
     return actions
 
@@ -50,29 +54,37 @@ def merge_records(
 def merge_files(
     spark: SparkSession,
     landing: Landing,
-    table: CatalogTable,
+    table: Dataset,
     set_aside: Dataset,
     load_time: datetime | None = None,
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """``merge_records`` for landed files, which are parsed once for all of its steps."""
-    with cached(pack(landing.read(spark))) as raw:
-        return merge_records(raw, table, set_aside, load_time)
-
-
-def _set_aside_keyless(valid: DataFrame, set_aside: Dataset) -> None:
-    keyless = valid.where(" OR ".join(f"{typed(name)} IS NULL" for name in RECORD_KEY))
-    seen_files = set_aside.read(valid.sparkSession).select("raw_filename").distinct()
-    set_aside.append(unpack(keyless.join(seen_files, "raw_filename", "anti").hint("rebalance")))
-
+    """``merge_records`` for the landed files that are new, or have changed, since the last merge.
 
-def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) -> DataFrame:
+    A list of the merged files is kept in a hidden folder of the table.
+    """
+    workspace = Workspace(spark)
+    merged = ParquetFolder(f"{table.folder(spark).path}/_merged/files", LISTING)
+    waiting = workspace.keep(landing.listing(spark).subtract(merged.read(spark)))
+    actions = ParquetFolder(workspace.new_path("actions"), _ACTIONS)
+    paths = (row.file_path for row in waiting.sort("file_path").toLocalIterator())
+    for files in batched(paths, files_per_batch):
+        with cached(pack(landing.read_files(spark, files))) as raw:
+            actions.append(merge_records(raw, table, set_aside, load_time))
+        merged.append(waiting.where(F.col("file_path").between(files[0], files[-1])))
+    # A record that one batch inserts and a later one updates is new to the table.
+    first_action = F.min("merge_action").alias("merge_action")
+    return actions.read(spark).groupBy(*RECORD_KEY).agg(first_action)
+
+
+def _merge(valid: DataFrame, table: Dataset, load_time: datetime | None) -> DataFrame:
     workspace = Workspace(valid.sparkSession)
     offers = valid.selectExpr(*typed_columns(*RECORD_KEY, *_ORDER)).where(HAS_KEY)
     best_offers = offers.groupBy(F.expr(_KEY).alias("record_key")).agg(
         F.expr(f"max({_VERSION}) AS offered")
     )
-    stored = table.read(valid.sparkSession)
-    versions = stored.selectExpr(f"{_KEY} AS record_key", f"{_VERSION} AS stored")
+    stored = stored_rows(valid.sparkSession, table)
+    versions = stored.selectExpr(f"{_KEY} AS record_key", f"{_VERSION} AS stored", "stored_file")
     # An interrupted merge leaves a record in two versions, so each stored row is judged by itself.
     compared = workspace.keep(best_offers.join(versions, "record_key", "left"))
     winners = workspace.keep(
@@ -81,15 +93,13 @@ def _merge(valid: DataFrame, table: CatalogTable, load_time: datetime | None) ->
         .where("unbeaten = 0")
     )
 
-    if arrivals := winners.count():
+    if not winners.isEmpty():
         latest = latest_raw_records(valid, f"struct({', '.join(typed_columns(*_ORDER))})")
         arriving = latest.join(winners, "record_key", "semi")
         table.append(accepted_for_storage(arriving, load_time))
 
     beaten = compared.where("stored < offered").selectExpr(
-        *(f"stored.{name}" for name in ACCEPTED.partition_by),
-        "struct(record_key, stored) AS row_key",
-        "1L AS row_count",
+        "stored_file", "struct(record_key, stored) AS row_key", "1L AS row_count"
     )
     delete_rows(table, beaten, F.expr(f"struct({_KEY} AS record_key, {_VERSION} AS stored)"))
     action = "if(rows = 0, 'inserted', 'updated') AS merge_action"

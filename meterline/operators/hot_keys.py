@@ -13,8 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import clock
+from meterline.storage import Workspace
 
 LANES = 1024
+# A key is a few numbers or a file name, so this many take about 100 MB at most.
+BROADCAST_KEYS = 300_000
+# A salted join copies one side for each lane. Spark splits a lane further if it is still too busy.
+JOIN_LANES = 32
 
 
 def time_block(timestamp: str, seconds: int = clock.HOUR_SECONDS) -> Column:
@@ -31,6 +36,28 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """An equi-join that deals each key's ``rows`` to several tasks, by ``spread_by``."""
+    laned = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), F.lit(JOIN_LANES)))
+    copies = per_key.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(JOIN_LANES - 1))))
+    # Catalyst does not count the copies when it judges whether a side is small enough to broadcast.
+    return laned.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``. No task gets all rows of a busy key.
+
+    Few keys are broadcast, unless the session forbids broadcasts; for many the join is salted.
+    """
+    keys = wanted.select(key).distinct()
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if may_broadcast and keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "semi")
+    return salted_join(rows, keys, [key], rows.columns, "semi")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
@@ -69,6 +96,25 @@ def with_running_total(
     return join_with_nulls(blocked, carried, pieces).select(*rows.columns, running.alias(name))
 
 
+def with_row_numbers(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``row_number``: each row's place in its group, from 0. Rows may tie in the order.
+
+    Spark cuts the sorted rows into even ranges, so this needs no natural blocks in the order.
+    """
+    # The task that read a row breaks ties, so that even a flood of equal rows is divided.
+    sorting = [key, *order, "_reader"]
+    ranged = rows.withColumn("_reader", F.spark_partition_id()).repartitionByRange(*sorting)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = ranged.sortWithinPartitions(*sorting).withColumns(places)
+    stored = Workspace(rows.sparkSession).keep(stored)
+    extent = F.min("_place").alias("low"), F.count("*").alias("n")
+    ranges = stored.groupBy(key, "_range").agg(*extent)
+    shift = F.sum("n").over(up_to_row([key], ["_range"])) - F.col("n") - F.col("low")
+    shifts = ranges.select(key, "_range", shift.alias("_shift"))
+    numbered = join_with_nulls(stored, shifts, [key, "_range"])
+    return numbered.selectExpr(*rows.columns, "_place + _shift AS row_number")
+
+
 def with_group_figures(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.hot_keys import with_group_figures
+from meterline.operators.hot_keys import salted_join, with_group_figures
 
 FEW_PERIODS = 16
 
@@ -105,7 +105,7 @@ def _meet(
     # A key has at most one distinct moment per second, however many records it has.
     distinct = moments.select(*keys, "moment").distinct()
     leaves = distinct.withColumn("_leaf", F.unix_seconds("moment") + _LEAF_OF_1970)
-    probes = leaves.join(crowded, list(keys), "left").withColumn(
+    probes = salted_join(leaves, crowded, keys, ["moment"], "left").withColumn(
         "_cell", F.expr(f"explode(if(_periods IS NULL, {_ANY_TIME}, {_CELLS_OF_MOMENT}))")
     )
     return probes.join(tiles, [*keys, "_cell"]).where("_since <= _leaf AND _leaf < _until")

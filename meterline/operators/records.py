@@ -21,7 +21,11 @@ from meterline.operators.placement import by_partition
 # A moment, the name of a timestamp column that holds one per row, or None for now.
 LoadTime = datetime | str | None
 
-FILENAME_SOURCES = {"path": derived.base_name("raw_filename"), "field": derived.UPSTREAM_NAME}
+FILENAME_SOURCES = {
+    "path": derived.base_name("raw_filename"),
+    "whole-path": "raw_filename",
+    "field": derived.UPSTREAM_NAME,
+}
 RADIO_SOURCES = {
     "cell": derived.SHORT_CELL_NUMBER,
     "eci": derived.valid_cell_number(derived.LOCATION["eci"]),
@@ -29,19 +33,39 @@ RADIO_SOURCES = {
 }
 
 
+@dataclass(frozen=True)
+class Correction:
+    """A further way to read a field, as SQL over the raw record.
+
+    Where ``applies`` is true, the field is ``value``; other text is typed as before.
+    """
+
+    field: str
+    applies: str
+    value: str
+
+    def __post_init__(self) -> None:
+        if self.field not in FIELDS or self.field in (*MANDATORY_FIELDS, LOCAL_START, "filename"):
+            raise ValueError(f"{self.field} is no field, or decides where a record is stored")
+
+
 @dataclass(frozen=True)
 class Enrichment:
     """Choices in how the derived columns are filled.
 
-    ``filename_source``: store the name of the delivered file (``path``), or that of the
-    gateway's export file, which is the record's last field (``field``).
+    ``filename_source``: store the name of the delivered file (``path``), its path within the
+    landing folder (``whole-path``), or the name of the gateway's export file, which is the
+    record's last field (``field``).
 
     ``radio_source``: decode ``enodeb`` and ``cell_id`` from a short ``calling_cell_id``
     (``cell``), from the cell identity inside a full-length one (``eci``) or from ``either``.
+
+    ``corrections``: changes to how single fields are typed; a later one prevails.
     """
 
     filename_source: str = "path"
     radio_source: str = "cell"
+    corrections: tuple[Correction, ...] = ()
 
     def __post_init__(self) -> None:
         if self.filename_source not in FILENAME_SOURCES:
@@ -79,6 +103,9 @@ def typed_columns(
         **derived.PERIOD,
         **_provenance_rules(load_time, enrichment),
     }
+    for change in enrichment.corrections:
+        value = f"try_cast({change.value} AS {FIELDS[change.field]})"
+        rules[change.field] = f"if({change.applies}, {value}, {rules[change.field]})"
     return [f"{rules[name]} AS {name}" for name in names]
 
 
@@ -119,7 +146,7 @@ def rejected_records(
 
 
 def rejected_as_raw(rejected: DataFrame) -> DataFrame:
-    """Stored rejected records as raw ones again. Of their path, only the base name is known."""
+    """Stored rejected records as raw ones again. Their ``filename`` stands for their path."""
     return rejected.selectExpr(*FIELDS, "filename AS raw_filename")
 
 

@@ -9,6 +9,7 @@ from meterline.functions.aggregates import sums, totals
 from meterline.functions.casts import is_missing, typed
 from meterline.functions.validation import IS_ACCEPTED
 from meterline.layout import NUMBER, SIM, VERSION_KEY
+from meterline.operators.hot_keys import having_key
 from meterline.operators.periods import covering_periods, covering_summary
 from meterline.operators.records import typed_columns
 
@@ -27,7 +28,7 @@ def itemised_usage(accepted: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request to itemise, every distinct record version of its number and period."""
     items = [*VERSION_KEY, "start_date", "rating_group", "total_flux", "debit_amount"]
     periods = requested_periods(requests, "itemise")
-    usage = accepted.select(NUMBER, *items).join(periods, NUMBER, "semi").distinct()
+    usage = having_key(accepted.select(NUMBER, *items), periods, NUMBER).distinct()
     usage = usage.withColumn("moment", F.col("start_date"))
     matches = covering_periods(usage, periods, [NUMBER])
     return usage.join(matches, [NUMBER, "moment"]).select("request_id", *items)
@@ -49,7 +50,7 @@ def filled_from_register(raw: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
     A record is looked up by its SIM or, if that is missing, by its number, unless the number
     belonged to several SIMs at the time. The most recently begun subscription is used. Added
-    columns: its ``subscription_id``, the ``original`` subscriber fields, and ``now_accepted``.
+    columns: its ``subscription_id``, and ``now_accepted``.
     """
     keys = ["_by_sim", "_identity"]
     entry = F.struct("valid_from", "subscription_id", *REGISTER_FIELDS)
@@ -81,7 +82,6 @@ def filled_from_register(raw: DataFrame, subscriptions: DataFrame) -> DataFrame:
     repaired = lookups.join(answers, [*keys, "moment"], "left").selectExpr(
         *(filled.get(name, name) for name in raw.columns),
         "_entry.subscription_id",
-        f"struct({', '.join(REGISTER_FIELDS)}) AS original",
     )
     return repaired.withColumn("now_accepted", F.expr(IS_ACCEPTED))
 

@@ -10,7 +10,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.jobs.partitions import superseded_folders
 from meterline.layout import Layout
 from meterline.operators.records import accepted_for_storage, accepted_records
 from meterline.session import configured
@@ -83,15 +82,11 @@ class Sandbox:
         """A new, empty dataset in the workspace."""
         return ParquetFolder(self.workspace.new_path("dataset"), layout)
 
-    def purge(self, table: CatalogTable) -> None:
-        """Delete what maintenance has superseded in a table that this sandbox made."""
-        self.workspace.discard(superseded_folders(self.spark, table))
-
     @contextmanager
-    def table(self, layout: Layout, location: str | None = None) -> Iterator[CatalogTable]:
+    def table(self, layout: Layout) -> Iterator[CatalogTable]:
         """A catalog table in the workspace. Results read from it must be kept before leaving."""
         table = CatalogTable(f"meterline_{uuid.uuid4().hex}", layout)
-        table.create(self.spark, location or self.workspace.new_path("table"))
+        table.create(self.spark, self.workspace.new_path("table"))
         try:
             with configured(self.spark):
                 yield table

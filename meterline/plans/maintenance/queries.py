@@ -1,31 +1,32 @@
-"""Each maintenance job run on a store that is first loaded into a scratch workspace.
-
-The workspace made these stores, so it also purges the folders that a job supersedes.
-"""
+"""Each maintenance job run on a store that is first loaded into a scratch workspace."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import together
 from meterline.functions.aggregates import totals
-from meterline.jobs import compaction, erasure, repair, retention, upsert
-from meterline.layout import ACCEPTED, RAW, RECORD_KEY, REJECTED
+from meterline.jobs import compaction, erasure, reload, repair, retention, upsert
+from meterline.jobs.edits import stored_rows
+from meterline.layout import ACCEPTED, RAW, RECORD_KEY
 from meterline.operators.hot_keys import join_with_nulls
-from meterline.operators.records import rejected_for_storage
+from meterline.operators.records import FOR_STORAGE, Correction, Enrichment, rejected_for_storage
 from meterline.operators.subscribers import REGISTER_FIELDS
 from meterline.operators.versions import VERSION_ORDER
-from meterline.plans.inputs import (
-    LOAD_TIME,
-    Sandbox,
-    archived_lines,
-    history,
-    history_for_storage,
-)
-from meterline.sinks.datasets import CatalogTable
+from meterline.plans.inputs import LOAD_TIME, Sandbox, archived_lines, history, history_for_storage
 from meterline.sources.tables import read_table
 
+# Gateways have begun to write their zone as hours, like UTC-06, where the feed has minutes.
+ZONE_IN_HOURS = Correction(
+    "timezone_of_sgsn",
+    applies=r"timezone_of_sgsn RLIKE r'\AUTC[+-][0-9]{2}\z'",
+    value="60 * try_cast(substr(timezone_of_sgsn, 4) AS int)",
+)
+RELOAD_TIME = datetime(2024, 3, 12, 9, tzinfo=timezone.utc)
+
 
 def repeated_delivery_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored without repeated records: one row per record kept, with its copies."""
@@ -36,26 +37,23 @@ def repeated_delivery_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_repair_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected record as the subscriber register mends it, and whether it now passes."""
     outputs = Sandbox(spark).outputs
+    with_paths = Enrichment(filename_source="whole-path")
+    outputs.rejected.append(rejected_for_storage(history(spark, data_dir), LOAD_TIME, with_paths))
     register = read_table(spark, data_dir, "subscriptions")
-    repaired = repair.recover_rejects(
-        history(spark, data_dir), register, outputs.accepted, outputs.rejected, LOAD_TIME
-    )
-    return repaired.select(
-        "raw_filename", "cdr_id", "subscription_id", *REGISTER_FIELDS, "now_accepted"
+    repaired = repair.recover_rejects(outputs.rejected, register, outputs.accepted, LOAD_TIME)
+    return repaired.selectExpr(
+        "filename AS raw_filename", "cdr_id", "subscription_id", *REGISTER_FIELDS, "now_accepted"
     )
 
 
 def rerated_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current records after merging the landed files into the history, and what changed."""
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
-    set_aside = sandbox.folder(RAW)
-    with sandbox.table(ACCEPTED) as table:
-        upsert.merge_records(history(spark, data_dir), table, set_aside, LOAD_TIME)
-        actions = upsert.merge_files(spark, sandbox.landing, table, set_aside, LOAD_TIME)
-        sandbox.purge(table)
-        current = table.read(spark).select(*RECORD_KEY, *VERSION_ORDER, "event_hour")
-        marked = current.join(actions, list(RECORD_KEY), "left")
-        return sandbox.workspace.keep(marked.fillna("kept", ["merge_action"]))
+    table, set_aside = sandbox.outputs.accepted, sandbox.folder(RAW)
+    upsert.merge_records(history(spark, data_dir), table, set_aside, LOAD_TIME)
+    actions = upsert.merge_files(spark, sandbox.landing, table, set_aside, LOAD_TIME)
+    current = table.read(spark).select(*RECORD_KEY, *VERSION_ORDER, "event_hour")
+    return current.join(actions, list(RECORD_KEY), "left").fillna("kept", ["merge_action"])
 
 
 def accepted_compaction(
@@ -67,19 +65,17 @@ def accepted_compaction(
     """Each hourly partition that several batches wrote to, after compaction: rows and files."""
     sandbox = Sandbox(spark, archived_lines(spark, data_dir))
     sandbox.run(sandbox.limit_for(batches))
-    keys = ACCEPTED.partition_by
-    with sandbox.table(ACCEPTED, sandbox.outputs.accepted.path) as table:
-        scattered = compaction.compact(spark, table, target_bytes)
-        sandbox.purge(table)
-        partitions = table.read(spark).groupBy(*keys)
-        after = partitions.agg(
-            F.count("*").alias("record_count"),
-            *totals("total_flux", "debit_amount"),
-            F.count_distinct("_metadata.file_path").alias("files_after"),
-        )
-        before = scattered.selectExpr(*keys, "files AS files_before")
-        columns = [*after.columns[:-1], "files_before", "files_after"]
-        return sandbox.workspace.keep(join_with_nulls(after, before, keys).select(*columns))
+    accepted, keys = sandbox.outputs.accepted, ACCEPTED.partition_by
+    scattered = compaction.compact(spark, accepted, target_bytes)
+    partitions = stored_rows(spark, accepted).groupBy(*keys)
+    after = partitions.agg(
+        F.count("*").alias("record_count"),
+        *totals("total_flux", "debit_amount"),
+        F.count_distinct("stored_file").alias("files_after"),
+    )
+    before = scattered.selectExpr(*keys, "files AS files_before")
+    columns = [*after.columns[:-1], "files_before", "files_after"]
+    return join_with_nulls(after, before, keys).select(*columns)
 
 
 def retention_rollup(
@@ -87,34 +83,39 @@ def retention_rollup(
 ) -> DataFrame:
     """Usage per day and number once the closed months are held only as a summary."""
     sandbox = Sandbox(spark)
+    accepted = sandbox.outputs.accepted
     summary = retention.UsageSummary(sandbox.workspace.new_path("summary"))
-    with sandbox.table(ACCEPTED) as table:
-        table.append(history_for_storage(spark, data_dir))
-        expired = retention.expire_months(spark, table, summary, first_kept_month)
-        sandbox.purge(table)
-        detail = retention.daily_usage(table.read(spark)).withColumn("held_as", F.lit("detail"))
-        days = detail.unionByName(expired.withColumn("held_as", F.lit("summary")))
-        figures = ("record_count", "total_flux", "debit_amount")
-        return sandbox.workspace.keep(
-            days.select("local_day", "calling_party_number", "held_as", *figures)
-        )
+    accepted.append(history_for_storage(spark, data_dir))
+    expired = retention.expire_months(spark, accepted, summary, first_kept_month)
+    detail = retention.daily_usage(accepted.read(spark)).withColumn("held_as", F.lit("detail"))
+    days = detail.unionByName(expired.withColumn("held_as", F.lit("summary")))
+    figures = ("record_count", "total_flux", "debit_amount")
+    return days.select("local_day", "calling_party_number", "held_as", *figures)
 
 
 def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows erased and left per hour in both datasets, after all requests to erase are met."""
-    sandbox = Sandbox(spark)
+    outputs = Sandbox(spark).outputs
     raw, requests = history(spark, data_dir), read_table(spark, data_dir, "subscriber_requests")
 
-    def erased(dataset: str, table: CatalogTable, rows: DataFrame) -> DataFrame:
-        table.append(rows)
-        report = erasure.erase_subscribers(table, requests)
-        sandbox.purge(table)
-        return report.select(F.lit(dataset).alias("dataset"), "*")
-
-    with sandbox.table(ACCEPTED) as accepted, sandbox.table(REJECTED) as rejected:
-        from_accepted, from_rejected = together(
-            spark,
-            lambda: erased("accepted", accepted, history_for_storage(spark, data_dir)),
-            lambda: erased("rejected", rejected, rejected_for_storage(raw, LOAD_TIME)),
-        )
-    return from_accepted.union(from_rejected)
+    def erased(verdict: str) -> DataFrame:
+        dataset = outputs.by_verdict[verdict]
+        dataset.append(FOR_STORAGE[verdict](raw, LOAD_TIME))
+        report = erasure.erase_subscribers(dataset, requests)
+        return report.select(F.lit(verdict).alias("dataset"), "*")
+
+    accepted, rejected = together(spark, lambda: erased("accepted"), lambda: erased("rejected"))
+    return accepted.union(rejected)
+
+
+def reload_after_rule_change(
+    spark: SparkSession, data_dir: str, correction: Correction = ZONE_IN_HOURS
+) -> DataFrame:
+    """Stored rows by file, hour, value and load, after the files that need a correction got it."""
+    sandbox = Sandbox(spark, archived_lines(spark, data_dir))
+    raw, accepted = sandbox.landing.read(spark), sandbox.outputs.accepted
+    accepted.append(FOR_STORAGE["accepted"](raw, LOAD_TIME))
+    reload.reload_corrected(raw, accepted, correction, RELOAD_TIME)
+    groups = ("filename", "event_hour", correction.field, "load_processing_hour")
+    stored = accepted.read(spark).groupBy(*groups)
+    return stored.agg(F.count("*").alias("record_count"), *totals("debit_amount"))

@@ -51,6 +51,12 @@ class Dataset(Protocol):
     def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
         """Make ``read`` see all that an interrupted ``append`` has put into the partitions."""
 
+    def forget(self, spark: SparkSession, partitions: Collection[str]) -> None:
+        """Take note that files have been moved, and that the partitions named are gone."""
+
+    def folder(self, spark: SparkSession) -> ParquetFolder:
+        """The files behind the dataset, with the column names that they use."""
+
 
 @dataclass(frozen=True)
 class ParquetFolder:
@@ -68,20 +74,27 @@ class ParquetFolder:
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         folder = Folder(spark, self.path)
-        reader = spark.read.schema(self.layout.ddl)
-        if partitions is None:
-            paths = [folder.path] if folder.exists() else []
-        else:
-            paths = [f"{folder.path}/{name}" for name in partitions if folder.exists(name)]
-            reader = reader.option("basePath", folder.path)
+        wanted = [""] if partitions is None else partitions
+        return self.read_files(spark, list(filter(folder.exists, wanted)))
+
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files or subfolders, named by their paths within the folder."""
         if not paths:
             return no_rows(spark, self.layout.ddl)
+        root = Folder(spark, self.path).path
+        reader = spark.read.schema(self.layout.ddl).option("basePath", root)
         with configured(spark):
-            return reader.parquet(*map(escape_glob, paths))
+            return reader.parquet(*(escape_glob(f"{root}/{path}") for path in paths))
 
     def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
         """A folder's files are seen as soon as they are there."""
 
+    def forget(self, spark: SparkSession, partitions: Collection[str]) -> None:
+        """A folder keeps no list of its files."""
+
+    def folder(self, spark: SparkSession) -> ParquetFolder:
+        return self
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -112,17 +125,30 @@ class CatalogTable:
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         # A stream writes through a session of its own, which leaves this one's listing stale.
         spark.catalog.refreshTable(self.name)
-        rows = spark.table(self.name)
-        if rows.columns != self.layout.columns:
-            rows = rows.toDF(*self.layout.columns)
+        rows = renamed(spark.table(self.name), self.layout)
         return rows if partitions is None else rows.where(_is_in(partitions, self.layout))
 
     def recover(self, spark: SparkSession, partitions: Collection[str]) -> None:
         """An insert declares its new partitions only after it has committed their files."""
-        keys = spark.table(self.name).columns[-len(self.layout.partition_by) :]
-        if specs := [partition_spec(partition, keys) for partition in partitions]:
+        if specs := self._specs(spark, partitions):
             spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
 
+    def forget(self, spark: SparkSession, partitions: Collection[str]) -> None:
+        if specs := self._specs(spark, partitions):
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+        spark.catalog.refreshTable(self.name)
+
+    def folder(self, spark: SparkSession) -> ParquetFolder:
+        described = spark.sql(f"DESCRIBE EXTENDED {self.name}").where("col_name = 'Location'")
+        names = spark.table(self.name).columns
+        types = dict(zip(names, self.layout.types.values(), strict=True))
+        own = Layout(types, tuple(names[-len(self.layout.partition_by) :]))
+        return ParquetFolder(described.collect()[-1].data_type, own)
+
+    def _specs(self, spark: SparkSession, partitions: Collection[str]) -> list[str]:
+        keys = spark.table(self.name).columns[-len(self.layout.partition_by) :]
+        return [partition_spec(partition, keys) for partition in partitions]
+
 
 SINKS = {"parquet": ParquetFolder, "table": CatalogTable}
 
@@ -173,6 +199,11 @@ class Outputs:
         return cls.route(f"{folder}/accepted", f"{folder}/rejected", f"{folder}/manifest")
 
 
+def renamed(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with the layout's column names, matched by position."""
+    return rows if rows.columns == layout.columns else rows.toDF(*layout.columns)
+
+
 def sql_string(text: str) -> str:
     """The text as a SQL string literal."""
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

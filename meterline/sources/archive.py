@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterline.concurrency import together
+from meterline.concurrency import for_each
 from meterline.functions.text import is_input_file, is_record
 from meterline.sources.landing import Landing, parse_lines
 from meterline.storage import Folder, Workspace
@@ -41,11 +40,11 @@ def restore_files(lines: DataFrame, path: str) -> Landing:
 
     landing = Folder(spark, path)
 
-    def give_name(file: str, file_path: str) -> None:
-        (written,) = staging.glob(f"file={file}/part-*")
-        landing.take_in(f"{staging.path}/{written}", file_path)
+    def give_name(names: Row) -> None:
+        (written,) = staging.glob(f"file={names.file}/part-*")
+        landing.take_in(f"{staging.path}/{written}", names.file_path)
 
     files = lines.select("file_path").distinct().select(tag, "file_path")
     for names in batched(files.toLocalIterator(), _NAMES_AT_ONCE):
-        together(spark, *(partial(give_name, *name) for name in names))
+        for_each(give_name, names)
     return Landing(path)

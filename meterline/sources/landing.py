@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.text import is_record, split_fields
-from meterline.layout import FEED, RAW
+from meterline.layout import FEED, LONG, RAW, TEXT, TIME, Layout
 from meterline.operators.packing import PACKED, unpack
 from meterline.storage import Folder, escape_glob, no_rows
 
 DEFAULT_PATTERN = "/*/*.add"
+LISTING = Layout({"file_path": TEXT, "modified_at": TIME, "size_bytes": LONG})
 
 # By default a stream skips, without a word, a file that is dated a week before the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -63,7 +64,7 @@ class Landing:
                 F.col("length").alias("size_bytes"),
             )
 
-        return _or_empty(spark, "file_path string, modified_at timestamp, size_bytes long", listed)
+        return _or_empty(spark, LISTING.ddl, listed)
 
     @property
     def _glob(self) -> str:

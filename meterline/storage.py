@@ -43,6 +43,7 @@ class Folder:
     """A folder on any Hadoop file system. Its methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -60,9 +61,15 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._at(relative))
 
-    def size(self, relative: str = "") -> int:
-        """The bytes of a file, or of all files in a folder."""
-        return self._fs.getContentSummary(self._at(relative)).getLength()
+    def make(self) -> None:
+        self._fs.mkdirs(self._root)
+
+    def is_empty(self, relative: str) -> bool:
+        return not self._fs.listStatusIterator(self._at(relative)).hasNext()
+
+    def sibling(self, suffix: str) -> Folder:
+        """The folder beside this one whose name has the suffix added."""
+        return Folder(self._spark, self.path + suffix)
 
     def glob(self, pattern: str) -> list[str]:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -77,6 +84,11 @@ class Folder:
         with closing(self._fs.create(self._at(relative), False)) as stream:
             stream.write(text.encode())
 
+    def read(self, relative: str) -> str:
+        """The text of a small file."""
+        with closing(self._fs.open(self._at(relative))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def take_in(self, source: str, relative: str) -> None:
         """Give a finished file its place in this folder. Nothing is ever replaced."""
         if ".." in relative.split("/"):
@@ -94,7 +106,7 @@ class Workspace(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_root(spark)}/meterline-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._root)
+        self.make()
         self._fs.deleteOnExit(self._root)
         self._kept: dict[DataFrame, str] = {}
 

@@ -131,6 +131,8 @@ def _lines(rng: Random) -> list[dict]:
     files["resent/data_gw0_0012.add"] = ["", *files[_INPUT_FILES[0]], " \t"]
     files["resent/reversed.add"] = files[_INPUT_FILES[0]][::-1]
     files["a/framed.add"] = ["#HEADER|1", '""|"quoted"', "TRAILER"]
+    zones = ["UTC-06", "UTC+01", "UTC+1", "60"]
+    files["_late/data_gw0_0012.add"] += [line(record(timezone_of_sgsn=zone)) for zone in zones]
     files["a/blank.add"] = ["", "  "]
     files |= {path: [line(record())] for path in _OTHER_FILES}
     rows = [

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from meterline.cli import main, parser
 from meterline.jobs.load import load_records
 from meterline.plans.catalogue import QUERIES
@@ -18,10 +20,11 @@ def test_the_stream_takes_seven_arguments_in_order_and_has_a_default_for_each():
         assert [getattr(args, name) for name in names] == expected
 
 
-def test_the_three_loads_share_their_outputs(spark, tmp_path):
+def test_the_three_loads_share_their_outputs(spark, tmp_path, caplog):
     folder, checkpoint, *outputs = (f"{tmp_path}/{name}" for name in ("in", "c", "a", "r", "m"))
     land(tmp_path / "in", "a/1.add", record(1))
-    main(["stream", folder, "/*/*.add", checkpoint, *outputs, "--until-idle"])
+    main(["--log-level=DEBUG", "stream", folder, "/*/*.add", checkpoint, *outputs, "--until-idle"])
+    assert '"inputRowsPerSecond"' in caplog.text
     land(tmp_path / "in", "a/2.add", record(2))
     main(["load-new", folder, "/*/*.add", *outputs])
     raw_frame(spark, record(3)).write.parquet(f"{tmp_path}/history")
@@ -35,24 +38,25 @@ def test_the_three_loads_share_their_outputs(spark, tmp_path):
     assert tuples(HourlyUsage(f"{tmp_path}/usage").read(spark), "record_count") == [(2,)]
 
 
-def test_maintenance_leaves_a_list_of_folders_to_purge(spark, tmp_path, capsys):
+@pytest.mark.parametrize("sink", ["parquet", "table"])
+def test_maintenance_leaves_only_current_rows_in_the_dataset(spark, tmp_path, capsys, sink):
     old = record(2, cust_local_start_date="20240201000000")
     land(tmp_path / "in", "a/1.add", record(1), old, record(3, calling_party_number=5))
     request = (1, "erase", "5", None, None)
     requests = spark.createDataFrame([request], SCHEMAS["subscriber_requests"])
     requests.write.parquet(f"{tmp_path}/requests")
     main(["create-table", "current_records", f"{tmp_path}/table"])
+    dataset = ["--sink", sink, "current_records" if sink == "table" else f"{tmp_path}/table"]
     try:
-        main(["merge", "current_records", f"{tmp_path}/aside", f"{tmp_path}/in"])
-        main(["compact", "current_records"])
-        main(["expire", "current_records", f"{tmp_path}/summary", "202403"])
-        main(["erase", "current_records", f"{tmp_path}/requests"])
-        main(["superseded", "current_records"])
-        assert tuples(spark.table("current_records"), "cdr_id") == [(1,)]
+        main(["merge", *dataset, f"{tmp_path}/aside", f"{tmp_path}/in"])
+        main(["compact", *dataset])
+        main(["expire", *dataset, f"{tmp_path}/summary", "202403"])
+        main(["erase", *dataset, f"{tmp_path}/requests"])
+        assert sink != "table" or tuples(spark.table("current_records"), "cdr_id") == [(1,)]
     finally:
         spark.sql("DROP TABLE current_records")
-    expired, erased = capsys.readouterr().out.splitlines()
-    assert "event_hour=2024020100" in expired and "event_hour=2024030112" in erased
+    assert tuples(spark.read.parquet(f"{tmp_path}/table"), "cdr_id") == [(1,)]
+    assert capsys.readouterr().out.count(f"{tmp_path}/table.retired") == 2
 
 
 def test_stored_rejects_are_recovered_from_the_register(spark, tmp_path):
@@ -61,9 +65,10 @@ def test_stored_rejects_are_recovered_from_the_register(spark, tmp_path):
     entry = (1, None, record()["calling_party_imsi"], None, "102", utc(2024, 1, 1), None)
     spark.createDataFrame([entry], SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/register")
     folders = (outputs.accepted.path, outputs.rejected.path)
-    main(["recover", f"{tmp_path}/register", f"{tmp_path}/left", *folders])
+    for _ in range(2):
+        main(["recover", f"{tmp_path}/register", *folders])
     assert tuples(outputs.accepted.read(spark), "be_id", "filename") == [(102, "a.add")]
-    assert tuples(spark.read.parquet(f"{tmp_path}/left"), "error_type") == [("rating_group",)]
+    assert tuples(outputs.rejected.read(spark), "error_type") == [("rating_group",)]
 
 
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):

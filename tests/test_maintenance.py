@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.errors import ConcurrentChange, CountMismatch
-from meterline.jobs import compaction, erasure, repair, retention, upsert
-from meterline.jobs.partitions import PartitionEdit, delete_rows, superseded_folders
-from meterline.layout import MANIFEST, RAW, REJECTED
-from meterline.operators.records import accepted_records, rejected_records
+from meterline.jobs import compaction, edits, erasure, reload, repair, retention, upsert
+from meterline.jobs.edits import Edit, delete_rows, file_groups, retired_folder, stored_rows
+from meterline.layout import ACCEPTED, LOAD_STAMP, MANIFEST, RAW, REJECTED, Layout
+from meterline.operators.records import Enrichment, accepted_records, rejected_records
+from meterline.operators.versions import distinct_deliveries
 from meterline.plans.maintenance import queries
-from meterline.sinks.datasets import Outputs, ParquetFolder
-from meterline.sources.tables import SCHEMAS
+from meterline.sinks.datasets import CatalogTable, Outputs, ParquetFolder
+from meterline.sources.landing import Landing
+from meterline.sources.tables import SCHEMAS, read_table
+from meterline.storage import Folder, Workspace, escape_glob
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.feed import raw_frame, record, utc
+from tests.feed import land, raw_frame, record, utc
 
 LOAD_TIME = utc(2024, 3, 11)
 FEBRUARY = {"cust_local_start_date": "20240228100000"}
@@ -35,35 +42,79 @@ def outage(*_arguments):
     raise OSError("made-up outage")
 
 
+def on_disk(folder: str, column: str) -> list:
+    """A column of every Parquet file under a folder, hidden ones included."""
+    found = Path(folder.removeprefix("file:")).rglob("part-*.parquet")
+    columns = (pq.ParquetFile(file).read([column]).to_pydict().get(column, []) for file in found)
+    return sorted(value for values in columns for value in values)
+
+
 @pytest.fixture
 def table(new_table):
     return new_table()
 
 
-def test_compaction_merges_scattered_partitions_and_survives_a_crash(spark, table, monkeypatch):
+@pytest.fixture
+def folder(tmp_path):
+    return ParquetFolder(str(tmp_path / "odd [1] 100%41"), ACCEPTED)
+
+
+@pytest.fixture
+def assert_holds(spark, new_table):
+    """Checks a dataset's ids as it reads itself, as a plain folder and as a new table."""
+
+    def check(dataset, *ids: int) -> None:
+        path = dataset.folder(spark).path
+        plain, declared = spark.read.parquet(escape_glob(path)), new_table(dataset.layout, path)
+        for rows in (dataset.read(spark), plain, declared.read(spark)):
+            assert tuples(rows, "int(cdr_id)") == [(each,) for each in ids]
+
+    return check
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Runs a job until its n-th move of a file fails. An edit's first move makes its journal."""
+
+    def run(failing_move: int, job, *arguments) -> None:
+        moves, move = itertools.count(1), Folder.take_in
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+            patch.setattr(
+                Folder, "take_in", lambda *a: (outage if next(moves) == failing_move else move)(*a)
+            )
+            job(*arguments)
+
+    return run
+
+
+@pytest.mark.parametrize("failing_move", [1, 3, 5, 8], ids=["journal", "add", "retire", "close"])
+def test_compaction_merges_scattered_partitions_and_survives_a_crash(
+    spark, table, crash, assert_holds, failing_move
+):
     store(spark, table, record(1), record(2, **UNDATED), record(3, **LATER))
     store(spark, table, record(1), record(4, **UNDATED))
     rows, compact_already = table.read(spark).toArrow(), files(spark, table, "cdr_id = 3")
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionEdit, "_alter", outage)
-        compaction.compact(spark, table)
-    assert len(files(spark, table)) == 5
+    crash(failing_move, compaction.compact, spark, table)
+    assert len(files(spark, table)) == {1: 5, 3: 6, 5: 4, 8: 3}[failing_move]
 
     for _ in range(2):
         compaction.compact(spark, table)
         assert_same_rows(table.read(spark), rows)
         assert len(files(spark, table)) == 3 and compact_already < files(spark, table)
-        # The two scattered partitions, and the copies of them that the crash left behind.
-        assert len(superseded_folders(spark, table)) == 4
+    assert_holds(table, 1, 1, 2, 3, 4)
+    assert on_disk(table.folder(spark).path, "cdr_id") == [1, 1, 2, 3, 4]
 
 
-def test_a_large_partition_is_compacted_to_several_files_and_takes_new_rows(spark, table):
-    table.append(accepted_records(raw_frame(spark, *[record()] * 40)).repartition(4))
-    size = compaction.partition_files(spark, table).first().bytes
-    compaction.compact(spark, table, target_bytes=size // 2 + 1)
-    assert len(files(spark, table)) == 2
-    store(spark, table, record())
-    assert table.read(spark).count() == 41
+def test_a_large_partition_is_compacted_to_several_files_and_takes_new_rows(spark, folder):
+    assert compaction.compact(spark, folder).isEmpty()
+    folder.append(accepted_records(raw_frame(spark, *[record()] * 40)).repartition(4))
+    untouched = files(spark, folder)
+    size = compaction.compact(spark, folder, target_bytes=1000).first().bytes
+    assert files(spark, folder) == untouched
+    compaction.compact(spark, folder, target_bytes=size // 2 + 1)
+    assert len(files(spark, folder)) == 2
+    store(spark, folder, record())
+    assert folder.read(spark).count() == 41
 
 
 def test_compacting_a_streamed_load_changes_no_total(spark, awkward_dir):
@@ -77,49 +128,62 @@ def test_compacting_a_streamed_load_changes_no_total(spark, awkward_dir):
     assert not report.where("files_before > 1").isEmpty()
 
 
-def test_an_edit_is_refused_if_rows_are_missing_or_someone_else_wrote(spark, table):
-    store(spark, table, record(1), record(2))
-    edit = PartitionEdit(table, table.read(spark))
+def test_an_edit_is_refused_if_rows_are_missing_or_another_job_has_begun(spark, folder):
+    store(spark, folder, record(1), record(2))
+    (group,) = file_groups(folder, stored_rows(spark, folder))
     with pytest.raises(CountMismatch):
-        edit.replace(edit.rows.where("cdr_id = 1"), expected_rows=2)
-    store(spark, table, record(3))
+        Edit(spark).add(folder, group.rows().where("cdr_id = 1"), expected_rows=2)
+    edit = Edit(spark)
+    edit.add(folder, group.rows().where("cdr_id = 1"))
+    compaction.compact(spark, folder)
     with pytest.raises(ConcurrentChange):
-        edit.drop()
-    assert table.read(spark).count() == 3
-
-
-@pytest.mark.parametrize("broadcast_keys", [0, 10])
-def test_deleted_rows_stay_away_and_other_partitions_are_left_alone(spark, table, broadcast_keys):
-    store(spark, table, record(1), record(1), record(2), record(3, **UNDATED), record(4, **LATER))
-    stored, untouched = table.read(spark), files(spark, table, "cdr_id = 4")
-    doomed = stored.where("cdr_id IN (1, 3)").selectExpr(
-        "billing_month", "event_hour", "cdr_id AS row_key", "1L AS row_count"
-    )
-    delete_rows(table, doomed, F.col("cdr_id"), broadcast_keys)
-    assert tuples(table.read(spark), "cdr_id") == [(2,), (4,)]
+        edit.commit(replacing=group)
+    assert on_disk(folder.path, "cdr_id") == [1, 2]
+
+
+@pytest.mark.parametrize(("broadcast_keys", "files_per_edit"), [(0, 10), (10, 1)])
+def test_deleted_rows_stay_away_and_other_files_are_left_alone(
+    spark, new_table, monkeypatch, broadcast_keys, files_per_edit
+):
+    own_names = {f"own_{name}": declared for name, declared in ACCEPTED.types.items()}
+    declared = new_table(Layout(own_names, ("own_billing_month", "own_event_hour")))
+    table = CatalogTable(declared.name, ACCEPTED)
+    store(spark, table, record(1), record(1), record(2), record(3, **UNDATED))
+    store(spark, table, record(4))
+    untouched = files(spark, table, "cdr_id = 4")
+    doomed = stored_rows(spark, table).where("cdr_id IN (1, 3)")
+    doomed = doomed.selectExpr("stored_file", "cdr_id AS row_key", "1L AS row_count")
+    monkeypatch.setattr(edits, "FILES_PER_EDIT", files_per_edit)
+    delete_rows(table, Workspace(spark).keep(doomed), F.col("cdr_id"), broadcast_keys)
+    assert tuples(spark.table(table.name), "own_cdr_id") == [(2,), (4,)]
     store(spark, table, record(5, **UNDATED))
     assert tuples(table.read(spark), "cdr_id") == [(2,), (4,), (5,)]
     assert untouched < files(spark, table)
-    left_behind = spark.read.parquet(*superseded_folders(spark, table))
-    assert tuples(left_behind, "cdr_id") == [(1,), (1,), (2,), (3,)]
+    assert on_disk(retired_folder(spark, table).path, "own_cdr_id") == [1, 1, 2, 3]
 
 
 def test_retention_counts_each_record_once_across_crashes_and_late_rows(
-    spark, table, tmp_path, monkeypatch
+    spark, table, tmp_path, crash, assert_holds
 ):
+    def expire() -> list[tuple]:
+        report = retention.expire_months(spark, table, summary, 202403)
+        return tuples(report, "string(local_day)", "record_count", "total_flux", "debit_amount")
+
     summary = retention.UsageSummary(str(tmp_path / "summary"))
     old = record(1, total_flux=5, debit_amount=2, **FEBRUARY)
     store(spark, table, old, old, record(2), record(3, **UNDATED))
     kept = files(spark, table, "cdr_id > 1")
-    for place, step in ((retention, "together"), (PartitionEdit, "drop")):
-        with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(place, step, outage)
-            retention.expire_months(spark, table, summary, 202403)
+    crash(1, expire)
+    # The second run first gives up the first one's edit, and then fails to retire the detail.
+    crash(5, expire)
+    assert tuples(summary.read(spark), "record_count") == [(2,)] and table.read(spark).count() == 4
+    assert expire() == [("2024-02-28", 2, 10, 4)]
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 2
+
     store(spark, table, old)
+    assert_holds(table, 1, 2, 3)
     for _ in range(2):
-        report = retention.expire_months(spark, table, summary, 202403)
-        figures = tuples(report, "string(local_day)", "record_count", "total_flux", "debit_amount")
-        assert figures == [("2024-02-28", 3, 15, 6)]
+        assert expire() == [("2024-02-28", 3, 15, 6)]
         assert files(spark, table) == kept
 
 
@@ -137,7 +201,7 @@ def test_erasure_keeps_all_other_rows_whole_and_finds_nothing_the_second_time(sp
     assert tuples(erasure.erase_subscribers(table, requests)) == [(2024030112, 2, 2)]
     assert_same_rows(table.read(spark), rejects(*spared).toArrow())
     assert tuples(erasure.erase_subscribers(table, requests)) == [(2024030112, 0, 2)]
-    assert len(superseded_folders(spark, table)) == 1
+    assert on_disk(table.folder(spark).path, "start_date") == ["20240301180000", "20240302000000"]
 
 
 def test_a_merge_replaces_whole_rows_and_can_be_repeated(spark, table, tmp_path, monkeypatch):
@@ -161,24 +225,62 @@ def test_a_merge_replaces_whole_rows_and_can_be_repeated(spark, table, tmp_path,
     assert files(spark, table) == merged and set_aside.read(spark).count() == 1
 
 
+def test_a_merge_reads_only_new_files_and_rewrites_only_those_with_a_hit(
+    spark, folder, tmp_path, monkeypatch, assert_holds
+):
+    def merge() -> list[tuple]:
+        return tuples(upsert.merge_files(spark, Landing(f"{tmp_path}/in"), folder, set_aside))
+
+    set_aside = ParquetFolder(str(tmp_path / "aside"), RAW)
+    for number in (1, 2, 3):
+        store(spark, folder, record(number))
+    untouched = files(spark, folder, "cdr_id != 2")
+    land(tmp_path / "in", "a/1.add", record(2, re_rating_times=1), record(None, url="x"))
+    assert merge() == [(2, 0, "updated")] and untouched < files(spark, folder)
+    with monkeypatch.context() as patch:
+        patch.setattr(Landing, "read_files", outage)
+        assert merge() == []
+
+    # The same path comes again with other records that have no key.
+    land(tmp_path / "in", "a/1.add", *(record(None, url=url) for url in "xxy"))
+    assert merge() == [] and tuples(set_aside.read(spark), "url") == [("x",), ("x",), ("y",)]
+    assert_holds(folder, 1, 2, 3)
+
+
+def test_copies_are_found_in_one_shuffle_and_alike_in_small_lots(spark, awkward_dir, capsys):
+    raw = read_table(spark, awkward_dir, "cdr_records")
+    sets = distinct_deliveries(raw)
+    sets.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sets.where("copy_count > 20").count() == 1
+    assert_same_rows(distinct_deliveries(raw, task_rows=20), sets.toArrow())
+
+
 def test_of_equal_records_the_first_files_one_is_stored(spark, table):
     copies = [record(1, raw_filename=path) for path in ("b/2.add", "a/1.add", "b/2.add")]
     repair.load_without_repeats(raw_frame(spark, *copies, record(1, apn="")), table)
     assert tuples(table.read(spark), "apn", "filename") == [(None, "1.add"), ("", "a.add")]
 
 
-def test_mended_rejects_are_loaded_and_the_others_stay_as_they_came(spark, tmp_path):
+@pytest.mark.parametrize("failing_move", [1, 3])
+def test_mended_rejects_move_once_and_the_others_stay_as_they_came(
+    spark, tmp_path, crash, failing_move
+):
     entry = (1, "555", "999010000000001", "9", "102", utc(2024, 1, 1), None)
     register = spark.createDataFrame([entry], SCHEMAS["subscriptions"])
     raw = raw_frame(spark, record(1, be_id=""), record(2, be_id="", rating_group=None), record(3))
     outputs = Outputs.under(str(tmp_path))
-    repair.recover_rejects(raw, register, outputs.accepted, outputs.rejected)
+    outputs.rejected.append(rejected_records(raw).coalesce(1))
+    arguments = outputs.rejected, register, outputs.accepted
+    crash(failing_move, repair.recover_rejects, *arguments)
     shown = ("int(cdr_id)", "string(be_id)", "int(main_offering_id)")
-    assert tuples(outputs.accepted.read(spark), *shown) == [(1, "102", 7)]
-    assert tuples(outputs.rejected.read(spark), *shown) == [(2, "", 7)]
+    for _ in range(2):
+        repair.recover_rejects(*arguments)
+        assert tuples(outputs.accepted.read(spark), *shown) == [(1, "102", 7)]
+        assert tuples(outputs.rejected.read(spark), *shown) == [(2, "", 7)]
 
 
-def test_doubled_and_absent_files_end_up_stored_once(spark, table, tmp_path):
+def test_doubled_and_absent_files_end_up_stored_once(spark, table, tmp_path, assert_holds):
     """The namesake was loaded in the same run as the surplus copy, so their rows look alike."""
     doubled, namesake = record(1, raw_filename="a/x.add"), record(2, raw_filename="b/x.add")
     sound, absent = record(3, raw_filename="a/y.add", **LATER), record(4, raw_filename="a/z.add")
@@ -190,8 +292,33 @@ def test_doubled_and_absent_files_end_up_stored_once(spark, table, tmp_path):
     raw = raw_frame(spark, doubled, doubled, namesake, sound, absent)
     corrected = ParquetFolder(str(tmp_path / "manifest"), MANIFEST)
     untouched = files(spark, table, "cdr_id = 3")
-    for _ in range(2):
-        repair.repair_double_loads(table, manifest, raw, corrected, LOAD_TIME)
-        assert tuples(table.read(spark), "cdr_id") == [(1,), (1,), (2,), (3,), (4,)]
+    for run in range(2):
+        report = repair.repair_double_loads(table, manifest, raw, corrected, LOAD_TIME)
+        if not run:
+            # Rows before, removed, added and after: two surplus copies go, one absent row comes.
+            assert tuples(report) == [(2024030112, 5, 2, 1, 4), (2024030113, 1, 0, 0, 1)]
+        assert_holds(table, 1, 1, 2, 3, 4)
         assert tuples(corrected.read(spark), "count(*)", "count(DISTINCT filename)") == [(4, 4)]
     assert untouched < files(spark, table)
+
+
+def test_a_reload_equals_a_first_load_under_the_new_rule(spark, folder, crash):
+    affected = record(1, timezone_of_sgsn="UTC-06", raw_filename="a/x.add")
+    namesake, neighbour = record(2, raw_filename="b/x.add"), record(3, timezone_of_sgsn=60)
+    records = [affected, affected, namesake, neighbour, record(4, **LATER)]
+    store(spark, folder, *records)
+    raw, untouched = raw_frame(spark, *records), files(spark, folder, "cdr_id = 4")
+    arguments = raw, folder, queries.ZONE_IN_HOURS, utc(2024, 3, 12)
+    crash(5, reload.reload_corrected, *arguments)
+    for _ in range(2):
+        assert tuples(reload.reload_corrected(*arguments)) == [("x.add",)]
+    stored = folder.read(spark)
+    assert tuples(stored, "cdr_id", "timezone_of_sgsn", "load_processing_hour") == [
+        *[(1, -360, 2024031200)] * 2,
+        (2, None, 2024031200),
+        (3, 60, 2024031100),
+        (4, None, 2024031100),
+    ]
+    first_load = accepted_records(raw, enrichment=Enrichment(corrections=(queries.ZONE_IN_HOURS,)))
+    assert_same_rows(stored.drop(*LOAD_STAMP), first_load.drop(*LOAD_STAMP).toArrow())
+    assert untouched < files(spark, folder)

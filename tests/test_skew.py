@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -45,6 +46,15 @@ def test_group_figures_equal_a_plain_window(rows):
     assert_same_rows(spread, rows.withColumns(plain).toArrow())
 
 
+def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    usage = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS number", "id")
+    wanted = spark.createDataFrame([(0,), (0,), (4,), (None,)], "number long")
+    tasks = Counter(tuples(hot_keys.having_key(usage, wanted, "number"), "spark_partition_id()"))
+    assert tasks.total() == 1001 and max(tasks.values()) < 300
+
+
 @pytest.mark.parametrize("few", [0, 20, 1000])
 def test_covering_periods_equal_comparing_all(spark, few):
     rng = Random(2)

@@ -15,6 +15,7 @@ from meterline.operators.hot_keys import (
     with_previous,
     with_running_total,
 )
+from meterline.operators.radio import LOCAL_DAY, LOCAL_HOUR
 from meterline.storage import Workspace
 
 _DEVICE_ORDER = ("start_date", "imei_str")
@@ -93,3 +94,28 @@ def device_groups(accepted: DataFrame) -> DataFrame:
         members, ["group_imsi"], SIM, sim_count=(F.sum, F.lit(1)), device_count=(F.sum, "devices")
     )
     return sized.drop("devices")
+
+
+def commuter_flows(accepted: DataFrame) -> DataFrame:
+    """How many SIMs spend their nights at one station and their working hours at another.
+
+    A SIM's home is the station at which it was seen in the most hours from 20:00 to 06:59, and its
+    workplace likewise for 09:00 to 17:59 on Monday to Friday; ties go to the smallest station.
+    SIMs that lack either are left out. ``home_share`` is a flow's part of all from its home.
+    """
+    seen = accepted.where("roam_state = 0").selectExpr(
+        SIM, f"{derived.STATION} AS station", LOCAL_DAY, LOCAL_HOUR
+    )
+    visits = seen.dropna().distinct()
+    stations = visits.groupBy(SIM, "station").agg(
+        F.expr("count_if(local_hour NOT BETWEEN 7 AND 19) AS home"),
+        F.expr("count_if(local_hour BETWEEN 9 AND 17 AND weekday(local_day) < 5) AS work"),
+    )
+    favourites = (
+        F.expr(f"min_by(station, if({kind} > 0, struct(-{kind}, station), NULL)) AS {kind}_enodeb")
+        for kind in ("home", "work")
+    )
+    commuters = stations.groupBy(SIM).agg(*favourites).dropna()
+    flows = commuters.groupBy("home_enodeb", "work_enodeb").agg(F.count("*").alias("sim_count"))
+    from_home = F.sum("sim_count").over(Window.partitionBy("home_enodeb"))
+    return flows.withColumn("home_share", F.col("sim_count") / from_home)

@@ -17,6 +17,7 @@ from meterline.plans.learning import queries as learning
 from meterline.plans.maintenance import queries as maintenance
 from meterline.plans.monitoring import queries as monitoring
 from meterline.plans.network import queries as network
+from meterline.plans.outbound import queries as outbound
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -35,5 +36,5 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 # Reports only read the data folder; jobs also load or stream it into a scratch workspace.
 REPORTS = queries_in(fields, audits, billing, network, learning)
-JOBS = queries_in(ingest, stages, maintenance, monitoring)
+JOBS = queries_in(ingest, stages, maintenance, monitoring, outbound)
 QUERIES = JOBS | REPORTS

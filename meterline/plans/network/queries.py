@@ -51,6 +51,11 @@ def station_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.station_transitions(accepted_history(spark, data_dir))
 
 
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many SIMs commute between each pair of base stations."""
+    return mobility.commuter_flows(accepted_history(spark, data_dir))
+
+
 def sim_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which device each SIM was in, as periods of validity."""
     return mobility.device_history(accepted_history(spark, data_dir))

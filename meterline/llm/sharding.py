@@ -1,8 +1,8 @@
 """Dealing a corpus into shards that are even in bytes, tokens and rows at the same time.
 
 This is vector bin packing by the dot-product heuristic (Panigrahy et al., "Heuristics for Vector
-Bin Packing", 2011). Documents with equal texts form a group. Largest first, each group goes to the
-shard whose residual capacity has the highest dot product with the group's load.
+Bin Packing", 2011). Documents with equal texts form a group. Each group goes to the shard whose
+residual capacity has the highest dot product with the group's load.
 
 The few heavy groups are placed first, in one go. All others are hashed into lanes, which are
 packed in parallel, each into its share of the capacity that the heavy groups have left.
@@ -25,12 +25,15 @@ from meterline.storage import Workspace
 ROW_OVERHEAD_BYTES = 16
 
 # The weights of bytes, tokens and rows in the dot product. Where they conflict, bytes prevail.
-_WEIGHTS = np.array([64.0, 1.0, 1.0])
+_WEIGHTS = np.array([16.0, 1.0, 1.0])
 # A group is split up if it alone has more than this many shards' bytes, tokens or rows.
 _SPLIT_ABOVE = np.array([1.0, 2.0, 2.0])
 # A lane has this many rows for each shard. A group is heavy if it is more than this part of a
 # shard in some measure, so there are at most 3 * shards * _GRAIN heavy groups.
 _GRAIN = 256
+# Loads come in this many waves, each from large to small, with all bulky ones in the first. A shard
+# that is short of room for rows can then make up with large texts for the small ones that it lost.
+_WAVES = 8
 
 
 def plan_shards(
@@ -98,7 +101,11 @@ def place(loads: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """The shard of each load. Loads are in units of one shard, and are taken off ``residual``."""
     chosen = np.empty(len(loads), np.int32)
     weighted = loads * _WEIGHTS
-    for item in np.argsort(-weighted.sum(axis=1), kind="stable").tolist():
+    sizes = weighted.sum(axis=1)
+    order = np.argsort(-sizes, kind="stable")
+    is_bulky = sizes[order] > sizes.sum() / (4 * _WAVES * len(residual))
+    waves = np.where(is_bulky, 0, np.arange(len(order)) % _WAVES)
+    for item in order[np.argsort(waves, kind="stable")].tolist():
         chosen[item] = shard = (residual @ weighted[item]).argmax()
         residual[shard] -= loads[item]
     return chosen

@@ -14,7 +14,7 @@ from meterline.operators.records import STANDARD, Enrichment
 from meterline.session import configured
 from meterline.sinks.datasets import Outputs
 from meterline.sources.landing import DEFAULT_PATTERN, Landing
-from meterline.streaming.progress import ProgressLog, logging_progress
+from meterline.streaming.progress import ProgressLog, counting_input, logging_progress
 
 
 def start_load(
@@ -39,7 +39,7 @@ def start_load(
     """
     journal = f"{checkpoint}/load_times"
     loader = RepeatableLoad(outputs, journal, landing, load_time, enrichment, after_batch)
-    records = pack(landing.stream(spark, files_per_batch))
+    records = counting_input(pack(landing.stream(spark, files_per_batch)))
     writer = records.writeStream.foreachBatch(loader.load_files)
     if until_idle:
         writer = writer.trigger(availableNow=True)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -17,11 +18,20 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+_INPUT_METRIC = "input"
 _LAST_EVENT_WAIT_SECONDS = 30
 # A stream may run for years, so only the log has all of its batches.
 _REMEMBERED_BATCHES = 10_000
 
 
+def counting_input(records: DataFrame) -> DataFrame:
+    """The stream with its rows counted in each progress report.
+
+    Spark's own figure is that of the source, which for text files includes blank lines.
+    """
+    return records.observe(_INPUT_METRIC, F.count("*").alias("rows"))
+
+
 class ProgressLog(StreamingQueryListener):
     """Logs the events of the stream with the given name, and notes recent batches' input rows."""
 
@@ -45,13 +55,14 @@ class ProgressLog(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
         if str(progress.id) == self.stream_id and "addBatch" in progress.durationMs:
-            self.input_rows[progress.batchId] = progress.numInputRows
+            counted = progress.observedMetrics.get(_INPUT_METRIC)
+            self.input_rows[progress.batchId] = counted.rows if counted else progress.numInputRows
             self.input_rows.pop(progress.batchId - _REMEMBERED_BATCHES, None)
             log.info(
                 "Stream %s finished batch %d: %d rows in %d ms",
                 progress.id,
                 progress.batchId,
-                progress.numInputRows,
+                self.input_rows[progress.batchId],
                 progress.batchDuration,
             )
             log.debug("%s", progress.json)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from meterline.layout import LONG, Layout
 from meterline.sinks.datasets import ParquetFolder
 from meterline.storage import Folder
 
-_BATCH = "batch_id="
+# Batch folders are gathered on shelves of this many, so that a reader lists only recent ones.
+_SHELF_BATCHES = 100
 _SNAPSHOT = "_snapshots/"
 
 
@@ -57,12 +59,15 @@ class ChangeLog:
         ``choose`` filters rows by their keys before anything is shuffled.
         """
         folder = Folder(spark, self.path)
-
-        def numbered(prefix: str) -> list[int]:
-            return [each for each in folder.numbers(prefix) if before is None or each < before]
-
-        snapshot = max(numbered(_SNAPSHOT), default=0)
-        recent = [f"{_BATCH}{number}" for number in numbered(_BATCH) if number >= snapshot]
+        end = math.inf if before is None else before
+        snapshot = max((each for each in folder.numbers(_SNAPSHOT) if each < end), default=0)
+        recent = [
+            f"shelf={shelf}/batch_id={batch}"
+            for shelf in folder.numbers("shelf=")
+            if shelf >= snapshot // _SHELF_BATCHES
+            for batch in folder.numbers(f"shelf={shelf}/batch_id=")
+            if snapshot <= batch < end
+        ]
         changes = self._folder.read(spark, recent)
         if choose:
             changes = choose(changes)
@@ -72,8 +77,9 @@ class ChangeLog:
 
     @property
     def _folder(self) -> ParquetFolder:
-        types = self.keys | self.values | {"is_live": "boolean", "batch_id": LONG}
-        return ParquetFolder(self.path, Layout(types, ("batch_id", *self.partition_by)))
+        types = self.keys | self.values | {"is_live": "boolean", "shelf": LONG, "batch_id": LONG}
+        return ParquetFolder(self.path, Layout(types, ("shelf", "batch_id", *self.partition_by)))
 
     def _append(self, batch_id: int, changes: DataFrame) -> None:
-        self._folder.append(changes.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+        place = f"{batch_id // _SHELF_BATCHES}L AS shelf", f"{batch_id}L AS batch_id"
+        self._folder.append(changes.selectExpr("*", *place))

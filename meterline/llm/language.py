@@ -3,13 +3,15 @@
 Each language has its own probabilities for the pieces of one fixed, public vocabulary. A text's
 likelihood under a language is the sum over every way to spell it with those pieces, which the
 forward algorithm gives. No piece crosses into another word, so that sum is a product over words,
-and each distinct word is scored once. Only letters count, in lower case.
+and each distinct word is scored once. Only letters count, in lower case, and an unbroken run of
+them begins a new word after every 256.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _MAYBE_LETTER = byte_class(rb"[a-z\x80-\xFF]")
-_LETTERS = r"\p{L}[\p{L}\p{M}]*"
+_RUN_LETTERS = 256
+_LETTERS = rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{_RUN_LETTERS - 1}}}"
 _LETTER_RUN = regex.compile(_LETTERS)
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
@@ -40,7 +43,10 @@ _LATTICE_BYTES = 1 << 16
 
 @dataclass
 class LanguageModel:
-    """``log_probs`` has a row per piece and a column per language; ``languages`` are sorted."""
+    """``log_probs`` has a row per piece, and a column for each of the sorted ``languages``.
+
+    A last column, in which all pieces are equally likely, stands for any other language.
+    """
 
     vocabulary: Vocabulary
     languages: list[str]
@@ -56,33 +62,38 @@ class LanguageModel:
         words = Words.of(pc.ascii_lower(texts), _MAYBE_LETTER)
         codes, distinct = words.coded()
         packed = b"".join(self._memo.look_up(distinct, self._score_words))
-        by_word = np.frombuffer(packed).reshape(len(distinct), len(self.languages))
+        by_word = np.frombuffer(packed).reshape(len(distinct), len(self.log_priors))
 
         owners = words.owners()
         totals = [np.bincount(owners, column[codes], len(texts)) for column in by_word.T]
         has_letter = sums_between((by_word[:, 0] < 0)[codes], words.first_of_text) > 0
         joint = np.stack(totals, axis=1)[has_letter] + self.log_priors
-        names[has_letter] = np.array(self.languages, object)[joint.argmax(axis=1)]
-        scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return names, scores
+        names[has_letter] = np.array(self.languages, object)[joint[:, :-1].argmax(axis=1)]
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        scores[has_letter] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+        return names, scores.round(9)
 
     def _score_words(self, words: list[str]) -> list[bytes]:
         """Each word's log likelihood under every language, packed; zeros if it has no letter."""
-        spelt = [_spelling(word) for word in words]
-        sizes = np.fromiter(map(len, spelt), np.int64, len(spelt))
-        lettered = np.flatnonzero(sizes)
-        scores = np.zeros((len(words), len(self.languages)))
-        for part in bounded_slices(sizes[lettered], _LATTICE_BYTES):
-            lattice = Lattice([spelt[i] for i in lettered[part].tolist()], self.vocabulary)
-            scores[lettered[part]] = lattice.log_likelihoods(self.log_probs)
+        spellings = [_spellings(word) for word in words]
+        runs = list(chain.from_iterable(spellings))
+        owners = np.repeat(np.arange(len(words)), list(map(len, spellings)))
+        scores = np.zeros((len(words), len(self.log_priors)))
+        for part, lattice in _lattices(runs, self.vocabulary):
+            np.add.at(scores, owners[part], lattice.log_likelihoods(self.log_probs))
         return scores.view(f"V{scores.strides[0]}").ravel().tolist()
 
 
-def _spelling(word: str) -> bytes:
+def _spellings(word: str) -> list[bytes]:
     """The runs of letters in lower case, each after the space with which first pieces begin."""
-    if word.isascii():
-        return f" {word}".encode()
-    return "".join(f" {run.lower()}" for run in _LETTER_RUN.findall(word)).encode()
+    if word.isascii() and len(word) <= _RUN_LETTERS:
+        return [f" {word}".encode()]
+    return [f" {run.lower()}".encode() for run in _LETTER_RUN.findall(word)]
+
+
+def _lattices(runs: list[bytes], vocabulary: Vocabulary) -> Iterator[tuple[slice, Lattice]]:
+    for part in bounded_slices(np.fromiter(map(len, runs), np.int64), _LATTICE_BYTES):
+        yield part, Lattice(runs[part], vocabulary)
 
 
 def fit_language_model(
@@ -110,8 +121,9 @@ def fit_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
     languages = sorted(sizes)
-    log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    log_probs = np.full((len(vocabulary.pieces), len(languages)), -np.log(len(vocabulary.pieces)))
+    log_priors = np.log([*map(sizes.get, languages), 1]) - np.log(sum(sizes.values()) + 1)
+    uniform = np.full((len(vocabulary.pieces), 1), -np.log(len(vocabulary.pieces)))
+    log_probs = uniform.repeat(len(languages), axis=1)
 
     if languages:
         number = F.array_position(F.lit(languages), F.col("lang")) - 1
@@ -122,7 +134,7 @@ def fit_language_model(
         word_counts = Workspace(rows.sparkSession).keep(words.groupBy("language", "word").count())
         for _ in range(iterations):
             log_probs = _improve(log_probs, vocabulary, word_counts)
-    return LanguageModel(vocabulary, languages, log_priors, log_probs)
+    return LanguageModel(vocabulary, languages, log_priors, np.hstack([log_probs, uniform]))
 
 
 def _improve(log_probs: np.ndarray, vocabulary: Vocabulary, word_counts: DataFrame) -> np.ndarray:
@@ -138,8 +150,7 @@ def _improve(log_probs: np.ndarray, vocabulary: Vocabulary, word_counts: DataFra
                 own = batch.filter(pc.equal(batch["language"], language))
                 words = [f" {word.lower()}".encode() for word in own["word"].to_pylist()]
                 counts = own["count"].to_numpy()
-                for part in bounded_slices(np.array([len(w) for w in words]), _LATTICE_BYTES):
-                    lattice = Lattice(words[part], pieces)
+                for part, lattice in _lattices(words, pieces):
                     uses[:, language] += lattice.expected_counts(current[:, language], counts[part])
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.flat[cells]})
@@ -156,9 +167,11 @@ def _improve(log_probs: np.ndarray, vocabulary: Vocabulary, word_counts: DataFra
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from each whole text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
-    no language. Of equally likely languages the first by name wins. Nothing is shuffled: repeated
-    rows stay, other columns may hold nulls, and columns with the two new names are replaced.
+    A text that is unlike all learned languages gets the nearest of them, with a score near 0. One
+    that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
+    language. Of equally likely languages the first by name wins. Nothing is shuffled: repeated rows
+    stay, other columns may hold nulls, columns with the two new names are replaced, and no rows
+    give no rows.
     """
     return _predictor(docs, model).add_to(docs, text_col)
 

@@ -62,11 +62,17 @@ def test_the_whole_text_decides(spark, model):
     assert tuples(wanted, "doc_id") == [(1,), (3,)]
 
 
+def test_a_language_that_was_never_learned_is_not_kept(spark, model):
+    docs = frame(spark, ["これは日本語の文章です", "With just a few quick words of plain English"])
+    assert all(row["score"] < 0.01 for row in by_id(identify_language(docs, model)))
+    assert keep_identified(docs, model).isEmpty()
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "😀 ½ — ٣"]
     for row, text in zip(by_id(identify_language(frame(spark, texts), model)), texts, strict=True):
         if any(map(str.isalpha, text or "")):
-            assert row["lang_pred"] in model.languages and 0.25 <= row["score"] <= 1
+            assert row["lang_pred"] in model.languages and 0 <= row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"]) == ("und", 0)
 
@@ -74,7 +80,8 @@ def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark, piece_model):
     docs = frame(spark, ["same words"] * 2).withColumn("lang", F.expr("if(doc_id = 0, 'z', 'y')"))
     twins = fit_language_model(docs, piece_model, iterations=1)
-    assert tuples(identify_language(docs, twins), "lang_pred", "score") == [("y", 0.5)] * 2
+    predictions = tuples(identify_language(docs, twins), "lang_pred", "score")
+    assert predictions == [("y", pytest.approx(0.5))] * 2
     assert keep_identified(docs, twins).isEmpty()
 
 

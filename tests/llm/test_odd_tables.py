@@ -22,7 +22,8 @@ from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, frame, items, with_clash
 
 
 def identify(docs):
-    model = language.fit_language_model(docs, tokenizer_file(PIECE_MODEL), iterations=1)
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") > 3, "aa"))
+    model = language.fit_language_model(labelled, tokenizer_file(PIECE_MODEL), iterations=1)
     return language.identify_language(docs, model)
 
 

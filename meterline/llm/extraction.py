@@ -80,6 +80,7 @@ def extract_main_text(
 class _Path:
     tag: str
     parent: _Path | None
+    classes: str = ""
     is_prose: bool = False
     in_article: bool = False
     chars: int = 0
@@ -146,8 +147,9 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
         is_masthead = element.tag == "header" and element not in in_article
         if is_masthead or element.tag in _FURNITURE_TAGS or element.role in _FURNITURE_ROLES:
             declared.add(element)
-        elif element.tag == "form" or any(map(_suggests_furniture, element.names.split())):
-            if element.tag not in ("html", "body", "main"):
+        elif element.tag not in ("html", "body", "main"):
+            names = f"{element.classes} {element.id}".split()
+            if element.tag == "form" or any(map(_suggests_furniture, names)):
                 suspected.add(element)
 
     free_chars: Counter[Element] = Counter()
@@ -191,12 +193,13 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> dict[Element
         parent, tag, is_box = path_of[element.parent], element.tag, held[element] > 1
         is_prose = tag in _PROSE and not (tag == "td" and is_box)
         is_prose = is_prose or tag in ("section", "header") and parent.in_article
-        # Boxes and lists are told apart by their names or, if they have none, one by one.
-        is_own_step = is_box and (not is_prose or tag in ("ul", "ol"))
-        step = parent, tag, element.names or (element if is_own_step else "")
+        # Boxes and lists share a path only if their class says that they are of one kind.
+        is_single = is_box and not element.classes and (not is_prose or tag in ("ul", "ol"))
+        classes = "" if tag == "p" else element.classes
+        step = parent, tag, classes, element if is_single else element.id if is_box else ""
         if step not in known:
             in_article = parent.in_article or tag in ("article", "main") or element.role == "main"
-            known[step] = _Path(tag, parent, is_prose, in_article)
+            known[step] = _Path(tag, parent, classes, is_prose, in_article)
         path_of[element] = known[step]
         container_of[element] = element if is_box else container_of[element.parent]
 
@@ -215,7 +218,7 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> dict[Element
     return path_of
 
 
-def _distances(dominant: _Path, paths: list[_Path]) -> dict[_Path, int]:
+def _distances(dominant: _Path, paths: list[_Path]) -> dict[_Path, float]:
     """How many boxes one must leave and enter to get from the dominant path's article to each."""
     spine = list(dominant.lineage())
     article = next(path for path in dominant.home.lineage() if not path.is_prose)
@@ -228,12 +231,21 @@ def _distances(dominant: _Path, paths: list[_Path]) -> dict[_Path, int]:
 
     distances = {path: max(height - reach, 0) for height, path in enumerate(spine)}
     outside = set(spine[reach + 1 :])
+    own_steps = {(path.parent, path.tag, path.classes) for path in spine}
+
+    def step_to(path: _Path) -> float:
+        if path.parent in outside:
+            return 1
+        if path.is_prose or path.tag == "section":
+            return 0
+        # A twin of one of the article's own boxes may well be its continuation.
+        return 0.5 if (path.parent, path.tag, path.classes) in own_steps else 1
+
     for path in paths:
         if path not in distances:
-            enters_box = not path.is_prose or path.parent in outside
-            distances[path] = distances[path.parent] + enters_box
+            distances[path] = distances[path.parent] + step_to(path)
             # A box that merely frames a table or a listing of the article does not set it apart.
-            if distances[path] == 1 and path.tag in ("table", "pre", "blockquote", "figure"):
+            if distances[path] <= 1 and path.tag in ("table", "pre", "blockquote", "figure"):
                 distances[path] = 0
     if dominant.headline:
         distances[dominant.headline] = 0

@@ -38,11 +38,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``names`` are the classes and the id, separated by spaces."""
-
     tag: str
     parent: Element | None = None
-    names: str = ""
+    classes: str = ""
+    id: str = ""
     role: str = ""
 
 
@@ -85,7 +84,7 @@ class _BlockParser(HTMLParser):
             if tag in ("br", "hr") and not self._open[-1].unseen:
                 self._end_block()
             return
-        is_block = (tag in _BLOCK_LEVEL or "-" in tag) and not self._in_unseen_inline()
+        is_block = (tag in _BLOCK_LEVEL or "-" in tag) and not self._in_embedded_content()
         if is_block:
             self._end_block()
             while (current := self._open[-1].element.tag) == "p" or current in _ENDS.get(tag, ()):
@@ -93,8 +92,8 @@ class _BlockParser(HTMLParser):
         _, element, unseen, in_link = self._open[-1]
         values = {name: value or "" for name, value in attrs}
         if is_block:
-            names = f"{values.get('class', '')} {values.get('id', '')}".strip()
-            element = Element(tag, element, names, values.get("role", ""))
+            labels = (values.get(name, "").strip() for name in ("class", "id", "role"))
+            element = Element(tag, element, *labels)
             self.elements.append(element)
         unseen = unseen or tag in _UNSEEN or bool(values) and _is_hidden(values)
         self._open.append(_Open(tag, element, unseen, in_link or tag == "a" and "href" in values))
@@ -119,7 +118,7 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
-    def _in_unseen_inline(self) -> bool:
+    def _in_embedded_content(self) -> bool:
         return self._open[-1].unseen and any(self._open_tags[tag] for tag in _UNSEEN)
 
     def _end_block(self) -> None:

@@ -51,6 +51,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("box", ["section", "div", "div class=part", "div class=part id=p{}"])
+def test_an_article_in_several_boxes_stays_whole(box):
+    parts = [[FIRST, SECOND] * 3, [SECOND, FIRST], [FIRST] * 3]
+    advert = f"</{box.split()[0]}><div class=x9><p>Buy now.</div>"
+    body = "".join(f"<{box.format(n)}><p>{'<p>'.join(own)}{advert}" for n, own in enumerate(parts))
+    page = f"<div>{LINKS}</div><div><h1>Flood</h1>{body}</div><div>{OPINION}</div>"
+    assert main_text(page).split("\n") == sum(parts, ["Flood"])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -21,6 +21,8 @@ from meterline.llm.words import Words, cut_bytes, utf8_of
 
 # The score of a text that resembles no labelled one.
 UNDECIDED = 0.5
+# A vote weighs its cosine to this power, so that one close example counts as several distant ones.
+VOTE_POWER = 4
 
 _WORD_TERMS, _SHAPE_TERMS, _ECHO_TERMS = 512, 509, 3
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _ECHO_TERMS
@@ -56,7 +58,7 @@ class NeighbourModel:
         least = np.partition(cosines, place, axis=1)[:, [place]]
         voting = np.flatnonzero(cosines > np.maximum(least - 1e-12, 1e-9))
         rows, voters = np.divmod(voting, len(self.examples))
-        weights = cosines.flat[voting]
+        weights = cosines.flat[voting] ** VOTE_POWER
         total = np.bincount(rows, weights, len(vectors))
         ayes = np.bincount(rows, weights * self.labels[voters], len(vectors))
         return np.divide(ayes, total, out=np.full(len(vectors), UNDECIDED), where=total > 0)
@@ -101,7 +103,7 @@ def fit_neighbour_model(
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``: the mean label of the nearest examples, weighted by their cosines.
+    """Add ``score``: the mean label of the nearest examples, weighted by their similarity.
 
     It depends on the whole text and on nothing else. Examples that tie for the last place all vote.
     A text without a word (null included), or one with no positive cosine, as under a model without

@@ -32,7 +32,7 @@ def test_blocked_votes_equal_sorting_all_cosines(model, monkeypatch):
     for vector in model.embed(texts):
         cosines = [vector @ example / np.linalg.norm(example) for example in model.examples]
         weights, labels = zip(*sorted(zip(cosines, model.labels))[-7:])
-        expected.append(np.average(labels, weights=weights))
+        expected.append(np.average(labels, weights=np.power(weights, classifier.VOTE_POWER)))
     monkeypatch.setattr(classifier, "_BLOCK_CELLS", 250)
     assert model.score(texts) == pytest.approx(expected)
     assert np.mean(expected[:10]) < 0.3 and np.mean(expected[10:]) > 0.7

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from sentencepiece import SentencePieceProcessor
 
-from meterline.llm import queries
+from meterline.llm.__main__ import main
 from meterline.llm.token_counts import TokenCounter, count_tokens, text_pieces
 from tests.llm.corpus import ODD_TEXTS, batch, by_id, frame, quick, text_batches
 
@@ -42,8 +42,9 @@ def test_odd_texts(spark, piece_model, library):
     assert counts == [len(library.encode(text or "")) for text in ODD_TEXTS]
 
 
-def test_the_sample(spark, sample_dir, sample_docs, library):
-    found = by_id(queries.document_token_counts(spark, sample_dir))
+def test_the_sample_from_the_command_line(spark, sample_dir, sample_docs, library, tmp_path):
+    main(["document_token_counts", sample_dir, f"{tmp_path}/counts"])
+    found = by_id(spark.read.parquet(f"{tmp_path}/counts"))
     for row, doc in zip(found, sample_docs, strict=True):
         count = len(library.encode(doc["text"]))
         assert list(row.values()) == [doc["doc_id"], len(doc["text"].encode()), count, count > 4096]

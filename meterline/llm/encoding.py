@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +18,28 @@ from meterline.llm.words import Words, utf8_of
 ID_TYPE = np.dtype("<u4")
 
 # A model encodes words one by one only if white space leaves no trace in this text's ids.
-_SPACING_PROBE = "It's 12,5\t(a)  b\r\n\N{COMBINING ACUTE ACCENT}e\x0b\x0c... Z"
+_SPACING_PROBE = "It's 12,5\t(a)  b\r\n\N{COMBINING ACUTE ACCENT}e\x0b\x0c... Az,"
+_CLOSING_MARKS = ".,;:!?"
 
 
 class Encoder:
-    """If the model marks word ends and drops white space, each distinct word is encoded once."""
+    """If the model marks word ends and drops white space, each distinct word is encoded once.
+
+    Most of the library's time for a word goes into normalising and splitting it. So a word of
+    plain letters, with or without a closing mark, is respelt by a table and merged directly.
+    """
 
     def __init__(self, tokenizer_path: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         marks_word_ends = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = bool(marks_word_ends) and whole == b"".join(words)
+        apart = b"".join(map(self._encode_text, _SPACING_PROBE.replace("z,", "z ,").split()))
+        self._by_word = bool(marks_word_ends) and self._encode_text(_SPACING_PROBE) == apart
+        self._spellings = _letter_spellings(self._tokenizer) if self._by_word else {}
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"([{letters}]+)([{_CLOSING_MARKS}]?)" if letters else "(?!)")
+        self._mark_ids = {mark: self._encode_text(mark) for mark in ["", *_CLOSING_MARKS]}
         self._memo = WordMemo()
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,19 +47,40 @@ class Encoder:
         if self._by_word:
             words = Words.of(texts)
             codes, distinct = words.coded()
-            known = pa.array(self._memo.look_up(distinct, self._encode_each), pa.large_binary())
+            known = pa.array(self._memo.look_up(distinct, self._encode_words), pa.large_binary())
             data, offsets = utf8_of(known.take(codes))
             offsets = offsets[words.first_of_text]
         else:
-            encoded = self._encode_each(texts.to_pylist())
+            encoded = list(map(self._encode_text, texts.to_pylist()))
             data, offsets = utf8_of(pa.array(encoded, pa.large_binary()))
         return data.view(np.uint32).astype(ID_TYPE, copy=False), offsets // ID_TYPE.itemsize
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encoded = []
-        # The library's results are many times the size of the ids, so only a few are held at once.
-        for start in range(0, len(texts), 256):
-            batch = texts[start : start + 256]
-            results = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded += [array("I", result.ids).tobytes() for result in results]
-        return encoded
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        merge = self._tokenizer.model.tokenize
+        for word in words:
+            if plain := self._plain_word.fullmatch(word):
+                ids = array("I", [token.id for token in merge(plain[1].translate(self._spellings))])
+                yield ids.tobytes() + self._mark_ids[plain[2]]
+            else:
+                yield self._encode_text(word)
+
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model sees of each Latin, Greek or Cyrillic letter that stays within its word."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(re.fullmatch(rf"\w*[{_CLOSING_MARKS}]?", token.content) for token in added):
+        return {}
+
+    def seen(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    alone = {letter: "".join(seen(letter)) for letter in map(chr, range(0x530)) if letter.isalpha()}
+    return {
+        ord(letter): spelling
+        for letter, spelling in alone.items()
+        if seen(f"a{letter}a") == [alone["a"] + spelling + alone["a"]]
+    }

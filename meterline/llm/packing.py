@@ -12,7 +12,6 @@ hashed into lanes of a fixed size, which are packed in parallel; that also shuff
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,8 +70,6 @@ def tokenize_examples(
     encoder = broadcast(examples.sparkSession, Encoder(tokenizer_path))
 
     def tokenize(texts: pa.LargeStringArray, prompts: pa.Array) -> list[pa.ListArray]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         prompt_ids, prompt_offsets = encoder.value.encode(prompts.cast(texts.type).fill_null(""))
         text_ids, text_offsets = encoder.value.encode(texts)
         unscored = np.diff(prompt_offsets)

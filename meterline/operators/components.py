@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.hot_keys import with_group_figures
 from meterline.storage import Workspace
 
 
@@ -20,28 +19,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     workspace = Workspace(edges.sparkSession)
     downhill = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     links = workspace.keep(downhill.where("node != other").distinct())
-    while not _are_stars(links):
-        links = workspace.keep(_small_star(_large_star(links)), replacing=links)
-    return links.withColumnRenamed("other", "root")
+    nodes = None
+    while True:
+        # Each node's figures are stored before they are joined back to its links. Spark can split
+        # the links of a hub over several tasks only if it shuffles both sides for the join itself.
+        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        nodes = workspace.keep(_neighbourhoods(both_ways), replacing=nodes)
+        # In a star, a node that points to a smaller one has no other link.
+        if nodes.where("smallest < node AND degree > 1").isEmpty():
+            return links.withColumnRenamed("other", "root")
+        links = workspace.keep(_large_star(both_ways.join(nodes, "node")), replacing=links)
+        nodes = workspace.keep(_neighbourhoods(links), replacing=nodes)
+        links = workspace.keep(_small_star(links.join(nodes, "node")), replacing=links)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("degree"))
+
+
+def _large_star(seen: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node it knows."""
-    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    seen = with_group_figures(both_ways, ["node"], "other", smallest=(F.min, "other"))
     larger = seen.where("other > node")
     return larger.selectExpr("other AS node", "least(node, smallest) AS other").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(seen: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the smallest of them."""
-    seen = with_group_figures(links, ["node"], "other", smallest=(F.min, "other"))
     handed = seen.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
     return handed.distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True if every node that points to a smaller one has no other link."""
-    ends = links.selectExpr("stack(2, node, true, other, false) AS (node, points)")
-    nodes = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("n"))
-    return nodes.where("points AND n > 1").isEmpty()

@@ -29,10 +29,12 @@ THRESHOLD = 0.5
 
 # The weight of the dominant path in a smoothed ratio. It halves with each step of distance.
 _SMOOTHING = 0.6
-# How much more readily a path dominates within an article, or just after a headline.
+# A path dominates this much more readily within a main or an article element, and twice over
+# directly after a headline.
 _LANDMARK_BONUS = 4
-# The blocks, such as a byline and a date, that may part a headline from its text.
+# The most blocks, and the usual length, of the byline and date between a headline and its text.
 _HEADLINE_REACH = 4
+_BYLINE_CHARS = 100
 
 # Punctuation of running text.
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
@@ -82,14 +84,16 @@ class _Path:
     parent: _Path | None
     classes: str = ""
     is_prose: bool = False
+    in_main: bool = False
     in_article: bool = False
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
     containers: set[Element] = field(default_factory=set)
-    # Where the path's first block lies, and the headline just before that block.
+    # Where the path's first block lies, the headline before it, and how near that is, up to 1.
     home: _Path | None = None
     headline: _Path | None = None
+    nearness: float = 0
 
     def ratios(self) -> tuple[float, float]:
         boxes = len(self.containers)
@@ -111,13 +115,14 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     furniture = _furniture(elements, blocks)
     blocks = [block for block in blocks if block.element not in furniture]
     path_of = _measure_paths(elements, blocks)
+    _note_headlines(blocks, path_of)
     all_paths = list(dict.fromkeys(path_of.values()))
     paths = [path for path in all_paths if path.chars and not path.is_link_list()]
     if not paths:
         return ""
 
     def strength(path: _Path) -> float:
-        landmarks = path.in_article + (path.headline is not None)
+        landmarks = path.in_main + path.in_article + 2 * path.nearness
         return math.sqrt(math.prod(path.ratios())) * _LANDMARK_BONUS**landmarks
 
     dominant = max(paths, key=strength)
@@ -192,25 +197,20 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> dict[Element
     for element in filter(held.get, elements[1:]):
         parent, tag, is_box = path_of[element.parent], element.tag, held[element] > 1
         is_prose = tag in _PROSE and not (tag == "td" and is_box)
-        is_prose = is_prose or tag in ("section", "header") and parent.in_article
         # Boxes and lists share a path only if their class says that they are of one kind.
         is_single = is_box and not element.classes and (not is_prose or tag in ("ul", "ol"))
         classes = "" if tag == "p" else element.classes
         step = parent, tag, classes, element if is_single else element.id if is_box else ""
         if step not in known:
-            in_article = parent.in_article or tag in ("article", "main") or element.role == "main"
-            known[step] = _Path(tag, parent, classes, is_prose, in_article)
+            in_main = parent.in_main or "main" in (tag, element.role)
+            in_article = parent.in_article or tag == "article"
+            known[step] = _Path(tag, parent, classes, is_prose, in_main, in_article)
         path_of[element] = known[step]
         container_of[element] = element if is_box else container_of[element.parent]
 
-    headline, headline_at = None, 0
-    for at, block in enumerate(blocks):
+    for block in blocks:
         path, container = path_of[block.element], container_of[block.element]
-        if not path.chars:
-            path.home = path_of[container]
-            path.headline = headline if at - headline_at <= _HEADLINE_REACH else None
-        if path.tag == "h1":
-            headline, headline_at = path, at
+        path.home = path.home or path_of[container]
         path.chars += len(block.text)
         path.link_chars += block.link_chars
         path.marks += len(_PUNCTUATION.findall(block.text))
@@ -218,11 +218,40 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> dict[Element
     return path_of
 
 
+def _headlines(blocks: list[Block]) -> dict[int, float]:
+    """The places of each h1 and of the first h2, and how likely each is the article's headline.
+
+    An h1 that is a link may well be the site's name, and an h2 beside a true h1 a subheading.
+    """
+    tags = [block.element.tag for block in blocks]
+    found = {at: 0.5 if blocks[at].link_chars else 1 for at, tag in enumerate(tags) if tag == "h1"}
+    if "h2" in tags:
+        found[tags.index("h2")] = 0.5 if 1 in found.values() else 1
+    return found
+
+
+def _note_headlines(blocks: list[Block], path_of: dict[Element, _Path]) -> None:
+    """Tie each path to the headline, if any, just before its first block."""
+    first_places = {path_of[block.element]: at for at, block in reversed(list(enumerate(blocks)))}
+    for place, likelihood in _headlines(blocks).items():
+        between = 0
+        for at, block in enumerate(blocks[place + 1 : place + 1 + _HEADLINE_REACH], place + 1):
+            path = path_of[block.element]
+            nearness = likelihood / (1 + (between / _BYLINE_CHARS) ** 2)
+            if first_places[path] == at and nearness > path.nearness:
+                path.headline, path.nearness = path_of[blocks[place].element], nearness
+            between += len(block.text) - block.link_chars
+
+
 def _distances(dominant: _Path, paths: list[_Path]) -> dict[_Path, float]:
-    """How many boxes one must leave and enter to get from the dominant path's article to each."""
+    """How many boxes one must leave and enter to get from the article to each path.
+
+    The article is the dominant path's box, widened to take in its headline or article element.
+    """
     spine = list(dominant.lineage())
     article = next(path for path in dominant.home.lineage() if not path.is_prose)
-    wider = [path for path in spine if path.tag == "article"][:1]
+    titled = {path.home for path in paths if path.tag == "h1" and not path.link_chars}
+    wider = [path for path in spine if path.tag == "article" or path in titled][:1]
     if dominant.headline:
         around_headline = set(dominant.headline.lineage())
         wider.append(next(path for path in spine if path in around_headline))
@@ -236,7 +265,7 @@ def _distances(dominant: _Path, paths: list[_Path]) -> dict[_Path, float]:
     def step_to(path: _Path) -> float:
         if path.parent in outside:
             return 1
-        if path.is_prose or path.tag == "section":
+        if path.is_prose or path.tag in ("section", "header"):
             return 0
         # A twin of one of the article's own boxes may well be its continuation.
         return 0.5 if (path.parent, path.tag, path.classes) in own_steps else 1

@@ -34,6 +34,9 @@ _ENDS = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; no character has more than seven.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Ends any comment, quote or tag that a page leaves open. The parser would otherwise search the rest
+# of the page anew from every later "<".
+_CLOSER = """<!--"'-->"""
 
 
 @dataclass(slots=True, eq=False)
@@ -57,7 +60,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, led by a root, and the non-empty blocks, in page order. Any text is taken."""
     parser = _BlockParser()
     # Browsers read "<![" as the start of a comment, while Python's parser may give up on it.
-    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_["))
+    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_[") + _CLOSER)
     parser.close()
     return parser.elements, parser.blocks
 

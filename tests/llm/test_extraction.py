@@ -37,6 +37,7 @@ LAYOUTS = {
     f"{f'<div class=a6>{OPINION}</div>' * 30}</div></div><div class=a7><p>© Gazette, 2024.</div>",
     "no names": f"<div>{LINKS}</div><div>{STORY}{LINKS}</div><div>{f'<div>{OPINION}</div>' * 9}"
     "</div><div><p>All rights reserved.<p>Contact us.</div>",
+    "sections": f"<main><section>{STORY}</section><section>{OPINION * 2}</section></main>",
     "table": f"<table><tr><td colspan=2>Gazette<tr><td>{LINKS}<td>{STORY}<td>{OPINION}"
     "<tr><td>© Gazette</table>",
     "flat": f"{LINKS}{STORY}<div>© Gazette</div>",
@@ -60,6 +61,18 @@ def test_an_article_in_several_boxes_stays_whole(box):
     assert main_text(page).split("\n") == sum(parts, ["Flood"])
 
 
+def test_a_short_article_under_a_lesser_heading_beats_longer_text_around_it():
+    masthead = "<div><h1><a href=/>Gazette</a></h1><p>News, daily.</div>"
+    page = f"{masthead}<div><h2>Flood</h2><p>{FIRST}</div><div>{OPINION * 4}</div>"
+    assert main_text(page) == f"Flood\n{FIRST}"
+
+
+def test_a_late_long_section_does_not_crowd_out_the_rest_of_its_article():
+    parts = [["Yes.", "No."], ["Well.", "So."], [FIRST] * 40]
+    sections = "".join(f"<section><p>{'<p>'.join(own)}</section>" for own in parts)
+    assert main_text(f"<div><h1>Flood</h1>{sections}</div>").split("\n") == sum(parts, ["Flood"])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -71,6 +84,7 @@ def test_an_article_in_several_boxes_stays_whole(box):
         ("<p>a<script>'</p>'</script><!-- <p>b --><span hidden>c</span>d<![x]>", "ad"),
         ("<p>a<noscript><p>Turn it on.</p></noscript>b</div></b>", "ab"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
+        ("cut off" + '<a b="' * 200_000, "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>Again." * 20_000, "\n".join(["Again."] * 20_000)),
     ],

@@ -51,7 +51,7 @@ _RULES = (
         f"{_SECRET_NAME}|{_SECRET_PREFIX}",
         rf"\b{_SECRET_PREFIX}(?P<value>[A-Za-z0-9_-]{{16,}}(?:\.[A-Za-z0-9_-]{{8,}})*)"
         rf"|{_SECRET_NAME}(?![\"']?{_SECRET_PREFIX}[\w-]{{16}})(?:"
-        r"[\"'](?P<value>(?=[^\s\"']*?\w)[^\s\"']{8,}+)[\"']"
+        r"[\"'](?P<value>(?=[^\s\"']*?\w)[^\s\"'\0]{8,}+)[\"']"
         r"|(?P<value>(?=[\w+/-]*?[0-9])[\w+/-]{8,}))",
     ),
     _Rule(

@@ -105,11 +105,11 @@ def _entities(texts: pa.LargeStringArray, detector: Detector, maker: SurrogateMa
 def _settle_collisions(entities: DataFrame, maker: Broadcast, workspace: Workspace) -> DataFrame:
     """The ``attempt`` of each entity that cannot have its first candidate.
 
-    Each round offers twice as many candidates as the last, to the entities still without one.
+    Each pass offers twice as many candidates as the last, to the entities still without one.
     """
     waiting = workspace.keep(entities)
     taken = waiting.select(F.col("digest").alias("candidate"))
-    rounds, attempts, left = [], range(1), waiting.count()
+    settled, attempts, left = [], range(1), waiting.count()
     while True:
         free = _offers(waiting, maker, attempts).join(taken, "candidate", "left_anti")
         wishes = free.groupBy(_IDENTITY).agg(
@@ -118,10 +118,10 @@ def _settle_collisions(entities: DataFrame, maker: Broadcast, workspace: Workspa
         winner = F.min(F.struct("digest", "kind", "attempt")).alias("winner")
         winners = wishes.groupBy("candidate").agg(winner)
         granted = workspace.keep(winners.select("candidate", "winner.*"))
-        rounds.append(granted)
+        settled.append(granted)
         left -= granted.count()
         if not left:
-            return reduce(DataFrame.union, rounds).where("attempt > 0").drop("candidate")
+            return reduce(DataFrame.union, settled).where("attempt > 0").drop("candidate")
         taken = taken.union(granted.select("candidate"))
         waiting = workspace.keep(waiting.join(granted, _IDENTITY, "left_anti"))
         attempts = range(attempts.stop, 2 * attempts.stop + 1)

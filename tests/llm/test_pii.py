@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from itertools import pairwise
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
 from meterline.llm import queries
 from meterline.llm.entities import Detector
 from meterline.llm.names import COMMON_NAMES, script_of
 from meterline.llm.pii import replace_personal_data
 from meterline.llm.surrogates import SurrogateMaker
-from tests.llm.corpus import ODD_TEXTS, batch, by_id, frame
+from tests.llm.corpus import ODD_TEXTS, batch, by_id, frame, quick
 
 KEY = "made-up key"
 DETECTOR, MAKER = Detector(COMMON_NAMES), SurrogateMaker(KEY, COMMON_NAMES)
@@ -78,6 +81,16 @@ def test_ordinary_numbers_and_capitals_are_no_entities():
     )
 
 
+@quick
+@given(st.lists(st.sampled_from([*'"=: .', "key", "Mr. Holt", *(text for _, text in STRUCTURED)])))
+@example(["key", "=", '"', "made-up/jo@example.org/12345678", '"'])
+def test_mentions_never_overlap_however_entities_run_together(fragments):
+    for _, text, mentions in DETECTOR.find(batch([re.sub("[{}]", "", "".join(fragments))])):
+        assert all(earlier.end <= later.start for earlier, later in pairwise(mentions))
+        for start, end, kind in mentions:
+            assert MAKER.surrogate(MAKER.entity(kind, text[start:end]), 0, text[start:end])
+
+
 def test_people_keep_gender_script_and_coreference(spark):
     texts = [
         "Mary Holt met John Holt. Later MARY thanked Mr. Holt, and Dr. Stone threw a stone.",

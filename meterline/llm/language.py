@@ -138,7 +138,7 @@ def fit_language_model(
 
 
 def _improve(log_probs: np.ndarray, vocabulary: Vocabulary, word_counts: DataFrame) -> np.ndarray:
-    """One round: the executors count the expected uses of each piece, which are then normalised."""
+    """One step: the executors count the expected uses of each piece, which are then normalised."""
     spark = word_counts.sparkSession
     shared = broadcast(spark, (vocabulary, log_probs))
 

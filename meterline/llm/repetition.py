@@ -111,7 +111,7 @@ def maximal_repeats(symbols: np.ndarray, min_length: int) -> tuple[np.ndarray, n
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The sorted suffixes, and their ranks by the first 1, 2, 4, ... symbols.
 
-    This is prefix doubling in which each round sorts only the suffixes that are still tied
+    This is prefix doubling in which each pass sorts only the suffixes that are still tied
     (Larsson and Sadakane, "Faster suffix sorting", 2007). The empty suffix has the rank 0.
     """
     suffixes = np.arange(len(symbols))

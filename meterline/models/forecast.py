@@ -41,7 +41,7 @@ def forecast_hourly_load(
 
     ``forecast_load`` is learned from earlier days only, whose weight halves every
     ``half_life_days``. ``actual_load`` and the mean of the last seven days, ``baseline_load``, are
-    there to judge it by.
+    there to measure it against.
     """
     usage = accepted.where(f"{IS_HOME_USAGE} AND {HAS_TRACKING_AREA}")
     usage = usage.selectExpr("tai", LOCAL_DAY, LOCAL_HOUR)

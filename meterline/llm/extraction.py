@@ -99,6 +99,9 @@ class _Path:
         boxes = len(self.containers)
         return 1 + (self.chars - self.link_chars) / boxes, 1 + self.marks / boxes
 
+    def standing(self) -> float:
+        return _LANDMARK_BONUS ** (self.in_main + self.in_article + 2 * self.nearness)
+
     def is_link_list(self) -> bool:
         return 2 * self.link_chars > self.chars and self.tag != "h1"
 
@@ -121,16 +124,14 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     if not paths:
         return ""
 
-    def strength(path: _Path) -> float:
-        landmarks = path.in_main + path.in_article + 2 * path.nearness
-        return math.sqrt(math.prod(path.ratios())) * _LANDMARK_BONUS**landmarks
-
-    dominant = max(paths, key=strength)
+    dominant = max(paths, key=lambda path: math.sqrt(math.prod(path.ratios())) * path.standing())
     distances = _distances(dominant, all_paths)
 
     def fused(path: _Path) -> float:
+        # Far from the article, a path must make up for the landmarks that it lacks.
+        scale = 1 if distances[path] < 2 else path.standing() / dominant.standing()
         smoothed = (
-            (1 - _SMOOTHING) * min(own / peak, 1) + _SMOOTHING * 0.5 ** distances[path]
+            (1 - _SMOOTHING) * min(scale * own / peak, 1) + _SMOOTHING * 0.5 ** distances[path]
             for own, peak in zip(path.ratios(), dominant.ratios())
         )
         return math.sqrt(math.prod(smoothed))

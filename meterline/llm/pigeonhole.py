@@ -29,6 +29,8 @@ BLOCK_CODES = 8192
 # These two bound the statistics that are collected and broadcast, whatever the number of codes.
 _HISTOGRAM_BITS = 11
 _MAX_CELL_BITS = 18
+# So many codes put hundreds under each value of a third of the bits.
+_CROWDED_CODES = 1 << 29
 # What one probe costs, in candidates.
 _PROBE_COST = 2.0
 # Probes and candidates are worked through in runs of this many.
@@ -80,17 +82,22 @@ class Partition:
 
 
 def spanning_links(
-    codes: DataFrame, max_distance: int, partitions: int = 3, block_codes: int = BLOCK_CODES
+    codes: DataFrame,
+    max_distance: int,
+    partitions: int | None = None,
+    block_codes: int = BLOCK_CODES,
 ) -> DataFrame:
     """Edges (``node``, ``other``) that connect the codes as all pairs within the distance would.
 
     ``codes`` has one long column ``code`` of distinct values, and is read four times. A task gives
     at most one edge per code that it gets, so a cluster of near copies is never expanded to pairs.
-    Fewer, wider ``partitions`` mean more probes and fewer candidates: take 2 for billions of codes.
+    Fewer, wider ``partitions`` mean more probes and fewer candidates, and never other links. By
+    default there are three, or two once chance candidates would cost more than the further probes.
     """
+    code_count = codes.count()
+    partitions = partitions or (3 if code_count < _CROWDED_CODES else 2)
     if max_distance < 0 or not 2 <= partitions <= 16:
         raise ValueError("the distance may not be negative, and there must be 2 to 16 partitions")
-    code_count = codes.count()
     layout = _lay_out(codes, code_count, max_distance, partitions, block_codes)
     shared = broadcast(codes.sparkSession, layout)
 
@@ -244,13 +251,13 @@ def _visits(
     yield rows(codes, homes, scrambled * partition.blocks[homes] >> 31, _INDEXED)
     for distance in range(thresholds.max(initial=-1) + 1):
         searching = np.flatnonzero(thresholds >= distance)
-        flips = partition.cell.flips(distance)
-        cells = (homes[searching, None] ^ flips).ravel()
-        senders, sizes = np.repeat(searching, len(flips)), partition.blocks[cells]
-        for run in bounded_slices(sizes, _RUN):
-            which, blocks = expand_ranges(np.zeros_like(sizes[run]), sizes[run])
-            sender = senders[run][which]
-            yield rows(codes[sender], cells[run][which], blocks, thresholds[sender] - distance)
+        for flip in partition.cell.flips(distance):
+            cells = homes[searching] ^ flip
+            sizes = partition.blocks[cells]
+            for run in bounded_slices(sizes, _RUN):
+                which, blocks = expand_ranges(np.zeros_like(sizes[run]), sizes[run])
+                sender = searching[run][which]
+                yield rows(codes[sender], cells[run][which], blocks, thresholds[sender] - distance)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:

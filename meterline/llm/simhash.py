@@ -42,7 +42,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    partitions: int = 3,
+    partitions: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    partitions: int = 3,
+    partitions: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     broadcast_rows: int = BROADCAST_ROWS,
@@ -104,7 +104,7 @@ def drop_near_duplicates(
 
 
 def _leaders(
-    rows: DataFrame, max_distance: int, partitions: int, workspace: Workspace
+    rows: DataFrame, max_distance: int, partitions: int | None, workspace: Workspace
 ) -> DataFrame:
     """For each ``code`` of the rows, the least ``id`` in its component, as ``leader``.
 

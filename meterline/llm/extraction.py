@@ -128,8 +128,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     distances = _distances(dominant, all_paths)
 
     def fused(path: _Path) -> float:
-        # Far from the article, a path must make up for the landmarks that it lacks.
-        scale = 1 if distances[path] < 2 else path.standing() / dominant.standing()
+        # The more landmarks mark the article, the less a path far from it can be part of it.
+        scale = 1 if distances[path] < 2 else 1 / dominant.standing()
         smoothed = (
             (1 - _SMOOTHING) * min(scale * own / peak, 1) + _SMOOTHING * 0.5 ** distances[path]
             for own, peak in zip(path.ratios(), dominant.ratios())

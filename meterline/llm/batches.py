@@ -103,26 +103,33 @@ class _WithCode:
 
 
 class WordMemo:
-    """Remembers what was computed for recent words, and starts afresh when it has grown large."""
+    """Remembers what was computed for words, within a fixed amount of memory.
 
-    _CAPACITY_BYTES = 160 << 20
+    Frequent words turn up early, so a full memo keeps what it has. It starts afresh only when it
+    could have been filled many times over, in case the texts have changed their kind.
+    """
+
+    _CAPACITY_BYTES = 32 << 20
     _ENTRY_BYTES = 130
+    _REFILL_AFTER = 32
 
     def __init__(self):
         self._known: dict[bytes, object] = {}
-        self._bytes = 0
+        self._computed_bytes = 0
 
     def look_up(self, words: pa.Array, compute: Callable[[list[str]], Iterable]) -> list:
         """The value of each of the distinct words; ``compute`` is asked for the unknown ones."""
-        if self._bytes > self._CAPACITY_BYTES:
-            self._known, self._bytes = {}, 0
+        if self._computed_bytes > self._REFILL_AFTER * self._CAPACITY_BYTES:
+            self._known, self._computed_bytes = {}, 0
         wanted = words.to_numpy(zero_copy_only=False).tolist()
         values = list(map(self._known.get, wanted))
         gaps = [i for i, value in enumerate(values) if value is None]
         if gaps:
             unknown = [wanted[i] for i in gaps]
-            computed = compute([word.decode() for word in unknown])
-            for i, word, value in zip(gaps, unknown, computed, strict=True):
-                values[i] = self._known[word] = value
-            self._bytes += self._ENTRY_BYTES * len(unknown) + 3 * sum(map(len, unknown))
+            computed = list(compute([word.decode() for word in unknown]))
+            for i, value in zip(gaps, computed, strict=True):
+                values[i] = value
+            if self._computed_bytes < self._CAPACITY_BYTES:
+                self._known.update(zip(unknown, computed))
+            self._computed_bytes += self._ENTRY_BYTES * len(unknown) + 3 * sum(map(len, unknown))
         return values

@@ -39,9 +39,12 @@ def test_a_memo_computes_a_word_once_until_it_is_full(monkeypatch):
     memo = WordMemo()
     assert memo.look_up(pa.array([b"", b"bc"]), lengths) == [0, 2]
     assert memo.look_up(pa.array([b"bc", b"def", b""]), lengths) == [2, 3, 0]
-    monkeypatch.setattr(WordMemo, "_CAPACITY_BYTES", 1)
+    monkeypatch.setattr(WordMemo, "_CAPACITY_BYTES", 100)
+    for _ in range(2):
+        assert memo.look_up(pa.array([b"bc", b"g"]), lengths) == [2, 1]
+    monkeypatch.setattr(WordMemo, "_REFILL_AFTER", 2)
     assert memo.look_up(pa.array([b"bc"]), lengths) == [2]
-    assert asked == ["", "bc", "def", "bc"]
+    assert asked == ["", "bc", "def", "g", "g", "bc"]
 
 
 def test_a_text_function_gets_valid_text_and_runs_once_under_a_filter(spark, capsys):

@@ -6,13 +6,14 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from meterline.llm.batches import WordMemo
-from meterline.llm.words import Words, utf8_of
+from meterline.llm.words import Words, byte_class, utf8_of
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -20,6 +21,7 @@ ID_TYPE = np.dtype("<u4")
 # A model encodes words one by one only if white space leaves no trace in this text's ids.
 _SPACING_PROBE = "It's 12,5\t(a)  b\r\n\N{COMBINING ACUTE ACCENT}e\x0b\x0c... Az,"
 _CLOSING_MARKS = ".,;:!?"
+_IS_MARK, _IS_LETTER = byte_class(f"[{_CLOSING_MARKS}]".encode()), byte_class(b"[A-Za-z]")
 
 
 class Encoder:
@@ -45,7 +47,7 @@ class Encoder:
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin."""
         if self._by_word:
-            words = Words.of(texts)
+            words = _without_closing_marks(Words.of(texts))
             codes, distinct = words.coded()
             known = pa.array(self._memo.look_up(distinct, self._encode_words), pa.large_binary())
             data, offsets = utf8_of(known.take(codes))
@@ -68,6 +70,19 @@ class Encoder:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
+def _without_closing_marks(words: Words) -> Words:
+    """A last mark after an ASCII letter becomes a word of its own, so fewer words are distinct."""
+    last = words.ends - 1
+    is_cut = _IS_MARK[words.data[last]] & _IS_LETTER[words.data[last - 1]] & (last > words.starts)
+    cut = np.flatnonzero(is_cut)
+    return replace(
+        words,
+        starts=np.insert(words.starts, cut + 1, last[cut]),
+        ends=np.insert(words.ends, cut, last[cut]),
+        first_of_text=words.first_of_text + np.searchsorted(cut, words.first_of_text),
+    )
+
+
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     """What the model sees of each Latin, Greek or Cyrillic letter that stays within its word."""
     added = tokenizer.get_added_tokens_decoder().values()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from meterline.functions import clock
 from meterline.layout import FIELDS, TEXT, TIME
 
-# Spark's casts ignore these at the ends of a number, as if they were white space.
-_CONTROL = r"[\x00-\x08\x0E-\x1F\x7F]"
+# Spark's casts would also ignore control characters at the ends, as if they were white space. Java
+# tests characters that are listed one by one faster than a range.
+_NUMBER_TEXT = r"\A[0123456789+\-.eE \t\n\x0B\f\r]*+\z"
 
 
 def read_as(text: str, declared: str) -> str:
@@ -19,7 +20,7 @@ def read_as(text: str, declared: str) -> str:
         return text
     if declared == TIME:
         return clock.parse_compact(text)
-    return f"if({text} RLIKE r'{_CONTROL}', NULL, try_cast({text} AS {declared}))"
+    return f"if({text} RLIKE r'{_NUMBER_TEXT}', try_cast({text} AS {declared}), NULL)"
 
 
 def typed(field: str) -> str:

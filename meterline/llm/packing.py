@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import TextFunction, broadcast, columns_except, lists_by_row, offsets_of
+from meterline.llm.draws import with_draws
 from meterline.llm.encoding import ID_TYPE, Encoder
 from meterline.llm.words import cut_bytes
 from meterline.storage import Workspace
@@ -105,16 +106,14 @@ def pack_pieces(
     Only ``length`` and ``loss_tokens`` are needed, and they must be within the limits; the other
     columns are carried along, so drop ``token_ids`` first if a plan is all you want. Sequence ids
     are unique but not consecutive. Ties go to the longer piece and then by a hash of the row, so
-    the result does not depend on the order of the rows. Repeated rows are all placed, columns with
-    the two new names are replaced, and no rows give no rows.
+    the result does not depend on the order of the rows. Repeated rows are all placed, and spread
+    over the lanes like any others. Columns with the two new names are replaced, and no rows give no
+    rows.
     """
     columns = columns_except(pieces, ["sequence_id", "offset"])
     rows = Workspace(pieces.sparkSession).keep(pieces.select(*columns))
     lanes = max(1, math.ceil(rows.count() / lane_pieces))
-    draw = F.xxhash64(*columns)
-    laned = rows.select(
-        F.struct(*columns).alias("piece"), draw.alias("draw"), F.pmod(draw, lanes).alias("lane")
-    )
+    laned = with_draws(rows).selectExpr("row AS piece", "draw", f"pmod(draw, {lanes}) AS lane")
 
     def pack_lane(table: pa.Table) -> pa.Table:
         piece = table.sort_by("draw")["piece"].combine_chunks()

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
 from random import Random
@@ -111,6 +111,14 @@ def test_instruction_data_comes_back_whole_from_sequences_within_all_limits(spar
         assert [token for piece in examples_read[number] for token in piece["read"]] == expected
 
 
+def test_repeated_pieces_are_spread_over_the_lanes_and_fill_each_others_gaps(spark):
+    lengths = spark.range(4_000).selectExpr("if(id % 2 = 0, 6L, 4L) AS length", "1L AS loss_tokens")
+    placed = pack_pieces(lengths, Limits(tokens=10), lane_pieces=500).toArrow().to_pylist()
+    assert Counter(piece["length"] for piece in placed) == {4: 2_000, 6: 2_000}
+    assert max(Counter(piece["sequence_id"] % 8 for piece in placed).values()) < 600
+    assert len(grouped(placed, "sequence_id", "offset")) < 2_100
+
+
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, sample_docs, word_model):
     placed = queries.packed_documents(spark, sample_dir).toArrow().to_pylist()
     by_document, ids_of = grouped(placed, "doc_id", "start"), library_ids(word_model)

@@ -4,8 +4,9 @@ This is vector bin packing by the dot-product heuristic (Panigrahy et al., "Heur
 Bin Packing", 2011). Documents with equal texts form a group. Each group goes to the shard whose
 residual capacity has the highest dot product with the group's load.
 
-The few heavy groups are placed first, in one go. All others are hashed into lanes, which are
-packed in parallel, each into its share of the capacity that the heavy groups have left.
+The few heavy groups are placed first, in one go. The loads of all others are summed and hashed into
+lanes, which are packed in parallel, each into its share of the capacity that the heavy groups have
+left. A lane holds one load per group, so its size does not depend on the size of any group.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import columns_except
+from meterline.llm.draws import with_draws
 from meterline.operators.hot_keys import with_running_total
 from meterline.storage import Workspace
 
@@ -28,8 +30,8 @@ ROW_OVERHEAD_BYTES = 16
 _WEIGHTS = np.array([16.0, 1.0, 1.0])
 # A group is split up if it alone has more than this many shards' bytes, tokens or rows.
 _SPLIT_ABOVE = np.array([1.0, 2.0, 2.0])
-# A lane has this many rows for each shard. A group is heavy if it is more than this part of a
-# shard in some measure, so there are at most 3 * shards * _GRAIN heavy groups.
+# There is a lane for this many rows in each shard. A group is heavy if it is more than this part of
+# a shard in some measure, so there are at most 3 * shards * _GRAIN heavy groups.
 _GRAIN = 256
 # Loads come in this many waves, each from large to small, with all bulky ones in the first. A shard
 # that is short of room for rows can then make up with large texts for the small ones that it lost.
@@ -71,16 +73,22 @@ def plan_shards(
     capacity = totals / shards
     residual = np.ones((shards, 3))
     heavy = _place_heavy_groups(rows, capacity, residual)
-
-    # The rows of a heavy group are spread over all lanes, and take its shard along.
-    spread = F.when(F.col("home").isNull(), F.col("group")).otherwise(F.xxhash64("group", "id"))
-    lane = F.pmod(spread, F.lit(math.ceil(totals[2] / (shards * _GRAIN))))
-    laned = rows.join(F.broadcast(heavy), "group", "left").withColumn("lane", lane)
-    schema = laned.withColumns({"shard": F.lit(0), "place": F.lit(0).cast("long")}).schema
-    packed = laned.groupBy("lane").applyInArrow(
-        lambda table: _pack_lane(table, capacity, residual), schema.toNullable()
+    lanes = math.ceil(totals[2] / (shards * _GRAIN))
+
+    # An item is what is placed as a whole: a light group, or one row of a group that is split up.
+    item = F.when(F.col("home").isNull(), F.col("group")).otherwise(F.col("draw"))
+    drawn = with_draws(rows).select("row.*", "draw")
+    members = drawn.join(F.broadcast(heavy), "group", "left").withColumn("item", item)
+    items = members.where("home IS NULL OR home < 0").groupBy("item").agg(*_loads())
+    by_lane = items.withColumn("lane", F.pmod("item", lanes)).groupBy("lane")
+    chosen = by_lane.applyInArrow(
+        lambda lane: _pack_lane(lane, capacity, residual), "item long, shard int"
+    )
+    # With one side stored and nothing on top, Spark can split a large group's rows in this join.
+    placed = members.join(workspace.keep(chosen), "item", "left").withColumns(
+        {"shard": F.coalesce("shard", "home"), "lane": F.pmod("draw", lanes)}
     )
-    return _with_slots(workspace.keep(packed)).select(
+    return _with_slots(workspace.keep(placed.drop("item", "group", "home"))).select(
         F.col("id").alias(id_col), "size", "tokens", "text_crc32", "shard", "slot"
     )
 
@@ -128,27 +136,15 @@ def _place_heavy_groups(rows: DataFrame, capacity: np.ndarray, residual: np.ndar
     return rows.sparkSession.createDataFrame(pa.table({"group": keys, "home": homes}))
 
 
-def _pack_lane(rows: pa.Table, capacity: np.ndarray, residual: np.ndarray) -> pa.Table:
-    """Add each row's ``shard``, and its ``place`` among the lane's rows in that shard."""
-    rows = rows.sort_by([("group", "ascending"), ("id", "ascending"), ("tokens", "ascending")])
-    groups = rows["group"].to_numpy()
-    is_heavy = rows["home"].is_valid().to_numpy()
-    shards = rows["home"].fill_null(-1).to_numpy().copy()
-
-    open_rows = np.flatnonzero(shards < 0)
-    begins_item = (np.append(True, groups[1:] != groups[:-1]) | is_heavy)[open_rows]
-    measures = np.stack([rows["size"].to_numpy(), rows["tokens"].to_numpy(), np.ones(len(rows))], 1)
-    loads = np.add.reduceat(measures[open_rows] / capacity, np.flatnonzero(begins_item))
+def _pack_lane(items: pa.Table, capacity: np.ndarray, residual: np.ndarray) -> pa.Table:
+    """The ``shard`` of each ``item`` of one lane."""
+    items = items.sort_by("item")
+    loads = np.stack([items[name].to_numpy() for name in ("size", "tokens", "n")], 1) / capacity
     room = np.maximum(residual, 1e-9)
     room *= loads.sum(axis=0) / room.sum(axis=0)
     # Each lane sees the shards in its own order, so that the lanes' small errors cancel out.
-    order = np.random.default_rng(rows["lane"][0].as_py()).permutation(len(room))
-    shards[open_rows] = order[place(loads, room[order])][np.cumsum(begins_item) - 1]
-
-    by_shard = np.argsort(shards, kind="stable")
-    shards = shards[by_shard]
-    places = np.arange(len(shards)) - np.searchsorted(shards, shards)
-    return rows.take(by_shard).append_column("shard", [shards]).append_column("place", [places])
+    order = np.random.default_rng(items["lane"][0].as_py()).permutation(len(room)).astype(np.int32)
+    return pa.table({"item": items["item"], "shard": order[place(loads, room[order])]})
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:
@@ -156,5 +152,6 @@ def _with_slots(placed: DataFrame) -> DataFrame:
     counts = placed.groupBy("shard", "lane").agg(F.count("*").alias("n"))
     block = F.floor(F.col("lane") / 4096)
     ends = with_running_total(counts, ["shard"], ["lane"], block, "n", "end")
-    slot = F.col("end") - F.col("n") + F.col("place")
+    in_lane = Window.partitionBy("shard", "lane").orderBy("draw", "id")
+    slot = F.col("end") - F.col("n") + F.row_number().over(in_lane) - 1
     return placed.join(ends, ["shard", "lane"]).withColumn("slot", slot)

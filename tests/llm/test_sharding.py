@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from meterline.llm import queries
+from meterline.llm import queries, sharding
 from meterline.llm.sharding import place, plan_shards, write_shards
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, frame
@@ -44,6 +44,22 @@ def test_three_unrelated_measures_are_balanced_across_lanes_and_a_hot_group_is_s
     assert again.sort_values("doc_id", ignore_index=True).equals(plan)
 
 
+def test_no_lane_grows_with_a_group_even_if_its_rows_have_no_ids(spark, monkeypatch):
+    pack_lane = sharding._pack_lane
+
+    def bounded(lane, *room):
+        if len(lane) > 700:
+            raise MemoryError(f"a lane has {len(lane)} rows")
+        return pack_lane(lane, *room)
+
+    monkeypatch.setattr(sharding, "_pack_lane", bounded)
+    texts = [f"text {n // 4}" for n in range(4_000)] + ["a third of all rows " * 4] * 2_000
+    docs = frame(spark, texts, [*range(4_000), *[None] * 2_000])
+    plan = plan_shards(docs, 2, F.length("text")).toPandas()
+    assert len(plan) == len(texts) and has_gapless_slots(plan) and max(spread(plan)) < 0.02
+    assert set(plan.groupby(plan.doc_id // 4).shard.nunique()) == {1}
+
+
 def test_odd_texts_are_written_in_the_order_of_their_slots(spark, tmp_path):
     docs = frame(spark, ODD_TEXTS).withColumn("slot", F.lit("replaced"))
     plan = plan_shards(docs, 3, F.length("text"))

@@ -4,15 +4,21 @@ Two facts are proved from the vocabulary before any text is read. Byte pairs tha
 piece can never be merged across, so a text can be cut there into independent pre-tokens. And most
 vocabulary strings encode, on their own, as exactly one token. A pre-token that equals such a
 string counts one. Only the other distinct pre-tokens are given to the tokenizer.
+
+A SentencePiece ``.model`` is cut at those byte pairs. A ``tokenizers`` model in a ``.json`` file
+splits texts by a pattern of its own, and is cut only where white space begins.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from meterline.llm.batches import TextFunction, WordMemo, broadcast
 from meterline.llm.words import cut_bytes, sums_between, utf8_of
@@ -23,6 +29,10 @@ SPACE_MARK = "▁"
 _BARRIER = "\n"
 # Any of SentencePiece's normalisation rules would change this text.
 _NORMALISATION_PROBE = "  A\N{LATIN SMALL LIGATURE FI}  e\N{COMBINING ACUTE ACCENT}\t\x01  "
+# A model may be cut where white space begins only if that leaves the ids of these parts unchanged.
+_SPLITTING_PROBE = ["It's", " 12,5", "\t(a)", "  of", " the", "\r\n\nb.", " \nAz,", "\n\nc"]
+# No white space lies beyond the ideographic space.
+_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 
 
 def text_pieces(model: SentencePieceProcessor) -> list[str]:
@@ -32,27 +42,19 @@ def text_pieces(model: SentencePieceProcessor) -> list[str]:
     return [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ordinary)]
 
 
-class TokenCounter:
-    """Counts tokens as a SentencePiece BPE model with byte fallback and no normalisation does."""
+class _Shortcut(ABC):
+    """``strings`` may be whole tokens, and ``cuts`` tells for each byte pair whether to cut."""
 
-    def __init__(self, model_path: str):
-        self._model = SentencePieceProcessor(model_file=model_path)
-        pieces = text_pieces(self._model)
-        unchanged = f" {_NORMALISATION_PROBE}".replace(" ", SPACE_MARK)
-        if self._model.normalize(_NORMALISATION_PROBE) != unchanged:
-            raise ValueError(f"{model_path} normalises texts, so they cannot be cut beforehand")
-        if not self._model.is_byte(self._model.encode(_BARRIER)[-1]) or _BARRIER in "".join(pieces):
-            raise ValueError(f"{model_path} must encode a line feed by byte fallback")
-
-        alone = self._merged_counts(pieces)
-        whole = [piece.encode() for piece, count in zip(pieces, alone) if count == 1]
+    def __init__(self, strings: list[str], cuts: np.ndarray):
+        alone = self._merged_counts(strings)
+        whole = [string.encode() for string, count in zip(strings, alone) if count == 1]
         self.whole_tokens = pa.array(whole, pa.large_binary())
-        self._cuts = _safe_cuts(pieces)
+        self._cuts = cuts
         self._memo = WordMemo()
 
     def count(self, texts: pa.LargeStringArray) -> np.ndarray:
         """The number of tokens in each text."""
-        data, text_offsets = _with_first_space(pc.replace_substring(texts, SPACE_MARK, " "))
+        data, text_offsets = self._spelt(texts)
         begins = np.ones(len(data) + 1, bool)
         begins[1:-1] = self._cuts.take(_byte_pairs(data))
         begins[text_offsets] = True
@@ -66,12 +68,65 @@ class TokenCounter:
         first_of_text = np.searchsorted(offsets, text_offsets)
         return sums_between(counts[pre_tokens.indices.to_numpy()], first_of_text)
 
+    def _spelt(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that are to be cut, and where each text begins in them."""
+        return utf8_of(texts)
+
+    @abstractmethod
+    def _merged_counts(self, pre_tokens: list[str]) -> list[int]:
+        """The number of tokens that the tokenizer makes of each pre-token."""
+
+
+class TokenCounter(_Shortcut):
+    """Counts tokens as a SentencePiece BPE model with byte fallback and no normalisation does."""
+
+    def __init__(self, model_path: str):
+        self._model = SentencePieceProcessor(model_file=model_path)
+        pieces = text_pieces(self._model)
+        unchanged = f" {_NORMALISATION_PROBE}".replace(" ", SPACE_MARK)
+        if self._model.normalize(_NORMALISATION_PROBE) != unchanged:
+            raise ValueError(f"{model_path} normalises texts, so they cannot be cut beforehand")
+        if not self._model.is_byte(self._model.encode(_BARRIER)[-1]) or _BARRIER in "".join(pieces):
+            raise ValueError(f"{model_path} must encode a line feed by byte fallback")
+        super().__init__(pieces, _safe_cuts(pieces))
+
+    def _spelt(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        return _with_first_space(pc.replace_substring(texts, SPACE_MARK, " "))
+
     def _merged_counts(self, pre_tokens: list[str]) -> list[int]:
         lead = len(self._model.encode(_BARRIER))
         encoded = self._model.encode([_BARRIER + text for text in pre_tokens], num_threads=1)
         return [len(ids) - lead for ids in encoded]
 
 
+class SplitTokenCounter(_Shortcut):
+    """Counts tokens as a ``tokenizers`` model does that ends a token wherever white space begins.
+
+    Special strings within a text count as the library counts them by default.
+    """
+
+    def __init__(self, model_path: str):
+        self._model = Tokenizer.from_file(model_path)
+        self._model.no_truncation()
+        self._model.no_padding()
+        added = self._model.get_added_tokens_decoder().values()
+        parts = [*_SPLITTING_PROBE, *(f" {word}" for t in added for word in t.content.split()), " "]
+        if self._ids("".join(parts)) != [i for part in parts for i in self._ids(part)]:
+            raise ValueError(f"{model_path} reads across white space, so texts cannot be cut there")
+
+        cuts = np.zeros((256, 256), bool)
+        cuts[:, list(b" \t\r\n")] = True
+        cuts[[space.encode()[-1] for space in _SPACES]] = False
+        words = {self._model.decode([i]).strip() for i in range(self._model.get_vocab_size())}
+        super().__init__(sorted(words | {f" {word}" for word in words}), cuts.ravel())
+
+    def _merged_counts(self, pre_tokens: list[str]) -> list[int]:
+        return [len(self._ids(text)) for text in pre_tokens]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._model.encode(text, add_special_tokens=False).ids
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
@@ -94,7 +149,8 @@ def _with_first_space(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarra
 
 def token_count(spark: SparkSession, model_path: str, text: Column | str = "text") -> Column:
     """The number of tokens in a text, without begin or end tokens; 0 if it is null or empty."""
-    counter = broadcast(spark, TokenCounter(model_path))
+    kind = SplitTokenCounter if model_path.endswith(".json") else TokenCounter
+    counter = broadcast(spark, kind(model_path))
     counted = TextFunction(lambda texts: [counter.value.count(texts)], n_tokens=pa.int64())
     return counted(text)["n_tokens"]
 

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from meterline.llm.__main__ import main
-from meterline.llm.token_counts import TokenCounter, count_tokens, text_pieces
+from meterline.llm.tables import WORD_MODEL, tokenizer_file
+from meterline.llm.token_counts import SplitTokenCounter, TokenCounter, count_tokens, text_pieces
 from tests.llm.corpus import ODD_TEXTS, batch, by_id, frame, quick, text_batches
 
+BYTE_MODEL = "byte_bpe_50k.json"
+
 
 @pytest.fixture(scope="module")
 def library(piece_model):
@@ -37,6 +42,36 @@ def test_only_what_is_no_whole_token_is_merged_and_only_once(counter, monkeypatc
     assert merged == [" erblest"]
 
 
+@pytest.mark.parametrize("name", [WORD_MODEL, BYTE_MODEL])
+def test_counts_of_json_models_equal_the_librarys(name):
+    own, model = SplitTokenCounter(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    assert b" house" in own.whole_tokens.to_pylist()
+
+    @quick
+    @given(text_batches)
+    @example(ODD_TEXTS[1:])
+    @example([f"a{chr(code)}  b{chr(code)}\n\n{chr(code)} " for code in range(0x3100)])
+    def check(texts):
+        expected = [len(model.encode(text, add_special_tokens=False)) for text in texts]
+        assert own.count(batch(texts)).tolist() == expected
+
+    check()
+
+
+def test_a_model_that_cannot_be_cut_at_white_space_is_refused(tmp_path):
+    model = Tokenizer.from_file(tokenizer_file(BYTE_MODEL))
+    model.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    model.save(f"{tmp_path}/spaced.json")
+    with pytest.raises(ValueError, match="white space"):
+        SplitTokenCounter(f"{tmp_path}/spaced.json")
+
+
+def test_the_kind_of_model_follows_from_its_file(spark):
+    docs = frame(spark, [None, "", "the house<|endoftext|>"])
+    counted = count_tokens(docs, tokenizer_file(BYTE_MODEL))
+    assert [row["n_tokens"] for row in by_id(counted)] == [0, 0, 3]
+
+
 def test_odd_texts(spark, piece_model, library):
     counts = [row["n_tokens"] for row in by_id(count_tokens(frame(spark, ODD_TEXTS), piece_model))]
     assert counts == [len(library.encode(text or "")) for text in ODD_TEXTS]

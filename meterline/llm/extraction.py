@@ -4,7 +4,7 @@ The paragraphs of an article share their path of tags from the root, and that pa
 and much punctuation for the number of boxes that it fills (after Wu et al., "Web news extraction
 via path ratios", 2013). So for each page:
 
-1. Blocks in elements that declare themselves page furniture are set aside.
+1. Rows of links, and blocks in elements that declare themselves page furniture, are set aside.
 2. Text length and punctuation are summed per path, and divided by the path's containers.
 3. Each ratio is smoothed with that of the dominant path, by the distance between the two paths.
    This lifts the article's headings, lists and tables, but not the boxes around it.
@@ -16,14 +16,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterline.llm.batches import TextFunction
-from meterline.llm.markup import HEADINGS, Block, Element, parse
+from meterline.llm.markup import ADVERT_WORDS, HEADINGS, Block, Element, name_words, parse
 
 THRESHOLD = 0.5
 
@@ -49,17 +49,16 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
+    "disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share "
+    "sharing side sidebar signup social sponsor subscribe toolbar topbar widget".split()
 )
 # Words by which a name describes the page ("has-sidebar"), or part of the article ("post-header").
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_ARTICLE_WORDS = frozenset("article content entry post section story".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_QUALIFIERS = frozenset("category closed disabled enabled has no open tag with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_PART_WORDS = _ARTICLE_WORDS | {"content", "section"}
 
 
 def extract_main_text(
@@ -114,9 +113,9 @@ class _Path:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
-    elements, blocks = parse(html)
-    furniture = _furniture(elements, blocks)
-    blocks = [block for block in blocks if block.element not in furniture]
+    elements, page = parse(html)
+    furniture = _furniture(elements, page)
+    blocks = [block for block in page if block.element not in furniture and not _is_menu(block)]
     path_of = _measure_paths(elements, blocks)
     _note_headlines(blocks, path_of)
     all_paths = list(dict.fromkeys(path_of.values()))
@@ -137,7 +136,31 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         return math.sqrt(math.prod(smoothed))
 
     selected = {path for path in paths if fused(path) >= threshold}
-    return "\n".join(block.text for block in blocks if path_of[block.element] in selected)
+    if dominant.headline and dominant.headline.in_article:
+        selected.add(dominant.headline)
+    kept = [block for block in blocks if path_of[block.element] in selected]
+    emptied = _sections_of(page) - _sections_of(kept)
+    return "\n".join(
+        block.text
+        for block in kept
+        if block.element.parent not in emptied or block is kept[0] or block.element.tag == "h1"
+    )
+
+
+def _is_menu(block: Block) -> bool:
+    """Whether the block is a row of three or more links with only separators between them."""
+    is_row = block.links >= 3 and len(block.text) - block.link_chars <= 3 * block.links
+    return is_row and not _PUNCTUATION.search(block.text)
+
+
+def _sections_of(blocks: Iterable[Block]) -> set[Element]:
+    """The sections that hold any of the blocks, other than headings."""
+    around = set()
+    for element in (block.element for block in blocks if block.element.tag not in HEADINGS):
+        while element and element not in around:
+            around.add(element)
+            element = element.parent
+    return {element for element in around if element.tag == "section"}
 
 
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
@@ -148,13 +171,16 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """
     in_article, declared, suspected = set(), set(), set()
     for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
+        if element.parent in in_article or _opens_article(element):
             in_article.add(element)
         is_masthead = element.tag == "header" and element not in in_article
         if is_masthead or element.tag in _FURNITURE_TAGS or element.role in _FURNITURE_ROLES:
             declared.add(element)
         elif element.tag not in ("html", "body", "main"):
-            names = f"{element.classes} {element.id}".split()
+            names = element.classes.split()
+            # A heading's id is often made of its own words, as in "side-effects".
+            if element.tag not in HEADINGS or name_words(element.id) <= _FURNITURE_WORDS:
+                names += element.id.split()
             if element.tag == "form" or any(map(_suggests_furniture, names)):
                 suspected.add(element)
 
@@ -180,9 +206,17 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return furniture
 
 
+def _opens_article(element: Element) -> bool:
+    """Whether a header within the element belongs to a text, rather than to the site."""
+    if element.tag in ("article", "main", "section") or element.role in ("article", "main"):
+        return True
+    is_named_box = element.tag == "div" and bool(element.classes or element.id)
+    return is_named_box and bool(name_words(f"{element.classes} {element.id}") & _ARTICLE_WORDS)
+
+
 def _suggests_furniture(name: str) -> bool:
-    words = {word.lower() for word in _NAME_WORD.findall(name)}
-    if words & _ARTICLE_WORDS:
+    words = name_words(name)
+    if words & _PART_WORDS:
         words.discard("header")
     return bool(words & _FURNITURE_WORDS) and not words & _QUALIFIERS
 

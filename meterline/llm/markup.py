@@ -9,6 +9,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in class names that mark an advert, even one within a line of text.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored".split())
 
 # HTML's elements that begin a new line, that have no end tag, and whose content is not page text.
 _BLOCK_LEVEL = HEADINGS | frozenset(
@@ -31,6 +33,7 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead"},
 } | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; no character has more than seven.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -54,6 +57,12 @@ class Block(NamedTuple):
     element: Element
     text: str
     link_chars: int
+    links: int
+
+
+def name_words(name: str) -> set[str]:
+    """The words of a class name or an id in lower case: "topMenu-2" has "top" and "menu"."""
+    return {word.lower() for word in _NAME_WORD.findall(name)}
 
 
 def parse(html: str) -> tuple[list[Element], list[Block]]:
@@ -80,7 +89,7 @@ class _BlockParser(HTMLParser):
         self._open = [_Open("", self.elements[0], False, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -98,8 +107,14 @@ class _BlockParser(HTMLParser):
             labels = (values.get(name, "").strip() for name in ("class", "id", "role"))
             element = Element(tag, element, *labels)
             self.elements.append(element)
+        elif "class" in values and tag in ("a", "ins", "span"):
+            unseen = unseen or not ADVERT_WORDS.isdisjoint(name_words(values["class"]))
         unseen = unseen or tag in _UNSEEN or bool(values) and _is_hidden(values)
-        self._open.append(_Open(tag, element, unseen, in_link or tag == "a" and "href" in values))
+        # A heading that links to a place in its own page is an anchor, and leads nowhere.
+        is_anchor = element.tag in HEADINGS and values.get("href", "").startswith("#")
+        is_link = tag == "a" and "href" in values and not is_anchor and not unseen
+        self._links += is_link
+        self._open.append(_Open(tag, element, unseen, in_link or is_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -127,8 +142,10 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._open[-1].element, text, self._link_chars))
-            self._parts, self._link_chars = [], 0
+                element = self._open[-1].element
+                self.blocks.append(Block(element, text, self._link_chars, self._links))
+            self._parts = []
+        self._link_chars = self._links = 0
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

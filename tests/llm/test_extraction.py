@@ -73,6 +73,37 @@ def test_a_late_long_section_does_not_crowd_out_the_rest_of_its_article():
     assert main_text(f"<div><h1>Flood</h1>{sections}</div>").split("\n") == sum(parts, ["Flood"])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<header><h1>Gazette</h1></header><div class=post><header><h1>Flood</h1></header>{}</div>",
+        "<header>Gazette</header><section><header><h1>Flood</h1></header>{}</section>",
+        "<article><h2><a href=/flood>Flood</a></h2>{}</article>",
+        "<article class='post comments-open'><h2>Flood</h2>{}</article><div>© Gazette</div>",
+    ],
+)
+def test_an_article_keeps_a_headline_that_looks_like_furniture(page):
+    assert main_text(page.format(f"<p>{FIRST}<p>{SECOND}")) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("inset", "kept"),
+    [
+        ("<h2><a href=#next>Next steps</a></h2>", ["Next steps"]),
+        ("<h2 id=side-effects>Side effects</h2>", ["Side effects"]),
+        ("<p><a href=a>Ely</a>, <a href=b>Rye</a>, <a href=c>Usk</a>.</p>", ["Ely, Rye, Usk."]),
+        ("<p>Wet. <span class=sponsored>Buy boots.</span></p>", ["Wet."]),
+        ("<ins class=advert>Buy now, and save.</ins>", []),
+        ("<p><a href=a>Home</a> | <a href=b>News</a> | <a href=c>Sport</a></p>", []),
+        ("<h2 id=comments>Comments</h2>", []),
+        (f"<section><h2>Replies</h2>{f'<article>{OPINION}</article>' * 2}</section>", []),
+    ],
+)
+def test_what_lies_between_paragraphs_stays_only_if_it_is_part_of_the_text(inset, kept):
+    page = f"<article><h1>Flood</h1><p>{FIRST}</p>{inset}<p>{SECOND}</p></article>"
+    assert main_text(page).split("\n") == ["Flood", FIRST, *kept, SECOND]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -30,12 +30,16 @@ class _Rule(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{Ll}\p{M}]{0,30}(?:-?\p{Lu}[\p{Ll}\p{M}]{1,30})?"
-_STREET = r" (?:Street|Road|Avenue|Lane|Drive|Boulevard)"
+_STREET = r" (?:Street|Road|Avenue|Lane|Drive|Boulevard|St|Rd|Ave|Blvd)"
+# Words that may stand before a family name. They name nobody, and so they stay.
+_PARTICLES = r"(?:(?:da|de|del|den|der|di|du|la|van|von) ){0,2}"
 _SECRET_NAME = r"(?i:key|secret|token|password|passwd|pwd)[\"']?[ \t]{0,8}[:=][ \t]{0,8}"
-_SECRET_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|sk-|Bearer )"
+_SECRET_PREFIX = r"(?:AKIA|ASIA|AIza|eyJ|gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|sk-|Bearer )"
 
 # The formats of structured entities. Of two that overlap, the earlier in this list is taken.
 _RULES = (
+    _Rule("secret", "PRIVATE KEY-", r"PRIVATE KEY-----(?P<value>[A-Za-z0-9+/=\s]++)-----END"),
+    _Rule("secret", "://[^ /]*@", r"://[^\s:/@]{0,64}:(?P<value>[^\s/@\0]{1,256}+)@"),
     _Rule(
         "email",
         "@",
@@ -77,6 +81,11 @@ _RULES = (
         rf"(?<![\w:])(?P<value>[23Ff][0-9A-Fa-f]{{3}}(?:(?::{_HEXTET}){{7}}"
         rf"|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}))(?!:?\w)",
     ),
+    _Rule(
+        "mac",
+        ":[0-9A-Fa-f]{2}:[0-9A-Fa-f]{2}:",
+        r"(?<![\w:])(?P<value>(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2})(?!:?\w)",
+    ),
     # The country code or trunk prefix is not part of the value, so all spellings are one entity.
     _Rule(
         "phone",
@@ -89,7 +98,11 @@ _RULES = (
         r"(?P<value>[1-9](?:[0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}|(?: [0-9]{2}){4}))"
         r")(?!\w)",
     ),
-    _Rule("address", _STREET, rf"\b(?P<value>[0-9]{{1,5}}(?: {_NAME}){{1,3}}){_STREET}\b"),
+    _Rule(
+        "address",
+        "[0-9] [^ 0-9a-z]",
+        rf"\b(?P<value>[0-9]{{1,5}}(?: {_NAME}){{1,3}}){_STREET}\b",
+    ),
 )
 _CAPITALISED = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}})\b")
 
@@ -106,7 +119,7 @@ class Detector:
         self._person = regex.compile(
             rf"\b(?:(?P<title>{titles})\.? (?:(?:{titles})\.? )?(?:(?P<given>{_NAME}) ){{0,2}}"
             r"|(?:(?P<given>\L<given>) ){1,3})"
-            rf"(?:\p{{Lu}}\. )?(?P<family>{_NAME})\b",
+            rf"(?:\p{{Lu}}\. )?{_PARTICLES}(?P<family>{_NAME})\b",
             given=list(self._given) or ["\0"],
         )
 

@@ -17,7 +17,7 @@ from meterline.llm.names import FAMILY, FEMALE, GIVEN, MALE, Lexicon
 
 _NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY)
 _NUMBER_KINDS = ("phone", "card", "ssn", "iban")
-_HEX_KINDS = ("hex_secret", "ipv6")
+_HEX_KINDS = ("hex_secret", "ipv6", "mac")
 # The leading characters that tell a card's network, an account's country and an address's range.
 _KEPT = {"card": 1, "iban": 2, "ipv6": 1}
 # Names come from the lexicon for this many attempts, and are then composed.

@@ -38,7 +38,12 @@ STRUCTURED = [
     ("hex_secret", 'token = "{00112233445566778899aabbccddeeff}"'),
     ("secret", "PASSWORD: {Tr0ub4dor-x}"),
     ("secret", 'key = "ghp_{MadeUpMadeUpMadeUp01}"'),
+    ("secret", "postgres://admin:{madeUp2!}@db.example.org/shop"),
+    ("secret", "eyJ{MadeUpMadeUpMadeUp.MadeUp0123.MadeUp4567}"),
+    ("secret", "-----BEGIN PRIVATE KEY-----{\nMade+Up/01\nMadeUp==\n}-----END PRIVATE KEY-----"),
+    ("mac", "device {00:00:5e:00:53:af}."),
     ("address", "in {12 Example} Street"),
+    ("address", "in {7 Old Example} Rd., near"),
 ]
 
 
@@ -81,6 +86,11 @@ def test_ordinary_numbers_and_capitals_are_no_entities():
     )
 
 
+def test_a_family_name_is_found_behind_its_particles():
+    found = mentions_in("Maria de la Prueba met Mr. van Holt.")
+    assert found == [("female_name", "Maria"), ("family_name", "Prueba"), ("family_name", "Holt")]
+
+
 @quick
 @given(st.lists(st.sampled_from([*'"=: .', "key", "Mr. Holt", *(text for _, text in STRUCTURED)])))
 @example(["key", "=", '"', "made-up/jo@example.org/12345678", '"'])

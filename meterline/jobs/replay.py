@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from meterline.functions import clock, derived
 from meterline.functions.aggregates import sums
 from meterline.jobs.load import LoadReport, load_records
-from meterline.operators.packing import pack
+from meterline.layout import TEXT, Layout
+from meterline.operators.packing import PACKED, pack
 from meterline.operators.records import FOR_STORAGE, STANDARD, Enrichment, manifest_entries
-from meterline.sinks.datasets import Dataset, Outputs, partitions_in
+from meterline.sinks.datasets import Dataset, Outputs, ParquetFolder, partitions_in
 from meterline.sources.landing import Landing
 from meterline.storage import Folder, Workspace, cached, escape_glob
 
 log = logging.getLogger(__name__)
 
+# No job holds the names of more files than this at a time.
+FILES_PER_BATCH = 10_000
+
+_PACKED_RAW = Layout({"raw_filename": TEXT, PACKED: f"array<{TEXT}>"})
+
 # Takes the ``file_tallies`` and the number of a batch that has been loaded.
 BatchHook = Callable[[DataFrame, int], object]
 
@@ -117,14 +123,11 @@ class RepeatableLoad:
             f"load_processing_hour = {clock.hour_key(moment)} "
             f"AND load_processing_timestamp = {derived.stamp_of(moment)}"
         )
-        namesakes = self._namesakes(raw, moment)
-        if namesakes and not self.landing:
-            raise ValueError(f"the batch's rows cannot be told from those of {namesakes[0]}")
+        earlier = self._read_again(self._namesakes(raw, moment))
 
         def completing(verdict: str, dataset: Dataset) -> _Completing:
-            if not namesakes:
+            if earlier is None:
                 return _Completing(dataset, has_stamp)
-            earlier = self.landing.read_files(raw.sparkSession, namesakes)
             lookalikes = FOR_STORAGE[verdict](earlier, load_time, self.enrichment)
             return _Completing(dataset, has_stamp, lookalikes)
 
@@ -133,7 +136,7 @@ class RepeatableLoad:
             **{kind: completing(kind, output) for kind, output in self.outputs.by_verdict.items()},
         )
 
-    def _namesakes(self, raw: DataFrame, moment: str) -> list[str]:
+    def _namesakes(self, raw: DataFrame, moment: str) -> DataFrame:
         """The files of earlier batches whose rows were stored with the same stamp and file name.
 
         There are none unless the load time is fixed and a name recurs in another folder.
@@ -144,7 +147,17 @@ class RepeatableLoad:
         if self.enrichment.filename_source == "path":
             name = F.expr(derived.base_name("filename")).alias("name")
             others = others.select("filename", name).join(own.select(name), "name", "semi")
-        return [row.filename for row in others.toLocalIterator()]
+        return others.select("filename")
+
+    def _read_again(self, files: DataFrame) -> DataFrame | None:
+        """The files' records, copied a batch of files at a time; None if there is no file."""
+        spark, copied = files.sparkSession, None
+        for paths in batched((row.filename for row in files.toLocalIterator()), FILES_PER_BATCH):
+            if not self.landing:
+                raise ValueError(f"the batch's rows cannot be told from those of {paths[0]}")
+            copied = copied or ParquetFolder(Workspace(spark).new_path("namesakes"), _PACKED_RAW)
+            copied.append(pack(self.landing.read_files(spark, paths)))
+        return copied.read(spark) if copied else None
 
 
 def load_new_files(
@@ -153,7 +166,7 @@ def load_new_files(
     outputs: Outputs,
     load_time: datetime | None = None,
     enrichment: Enrichment = STANDARD,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
     after_batch: BatchHook | None = None,
 ) -> list[LoadReport]:
     """Load the landed files that the manifest does not name. No checkpoint is needed.

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.layout import RECORD_KEY, VERSION_KEY
 from meterline.operators.packing import PACKED, pack
-from meterline.operators.placement import by_partition
+from meterline.operators.placement import TASK_ROWS, Group, assign_tasks, by_partition
 from meterline.operators.records import typed_columns
 
 # A later version wins; the amounts settle ties. Nulls are lowest.
 VERSION_ORDER = ("re_rating_times", "create_date", "debit_amount", "total_flux")
 HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in RECORD_KEY)
 
-# This many records make a stored file of about the usual size.
-_TASK_ROWS = 500_000
-
 
 def latest_values(accepted: DataFrame, *extra: str) -> DataFrame:
     """The ``VERSION_ORDER`` and ``extra`` columns of each record's greatest row by those columns.
@@ -49,7 +46,7 @@ def latest_raw_records(raw: DataFrame, rank: str) -> DataFrame:
     return ranked.where("_place = 1").drop("_rank", "_place")
 
 
-def distinct_deliveries(raw: DataFrame, task_rows: int = _TASK_ROWS) -> DataFrame:
+def distinct_deliveries(raw: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """One packed record per set of rows that are equal in all 417 fields, gathered by event hour.
 
     ``raw_filename`` is the smallest of the set's files; ``copy_count`` and ``file_count`` are
@@ -61,24 +58,31 @@ def distinct_deliveries(raw: DataFrame, task_rows: int = _TASK_ROWS) -> DataFram
     """
     digest = f"xxhash64({', '.join(VERSION_KEY)}) AS digest"
     keyed = pack(raw, *typed_columns("event_hour"), digest)
-    # The calendar bounds the hours, and there are fewer flooding keys than lots.
-    hours = dict(keyed.groupBy(F.coalesce("event_hour", F.lit(0))).count().collect())
-    crowds = keyed.groupBy("digest").count().where(F.col("count") > task_rows)
-    flooding = [row.digest for row in crowds.collect()]
-
-    lots = {hour: math.ceil(count / task_rows) for hour, count in hours.items()}
-    divided = ", ".join(f"{hour}, {count}" for hour, count in lots.items() if count > 1)
-    own_lots = f"ifnull(cast(map({divided}) AS map<int, int>)[ifnull(event_hour, 0)], 1)"
-    keyed = keyed.withColumn("lot", F.expr(f"pmod(digest, {own_lots})"))
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(sum(hours.values()) / task_rows), cores)
+    tasks, lot, flooding = _hourly_lots(keyed, task_rows)
+    keyed = keyed.withColumn("lot", lot)
     floods = F.col("digest").isin(flooding)
-    sets = _sets_of_copies(keyed.where(~floods).repartition(tasks, "event_hour", "lot"))
+    sets = _sets_of_copies(keyed.where(~floods).repartitionById(tasks, "lot"))
     if flooding:
         sets = sets.union(by_partition(_sets_of_copies(keyed.where(floods)), ["event_hour"]))
     return sets.drop("event_hour", "lot")
 
 
+def _hourly_lots(keyed: DataFrame, task_rows: int) -> tuple[int, Column, list[int]]:
+    """Cut each ``event_hour`` by ``digest`` into lots of about ``task_rows``.
+
+    Returns the number of tasks, each row's task, and the digests that have more rows than a lot.
+    """
+    hour = F.xxhash64("event_hour")
+    digests = keyed.groupBy(hour.alias("hour"), "digest").count()
+    floods = F.collect_list(F.when(F.col("count") > task_rows, F.col("digest"))).alias("floods")
+    # The calendar bounds the hours, and there are fewer flooding keys than lots.
+    hours = digests.groupBy("hour").agg(F.sum("count").alias("rows"), floods).collect()
+    groups = [Group(each.hour, each.rows, math.ceil(each.rows / task_rows)) for each in hours]
+    cores = keyed.sparkSession.sparkContext.defaultParallelism
+    tasks, task = assign_tasks(groups, hour, F.col("digest"), cores, task_rows)
+    return tasks, task, [digest for each in hours for digest in each.floods]
+
+
 def _sets_of_copies(keyed: DataFrame) -> DataFrame:
     per_file = keyed.groupBy("event_hour", "lot", PACKED, "raw_filename").count()
     return per_file.groupBy("event_hour", "lot", PACKED).agg(

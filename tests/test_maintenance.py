@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,6 +39,10 @@ def files(spark, table, condition: str = "true") -> set[str]:
     return {f"{hour}/{name}" for name, hour in found}
 
 
+def at_hour(hour: int) -> dict[str, str]:
+    return {"cust_local_start_date": f"20240301{hour:02}0000"}
+
+
 def outage(*_arguments):
     raise OSError("made-up outage")
 
@@ -256,6 +261,13 @@ def test_copies_are_found_in_one_shuffle_and_alike_in_small_lots(spark, awkward_
     assert_same_rows(distinct_deliveries(raw, task_rows=20), sets.toArrow())
 
 
+def test_no_task_compares_more_records_than_its_share(spark):
+    records = [record(number, **at_hour(number % 24)) for number in range(120)]
+    sets = distinct_deliveries(raw_frame(spark, *records), task_rows=5)
+    tasks = Counter(tuples(sets, "spark_partition_id()"))
+    assert tasks.total() == 120 and max(tasks.values()) == 5
+
+
 def test_of_equal_records_the_first_files_one_is_stored(spark, table):
     copies = [record(1, raw_filename=path) for path in ("b/2.add", "a/1.add", "b/2.add")]
     repair.load_without_repeats(raw_frame(spark, *copies, record(1, apn="")), table)

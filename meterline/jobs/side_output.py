@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from meterline.operators.packing import PACKED, pack, unpack
 from meterline.sinks.datasets import Dataset
+from meterline.storage import Workspace
 
 
 def set_aside_once(raw: DataFrame, side_output: Dataset) -> None:
     """Append the records that an earlier run has not stored: each as often as its file holds it."""
-    records = pack(raw).select("raw_filename", PACKED)
+    records = Workspace(raw.sparkSession).keep(pack(raw).select("raw_filename", PACKED))
     files = records.select("raw_filename").distinct()
     stored = pack(side_output.read(raw.sparkSession).join(files, "raw_filename", "semi"))
     side_output.append(unpack(records.exceptAll(stored.select(records.columns)).hint("rebalance")))

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import together
+from meterline.errors import CountMismatch
 from meterline.functions.casts import typed
 from meterline.functions.validation import IS_ACCEPTED
 from meterline.jobs.edits import delete_rows, stored_rows
 from meterline.jobs.side_output import set_aside_once
 from meterline.layout import D20, LOCAL_START, MANDATORY_FIELDS, RECORD_KEY, TEXT, Layout
-from meterline.operators.packing import exposing, pack
-from meterline.operators.records import accepted_for_storage, typed_columns
+from meterline.operators.packing import exposing, pack, unpack
+from meterline.operators.records import typed_columns, typed_records
 from meterline.operators.versions import HAS_KEY, VERSION_ORDER, latest_raw_records
 from meterline.sinks.datasets import Dataset, ParquetFolder
 from meterline.sources.landing import LISTING, Landing
-from meterline.storage import Workspace, cached
+from meterline.storage import Workspace
 
 _ORDER = (*VERSION_ORDER, "event_hour", "billing_month")
 _KEY = f"struct({', '.join(RECORD_KEY)})"
@@ -69,8 +70,9 @@ def merge_files(
     actions = ParquetFolder(workspace.new_path("actions"), _ACTIONS)
     paths = (row.file_path for row in waiting.sort("file_path").toLocalIterator())
     for files in batched(paths, files_per_batch):
-        with cached(pack(landing.read_files(spark, files))) as raw:
-            actions.append(merge_records(raw, table, set_aside, load_time))
+        # Parsed records are several times the size of their text, too large to be worth caching.
+        raw = pack(landing.read_files(spark, files))
+        actions.append(merge_records(raw, table, set_aside, load_time))
         merged.append(waiting.where(F.col("file_path").between(files[0], files[-1])))
     # A record that one batch inserts and a later one updates is new to the table.
     first_action = F.min("merge_action").alias("merge_action")
@@ -79,24 +81,25 @@ def merge_files(
 
 def _merge(valid: DataFrame, table: Dataset, load_time: datetime | None) -> DataFrame:
     workspace = Workspace(valid.sparkSession)
-    offers = valid.selectExpr(*typed_columns(*RECORD_KEY, *_ORDER)).where(HAS_KEY)
-    best_offers = offers.groupBy(F.expr(_KEY).alias("record_key")).agg(
-        F.expr(f"max({_VERSION}) AS offered")
-    )
+    deciding = workspace.keep(valid.selectExpr(*typed_columns(*RECORD_KEY, *_ORDER)))
+    offers = deciding.where(HAS_KEY).selectExpr(f"{_KEY} AS record_key", f"{_VERSION} AS offered")
+    best_offers = offers.groupBy("record_key").agg(F.max("offered").alias("offered"))
     stored = stored_rows(valid.sparkSession, table)
     versions = stored.selectExpr(f"{_KEY} AS record_key", f"{_VERSION} AS stored", "stored_file")
     # An interrupted merge leaves a record in two versions, so each stored row is judged by itself.
     compared = workspace.keep(best_offers.join(versions, "record_key", "left"))
     winners = workspace.keep(
-        compared.groupBy("record_key")
+        compared.groupBy("record_key", "offered")
         .agg(F.count("stored").alias("rows"), F.expr("count_if(stored >= offered) AS unbeaten"))
         .where("unbeaten = 0")
     )
 
-    if not winners.isEmpty():
-        latest = latest_raw_records(valid, f"struct({', '.join(typed_columns(*_ORDER))})")
-        arriving = latest.join(winners, "record_key", "semi")
-        table.append(accepted_for_storage(arriving, load_time))
+    if due := winners.count():
+        rank = f"struct({', '.join(typed_columns(*_ORDER))})"
+        arriving = latest_raw_records(valid, rank, offers, winners)
+        written = table.append(typed_records(unpack(arriving), load_time))
+        if written != due:
+            raise CountMismatch(f"merged {written} records, not {due}: has the input changed?")
 
     beaten = compared.where("stored < offered").selectExpr(
         "stored_file", "struct(record_key, stored) AS row_key", "1L AS row_count"

@@ -32,18 +32,37 @@ def latest_values(accepted: DataFrame, *extra: str) -> DataFrame:
     return grouped.selectExpr("latest.*", "if(keyless IS NULL, 1L, copies) AS records")
 
 
-def latest_raw_records(raw: DataFrame, rank: str) -> DataFrame:
-    """Of each record that has a full key, the raw row that is greatest by the expression ``rank``.
-
-    The rows come packed, with the typed key as the struct ``record_key``. Spark keeps only each
-    task's best row of a record before it shuffles.
+def latest_raw_records(
+    raw: DataFrame, rank: str, offers: DataFrame, wanted: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Of each wanted record, a raw row that is greatest by ``rank``, gathered by event hour.
+
+    ``rank`` is a struct expression with a field ``event_hour``. ``offers`` lists the raw rows that
+    have a full key: the typed key as the struct ``record_key``, and the rank as ``offered``.
+    ``wanted`` has the greatest offer of each record to return. The rows come packed.
+
+    A join would shuffle the whole rows once more. Instead each wanted offer goes along in the one
+    shuffle that the write needs, and claims the row that is sorted next to it. Only a key with
+    more rows than a lot is thinned out before.
     """
+    place = {"event_hour": F.col("offered.event_hour"), "digest": F.xxhash64("record_key")}
+    tasks, lot, flooding = _hourly_lots(offers.withColumns(place), task_rows)
     key = f"struct({', '.join(typed_columns(*RECORD_KEY))}) AS record_key"
-    keyed = pack(raw, key, f"{rank} AS _rank")
+    keyed = pack(raw, key, f"{rank} AS offered").withColumns(place)
     keyed = keyed.dropna(subset=[f"record_key.{name}" for name in RECORD_KEY])
-    best_first = Window.partitionBy("record_key").orderBy(F.desc("_rank"))
-    ranked = keyed.withColumn("_place", F.row_number().over(best_first))
-    return ranked.where("_place = 1").drop("_rank", "_place")
+    if flooding:
+        floods = F.col("digest").isin(flooding)
+        best_first = Window.partitionBy("record_key").orderBy(F.desc("offered"))
+        ranked = keyed.where(floods).withColumn("_place", F.row_number().over(best_first))
+        keyed = keyed.where(~floods).union(ranked.where("_place = 1").drop("_place"))
+
+    claims = wanted.select("record_key", "offered").withColumns(place | {"_claims": F.lit(True)})
+    both = keyed.unionByName(claims, allowMissingColumns=True).withColumn("lot", lot)
+    offer = F.struct("record_key", "offered")
+    alike = Window.partitionBy("digest", "lot").orderBy("record_key", "offered", F.desc("_claims"))
+    is_claimed = F.lag(F.when(F.col("_claims"), offer)).over(alike) == offer
+    marked = both.repartitionById(tasks, "lot").withColumn("_claimed", is_claimed)
+    return marked.where("_claimed").drop(*place, "offered", "lot", "_claims", "_claimed")
 
 
 def distinct_deliveries(raw: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterline.errors import ConcurrentChange, CountMismatch
@@ -15,7 +17,7 @@ from meterline.jobs import compaction, edits, erasure, reload, repair, retention
 from meterline.jobs.edits import Edit, delete_rows, file_groups, retired_folder, stored_rows
 from meterline.layout import ACCEPTED, LOAD_STAMP, MANIFEST, RAW, REJECTED, Layout
 from meterline.operators.records import Enrichment, accepted_records, rejected_records
-from meterline.operators.versions import distinct_deliveries
+from meterline.operators.versions import distinct_deliveries, latest_raw_records
 from meterline.plans.maintenance import queries
 from meterline.sinks.datasets import CatalogTable, Outputs, ParquetFolder
 from meterline.sources.landing import Landing
@@ -77,6 +79,24 @@ def assert_holds(spark, new_table):
     return check
 
 
+@pytest.fixture
+def on_write(monkeypatch):
+    """Lists what a function says of the accepted rows of each write, just as that begins."""
+
+    def watch(look) -> list:
+        seen, write = [], DataFrameWriter.parquet
+
+        def watched(writer, path) -> None:
+            if writer._df.columns == ACCEPTED.columns:
+                seen.append(look(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+        return seen
+
+    return watch
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Runs a job until its n-th move of a file fails. An edit's first move makes its journal."""
@@ -252,6 +272,29 @@ def test_a_merge_reads_only_new_files_and_rewrites_only_those_with_a_hit(
     assert_holds(folder, 1, 2, 3)
 
 
+def test_a_merge_shuffles_whole_rows_once_and_caches_none(
+    spark, folder, tmp_path, setting, on_write, capsys
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    land(tmp_path / "in", "a/1.add", record(1), record(1, re_rating_times=1, **LATER), record(2))
+    on_write(lambda rows: rows.explain())
+    set_aside = ParquetFolder(str(tmp_path / "aside"), RAW)
+    upsert.merge_files(spark, Landing(f"{tmp_path}/in"), folder, set_aside)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "InMemoryTableScan" not in plan
+    assert tuples(folder.read(spark), "cdr_id", "re_rating_times") == [(1, 1), (2, 0)]
+
+
+def test_a_merge_stores_one_row_of_a_record_that_floods_its_hour(
+    spark, folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(upsert, "latest_raw_records", partial(latest_raw_records, task_rows=3))
+    flood = [record(1, debit_amount=amount % 4) for amount in range(12)]
+    raw = raw_frame(spark, *flood, record(2), *[record(3, create_date=None, **UNDATED)] * 2)
+    upsert.merge_records(raw, folder, ParquetFolder(str(tmp_path / "aside"), RAW))
+    assert tuples(folder.read(spark), "cdr_id", "debit_amount") == [(1, 3), (2, None), (3, None)]
+
+
 def test_copies_are_found_in_one_shuffle_and_alike_in_small_lots(spark, awkward_dir, capsys):
     raw = read_table(spark, awkward_dir, "cdr_records")
     sets = distinct_deliveries(raw)

@@ -229,6 +229,16 @@ def test_erasure_keeps_all_other_rows_whole_and_finds_nothing_the_second_time(sp
     assert on_disk(table.folder(spark).path, "start_date") == ["20240301180000", "20240302000000"]
 
 
+def test_erasure_copies_whole_rows_in_small_tasks_and_batches(spark, folder, on_write):
+    store(spark, folder, record(1, calling_party_number=5), record(2))
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.parquet.columnarReaderBatchSize")
+    sizes = on_write(lambda _: [spark.conf.get(name) for name in names])
+    request = (1, "erase", "5", None, None)
+    requests = spark.createDataFrame([request], SCHEMAS["subscriber_requests"])
+    assert tuples(erasure.erase_subscribers(folder, requests)) == [(2024030112, 1, 1)]
+    assert sizes == [["16m", "256"]] and not any(spark.conf.get(name, None) for name in names)
+
+
 def test_a_merge_replaces_whole_rows_and_can_be_repeated(spark, table, tmp_path, monkeypatch):
     set_aside = ParquetFolder(str(tmp_path / "aside"), RAW)
     store(spark, table, record(1, url="old"), record(2, re_rating_times=2, url="old"))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -40,3 +41,12 @@ def test_recommended_settings_yield_to_the_users_own_and_do_not_linger(spark, se
         assert "RocksDB" in spark.conf.get(session.STATE_STORE_SETTING)
     assert spark.conf.get(own) == "99"
     assert spark.conf.get(session.STATE_STORE_SETTING, None) is None
+
+
+def test_settings_last_until_all_overlapping_blocks_have_ended(spark):
+    with ExitStack() as earlier:
+        earlier.enter_context(session.configured(spark))
+        with session.configured(spark):
+            earlier.close()
+            assert "RocksDB" in spark.conf.get(session.STATE_STORE_SETTING)
+    assert spark.conf.get(session.STATE_STORE_SETTING, None) is None

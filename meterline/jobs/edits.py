@@ -26,6 +26,7 @@ from meterline.errors import ConcurrentChange, CountMismatch
 from meterline.functions.aggregates import sums
 from meterline.operators.hot_keys import BROADCAST_KEYS
 from meterline.operators.placement import by_partition
+from meterline.session import configured, rewrite_settings
 from meterline.sinks.datasets import Dataset, ParquetFolder, renamed
 from meterline.storage import Folder, path_of_uri
 
@@ -101,7 +102,8 @@ class Edit:
         """Stage rows for a dataset, once per edit. Returns the staged files, for further checks."""
         root, layout = self._open(dataset), dataset.folder(self._spark).layout
         staged = ParquetFolder(f"{root.path}/{self._own}/rows", layout)
-        written = staged.append(renamed(rows.selectExpr(*dataset.layout.columns), layout))
+        with configured(rows.sparkSession, rewrite_settings):
+            written = staged.append(renamed(rows.selectExpr(*dataset.layout.columns), layout))
         if expected_rows not in (None, written):
             raise CountMismatch(f"wrote {written} rows to {staged.path}, not {expected_rows}")
         pattern = "/".join([*(f"{key}=*" for key in layout.partition_by), "part-*"])

@@ -387,3 +387,13 @@ def test_a_reload_equals_a_first_load_under_the_new_rule(spark, folder, crash):
     first_load = accepted_records(raw, enrichment=Enrichment(corrections=(queries.ZONE_IN_HOURS,)))
     assert_same_rows(stored.drop(*LOAD_STAMP), first_load.drop(*LOAD_STAMP).toArrow())
     assert untouched < files(spark, folder)
+
+
+def test_a_reload_writes_whole_rows_without_sorting_them_first(spark, folder, table, on_write):
+    records = [record(1, timezone_of_sgsn="UTC-06", raw_filename="a/x.add"), record(2)]
+    store(spark, folder, *records)
+    copy = f"EXPLAIN INSERT INTO {table.name} SELECT * FROM {table.name}"
+    sorts = on_write(lambda _: "Sort [" in spark.sql(copy).first().plan)
+    reload.reload_corrected(raw_frame(spark, *records), folder, queries.ZONE_IN_HOURS)
+    assert sorts == [False, False] and "Sort [" in spark.sql(copy).first().plan
+    assert tuples(folder.read(spark), "cdr_id", "timezone_of_sgsn") == [(1, -360), (2, None)]

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.aggregates import sums
 from meterline.jobs.edits import Edit, FileGroup, file_groups, stored_rows
-from meterline.operators.hot_keys import join_with_nulls
+from meterline.operators.placement import Group, assign_tasks
 from meterline.sinks.datasets import Dataset
 from meterline.storage import Workspace
 
@@ -36,25 +34,19 @@ def compact(
     counted = small.withColumns({"wanted": wanted, "files": F.count("*").over(partition)})
     scattered = counted.where("files > wanted")
     for group in file_groups(dataset, scattered):
-        _merge(group, group.among(scattered), target_bytes)
+        _merge(group, group.among(scattered))
     return files.groupBy(*keys).agg(F.count("*").alias("files"), *sums("bytes", "records"))
 
 
-def _merge(group: FileGroup, files: DataFrame, target_bytes: int) -> None:
-    keys, rows = group.dataset.layout.partition_by, group.rows()
-    partitions = files.groupBy(*keys, "wanted").agg(*sums("records", "bytes"))
-    most = F.max("wanted").alias("most")
-    work = partitions.agg(*sums("records", "bytes", "wanted"), most).first()
+def _merge(group: FileGroup, files: DataFrame) -> None:
+    # A partition's rows are dealt out to as many neighbouring tasks as it is to have files.
+    partition = F.xxhash64(F.lit(0), *group.dataset.layout.partition_by)
+    sizes = files.groupBy(partition).agg(F.sum("records"), F.min("wanted"))
+    partitions = [Group(*size) for size in sizes.collect()]
+    lot = F.xxhash64("stored_file", "_metadata.row_index")
     cores = group.spark.sparkContext.defaultParallelism
-    tasks = min(work.wanted, max(math.ceil(work.bytes / target_bytes), cores))
-    if work.most == 1:
-        dealt = rows.repartition(tasks, *keys)
-    else:
-        # A partition's rows are dealt out to as many neighbouring tasks as it is to have files.
-        rows = rows.withColumn("lot", F.xxhash64("stored_file", "_metadata.row_index"))
-        rows = join_with_nulls(rows, F.broadcast(partitions.select(*keys, "wanted")), keys)
-        task = F.pmod(F.hash(*keys) + F.pmod("lot", "wanted"), F.lit(tasks))
-        dealt = rows.repartitionById(tasks, task.cast("int"))
+    tasks, task = assign_tasks(partitions, partition, lot, cores)
+    dealt = group.rows().withColumn("task", task).repartitionById(tasks, "task")
     edit = Edit(group.spark)
-    edit.add(group.dataset, dealt, work.records)
+    edit.add(group.dataset, dealt, sum(each.rows for each in partitions))
     edit.commit(replacing=group)

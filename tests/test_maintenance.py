@@ -142,6 +142,18 @@ def test_a_large_partition_is_compacted_to_several_files_and_takes_new_rows(spar
     assert folder.read(spark).count() == 41
 
 
+def test_a_busy_partition_is_compacted_by_a_task_of_its_own(spark, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    quiet = [record(hour, **at_hour(hour)) for hour in range(10)]
+    for _ in range(2):
+        store(spark, folder, *quiet, *[record(99)] * 20)
+    compaction.compact(spark, folder)
+    written = tuples(folder.read(spark), "cdr_id = 99", "left(_metadata.file_name, 10)")
+    busy = {task for is_busy, task in written if is_busy}
+    others = {task for is_busy, task in written if not is_busy}
+    assert len(files(spark, folder)) == 11 and len(written) == 60 and busy.isdisjoint(others)
+
+
 def test_compacting_a_streamed_load_changes_no_total(spark, awkward_dir):
     report = queries.accepted_compaction(spark, awkward_dir)
     totals = """

@@ -295,6 +295,8 @@ class ActivityPeriods(Monitor):
             (F.min(F.unix_seconds("period_start")) - self.pause_seconds).alias("since"),
             (F.max(F.unix_seconds("period_end")) + self.pause_seconds).alias("until"),
         )
+        # The SIMs grow with the traffic, and a broadcast would take them through one process.
+        reach = reach.hint("merge")
         is_near = F.expr(
             f"{SIM} = active_sim "
             "AND unix_seconds(period_end) >= since AND unix_seconds(period_start) <= until"

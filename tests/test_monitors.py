@@ -8,15 +8,19 @@ import time
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterline.operators.activity import record_periods
+from meterline.operators.records import accepted_records
 from meterline.plans.monitoring import queries
 from meterline.plans.statements import select_of
 from meterline.sinks.changelog import ChangeLog
 from meterline.sources.tables import read_table, stream_table
 from meterline.streaming import monitors
 from tests.compare import assert_same_rows, run_sql, sql_rows, tuples
+from tests.feed import raw_frame, raw_table, record
 
 PASSED_ON = ("raw_filename", "calling_party_number", "debit_amount", "total_flux")
 KEYED_RECORDS = f"SELECT cdr_id, cdr_sub_id, re_rating_times, {', '.join(PASSED_ON)} FROM accepted"
@@ -88,6 +92,27 @@ def test_hourly_usage_equals_one_aggregation_of_all(spark, interrupted, awkward_
     assert_same_rows(interrupted(monitor, "_store"), at_once.toArrow())
 
 
+def test_many_small_files_of_a_table_make_one_batch(spark, tmp_path):
+    (tmp_path / "cdr_records.parquet").mkdir()
+    count = spark.sparkContext.defaultParallelism + 1
+    for number in range(count):
+        pq.write_table(raw_table([record(number)]), tmp_path / f"cdr_records.parquet/{number}")
+    monitor = monitors.ActivityPeriods(f"{tmp_path}/monitor")
+    periods = monitor.catch_up(stream_table(spark, str(tmp_path), "cdr_records"))
+    assert tuples(periods, "record_count") == [(count,)]
+    assert [file.name for file in tmp_path.glob("monitor/checkpoint/commits/[0-9]*")] == ["0"]
+
+
+def test_stored_periods_are_found_without_broadcasting_the_sims(spark, tmp_path, capsys):
+    monitor = monitors.ActivityPeriods(str(tmp_path))
+    arrived = record_periods(accepted_records(raw_frame(spark, record())))
+    monitor._merge(arrived, 0)
+    near = monitor._stored_near(arrived, 1)
+    assert len(near.collect()) == 1
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def assert_alerts_are_due(alerts, data_dir: str) -> None:
     assert_same_rows(alerts.drop("spend_at_alert"), run_sql(DUE_ALERTS, data_dir))
     assert alerts.where("spend_at_alert NOT BETWEEN threshold AND final_spend").isEmpty()

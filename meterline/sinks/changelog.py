@@ -69,8 +69,14 @@ class ChangeLog:
             if snapshot <= batch < end
         ]
         changes = self._folder.read(spark, recent)
-        if choose:
-            changes = choose(changes)
+        return self._latest(choose(changes) if choose else changes)
+
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a batch has inserted or replaced; all rows if it ended in a snapshot."""
+        own = f"shelf={batch_id // _SHELF_BATCHES}/batch_id={batch_id}"
+        return self._latest(self._folder.read(spark, [own]))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         last = F.max(F.struct("batch_id", "is_live", *self.values)).alias("last")
         live = changes.groupBy(*self.keys).agg(last).where("last.is_live")
         return live.select(*self.keys, *(f"last.{name}" for name in self.values))

@@ -205,16 +205,19 @@ class SpendAlerts(_Aggregation):
     def read(self, spark: SparkSession) -> DataFrame:
         """The alerts, each with the spend that raised it and the spend so far (``final_spend``)."""
         spend = self._log.read(spark).withColumnRenamed("spend", "final_spend")
-        return self._alerts.read(spark).join(spend, list(_ACCOUNT_CYCLE))
+        return self._alerts.read(spark).join(spend.hint("merge"), list(_ACCOUNT_CYCLE))
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            super()._store(changed, batch_id)
-            thresholds = F.explode(F.lit(list(self.thresholds)).cast(f"array<{LONG}>"))
-            reached = changed.withColumn("threshold", thresholds).where("spend >= threshold")
-            raised = self._alerts.read(changed.sparkSession)
-            new = reached.join(raised, [*_ACCOUNT_CYCLE, "threshold"], "anti")
-            self._alerts.append(new.withColumnRenamed("spend", "spend_at_alert"))
+        super()._store(changed, batch_id)
+        # Any further task over ``changed``, cached or not, would report all state metrics again.
+        spend = self._log.written(changed.sparkSession, batch_id)
+        thresholds = F.explode(F.lit(list(self.thresholds)).cast(f"array<{LONG}>"))
+        reached = spend.withColumn("threshold", thresholds).where("spend >= threshold")
+        # The alerts only ever grow, so they are not broadcast anew in every batch.
+        raised = self._alerts.read(changed.sparkSession).hint("merge")
+        new = reached.join(raised, [*_ACCOUNT_CYCLE, "threshold"], "anti")
+        cores = changed.sparkSession.sparkContext.defaultParallelism
+        self._alerts.append(new.withColumnRenamed("spend", "spend_at_alert").coalesce(cores))
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import time
 from collections import Counter
@@ -17,6 +18,7 @@ from meterline.operators.records import accepted_records
 from meterline.plans.monitoring import queries
 from meterline.plans.statements import select_of
 from meterline.sinks.changelog import ChangeLog
+from meterline.sinks.datasets import ParquetFolder
 from meterline.sources.tables import read_table, stream_table
 from meterline.streaming import monitors
 from tests.compare import assert_same_rows, run_sql, sql_rows, tuples
@@ -124,6 +126,25 @@ def test_no_alert_is_raised_twice_or_later_than_its_batch(interrupted, awkward_d
     assert not alerts.where("spend_at_alert < final_spend").isEmpty()
 
 
+def test_alerts_are_raised_from_the_stored_spend_without_a_broadcast(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monitor, append = monitors.SpendAlerts(str(tmp_path), (10, 20)), ParquetFolder.append
+
+    def explained(folder, rows) -> int:
+        rows.explain()
+        return append(folder, rows)
+
+    monkeypatch.setattr(ParquetFolder, "append", explained)
+    for batch_id, spend in enumerate((15, 25)):
+        raw = raw_frame(spark, record(default_acct_id=1, debit_amount=spend))
+        monitor._store(monitor.aggregate(raw), batch_id)
+    monitor.read(spark).explain()
+    assert not re.findall("Broadcast|InMemoryTableScan", capsys.readouterr().out)
+    shown = ("threshold", "spend_at_alert", "final_spend")
+    assert tuples(monitor.read(spark), *shown) == [(10, 15, 25), (20, 25, 25)]
+
+
 def assert_each_version_once(passed, data_dir: str) -> None:
     keyed = {row for row in sql_rows(KEYED_RECORDS, data_dir) if None not in row[:3]}
     found = tuples(passed, "cdr_id", "cdr_sub_id", "re_rating_times", *PASSED_ON)

@@ -50,7 +50,7 @@ def export_by_brand(raw: DataFrame, path: str, lines_per_file: int = LINES_PER_F
     control, *_ = together(
         spark,
         lambda: Workspace(spark).keep(files),
-        lambda: restore_files(placed, path),
+        lambda: restore_files(placed, path, in_ranges=True),
         lambda: ParquetFolder(f"{path}/set_aside", RAW).append(unwritable),
     )
     control.sort(_FILE).write.csv(f"{path}/control", header=True)

@@ -106,11 +106,14 @@ def with_row_numbers(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     ranged = rows.withColumn("_reader", F.spark_partition_id()).repartitionByRange(*sorting)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     stored = ranged.sortWithinPartitions(*sorting).withColumns(places)
-    stored = Workspace(rows.sparkSession).keep(stored)
+    stored = Workspace(rows.sparkSession).keep(stored, compression="zstd")
     extent = F.min("_place").alias("low"), F.count("*").alias("n")
     ranges = stored.groupBy(key, "_range").agg(*extent)
     shift = F.sum("n").over(up_to_row([key], ["_range"])) - F.col("n") - F.col("low")
     shifts = ranges.select(key, "_range", shift.alias("_shift"))
+    # Left to itself, Spark shuffles all rows before it learns how few the shifts are.
+    if ranges.count() <= BROADCAST_KEYS:
+        shifts = F.broadcast(shifts)
     numbered = join_with_nulls(stored, shifts, [key, "_range"])
     return numbered.selectExpr(*rows.columns, "_place + _shift AS row_number")
 

@@ -78,3 +78,13 @@ def test_restoring_neither_replaces_a_file_nor_leaves_the_folder(spark, tmp_path
     with pytest.raises(error):
         restore_files(spark.createDataFrame([(path, 1, "1")], SCHEMAS["cdr_lines"]), str(tmp_path))
     assert (tmp_path / "a/x.add").read_text() == "kept\n"
+
+
+def test_lines_stored_in_ranges_give_whole_files_across_their_borders(spark, tmp_path):
+    lines = spark.range(0, 30, numPartitions=3).selectExpr(
+        "concat('a/', id div 4, '.add') AS file_path", "id AS line_no", "string(id) AS line"
+    )
+    restore_files(lines, str(tmp_path), in_ranges=True)
+    assert {file.name: file.read_text().split() for file in tmp_path.glob("a/*.add")} == {
+        f"{file}.add": [str(each) for each in range(30) if each // 4 == file] for file in range(8)
+    }

@@ -86,10 +86,10 @@ def on_write(monkeypatch):
     def watch(look) -> list:
         seen, write = [], DataFrameWriter.parquet
 
-        def watched(writer, path) -> None:
+        def watched(writer, path, **options) -> None:
             if writer._df.columns == ACCEPTED.columns:
                 seen.append(look(writer._df))
-            write(writer, path)
+            write(writer, path, **options)
 
         monkeypatch.setattr(DataFrameWriter, "parquet", watched)
         return seen

@@ -46,6 +46,15 @@ def test_group_figures_equal_a_plain_window(rows):
     assert_same_rows(spread, rows.withColumns(plain).toArrow())
 
 
+def test_sorted_rows_get_their_numbers_without_another_shuffle(rows, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbered = hot_keys.with_row_numbers(rows, "key", ["place"])
+    numbered.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("place")).cast("long") - 1
+    assert_same_rows(numbered, rows.withColumn("row_number", plain).toArrow())
+
+
 def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

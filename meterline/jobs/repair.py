@@ -13,6 +13,7 @@ from meterline.functions.validation import IS_ACCEPTED
 from meterline.jobs.edits import Edit, delete_rows, file_groups, finish_edits, stored_rows
 from meterline.layout import MANDATORY_FIELDS, VERSION_KEY
 from meterline.operators.deliveries import file_loads
+from meterline.operators.hot_keys import BROADCAST_KEYS
 from meterline.operators.packing import exposing, unpack
 from meterline.operators.placement import by_partition
 from meterline.operators.records import (
@@ -99,10 +100,10 @@ def repair_double_loads(
     spark = raw.sparkSession
     workspace = Workspace(spark)
     files = workspace.keep(_file_states(manifest, raw, load_time))
-    reloaded = raw.join(
-        files.where("reload").selectExpr("file_path AS raw_filename", "load_date", "load_count"),
-        "raw_filename",
-    )
+    due = files.where("reload").selectExpr("file_path AS raw_filename", "load_date", "load_count")
+    # Spark judges by the list of all files, and would shuffle every record to find those of a few.
+    is_few = due.count() <= BROADCAST_KEYS
+    reloaded = raw.join(F.broadcast(due) if is_few else due, "raw_filename")
 
     origins = stored_rows(spark, table).groupBy("stored_file", "event_hour", *_ORIGIN)
     stored = workspace.keep(origins.count())

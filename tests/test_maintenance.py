@@ -379,6 +379,20 @@ def test_doubled_and_absent_files_end_up_stored_once(spark, table, tmp_path, ass
     assert untouched < files(spark, table)
 
 
+def test_absent_files_are_loaded_without_shuffling_the_other_records(
+    spark, folder, tmp_path, setting, on_write, capsys
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    store(spark, folder, record(1))
+    raw = raw_frame(spark, record(1), record(2, raw_filename="a/z.add"))
+    manifest = spark.createDataFrame([(record()["raw_filename"], LOAD_TIME)], MANIFEST.ddl)
+    on_write(lambda rows: rows.explain())
+    repair.repair_double_loads(folder, manifest, raw, ParquetFolder(f"{tmp_path}/list", MANIFEST))
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(raw_filename" not in plan
+    assert tuples(folder.read(spark), "cdr_id") == [(1,), (2,)]
+
+
 def test_a_reload_equals_a_first_load_under_the_new_rule(spark, folder, crash):
     affected = record(1, timezone_of_sgsn="UTC-06", raw_filename="a/x.add")
     namesake, neighbour = record(2, raw_filename="b/x.add"), record(3, timezone_of_sgsn=60)
